@@ -1,0 +1,29 @@
+"""The runs that the archive holds, and those that a manifest has announced as complete."""
+
+from collections.abc import Iterable
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratebook.functions.values import time_literal
+from ratebook.operators.sizing import collect_checked
+
+# More than a century of runs at two a day.
+MAX_RUNS = 100_000
+
+
+def distinct_runs(rows: DataFrame, column: str = "run_ts") -> list[datetime]:
+    """The runs that occur in the rows, in time order."""
+    return sorted(run for (run,) in collect_checked(rows.select(column).distinct(), MAX_RUNS))
+
+
+def announcements(deliveries: DataFrame) -> list[datetime]:
+    """The run of each manifest in the order of sending; a replayed run comes up again."""
+    manifests = collect_checked(deliveries.select("completed_at", "run_ts").distinct(), MAX_RUNS)
+    return [run for _, run in sorted(manifests)]
+
+
+def in_runs(rows: DataFrame, runs: Iterable[datetime], column: str = "run_ts") -> DataFrame:
+    """The rows of the given runs, by a filter that reaches the scan."""
+    return rows.where(F.col(column).isin([time_literal(run) for run in runs]))
