@@ -44,9 +44,3 @@ def all_values(entries: Column, name: str, kind: str = "string") -> Column:
     """The typed values of all entries named exactly ``name``."""
     named = F.filter(entries, lambda entry: entry["name"] == name)
     return F.transform(named, lambda entry: read_capability(entry["value"], kind))
-
-
-def sole_value(entries: Column, name: str, kind: str = "int") -> Column:
-    """The typed value of a capability that occurs exactly once and is readable, else null."""
-    occurrences = F.array_size(entries) - F.array_size(F.array_remove(entries["name"], name))
-    return F.when(occurrences == 1, read_capability(first_text(entries, name), kind))

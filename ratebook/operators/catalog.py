@@ -1,5 +1,7 @@
 """Catalog records: choosing them, and turning them into typed rows."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from ratebook.functions.capabilities import (
 )
 from ratebook.functions.json_text import is_malformed, only_string
 from ratebook.functions.values import without_null_marker
-from ratebook.operators.faults import fault_list
+from ratebook.operators.faults import fault, fault_list
 from ratebook.operators.projection import with_computed
 from ratebook.schemas.catalog import Capability, Resource
 from ratebook.schemas.inputs import RECORD_FIELDS
@@ -38,9 +40,55 @@ def listings(records: DataFrame) -> DataFrame:
     return located.where(F.col("location").isNotNull())
 
 
-def with_entries(records: DataFrame) -> DataFrame:
-    """Add the parsed capability list as ``entries``; null unless it is a well-formed array."""
-    return with_computed(records, entries=capability_entries(F.col("capabilities")))
+def once_per_list(
+    records: DataFrame, places: Sequence[str], read: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``read`` once to each distinct ``name`` and ``capabilities`` instead of to each record.
+
+    A size repeats its list in every region and run, and parsing it is most of the work. ``places``
+    names the columns that say where a list occurred, and each distinct place gets a row back.
+    """
+    lists = records.groupBy("name", "capabilities").agg(
+        F.collect_set(F.struct(*places)).alias("places")
+    )
+    return read(lists).select("*", F.inline("places")).drop("places")
+
+
+def with_capabilities(records: DataFrame, capabilities: Sequence[Capability]) -> DataFrame:
+    """Add a typed column for each capability, parsing the list once, and its ``faults``.
+
+    A capability that is absent, marked missing, repeated or unreadable is null. The last two are
+    faults, and so is a list that is malformed JSON. Valid JSON that is no array has no entries.
+    """
+    entries = F.col("entries")
+    lookups = {"_repeated": repeated_names(entries)}
+    is_unparsed = F.isnull("_repeated") & is_malformed(F.col("capabilities"))
+    columns, faults = {}, [fault("capabilities", F.when(is_unparsed, "malformed"))]
+
+    for capability in capabilities:
+        spelling = sought = F.lit(capability.name)
+        if capability.misspelling:
+            is_spelt_right = F.array_contains(entries["name"], spelling)
+            sought = F.when(is_spelt_right, spelling).otherwise(capability.misspelling)
+            lookups[f"_spelling_{capability.column}"] = sought
+            spelling = F.col(f"_spelling_{capability.column}")
+        lookups[f"_text_{capability.column}"] = first_text(entries, sought)
+        text = F.col(f"_text_{capability.column}")
+
+        value = read_capability(text, capability.kind)
+        is_single = ~F.array_contains("_repeated", spelling)
+        is_unreadable = value.isNull() & (text != "null") & is_single
+        columns[capability.column] = F.when(value.isNotNull() & is_single, value)
+        faults.append(
+            fault(spelling, F.when(is_unreadable, "unreadable").when(~is_single, "repeated"))
+        )
+
+    parsed = with_computed(records, entries=capability_entries(F.col("capabilities")))
+    return (
+        with_computed(parsed, **lookups)
+        .withColumns({**columns, "faults": fault_list(faults)})
+        .drop("entries", *lookups)
+    )
 
 
 def normalize_records(records: DataFrame, resource: Resource) -> DataFrame:
@@ -51,30 +99,22 @@ def normalize_records(records: DataFrame, resource: Resource) -> DataFrame:
     ``records`` pass through.
     """
     columns = {name: _clean_text(name) for name in RECORD_FIELDS}
-    checks = []
+    faults = []
 
     if resource.single_location:
         locations = F.col("locations")
         records = with_computed(records, _location=only_string(locations))
         columns["locations"] = F.col("_location")
         lists_none = locations.rlike(r"\A(null|\s*\[\s*\]\s*)\z")
-        checks.append(("locations", F.when(F.isnull("_location") & ~lists_none, "not_single")))
+        faults.append(fault("locations", F.when(F.isnull("_location") & ~lists_none, "not_single")))
 
     if resource.capabilities:
-        records = _with_capability_texts(records, resource)
-        unparsed = F.isnull("_repeated") & is_malformed(F.col("capabilities"))
-        checks.append(("capabilities", F.when(unparsed, "malformed")))
-        for capability in resource.capabilities:
-            spelling, columns[capability.column], reason = _read_capability(capability)
-            checks.append((spelling, reason))
-
-    columns["faults"] = fault_list(checks)
-    columns["source"] = F.struct(*RECORD_FIELDS)
-    return (
-        records.withColumns(columns)
-        .drop(*[name for name in records.columns if name.startswith("_")])
-        .withColumnsRenamed({"run_ts": "run_timestamp", **resource.renamed})
-    )
+        records = with_capabilities(records, resource.capabilities)
+        faults.append(F.col("faults"))
+
+    columns.update(faults=fault_list(faults), source=F.struct(*RECORD_FIELDS))
+    renamed = {"run_ts": "run_timestamp", **resource.renamed}
+    return records.withColumns(columns).drop("_location").withColumnsRenamed(renamed)
 
 
 def _clean_text(name: str) -> Column:
@@ -84,29 +124,3 @@ def _clean_text(name: str) -> Column:
     if name == "restrictions":
         return F.when(text != "[]", text)
     return without_null_marker(text)
-
-
-def _with_capability_texts(records: DataFrame, resource: Resource) -> DataFrame:
-    """Parse the capability list once and look each capability up once, into working columns."""
-    entries = F.col("entries")
-    texts = {"_repeated": repeated_names(entries)}
-    for capability in resource.capabilities:
-        spelling = F.lit(capability.name)
-        if capability.misspelling:
-            is_spelt_right = F.array_contains(entries["name"], spelling)
-            spelling = F.when(is_spelt_right, spelling).otherwise(capability.misspelling)
-            texts[f"_spelling_{capability.column}"] = spelling
-        texts[f"_text_{capability.column}"] = first_text(entries, spelling)
-    return with_computed(with_entries(records), **texts).drop("entries")
-
-
-def _read_capability(capability: Capability) -> tuple[Column, Column, Column]:
-    """The name under which a capability was looked up, its value, and what is wrong with it."""
-    column = capability.column
-    spelling = F.col(f"_spelling_{column}") if capability.misspelling else F.lit(capability.name)
-    text = F.col(f"_text_{column}")
-    value = read_capability(text, capability.kind)
-    is_repeated = F.array_contains("_repeated", spelling)
-    is_unreadable = value.isNull() & (text != "null") & ~is_repeated
-    reason = F.when(is_unreadable, "unreadable").when(is_repeated, "repeated")
-    return spelling, value.cast(capability.column_type), reason

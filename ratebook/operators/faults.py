@@ -1,6 +1,6 @@
 """The ``faults`` column, in which a normalizer says why a row cannot be loaded.
 
-It reads like ``vCPUs: repeated; locations: not_single`` and is empty for a sound row.
+It reads like ``locations: not_single; vCPUs: repeated; `` and is empty for a sound row.
 """
 
 from collections.abc import Iterable
@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fault_list(checks: Iterable[tuple[Column | str, Column]]) -> Column:
-    """Join the checks, each a field name and a reason that is null for a sound field."""
-    colon = F.lit(": ")
-    faults = [F.concat(F.lit(field_name), colon, reason) for field_name, reason in checks]
+def fault(field_name: Column | str, reason: Column) -> Column:
+    """One entry of the list; null where the reason is null."""
+    return F.concat(F.lit(field_name), F.lit(": "), reason, F.lit("; "))
+
+
+def fault_list(faults: Iterable[Column]) -> Column:
+    """Join entries, or whole lists, into one list."""
     # Whole-stage code generation would fuse dozens of checks into one method too long for the JVM
     # to compile, which runs several times slower. An operator that holds a lambda is left out of
     # it and compiled expression by expression, so a lambda that adds nothing goes along.
-    nothing = F.filter(F.array().cast("array<string>"), lambda fault: fault.isNotNull())
-    return F.concat_ws("; ", *faults, F.get(nothing, 0))
+    nothing = F.filter(F.array().cast("array<string>"), lambda entry: entry.isNotNull())
+    return F.concat_ws("", *faults, F.get(nothing, 0))
 
 
 def is_rejected() -> Column:
@@ -32,6 +35,5 @@ def accepted(rows: DataFrame) -> DataFrame:
 def each_fault(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per fault of the normalized rows: the kept columns, ``field_name`` and ``reason``."""
     reasons = F.str_to_map("faults", F.lit("; "), F.lit(": "))
-    return rows.select(*keep, F.explode(reasons).alias("field_name", "reason")).where(
-        F.col("reason").isNotNull()
-    )
+    entries = rows.select(*keep, F.explode(reasons).alias("field_name", "reason"))
+    return entries.where(F.col("reason").isNotNull())

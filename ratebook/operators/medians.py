@@ -1,65 +1,47 @@
-"""Exact medians of groups that are too large for one task."""
+"""Exact medians of groups that may be too large for one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.operators.sizing import largest_group
 from ratebook.sinks.scratch import materialize
 
-# The most distinct values of one group that are held in memory to find its middle.
-MAX_HELD_VALUES = 1_000_000
-_SKETCH_ACCURACY = 2_000
+# The most distinct values of one group and column that are held in memory to find their middle.
+HELD_VALUES = 100_000
 
 
-def summarize_with_median(
+def aggregate_with_medians(
     rows: DataFrame,
     group: Sequence[str],
-    value: str,
+    columns: Sequence[str],
     *aggregates: Column,
-    max_held_values: int = MAX_HELD_VALUES,
+    held_values: int = HELD_VALUES,
 ) -> DataFrame:
-    """Per group, the exact ``median`` of a double column, beside further aggregates.
+    """Per group, the exact ``median_<column>`` of some double columns, beside other aggregates.
 
-    Spark's own median holds all distinct values of a group in one task. But moving values that lie
-    outside a bracket around the middle onto its edges does not change the median. So quantile
-    sketches narrow each large group's bracket until few values are left strictly inside it.
-    Neither group keys nor values may be null.
+    Spark's own median holds all distinct values of a group in one task. But moving the values that
+    lie outside a bracket around the middle onto its edges does not change the median. So if groups
+    are large, a quantile sketch first finds a bracket that holds few values. Group keys must not be
+    null. The rows are read up to three times.
     """
-    group = list(group)
-    number, low, high = F.col(value), F.col("_low"), F.col("_high")
-    is_inside = (number > low) & (number < high)
-    bracketed = rows.withColumns({"_low": F.lit(float("-inf")), "_high": F.lit(float("inf"))})
-
-    while True:
-        inside = bracketed.groupBy(*group).agg(F.count_if(is_inside).alias("inside"))
-        if (inside.agg(F.max("inside")).first()[0] or 0) <= max_held_values:
-            clamped = F.least(F.greatest(number, low), high)
-            return bracketed.groupBy(*group).agg(F.median(clamped).alias("median"), *aggregates)
-        bracketed = rows.join(materialize(_narrowed(bracketed, group, number)), group)
-
-
-def _narrowed(bracketed: DataFrame, group: list[str], number: Column) -> DataFrame:
-    """Tighter brackets, from a sketch of the values strictly inside the present ones."""
-    low, high = F.col("_low"), F.col("_high")
-    inside = F.when((number > low) & (number < high), number)
-    # Marks lie twice the sketch's rank error apart, so one mark of margin always covers it.
-    steps = _SKETCH_ACCURACY // 2
-    shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
-    sketched = bracketed.groupBy(*group, "_low", "_high").agg(
-        F.percentile_approx(inside, shares, _SKETCH_ACCURACY).alias("marks"),
-        F.count(inside).alias("inside"),
-        ((F.count("*") + 1) / 2 - F.count_if(number <= low)).alias("middle"),
-    )
-
-    def step_of(place: Column) -> Column:
-        return F.try_divide(place * steps, F.col("inside"))
-
-    def mark(step: Column) -> Column:
-        return F.get("marks", step.try_cast("int"))
-
-    below = mark(F.floor(step_of(F.floor("middle"))) - 1)
-    above = mark(F.ceil(step_of(F.ceil("middle") - 1)) + 1)
-    return sketched.select(
-        *group, F.coalesce(below, low).alias("_low"), F.coalesce(above, high).alias("_high")
-    )
+    values = {name: F.col(name) for name in columns}
+    largest = largest_group(rows, group)
+    if largest > held_values:
+        # The edges are asked for two rank errors from the middle, so they lie within three of it.
+        accuracy = 6 * (largest // held_values + 1)
+        edges = [0.5 - 2 / accuracy, 0.5 + 2 / accuracy]
+        brackets = rows.groupBy(*group).agg(
+            *[F.percentile_approx(name, edges, accuracy).alias(f"_{name}") for name in columns]
+        )
+        rows = rows.join(materialize(brackets), list(group))
+        values = {name: _clamp(value, F.col(f"_{name}")) for name, value in values.items()}
+
+    medians = [F.median(value).alias(f"median_{name}") for name, value in values.items()]
+    return rows.groupBy(*group).agg(*medians, *aggregates)
+
+
+def _clamp(value: Column, bracket: Column) -> Column:
+    low, high = bracket[0], bracket[1]
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

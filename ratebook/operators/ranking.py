@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratebook.operators.sizing import TASK_ROWS, groups_fit
+from ratebook.operators.sizing import TASK_ROWS, largest_group
 from ratebook.sinks.scratch import materialize
 
 Aggregate = Callable[[str], Column]
@@ -28,7 +28,7 @@ def aggregate_before(
 
     The aggregate must be able to combine its own results, as sum, min and max do.
     """
-    if groups_fit(rows, group, task_rows):
+    if largest_group(rows, group) <= task_rows:
         return rows.withColumn("before", aggregate(value).over(_earlier(group, order)))
     return _aggregate_by_ranges(rows, group, order, aggregate, value)
 
@@ -38,34 +38,59 @@ def with_rank(
     group: Sequence[str],
     order: Sequence[str],
     name: str,
+    sort: bool = False,
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
-    """Add 1 plus the number of strictly earlier rows of the group. Keys must not be null."""
-    if groups_fit(rows, group, task_rows):
+    """Add 1 plus the number of strictly earlier rows of the group. Keys must not be null.
+
+    With ``sort``, each group's rows are in order within and across the result's partitions.
+    """
+    keys = [*group, *order]
+    if largest_group(rows, group) <= task_rows:
         rank = F.rank().over(Window.partitionBy(*group).orderBy(*order))
-        return rows.withColumn(name, rank.cast("bigint"))
+        ranked = rows.withColumn(name, rank.cast("bigint"))
+        return ranked.sortWithinPartitions(*keys) if sort else ranked
 
     # Ties are counted first, so that a heavily repeated key is one row while ranks are worked out.
-    keys = [*group, *order]
     ties = _aggregate_by_ranges(rows.groupBy(*keys).count(), group, order, F.sum, "count")
     ranks = ties.select(*keys, (F.coalesce("before", F.lit(0)) + 1).alias(name))
-    return rows.join(ranks, keys).select(*rows.columns, name)
+    # The input partition as last sort key lets the rows of such a key span several tasks.
+    ranked = rows.withColumn("_origin", F.spark_partition_id()).join(ranks, keys)
+    return (ranked.orderBy(*keys, "_origin") if sort else ranked).select(*rows.columns, name)
 
 
 def with_position(
-    rows: DataFrame, group: Sequence[str], unique_id: str, name: str, block_bits: int = 13
+    rows: DataFrame, group: Sequence[str], unique_id: str, chunk_rows: int
 ) -> DataFrame:
-    """Add each row's place in its group, from 0, in the order of a unique integer column.
+    """Add each row's ``position`` in its group, from 0, in the order of a unique integer column.
 
-    Ids that agree in all but their last ``block_bits`` bits form a block, which cannot be large.
-    Only the blocks' sizes are added up across the group.
+    The result is partitioned by group and ``chunk``, a stretch of ``chunk_rows`` positions, after
+    a single shuffle of the rows. The chunks' bounds are worked out on the ids alone: ids that agree
+    in all but their last bits form a block no larger than a chunk, so at most one bound cuts it.
     """
     block = [*group, "_block"]
-    blocked = rows.withColumn("_block", F.shiftright(unique_id, block_bits))
-    starts = aggregate_before(blocked.groupBy(*block).count(), group, ["_block"], F.sum, "count")
-    within_block = F.row_number().over(Window.partitionBy(*block).orderBy(unique_id)) - 1
-    return blocked.join(materialize(starts.select(*block, "before")), block).select(
-        *rows.columns, (F.coalesce("before", F.lit(0)) + within_block).alias(name)
+    blocked = rows.withColumn("_block", F.shiftright(unique_id, chunk_rows.bit_length() - 1))
+    sizes = blocked.groupBy(*block).count()
+    starts = materialize(aggregate_before(sizes, group, ["_block"], F.sum, "count"))
+
+    def place_in(*part: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*part).orderBy(unique_id)) - 1
+
+    cuts = materialize(
+        blocked.select(*block, unique_id)
+        .join(starts, block)
+        .withColumn("position", F.coalesce("before", F.lit(0)) + place_in(*block))
+        .groupBy(*block)
+        .agg(
+            F.expr(f"max(position DIV {chunk_rows}) AS _last_chunk"),
+            F.expr(f"min({unique_id}) FILTER (WHERE position % {chunk_rows} = 0) AS _cut"),
+        )
+    )
+    before_cut = F.when(F.col(unique_id) < F.col("_cut"), 1).otherwise(0)
+    return (
+        blocked.join(cuts, block)
+        .select(*rows.columns, (F.col("_last_chunk") - before_cut).alias("chunk"))
+        .withColumn("position", F.col("chunk") * chunk_rows + place_in(*group, "chunk"))
     )
 
 

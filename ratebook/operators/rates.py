@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.values import read_value
-from ratebook.operators.faults import fault_list
+from ratebook.operators.faults import fault, fault_list
 from ratebook.schemas.inputs import ITEM_FIELDS
 from ratebook.schemas.rates import MAX_LENGTHS, RATE_COLUMNS
 
@@ -24,6 +24,11 @@ def item_field(rate_column: str) -> Column:
     return F.col(rate_column.replace("_", ""))
 
 
+def is_longer(text: Column, limit: int) -> Column:
+    """Whether a text has more than ``limit`` code points; they are counted only if it might."""
+    return (F.octet_length(text) > limit) & (F.length(text) > limit)
+
+
 def normalize_items(items: DataFrame) -> DataFrame:
     """One typed row per price item, without a shuffle, in batch or on a stream.
 
@@ -38,15 +43,14 @@ def normalize_items(items: DataFrame) -> DataFrame:
     )
     given_types = dict(fields.dtypes)
 
-    typed, checks = {}, []
+    typed, faults = {}, []
     for name, kind in RATE_COLUMNS.items():
         field = F.col(name)
         if name in MAX_LENGTHS:
-            checks.append((name, F.when(F.length(field) > MAX_LENGTHS[name], "too_long")))
+            faults.append(fault(name, F.when(is_longer(field, MAX_LENGTHS[name]), "too_long")))
         elif given_types[name] != kind:
-            typed[name] = read_value(field, kind)
-            checks.append((name, F.when(typed[name].isNull() & field.isNotNull(), "unreadable")))
+            value = typed[name] = read_value(field, kind)
+            faults.append(fault(name, F.when(value.isNull() & field.isNotNull(), "unreadable")))
 
-    return fields.withColumns({**typed, "faults": fault_list(checks)}).withColumnRenamed(
-        "run_ts", "run_timestamp"
-    )
+    checked = fields.withColumns({**typed, "faults": fault_list(faults)})
+    return checked.withColumnRenamed("run_ts", "run_timestamp")

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 TASK_ROWS = 1_000_000
 
 
-def groups_fit(rows: DataFrame, group: Sequence[str], limit: int) -> bool:
-    """Whether no group has more than ``limit`` rows."""
-    largest = rows.groupBy(*group).count().agg(F.max("count")).first()[0]
-    return largest is None or largest <= limit
+def largest_group(rows: DataFrame, group: Sequence[str]) -> int:
+    """The number of rows in the largest group; 0 without rows."""
+    return rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
 
 
 def collect_checked(rows: DataFrame, limit: int) -> list[Row]:

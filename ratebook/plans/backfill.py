@@ -31,44 +31,73 @@ def _reload_runs(
     return edition.read(table).drop("id")
 
 
-def load_resource(
+def _load(
+    resource: catalog.Resource,
     spark: SparkSession,
     data_dir: str,
-    resource: catalog.Resource,
-    output_dir: str | None = None,
-    subscription: str = SUBSCRIPTION,
-    strict: bool = False,
+    output_dir: str | None,
+    subscription: str,
+    strict: bool,
 ) -> DataFrame:
-    """Load one subscription's archived records of a resource type into that type's table."""
     records = read_input(spark, data_dir, SKU_RECORDS)
     normalized = normalize_records(records_of(records, resource, subscription), resource)
     table = resource.table(catalog.FROM_ARCHIVED_RECORD)
     return _reload_runs(Warehouse(spark, output_dir), table, records, normalized, strict)
 
 
-def load_virtual_machines(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def load_virtual_machines(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    subscription: str = SUBSCRIPTION,
+    strict: bool = False,
+) -> DataFrame:
     """Load the VM catalog, with one region and 38 typed capabilities per record."""
-    return load_resource(spark, data_dir, catalog.VIRTUAL_MACHINES, **options)
+    return _load(catalog.VIRTUAL_MACHINES, spark, data_dir, output_dir, subscription, strict)
 
 
-def load_disks(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def load_disks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    subscription: str = SUBSCRIPTION,
+    strict: bool = False,
+) -> DataFrame:
     """Load the disk catalog, with 31 size, IOPS, bandwidth and burst capabilities."""
-    return load_resource(spark, data_dir, catalog.DISKS, **options)
+    return _load(catalog.DISKS, spark, data_dir, output_dir, subscription, strict)
 
 
-def load_hosts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def load_hosts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    subscription: str = SUBSCRIPTION,
+    strict: bool = False,
+) -> DataFrame:
     """Load the dedicated-host catalog, with cores, vCPUs and placement support."""
-    return load_resource(spark, data_dir, catalog.HOSTS, **options)
+    return _load(catalog.HOSTS, spark, data_dir, output_dir, subscription, strict)
 
 
-def load_availability_sets(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def load_availability_sets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    subscription: str = SUBSCRIPTION,
+    strict: bool = False,
+) -> DataFrame:
     """Load the availability-set catalog, with its limit of fault domains."""
-    return load_resource(spark, data_dir, catalog.AVAILABILITY_SETS, **options)
+    return _load(catalog.AVAILABILITY_SETS, spark, data_dir, output_dir, subscription, strict)
 
 
-def load_snapshots(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def load_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    subscription: str = SUBSCRIPTION,
+    strict: bool = False,
+) -> DataFrame:
     """Load the disk-snapshot catalog, whose capabilities stay text and are never rejected."""
-    return load_resource(spark, data_dir, catalog.SNAPSHOTS, **options)
+    return _load(catalog.SNAPSHOTS, spark, data_dir, output_dir, subscription, strict)
 
 
 def normalize_rates(

@@ -3,13 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.functions.capabilities import sole_value
 from ratebook.functions.json_text import json_objects
-from ratebook.operators.catalog import listings, named, records_of, with_entries
-from ratebook.operators.projection import with_computed
+from ratebook.operators.catalog import listings, named, once_per_list, records_of, with_capabilities
 from ratebook.schemas.catalog import VIRTUAL_MACHINES
 from ratebook.schemas.inputs import SKU_RECORDS
-from ratebook.schemas.table import DECIMAL
 from ratebook.sources.inputs import read_input
 
 _LOCATION_INFO = "location string, zones array<string>"
@@ -17,6 +14,15 @@ _RESTRICTION = (
     "type string, values array<string>, restrictionInfo struct<zones array<string>>, "
     "reasonCode string"
 )
+_FEATURES = VIRTUAL_MACHINES.pick(
+    "GPUs",
+    "CpuArchitectureType",
+    "RdmaEnabled",
+    "PremiumIO",
+    "ConfidentialComputingType",
+    "vCPUs",
+    "MemoryGB",
+)
 
 
 def usable_zones(records: DataFrame) -> DataFrame:
@@ -58,21 +64,18 @@ def vm_zone_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_features(records: DataFrame) -> DataFrame:
     """Per run and region, how many sizes have each feature, and the largest vCPUs and memory."""
-    entries = F.col("entries")
     features = {
-        "gpu_sizes": sole_value(entries, "GPUs") > 0,
-        "arm_sizes": sole_value(entries, "CpuArchitectureType", "string") == "Arm64",
-        "rdma_sizes": sole_value(entries, "RdmaEnabled", "boolean"),
-        "premium_sizes": sole_value(entries, "PremiumIO", "boolean"),
-        "confidential_sizes": sole_value(entries, "ConfidentialComputingType", "string").isNotNull(),
-    }
-    limits = {
-        "max_vcpus": sole_value(entries, "vCPUs"),
-        "max_memory_gb": sole_value(entries, "MemoryGB", DECIMAL),
+        "gpu_sizes": F.col("gpus") > 0,
+        "arm_sizes": F.col("cpuarchitecturetype") == "Arm64",
+        "rdma_sizes": F.col("rdmaenabled"),
+        "premium_sizes": F.col("premiumio"),
+        "confidential_sizes": F.col("confidentialcomputingtype").isNotNull(),
     }
-    vms = with_entries(listings(records_of(records, VIRTUAL_MACHINES)))
+    limits = {"max_vcpus": F.col("vcpus"), "max_memory_gb": F.col("memorygb")}
+    vms = listings(records_of(records, VIRTUAL_MACHINES))
     return (
-        with_computed(vms, **features, **limits)
+        once_per_list(vms, ["run_ts", "location"], lambda rows: with_capabilities(rows, _FEATURES))
+        .withColumns({**features, **limits})
         .groupBy("run_ts", F.lower("location").alias("location"), "name")
         .agg(*[F.max(name).alias(name) for name in (*features, *limits)])
         .groupBy("run_ts", "location")

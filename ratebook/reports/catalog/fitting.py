@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.defaults import SUBSCRIPTION
-from ratebook.functions.capabilities import sole_value
 from ratebook.functions.json_text import json_strings
-from ratebook.operators.catalog import listings, records_of, with_entries
+from ratebook.operators.catalog import listings, once_per_list, records_of, with_capabilities
 from ratebook.operators.joins import salted_join
-from ratebook.operators.projection import one_row_each, with_computed
+from ratebook.operators.projection import one_row_each
 from ratebook.schemas.catalog import DISKS, HOSTS, VIRTUAL_MACHINES, Resource
 from ratebook.schemas.inputs import SKU_RECORDS
 from ratebook.sinks.scratch import materialize
@@ -28,10 +27,11 @@ def pack_hosts(records: DataFrame, subscription: str) -> DataFrame:
         & (F.col("subscriptionid") == subscription)
         & (F.col("family") != "null")
     )
+    places, vcpus = [*keys, "resourcetype"], HOSTS.pick("vCPUs")
     machines = materialize(
-        with_entries(listings(candidates))
-        .groupBy(*keys, "resourcetype", "name")
-        .agg(F.max(sole_value(F.col("entries"), "vCPUs")).alias("vcpus"))
+        once_per_list(listings(candidates), places, lambda rows: with_capabilities(rows, vcpus))
+        .groupBy(*places, "name")
+        .agg(F.max("vcpus").alias("vcpus"))
         .where("vcpus > 0")
     )
 
@@ -61,12 +61,9 @@ def smallest_disks(
     records: DataFrame, subscription: str, needs: Sequence[tuple[int, int]] = DISK_NEEDS
 ) -> DataFrame:
     """Per run, region and need, the sufficient disk with the least capacity, IOPS and id."""
-    entries = F.col("entries")
-    disks = with_computed(
-        with_entries(records_of(records, DISKS, subscription)),
-        max_size_gib=sole_value(entries, "MaxSizeGiB"),
-        max_iops=sole_value(entries, "MaxIOps"),
-    )
+    disks = with_capabilities(
+        records_of(records, DISKS, subscription), DISKS.pick("MaxSizeGiB", "MaxIOps")
+    ).withColumnsRenamed({"maxsizegib": "max_size_gib", "maxiops": "max_iops"})
     group = ["run_ts", "location", "need_gib", "need_iops"]
     disk = ["record_id", "name", "size", "max_size_gib", "max_iops"]
     return (

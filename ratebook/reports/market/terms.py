@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.operators.medians import summarize_with_median
+from ratebook.operators.medians import aggregate_with_medians
 from ratebook.operators.offers import offer_values
 from ratebook.operators.projection import one_row_each
-from ratebook.schemas.matrix import OFFER, PURCHASE_MODELS, SYSTEMS
+from ratebook.schemas.matrix import MEASURES, OFFER, PURCHASE_MODELS, SYSTEMS
+from ratebook.sinks.scratch import materialize
 from ratebook.sources.inputs import read_history
 
 _TERMS = {1: "1_year", 3: "3_years"}
@@ -18,29 +19,35 @@ def _positive(measure: str) -> Column:
 
 def summarize_discounts(history: DataFrame) -> DataFrame:
     """Per snapshot, region, system and model, the offers' discounts on their on-demand price."""
-
-    def discount(system: str, model: str) -> Column:
-        on_demand = _positive(f"{system}_on_demand_cost").cast("double")
-        return 1 - _positive(f"{system}_{model}").cast("double") / on_demand
-
-    per_model = one_row_each(
-        {"os": system, "purchase_model": model, "discount": discount(system, model)}
+    terms = {
+        f"{system}_{model}": (system, model)
         for system in SYSTEMS
         for model in PURCHASE_MODELS
         if model != "on_demand_cost"
+    }
+    discounts = [
+        (1 - _positive(measure) / _positive(f"{system}_on_demand_cost")).alias(measure)
+        for measure, (system, _) in terms.items()
+    ]
+    # The ten discounts stay columns until they are summed up, so rows are not multiplied by ten.
+    market = ["run_timestamp", "location"]
+    in_doubles = history.withColumns({name: F.col(name).cast("double") for name in MEASURES})
+    summaries = aggregate_with_medians(
+        materialize(offer_values(in_doubles).select(*market, *discounts)),
+        market,
+        list(terms),
+        *[F.expr(f"{f}({m}) AS {f}_{m}") for m in terms for f in ("count", "mean", "max")],
     )
-    discounts = offer_values(history).select("run_timestamp", "location", per_model)
-    group = ["run_timestamp", "location", "os", "purchase_model"]
-    return summarize_with_median(
-        discounts.where(F.col("discount").isNotNull()),
-        group,
-        "discount",
-        F.count("*").alias("offer_count"),
-        F.avg("discount").alias("mean_discount"),
-        F.max("discount").alias("max_discount"),
-    ).selectExpr(
-        *group, "offer_count", "mean_discount", "median AS median_discount", "max_discount"
+    per_term = one_row_each(
+        {
+            "os": system,
+            "purchase_model": model,
+            "offer_count": F.col(f"count_{measure}"),
+            **{f"{f}_discount": F.col(f"{f}_{measure}") for f in ("mean", "median", "max")},
+        }
+        for measure, (system, model) in terms.items()
     )
+    return summaries.select(*market, per_term).where("offer_count > 0")
 
 
 def purchase_model_discounts(spark: SparkSession, data_dir: str) -> DataFrame:

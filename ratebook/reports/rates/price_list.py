@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratebook.defaults import CURRENCY
 from ratebook.functions.prices import CONSUMPTION
 from ratebook.schemas.inputs import PRICE_ITEMS
+from ratebook.sinks.scratch import materialize
 from ratebook.sources.inputs import read_input
 
-CURRENCY = "USD"
 QUANTITIES = (100, 10_000, 1_000_000)
 
 _LEVELS = ("servicefamily", "servicename", "armregionname")
@@ -60,8 +61,9 @@ def graduated_costs(items: DataFrame, quantities: Sequence[int] = QUANTITIES) ->
     )
     by_start = Window.partitionBy(*meter).orderBy("tier_start")
     # Most meters have only the tier that starts at 0, and are left out before the aggregate.
+    graduated = materialize(priced.where("tierminimumunits > 0").select("meterid").distinct())
     tiers = (
-        priced.join(priced.where("tierminimumunits > 0").select(*meter).distinct(), meter, "semi")
+        priced.join(graduated, "meterid", "semi")
         .groupBy(*meter, F.col("tierminimumunits").alias("tier_start"))
         .agg(F.max("unitprice").alias("price"))
         .withColumn("tier_end", F.lead("tier_start").over(by_start))

@@ -49,6 +49,11 @@ class Resource:
     def table_name(self) -> str:
         return self.resource_type.lower().replace("/", "_")
 
+    def pick(self, *names: str) -> list[Capability]:
+        """Some of this resource's capabilities, by name."""
+        by_name = {capability.name: capability for capability in self.capabilities}
+        return [by_name[name] for name in names]
+
     def table(self, origin: Mapping[str, str]) -> Table:
         """The typed table of this resource, for rows traced by the ``origin`` columns."""
         own = {capability.column: capability.column_type for capability in self.capabilities}

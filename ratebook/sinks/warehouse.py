@@ -13,8 +13,10 @@ takes one writer at a time; one that was overtaken fails instead of undoing the
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import asdict
 from datetime import date, datetime
 from urllib.parse import unquote
 
@@ -40,11 +42,17 @@ class Warehouse:
 
     def current(self) -> "Edition":
         """All tables as they are published now."""
-        manifests = self.root / "_manifests"
-        names = manifests.names()
-        if not names:
+        # Manifests are numbered without gaps, so the last is found without listing them all.
+        beyond = 1
+        while self.manifest_file(beyond).exists():
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, key=lambda n: not self.manifest_file(n).exists())
+        if not last:
             return Edition(self, {"number": 0, "tables": {}, "notes": {}})
-        return Edition(self, json.loads((manifests / names[-1]).read_text()))
+        return Edition(self, json.loads(self.manifest_file(last).read_text()))
+
+    def manifest_file(self, number: int) -> Location:
+        return self.root / f"_manifests/{number:010d}.json"
 
     def read(self, table: Table | str) -> DataFrame:
         """One table as it is published now."""
@@ -105,6 +113,7 @@ class Edition:
     def __init__(self, warehouse: Warehouse, manifest: dict):
         self.spark = warehouse.spark
         self.manifest = manifest
+        self._warehouse = warehouse
         self._root = warehouse.root
         self._tables = manifest["tables"]
 
@@ -123,7 +132,7 @@ class Edition:
         if name not in self._tables:
             raise LookupError(f"There is no table {name} in {self._root}")
         entry = self._tables[name]
-        stored, folders = Table(name, entry["columns"]), entry["folders"]
+        stored, folders = Table(**entry["definition"]), entry["folders"]
         if not folders:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in stored.columns.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
@@ -131,10 +140,21 @@ class Edition:
         return (
             self.spark.read.schema(stored.schema)
             .option("basePath", f"{root}/{folders[0].partition('/')[0]}")
-            .load([f"{root}/{folder}" for folder in folders], entry["format"])
+            .load([f"{root}/{folder}" for folder in folders], stored.file_format)
             .selectExpr(*stored.columns)
         )
 
+    def create_views(self) -> None:
+        """Make every table a temporary view of its own name, for Spark SQL."""
+        for name in self._tables:
+            self.read(name).createOrReplaceTempView(name)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that failed or replaced writes left behind, and those of unfinished writes."""
+        used = {"/".join(f.split("/")[:2]) for t in self._tables.values() for f in t["folders"]}
+        written = [f"{name}/{write}" for name in self._tables for write in (self._root / name).names()]
+        return sorted(f"{self._root}/{folder}" for folder in written if folder not in used)
+
     def partitions(self, table: Table) -> list[datetime]:
         """The values of the partition column that have rows, in order."""
         folders = self._tables[table.name]["folders"] if table.name in self._tables else []
@@ -142,10 +162,11 @@ class Edition:
 
     def create(self, table: Table) -> dict:
         """Create the table if it is absent. Schemas are fixed, so another one is an error."""
-        definition = {"columns": dict(table.columns), "format": table.file_format}
-        entry = self._tables.setdefault(table.name, {**definition, "folders": [], "next_id": 1})
-        if entry["columns"] != definition["columns"]:
-            raise ValueError(f"Table {table.name} in {self._root} has other columns")
+        definition = asdict(table)
+        blank = {"definition": definition, "folders": [], "next_id": 1}
+        entry = self._tables.setdefault(table.name, blank)
+        if entry["definition"] != definition:
+            raise ValueError(f"Table {table.name} in {self._root} has another definition")
         return entry
 
     def clear(self, *tables: Table, partitions: Iterable[date] | None = None) -> None:
@@ -203,7 +224,7 @@ class Edition:
     def publish(self) -> None:
         """Make this state the one that readers see."""
         self.manifest["number"] += 1
-        file = self._root / "_manifests" / f"{self.manifest['number']:010d}.json"
+        file = self._warehouse.manifest_file(self.manifest["number"])
         try:
             file.create_text(json.dumps(self.manifest, indent=1))
         except FileExistsError as error:

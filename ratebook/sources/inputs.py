@@ -1,19 +1,30 @@
-"""Input tables, stored as ``<data_dir>/<name>.parquet``: one file or a folder of files."""
+"""The input tables in a data folder.
+
+A table is ``<name>.parquet`` or, as a fetching script would land it, ``<name>.jsonl`` with one JSON
+object per row. Either may be a single file or a folder of files. In JSON Lines a document's
+``body`` may be a string or the document itself.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.schemas.matrix import HISTORY
 from ratebook.schemas.table import Table
+from ratebook.sinks.files import Location
 from ratebook.sinks.warehouse import Warehouse
 
+_READ_OPTIONS = {"parquet": {"format": "parquet"}, "jsonl": {"format": "json", "mode": "FAILFAST"}}
+
 
-def input_path(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
+def input_location(spark: SparkSession, data_dir: str, table: Table) -> Location:
+    """Where the table lies, or would lie as Parquet if it is absent."""
+    lines = Location(spark, f"{data_dir}/{table.name}.jsonl")
+    return lines if lines.exists() else Location(spark, f"{data_dir}/{table.name}.parquet")
 
 
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read an input table with its fixed schema."""
-    return spark.read.schema(table.schema).parquet(input_path(data_dir, table))
+    path = str(input_location(spark, data_dir, table))
+    return spark.read.schema(table.schema).load(path, **_READ_OPTIONS[path.rpartition(".")[2]])
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +39,10 @@ def stream_input(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream of its arriving files, with its fixed schema."""
-    reader = spark.readStream.schema(table.schema)
+    # By default the source forgets files, and ignores late ones, a week older than its newest.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path only if it is a folder; a pattern matches a file as well.
-    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
+    # The source takes a plain path only if it is a folder; a pattern matches a file as well.
+    stem, _, suffix = str(input_location(spark, data_dir, table)).rpartition(".")
+    return reader.load(f"{stem}.{{{suffix}}}", **_READ_OPTIONS[suffix])

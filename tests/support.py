@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratebook import sql
 
@@ -28,7 +29,7 @@ def run_statement(name: str, data_dir: str, columns: Sequence[str]) -> list[tupl
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float | None)]
+    exact = [value for value in row if not isinstance(value, float | None)]
     return [value is None for value in row], exact
 
 
@@ -46,5 +47,16 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
+def values(result: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several."""
+    rows = sorted(map(tuple, result.select(*columns).collect()), key=_sort_key)
+    return rows if len(columns) > 1 else [value for (value,) in rows]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, but the tasks that compute them fail."""
+    return rows.where(F.raise_error(F.lit("made to fail")).isNull())
+
+
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(result.collect(), run_statement(name, data_dir, result.columns))
