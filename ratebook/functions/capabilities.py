@@ -17,11 +17,6 @@ def may_mention(text: Column, name: str) -> Column:
     return text.contains(name) | text.contains("\\u")
 
 
-def first_text(entries: Column, name: Column | str) -> Column:
-    """The raw value of the first entry named exactly ``name``; null if there is none."""
-    return F.get(entries["value"], F.array_position(entries["name"], name).cast("int") - 1)
-
-
 def repeated_names(entries: Column) -> Column:
     """The names that more than one entry has; null if there is no list."""
     names = entries["name"]
@@ -32,15 +27,16 @@ def repeated_names(entries: Column) -> Column:
         lambda name, following: F.when(name == following, name),
     )
     has_repeats = F.array_size(F.array_distinct(names)) < F.array_size(names)
-    return F.when(has_repeats, F.array_compact(twice)).otherwise(F.slice(names, 1, 0))
+    return F.when(has_repeats, F.array_compact(twice)).when(entries.isNotNull(), F.array())
 
 
-def read_capability(text: Column, kind: str) -> Column:
-    """A raw value as the type ``kind``; null if it is marked missing or cannot be read."""
-    return without_null_marker(text) if kind == "string" else read_value(text, kind)
+def read_values(texts: Column, kind: str) -> Column:
+    """An array of raw values as the type ``kind``; null where marked missing or unreadable."""
+    if kind == "string":
+        return F.transform(texts, without_null_marker)
+    return F.transform(texts, lambda text: read_value(text, kind))
 
 
 def all_values(entries: Column, name: str, kind: str = "string") -> Column:
     """The typed values of all entries named exactly ``name``."""
-    named = F.filter(entries, lambda entry: entry["name"] == name)
-    return F.transform(named, lambda entry: read_capability(entry["value"], kind))
+    return read_values(F.filter(entries, lambda entry: entry["name"] == name)["value"], kind)

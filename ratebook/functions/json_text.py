@@ -15,6 +15,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_misfit",
 }
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_ONE_WORD = r'\A\["\w+"\]\z'
 
 
 def _framed(text: Column) -> Column:
@@ -71,4 +72,7 @@ def json_strings(text: Column) -> Column:
 
 def only_string(text: Column) -> Column:
     """The string in a JSON array of exactly one string, else null."""
-    return F.when(F.json_array_length(text) == 1, F.get(json_strings(text), 0))
+    # Nearly all are one plain word, which needs no parser.
+    return F.when(text.rlike(_ONE_WORD), F.btrim(text, F.lit('["]'))).when(
+        F.json_array_length(text) == 1, F.get(json_strings(text), 0)
+    )

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from ratebook.schemas.table import DECIMAL, TIME
 
+# How the catalog writes a missing value.
+NULL_MARKER = "null"
+
 # The forms that can be read.
 _INTEGER = r"[+-]?[0-9]+"
 _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -25,8 +28,8 @@ def _has_form(text: Column, form: str) -> Column:
 
 
 def without_null_marker(text: Column) -> Column:
-    """Null for the exact text ``null``, which is how the catalog writes a missing value."""
-    return F.when(text != "null", text)
+    """Null for the exact text ``null``; any other text, ``NULL`` included, stays."""
+    return F.when(text != NULL_MARKER, text)
 
 
 def is_filled(text: Column) -> Column:

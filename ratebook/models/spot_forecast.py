@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from ratebook.models.scores import publish_score
 from ratebook.operators.offers import offer_timeline, spot_observations
 from ratebook.operators.regression import fit_ridge, prediction
+from ratebook.operators.runs import distinct_runs, in_runs
 from ratebook.schemas.matrix import OFFER
 from ratebook.sinks.scratch import materialize
 from ratebook.sources.inputs import read_history
-from ratebook.sources.runs import distinct_runs, in_runs
 
 TEST_SNAPSHOTS = 7
 

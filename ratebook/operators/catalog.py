@@ -1,23 +1,19 @@
 """Catalog records: choosing them, and turning them into typed rows."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.capabilities import (
-    capability_entries,
-    first_text,
-    read_capability,
-    repeated_names,
-)
-from ratebook.functions.json_text import is_malformed, only_string
-from ratebook.functions.values import without_null_marker
+from ratebook.functions.json_text import only_string
+from ratebook.functions.values import NULL_MARKER, without_null_marker
+from ratebook.operators.capabilities import with_capabilities
 from ratebook.operators.faults import fault, fault_list
 from ratebook.operators.projection import with_computed
-from ratebook.schemas.catalog import Capability, Resource
+from ratebook.schemas.catalog import Resource
 from ratebook.schemas.inputs import RECORD_FIELDS
 
+# A list of regions that is marked missing or is empty.
+_NO_LOCATIONS = rf"\A({NULL_MARKER}|\s*\[\s*\]\s*)\z"
+
 
 def records_of(
     records: DataFrame, resource: Resource, subscription: str | None = None
@@ -31,7 +27,7 @@ def records_of(
 
 def named(records: DataFrame) -> DataFrame:
     """The records whose name is neither null nor marked missing."""
-    return records.where(F.col("name") != "null")
+    return records.where(F.col("name") != NULL_MARKER)
 
 
 def listings(records: DataFrame) -> DataFrame:
@@ -40,57 +36,6 @@ def listings(records: DataFrame) -> DataFrame:
     return located.where(F.col("location").isNotNull())
 
 
-def once_per_list(
-    records: DataFrame, places: Sequence[str], read: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Apply ``read`` once to each distinct ``name`` and ``capabilities`` instead of to each record.
-
-    A size repeats its list in every region and run, and parsing it is most of the work. ``places``
-    names the columns that say where a list occurred, and each distinct place gets a row back.
-    """
-    lists = records.groupBy("name", "capabilities").agg(
-        F.collect_set(F.struct(*places)).alias("places")
-    )
-    return read(lists).select("*", F.inline("places")).drop("places")
-
-
-def with_capabilities(records: DataFrame, capabilities: Sequence[Capability]) -> DataFrame:
-    """Add a typed column for each capability, parsing the list once, and its ``faults``.
-
-    A capability that is absent, marked missing, repeated or unreadable is null. The last two are
-    faults, and so is a list that is malformed JSON. Valid JSON that is no array has no entries.
-    """
-    entries = F.col("entries")
-    lookups = {"_repeated": repeated_names(entries)}
-    is_unparsed = F.isnull("_repeated") & is_malformed(F.col("capabilities"))
-    columns, faults = {}, [fault("capabilities", F.when(is_unparsed, "malformed"))]
-
-    for capability in capabilities:
-        spelling = sought = F.lit(capability.name)
-        if capability.misspelling:
-            is_spelt_right = F.array_contains(entries["name"], spelling)
-            sought = F.when(is_spelt_right, spelling).otherwise(capability.misspelling)
-            lookups[f"_spelling_{capability.column}"] = sought
-            spelling = F.col(f"_spelling_{capability.column}")
-        lookups[f"_text_{capability.column}"] = first_text(entries, sought)
-        text = F.col(f"_text_{capability.column}")
-
-        value = read_capability(text, capability.kind)
-        is_single = ~F.array_contains("_repeated", spelling)
-        is_unreadable = value.isNull() & (text != "null") & is_single
-        columns[capability.column] = F.when(value.isNotNull() & is_single, value)
-        faults.append(
-            fault(spelling, F.when(is_unreadable, "unreadable").when(~is_single, "repeated"))
-        )
-
-    parsed = with_computed(records, entries=capability_entries(F.col("capabilities")))
-    return (
-        with_computed(parsed, **lookups)
-        .withColumns({**columns, "faults": fault_list(faults)})
-        .drop("entries", *lookups)
-    )
-
-
 def normalize_records(records: DataFrame, resource: Resource) -> DataFrame:
     """One typed row per record, without a shuffle, in batch or on a stream.
 
@@ -102,15 +47,14 @@ def normalize_records(records: DataFrame, resource: Resource) -> DataFrame:
     faults = []
 
     if resource.single_location:
-        locations = F.col("locations")
-        records = with_computed(records, _location=only_string(locations))
+        records = with_computed(records, _location=only_string(F.col("locations")))
         columns["locations"] = F.col("_location")
-        lists_none = locations.rlike(r"\A(null|\s*\[\s*\]\s*)\z")
-        faults.append(fault("locations", F.when(F.isnull("_location") & ~lists_none, "not_single")))
+        not_single = f"_location IS NULL AND locations NOT RLIKE r'{_NO_LOCATIONS}'"
+        faults.append(fault("locations", not_single=not_single))
 
     if resource.capabilities:
         records = with_capabilities(records, resource.capabilities)
-        faults.append(F.col("faults"))
+        faults.append("faults")
 
     columns.update(faults=fault_list(faults), source=F.struct(*RECORD_FIELDS))
     renamed = {"run_ts": "run_timestamp", **resource.renamed}

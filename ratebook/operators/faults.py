@@ -9,18 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fault(field_name: Column | str, reason: Column) -> Column:
-    """One entry of the list; null where the reason is null."""
-    return F.concat(F.lit(field_name), F.lit(": "), reason, F.lit("; "))
+def fault(field_name: str, **conditions: str) -> str:
+    """SQL for a field's entry: the first reason whose SQL condition holds, else null."""
+    cases = [f"WHEN {holds} THEN '{field_name}: {reason}; '" for reason, holds in conditions.items()]
+    return f"CASE {' '.join(cases)} END"
 
 
-def fault_list(faults: Iterable[Column]) -> Column:
-    """Join entries, or whole lists, into one list."""
+def fault_list(faults: Iterable[str]) -> Column:
+    """Join entries, or columns that hold whole lists, into one list."""
     # Whole-stage code generation would fuse dozens of checks into one method too long for the JVM
     # to compile, which runs several times slower. An operator that holds a lambda is left out of
     # it and compiled expression by expression, so a lambda that adds nothing goes along.
-    nothing = F.filter(F.array().cast("array<string>"), lambda entry: entry.isNotNull())
-    return F.concat_ws("", *faults, F.get(nothing, 0))
+    nothing = "filter(CAST(array() AS array<string>), entry -> false)"
+    return F.expr(f"concat_ws('', {', '.join([*faults, f'get({nothing}, 0)'])})")
 
 
 def is_rejected() -> Column:

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratebook.operators.runs import distinct_runs, in_runs, run_calendar
 from ratebook.schemas.matrix import MEASURES, OFFER
-from ratebook.sinks.scratch import materialize
 
 SHAPE = ("vcpus", "instance_memory", "gpus")
 
@@ -61,21 +61,13 @@ def latest_values(
 
 def latest_snapshot(history: DataFrame) -> DataFrame:
     """The rows of the greatest ``run_timestamp``."""
-    return history.where(F.col("run_timestamp") == history.agg(F.max("run_timestamp")).scalar())
-
-
-def snapshot_calendar(history: DataFrame) -> DataFrame:
-    """One row per snapshot, with its ``snapshot_no`` from 1 and the ``next_timestamp``."""
-    in_time = Window.orderBy("run_timestamp")
-    snapshots = history.select("run_timestamp").distinct()
-    return materialize(
-        snapshots.withColumns(
-            {
-                "snapshot_no": F.row_number().over(in_time),
-                "next_timestamp": F.lead("run_timestamp").over(in_time),
-            }
-        )
-    )
+    return in_runs(history, distinct_runs(history, "run_timestamp")[-1:], "run_timestamp")
+
+
+def with_calendar(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the place of each row's snapshot in the history: ``run_no`` and ``next_run``."""
+    calendar = run_calendar(history, "run_timestamp").drop("previous_run")
+    return rows.join(calendar, "run_timestamp")
 
 
 def offer_timeline() -> WindowSpec:

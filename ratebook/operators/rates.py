@@ -18,15 +18,14 @@ _PLAN_COLUMNS = {
 
 def item_field(rate_column: str) -> Column:
     """The field of a price item that fills a column of the rates table."""
-    if rate_column in _PLAN_COLUMNS:
-        position, field = _PLAN_COLUMNS[rate_column]
-        return F.get("savingsplan", position)[field]
-    return F.col(rate_column.replace("_", ""))
+    return F.expr(_field_sql(rate_column))
 
 
-def is_longer(text: Column, limit: int) -> Column:
-    """Whether a text has more than ``limit`` code points; they are counted only if it might."""
-    return (F.octet_length(text) > limit) & (F.length(text) > limit)
+def _field_sql(rate_column: str) -> str:
+    if rate_column in _PLAN_COLUMNS:
+        position, field = _PLAN_COLUMNS[rate_column]
+        return f"get(savingsplan, {position}).{field}"
+    return rate_column.replace("_", "")
 
 
 def normalize_items(items: DataFrame) -> DataFrame:
@@ -36,21 +35,28 @@ def normalize_items(items: DataFrame) -> DataFrame:
     are all text. Gives the rate columns, with ``run_ts`` as ``run_timestamp``. ``faults`` lists
     what keeps a row from being loaded and ``source`` holds its input. Other columns pass through.
     """
-    fields = items.select(
+    fields = items.selectExpr(
         *[name for name in items.columns if name not in ITEM_FIELDS],
-        *[item_field(name).alias(name) for name in RATE_COLUMNS],
-        F.struct(*ITEM_FIELDS).alias("source"),
+        *[f"{_field_sql(name)} AS {name}" for name in RATE_COLUMNS],
+        f"struct({', '.join(ITEM_FIELDS)}) AS source",
     )
     given_types = dict(fields.dtypes)
 
     typed, faults = {}, []
     for name, kind in RATE_COLUMNS.items():
-        field = F.col(name)
         if name in MAX_LENGTHS:
-            faults.append(fault(name, F.when(is_longer(field, MAX_LENGTHS[name]), "too_long")))
+            # Code points are counted only if there are enough bytes for too many.
+            limit = MAX_LENGTHS[name]
+            too_long = f"octet_length({name}) > {limit} AND length({name}) > {limit}"
+            faults.append(fault(name, too_long=too_long))
         elif given_types[name] != kind:
-            value = typed[name] = read_value(field, kind)
-            faults.append(fault(name, F.when(value.isNull() & field.isNotNull(), "unreadable")))
-
-    checked = fields.withColumns({**typed, "faults": fault_list(faults)})
-    return checked.withColumnRenamed("run_ts", "run_timestamp")
+            typed[name] = read_value(F.col(f"_{name}"), kind)
+            faults.append(fault(name, unreadable=f"{name} IS NULL AND _{name} IS NOT NULL"))
+
+    as_given = {name: f"_{name}" for name in typed}
+    return (
+        fields.withColumnsRenamed({**as_given, "run_ts": "run_timestamp"})
+        .withColumns(typed)
+        .withColumn("faults", fault_list(faults))
+        .drop(*as_given.values())
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.values import time_literal
 from ratebook.operators.sizing import collect_checked
+from ratebook.schemas.table import TIME
 
 # More than a century of runs at two a day.
 MAX_RUNS = 100_000
@@ -27,3 +28,23 @@ def announcements(deliveries: DataFrame) -> list[datetime]:
 def in_runs(rows: DataFrame, runs: Iterable[datetime], column: str = "run_ts") -> DataFrame:
     """The rows of the given runs, by a filter that reaches the scan."""
     return rows.where(F.col(column).isin([time_literal(run) for run in runs]))
+
+
+def run_calendar(rows: DataFrame, column: str = "run_ts") -> DataFrame:
+    """Each run that occurs in the rows, with its ``run_no`` from 0, ``previous_run`` and ``next_run``.
+
+    It is marked for broadcast, which the check on the number of runs makes safe. A join that
+    shuffled by run would send each whole run to one task.
+    """
+    texts = ", ".join(f"'{run.isoformat()}'" for run in distinct_runs(rows, column))
+    calendar = (
+        rows.sparkSession.sql(f"SELECT CAST(array({texts}) AS array<{TIME}>) AS runs")
+        .selectExpr("runs", f"posexplode(runs) AS (run_no, {column})")
+        .selectExpr(
+            column,
+            "run_no",
+            "get(runs, run_no - 1) AS previous_run",
+            "get(runs, run_no + 1) AS next_run",
+        )
+    )
+    return F.broadcast(calendar)

@@ -1,4 +1,4 @@
-"""Size checks that come before rows are gathered in one place."""
+"""Size checks that come before rows are gathered in one place, or are spread out."""
 
 from collections.abc import Sequence
 
@@ -20,3 +20,13 @@ def collect_checked(rows: DataFrame, limit: int) -> list[Row]:
     if len(collected) > limit:
         raise ValueError(f"Expected at most {limit} rows of {', '.join(rows.columns)}")
     return collected
+
+
+def spread(scan: DataFrame, unique_id: str) -> DataFrame:
+    """Deal the rows of a scan out to all cores, if it has too few partitions to occupy them.
+
+    Spark splits files by their stored size. JSON text is stored at a fiftieth of its length, so a
+    small file can hold minutes of parsing. A large input is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, unique_id) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -11,6 +11,8 @@ from ratebook.defaults import SUBSCRIPTION
 from ratebook.operators.catalog import normalize_records, records_of
 from ratebook.operators.matrix import archived_matrix
 from ratebook.operators.rates import normalize_items
+from ratebook.operators.runs import distinct_runs
+from ratebook.operators.sizing import spread
 from ratebook.schemas import catalog
 from ratebook.schemas.inputs import PRICE_ITEMS, SKU_RECORDS
 from ratebook.schemas.matrix import VM_PRICING
@@ -18,7 +20,6 @@ from ratebook.schemas.rates import RATES_FROM_ARCHIVE
 from ratebook.schemas.table import Table
 from ratebook.sinks.warehouse import Warehouse
 from ratebook.sources.inputs import read_input
-from ratebook.sources.runs import distinct_runs
 
 
 def _reload_runs(
@@ -40,7 +41,8 @@ def _load(
     strict: bool,
 ) -> DataFrame:
     records = read_input(spark, data_dir, SKU_RECORDS)
-    normalized = normalize_records(records_of(records, resource, subscription), resource)
+    chosen = spread(records_of(records, resource, subscription), "record_id")
+    normalized = normalize_records(chosen, resource)
     table = resource.table(catalog.FROM_ARCHIVED_RECORD)
     return _reload_runs(Warehouse(spark, output_dir), table, records, normalized, strict)
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.values import time_literal
 from ratebook.operators.rates import normalize_items
+from ratebook.operators.runs import announcements, in_runs
 from ratebook.schemas.inputs import DELIVERIES, PRICE_ITEMS
 from ratebook.schemas.rates import RATE_KEY, RATES_FROM_ARCHIVE
 from ratebook.schemas.table import DECIMAL, TIME, Table
 from ratebook.sinks.warehouse import Warehouse
 from ratebook.sources.inputs import read_input
-from ratebook.sources.runs import announcements, in_runs
 
 CURRENT_RATES = Table("current_rates", RATES_FROM_ARCHIVE.columns)
 RATE_LEDGER = Table(

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.json_text import json_objects
-from ratebook.operators.catalog import listings, named, once_per_list, records_of, with_capabilities
+from ratebook.operators.capabilities import once_per_list, with_capabilities
+from ratebook.operators.catalog import listings, named, records_of
 from ratebook.schemas.catalog import VIRTUAL_MACHINES
 from ratebook.schemas.inputs import SKU_RECORDS
 from ratebook.sources.inputs import read_input

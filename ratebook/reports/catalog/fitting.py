@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ratebook.defaults import SUBSCRIPTION
 from ratebook.functions.json_text import json_strings
-from ratebook.operators.catalog import listings, once_per_list, records_of, with_capabilities
+from ratebook.operators.capabilities import once_per_list, with_capabilities
+from ratebook.operators.catalog import listings, records_of
 from ratebook.operators.joins import salted_join
 from ratebook.operators.projection import one_row_each
 from ratebook.schemas.catalog import DISKS, HOSTS, VIRTUAL_MACHINES, Resource

@@ -7,6 +7,7 @@ from ratebook.defaults import SUBSCRIPTION
 from ratebook.functions.prices import VM_SERVICE
 from ratebook.functions.values import is_filled
 from ratebook.operators.catalog import listings, records_of
+from ratebook.operators.runs import MAX_RUNS
 from ratebook.schemas.catalog import VIRTUAL_MACHINES
 from ratebook.schemas.inputs import (
     DELIVERIES,
@@ -15,16 +16,20 @@ from ratebook.schemas.inputs import (
     RECORD_FIELDS,
     SKU_RECORDS,
 )
+from ratebook.sinks.scratch import materialize
 from ratebook.sources.inputs import read_input
 
 
 def audit_deliveries(deliveries: DataFrame, records: DataFrame, items: DataFrame) -> DataFrame:
     """Per run, its manifests and how many rows landed, came twice, or came after the manifest."""
-    manifests = deliveries.groupBy("run_ts").agg(
-        F.count("*").alias("manifest_count"), F.min("completed_at").alias("completed_at")
+    manifests = materialize(
+        deliveries.groupBy("run_ts").agg(
+            F.count("*").alias("manifest_count"), F.min("completed_at").alias("completed_at")
+        )
     )
-    record_counts = _feed_counts(records, ["subscriptionid", *RECORD_FIELDS], manifests, "record")
-    item_counts = _feed_counts(items, list(ITEM_FIELDS), manifests, "item")
+    deadlines = F.broadcast(manifests) if manifests.count() <= MAX_RUNS else manifests
+    record_counts = _feed_counts(records, ["subscriptionid", *RECORD_FIELDS], deadlines, "record")
+    item_counts = _feed_counts(items, list(ITEM_FIELDS), deadlines, "item")
     return (
         manifests.join(record_counts, "run_ts", "full")
         .join(item_counts, "run_ts", "full")
@@ -41,23 +46,18 @@ def audit_deliveries(deliveries: DataFrame, records: DataFrame, items: DataFrame
     )
 
 
-def _feed_counts(rows: DataFrame, content: list[str], manifests: DataFrame, noun: str) -> DataFrame:
+def _feed_counts(rows: DataFrame, content: list[str], deadlines: DataFrame, noun: str) -> DataFrame:
     # Rows are told apart by a SHA-256 digest, so 32 bytes of each are shuffled and not the feed.
     digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256))
-    distinct = rows.groupBy("run_ts").agg(F.countDistinct(digest).alias("distinct_rows"))
-    is_late = F.col("landed_at") > F.col("completed_at")
-    arrivals = (
-        rows.groupBy("run_ts", "landed_at")
-        .count()
-        .join(manifests, "run_ts", "left")
+    return (
+        rows.select("run_ts", "landed_at", digest.alias("digest"))
+        .join(deadlines, "run_ts", "left")
         .groupBy("run_ts")
-        .agg(F.sum("count").alias("rows"), F.sum(F.when(is_late, F.col("count"))).alias("late"))
-    )
-    return arrivals.join(distinct, "run_ts").select(
-        "run_ts",
-        F.col("rows").alias(f"{noun}_count"),
-        (F.col("rows") - F.col("distinct_rows")).alias(f"repeated_{noun}s"),
-        F.col("late").alias(f"late_{noun}s"),
+        .agg(
+            F.count("*").alias(f"{noun}_count"),
+            (F.count("*") - F.countDistinct("digest")).alias(f"repeated_{noun}s"),
+            F.count_if(F.col("landed_at") > F.col("completed_at")).alias(f"late_{noun}s"),
+        )
     )
 
 

@@ -9,6 +9,7 @@ from ratebook.operators.catalog import normalize_records, records_of
 from ratebook.operators.faults import each_fault
 from ratebook.operators.projection import one_row_each
 from ratebook.operators.rates import item_field, normalize_items
+from ratebook.operators.sizing import spread
 from ratebook.schemas.catalog import RESOURCES
 from ratebook.schemas.inputs import PRICE_ITEMS, PRICE_PAGES, SKU_RECORDS
 from ratebook.schemas.rates import MAX_LENGTHS
@@ -28,11 +29,11 @@ OVERLONG_VALUES = Table(
 
 def record_faults(records: DataFrame) -> DataFrame:
     """One row per catalog record and faulty field, found by the very checks that loads make."""
-    faults = [
-        each_fault(normalize_records(records_of(records, resource), resource), "record_id")
-        for resource in RESOURCES
-        if resource.capabilities
-    ]
+    faults = []
+    for resource in RESOURCES:
+        if resource.capabilities:
+            of_type = spread(records_of(records, resource), "record_id")
+            faults.append(each_fault(normalize_records(of_type, resource), "record_id"))
     return reduce(DataFrame.union, faults)
 
 
@@ -64,5 +65,5 @@ def length_check(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def page_item_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every item of the landed price pages that cannot be loaded: which column, and why."""
-    items = normalize_items(page_items(read_input(spark, data_dir, PRICE_PAGES)))
-    return each_fault(items, "page_id", "item_index")
+    pages = spread(read_input(spark, data_dir, PRICE_PAGES), "page_id")
+    return each_fault(normalize_items(page_items(pages)), "page_id", "item_index")

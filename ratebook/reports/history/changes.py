@@ -12,7 +12,7 @@ from ratebook.operators.offers import (
     offer_timeline,
     offer_values,
     positive_prices,
-    snapshot_calendar,
+    with_calendar,
 )
 from ratebook.operators.projection import one_row_each
 from ratebook.schemas.matrix import MEASURES, OFFER
@@ -82,17 +82,16 @@ def validity_periods(history: DataFrame) -> DataFrame:
 
     ``valid_to`` is the first snapshot after the stretch, and null while it lasts.
     """
-    same_prices = Window.partitionBy(*OFFER, *_ON_DEMAND).orderBy("snapshot_no")
+    same_prices = Window.partitionBy(*OFFER, *_ON_DEMAND).orderBy("run_no")
     # Both numbers rise in step until a snapshot lacks the offer or has other prices.
-    stretch = F.col("snapshot_no") - F.row_number().over(same_prices)
+    stretch = F.col("run_no") - F.row_number().over(same_prices)
     return (
-        offer_values(history, _ON_DEMAND)
-        .join(snapshot_calendar(history), "run_timestamp")
+        with_calendar(offer_values(history, _ON_DEMAND), history)
         .withColumn("stretch", stretch)
         .groupBy(*OFFER, *_ON_DEMAND, "stretch")
         .agg(
             F.min("run_timestamp").alias("valid_from"),
-            F.max_by("next_timestamp", "snapshot_no").alias("valid_to"),
+            F.max_by("next_run", "run_no").alias("valid_to"),
             F.count("*").alias("snapshot_count"),
         )
         .select(*PRICE_PERIODS.columns)
@@ -121,11 +120,11 @@ def prices_as_of(history: DataFrame, moments: Sequence[datetime] = MOMENTS) -> D
         [*OFFER, "next_moment"],
     )
     return (
-        winners.withColumn("replaced_at", F.lead(run).over(offer_timeline()))
+        with_calendar(winners, history)
+        .withColumn("replaced_at", F.lead(run).over(offer_timeline()))
         .withColumn("as_of", F.explode(F.array(*literals)))
         .where((run <= as_of) & (F.isnull("replaced_at") | (F.col("replaced_at") > as_of)))
-        .join(snapshot_calendar(history), "run_timestamp")
-        .withColumn("is_stale", (F.col("next_timestamp") <= as_of).eqNullSafe(True))
+        .withColumn("is_stale", (F.col("next_run") <= as_of).eqNullSafe(True))
         .select("as_of", *OFFER, "run_timestamp", "is_stale", *MEASURES)
     )
 

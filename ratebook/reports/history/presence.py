@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratebook.operators.offers import snapshot_calendar
+from ratebook.operators.offers import with_calendar
 from ratebook.schemas.matrix import MEASURES, OFFER
 from ratebook.sources.inputs import read_history
 
@@ -19,13 +19,13 @@ def offer_lifetimes(history: DataFrame) -> DataFrame:
     first_day = F.col("first_seen").cast("date")
     launch_day = F.min(first_day).over(Window.partitionBy("name"))
     return (
-        history.join(snapshot_calendar(history), "run_timestamp")
+        with_calendar(history, history)
         .groupBy(*OFFER)
         .agg(
             F.min("run_timestamp").alias("first_seen"),
             F.max("run_timestamp").alias("last_seen"),
-            F.collect_set("snapshot_no").alias("seen_in"),
-            F.bool_and(F.col("next_timestamp").isNotNull()).alias("is_withdrawn"),
+            F.collect_set("run_no").alias("seen_in"),
+            F.bool_and(F.col("next_run").isNotNull()).alias("is_withdrawn"),
         )
         .select(
             *OFFER,
@@ -33,7 +33,7 @@ def offer_lifetimes(history: DataFrame) -> DataFrame:
             "last_seen",
             F.array_size(seen_in).cast("bigint").alias("snapshot_count"),
             (F.array_size(stretch_ends) - 1).cast("bigint").alias("gap_count"),
-            (F.array_min(seen_in) > 1).alias("is_new"),
+            (F.array_min(seen_in) > 0).alias("is_new"),
             "is_withdrawn",
             F.datediff(first_day, launch_day).alias("rollout_days"),
         )

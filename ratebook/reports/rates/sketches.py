@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.values import is_filled
 from ratebook.operators.projection import one_row_each
+from ratebook.operators.runs import distinct_runs
 from ratebook.reports.rates.price_list import list_prices
 from ratebook.schemas.inputs import PRICE_ITEMS
 from ratebook.schemas.table import DECIMAL, TIME, Table
 from ratebook.sinks.scratch import materialize
 from ratebook.sinks.warehouse import Warehouse
 from ratebook.sources.inputs import read_input
-from ratebook.sources.runs import distinct_runs
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 FREQUENT_FIELDS = ("armskuname", "armregionname", "productname")

@@ -1,10 +1,11 @@
 """Which price of a rate is in force, and how rates change between deliveries."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.values import leading_date
 from ratebook.operators.projection import one_row_each
+from ratebook.operators.runs import run_calendar
 from ratebook.schemas.inputs import DELIVERIES, PRICE_ITEMS
 from ratebook.schemas.rates import RATE_KEY
 from ratebook.sources.inputs import read_input
@@ -48,12 +49,7 @@ def changed_rates(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     An item counts as new in its own run's comparison and as old in the next one's, so a single
     aggregate compares all pairs of runs.
     """
-    comparisons = (
-        deliveries.select("run_ts")
-        .distinct()
-        .withColumn("previous_run", F.lag("run_ts").over(Window.orderBy("run_ts")))
-        .where(F.col("previous_run").isNotNull())
-    )
+    comparisons = run_calendar(deliveries).where(F.col("previous_run").isNotNull())
     sides = comparisons.select(
         "*",
         one_row_each(

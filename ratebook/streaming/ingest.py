@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.defaults import RUN_TIME, SUBSCRIPTION
+from ratebook.operators.runs import distinct_runs
 from ratebook.plans.history import put_archived_snapshots
 from ratebook.plans.landed import CATALOG_TABLES, append_exports, append_pages
 from ratebook.schemas.inputs import DELIVERIES, PRICE_PAGES, SKU_EXPORTS
@@ -14,7 +15,6 @@ from ratebook.schemas.matrix import HISTORY
 from ratebook.schemas.rates import RATES_FROM_PAGES
 from ratebook.sinks.warehouse import Edition, Warehouse
 from ratebook.sources.inputs import stream_input
-from ratebook.sources.runs import distinct_runs
 from ratebook.streaming.runner import Pace, publish_batches
 
 

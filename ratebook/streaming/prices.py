@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.values import time_literal
 from ratebook.operators.offers import latest_values, offer_timeline, offer_values, spot_observations
+from ratebook.operators.runs import distinct_runs
 from ratebook.schemas.matrix import HISTORY, MEASURES, OFFER
 from ratebook.schemas.table import DECIMAL, TIME, Table
 from ratebook.sinks.warehouse import Edition, Warehouse
 from ratebook.sources.inputs import stream_input
-from ratebook.sources.runs import distinct_runs
 from ratebook.streaming.runner import Pace, publish_batches
 
 # An alert needs a price of at most this share of the offer's previous low.

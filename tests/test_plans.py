@@ -8,6 +8,7 @@ from ratebook.operators.catalog import normalize_records, records_of
 from ratebook.operators.faults import accepted
 from ratebook.operators.matrix import archived_matrix
 from ratebook.operators.rates import normalize_items
+from ratebook.operators.runs import in_runs
 from ratebook.reports.feed.pages import page_chain_check
 from ratebook.reports.market.sizes import unit_cost_ranking
 from ratebook.reports.rates.classification import price_conflicts
@@ -16,7 +17,6 @@ from ratebook.schemas.inputs import PRICE_ITEMS, PRICE_PAGES, SKU_RECORDS
 from ratebook.schemas.matrix import HISTORY
 from ratebook.sources.inputs import read_input
 from ratebook.sources.pages import page_items
-from ratebook.sources.runs import in_runs
 from tests.builders import day, frame, history_row
 
 

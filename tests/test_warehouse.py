@@ -1,6 +1,5 @@
 """Publishing tables all at once or not at all."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
