@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -16,10 +16,14 @@ from ratebook.sinks.database import Database
 from ratebook.sinks.warehouse import Warehouse
 from ratebook.streaming.runner import Pace
 
-_JOB_OPTIONS = ("output_dir", "subscription", "run_time", "strict", "url", "pace")
+_JOB_OPTIONS = ("output_dir", "subscription", "run_time", "strict", "url", "moments")
+_INPUT_HELP = "folder of the input tables"
+_WAREHOUSE_HELP = "folder of the published tables"
+_TIME_HELP = "ISO time, in UTC unless it has an offset"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out the command that the arguments name."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ratebook").setLevel(logging.INFO)
     args = _parser().parse_args(arguments)
@@ -30,39 +34,47 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratebook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    daily = commands.add_parser("refresh", help="load a run's landed feeds and price them")
-    daily.add_argument("--input", required=True, help="folder of the input tables")
-    daily.add_argument("--warehouse", required=True, help="folder of the published tables")
-    daily.add_argument("--subscription", required=True)
-    daily.add_argument("--run-time", required=True, type=_utc_time, help="ISO time, UTC if zoneless")
+    def command(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.set_defaults(command=action)
+        return added
+
+    daily = command("refresh", _refresh, "load a run's landed feeds and price them")
+    daily.add_argument("--input", required=True, help=_INPUT_HELP)
+    daily.add_argument("--subscription", required=True, help="whose catalog to load")
+    daily.add_argument("--run-time", required=True, type=_utc_time, help=_TIME_HELP)
     daily.add_argument("--strict", action="store_true", help="fail instead of quarantining")
-    daily.set_defaults(command=_refresh)
 
-    deliver = commands.add_parser("deliver", help="copy the published tables to a database")
-    deliver.add_argument("--warehouse", required=True)
+    deliver = command("deliver", _deliver, "copy the published tables to a database")
     deliver.add_argument("--url", required=True, help="JDBC address")
-    deliver.set_defaults(command=_deliver)
 
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    command("jobs", _list_jobs, "list the jobs")
 
-    run = commands.add_parser("run", help="run a job by name")
+    run = command("run", _run, "run a job by name")
     run.add_argument("job", choices=find_jobs(), metavar="JOB")
-    run.add_argument("--input", required=True, help="folder of the input tables")
+    run.add_argument("--input", required=True, help=_INPUT_HELP)
     run.add_argument("--warehouse", dest="output_dir", help="where to publish; else it is a trial")
-    run.add_argument("--subscription")
-    run.add_argument("--run-time", type=_utc_time)
-    run.add_argument("--strict", action="store_true", default=None)
+    run.add_argument("--subscription", help="whose catalog to use")
+    run.add_argument("--run-time", type=_utc_time, help=_TIME_HELP)
+    run.add_argument("--strict", action="store_true", default=None, help="fail on a bad row")
     run.add_argument("--url", help="JDBC address")
-    run.add_argument("--every", dest="pace", type=Pace, help="keep a stream running, as '1 minute'")
-    run.set_defaults(command=_run)
+    run.add_argument("--as-of", dest="moments", nargs="+", type=_utc_time, help=_TIME_HELP)
+    run.add_argument("--every", help="keep a stream running, with a batch each '1 minute' or so")
+    run.add_argument("--files-per-batch", type=int, help="the most files in a stream's batch")
 
-    query = commands.add_parser("query", help="run Spark SQL over the published tables")
+    query = command("query", _query, "run Spark SQL over the published tables")
     query.add_argument("statement")
-    query.add_argument("--warehouse", required=True)
-    query.set_defaults(command=_query)
 
-    for command in (run, query):
-        command.add_argument("--save", help="write the result to this new folder, as Parquet")
+    compact = command("compact", _compact, "merge the small files that streams leave in a table")
+    compact.add_argument("table")
+
+    unused = command("unused", _list_unused, "list the folders that no published table needs")
+
+    for needs_warehouse in (daily, deliver, query, compact, unused):
+        needs_warehouse.add_argument("--warehouse", required=True, help=_WAREHOUSE_HELP)
+    for has_result in (run, query):
+        has_result.add_argument("--save", help="write the whole result to this new folder")
+        has_result.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     return parser
 
 
@@ -71,6 +83,10 @@ def _utc_time(text: str) -> datetime:
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session("ratebook"), args.warehouse)
+
+
 def _refresh(args: argparse.Namespace) -> None:
     spark = build_session("ratebook refresh")
     warehouse = refresh(
@@ -80,8 +96,8 @@ def _refresh(args: argparse.Namespace) -> None:
 
 
 def _deliver(args: argparse.Namespace) -> None:
-    spark = build_session("ratebook deliver")
-    deliver_warehouse(Database.at(spark, args.url), Warehouse(spark, args.warehouse).current())
+    edition = _warehouse(args).current()
+    deliver_warehouse(Database.at(edition.spark, args.url), edition)
 
 
 def _list_jobs(args: argparse.Namespace) -> None:
@@ -92,20 +108,32 @@ def _list_jobs(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     job = find_jobs()[args.job]
     options = {name: vars(args)[name] for name in _JOB_OPTIONS if vars(args)[name] is not None}
+    if args.every or args.files_per_batch:
+        options["pace"] = Pace(args.every, args.files_per_batch)
     unknown = options.keys() - inspect.signature(job).parameters.keys()
     if unknown:
         raise SystemExit(f"{args.job} takes no {', '.join(sorted(unknown))}")
-    _output(job(build_session(f"ratebook {args.job}"), args.input, **options), args.save)
+    _output(job(build_session(f"ratebook {args.job}"), args.input, **options), args)
 
 
 def _query(args: argparse.Namespace) -> None:
-    spark = build_session("ratebook query")
-    Warehouse(spark, args.warehouse).current().create_views()
-    _output(spark.sql(args.statement), args.save)
+    edition = _warehouse(args).current()
+    edition.create_views()
+    _output(edition.spark.sql(args.statement), args)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    with _warehouse(args).update() as edition:
+        edition.compact(edition.definition(args.table))
+
+
+def _list_unused(args: argparse.Namespace) -> None:
+    for folder in _warehouse(args).current().unused_folders():
+        print(folder)
 
 
-def _output(result: DataFrame, folder: str | None) -> None:
-    if folder:
-        result.write.parquet(folder)
+def _output(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        result.write.save(args.save, args.format, header=True)
     else:
         result.show(truncate=40)

@@ -74,8 +74,11 @@ def hourly_price(price_type: Column, reservation_term: Column, price: Column) ->
 def price_per_unit(price: Column, units: Column) -> Column:
     """A positive price over positive units, rounded half up to ten places; null on overflow.
 
-    Spark rounds a quotient of wide decimals once already, and rounding twice can be off by one in
-    the last place. Taking away the remainder first makes the quotient exact at eleven places.
+    Spark rounds a quotient of wide decimals once already. If that lands on a half, rounding again
+    may be off by one, so there the remainder is taken away first, which makes the quotient exact.
     """
-    divisible = price - price % (units * F.lit(Decimal("1e-11")))
-    return (divisible / units).try_cast(DECIMAL)
+    quotient = price / units
+    rounded = quotient.try_cast(DECIMAL)
+    exact = (price - price % (units * F.lit(Decimal("1e-11")))) / units
+    is_half = rounded - quotient == F.lit(Decimal("5e-11"))
+    return F.when(is_half, exact.try_cast(DECIMAL)).otherwise(rounded)

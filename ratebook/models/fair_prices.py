@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.models.scores import publish_score
+from ratebook.operators.joins import lookup_table
 from ratebook.operators.offers import latest_values
 from ratebook.operators.regression import fit_ridge, prediction
 from ratebook.schemas.matrix import OFFER
@@ -43,7 +44,7 @@ def estimate_prices(history: DataFrame) -> DataFrame:
     training = offers.where(is_priced).select(
         F.explode(other_folds).alias("fold"), "location", *_FEATURES, F.log("price").alias("target")
     )
-    weights = materialize(fit_ridge(training, ["fold"], list(_FEATURES), "target", _PENALTY))
+    weights = lookup_table(fit_ridge(training, ["fold"], list(_FEATURES), "target", _PENALTY))
     markups = (
         training.join(weights, "fold")
         .groupBy("fold", "location")
@@ -54,7 +55,7 @@ def estimate_prices(history: DataFrame) -> DataFrame:
     bounded = F.when(F.abs(log_price) > _MAX_LOG_PRICE, F.sign(log_price) * _MAX_LOG_PRICE)
     return (
         offers.join(weights, "fold", "left")
-        .join(markups, ["fold", "location"], "left")
+        .join(lookup_table(markups), ["fold", "location"], "left")
         .select(*OFFER, "price", F.exp(bounded.otherwise(log_price)).alias("estimated_price"))
     )
 

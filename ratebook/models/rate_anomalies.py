@@ -1,21 +1,27 @@
 """Scores that tell how far each price is from what the rest of the feed suggests.
 
-A log price is modelled as the sum of three effects: the *article* (a product in a size), the
-*variant* (service, purchase model, term, tier, unit and currency) and the region. They are fitted
-by Tukey's median polish, which the errors being looked for cannot drag along. So a price is judged
-against its article's other variants and regions, and stands out even if it is wrong in every run.
+A log price is modelled as the sum of three effects: the *article* (a product in a size and unit),
+the *variant* (purchase model, term, tier and currency) and the region. They are fitted by Tukey's
+median polish, which the errors being looked for cannot drag along. So a price stands out even if
+it is wrong in every run.
+
+Two closer witnesses sharpen that. A price's *peers* are those of the same article and variant, in
+any region. And an item's retail price can give away a unit price that has no peers at all.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.operators.joins import lookup_table
 from ratebook.schemas.inputs import PRICE_ITEMS
 from ratebook.sinks.scratch import materialize
 from ratebook.sources.inputs import read_input
 
-# A price is flagged beyond this many of its variant's standard deviations.
+# A price is flagged beyond this many standard deviations.
 MAX_SCORE = 6.0
-# A price of 0 is normal in a variant where at least this share of the prices is 0.
+# A price of 0 is normal in a service's variant where at least this share of the prices is 0.
 USUAL_FREE_SHARE = 0.1
 
 # Log prices are whole thousandths. That bounds the distinct values, and so the memory, of an exact
@@ -24,76 +30,147 @@ _STEPS_PER_UNIT = 1_000
 # A variant's spread counts as at least 10%, or its usual price steps would be flagged.
 _MIN_SPREAD = 100
 _DEVIATIONS_PER_MEDIAN_DEVIATION = 1.4826
-_SWEEPS = ("variant", "article", "variant", "region")
+# The fewest prices among which a wrong one is outvoted.
+_MIN_PEERS = 3
+_FACTORS = ("article", "variant", "region")
+# Articles differ by orders of magnitude, so they go first.
+_SWEEPS = ("article", "variant", "article", "variant", "region")
 
 
 def score_prices(items: DataFrame) -> DataFrame:
     """Each item with its ``expected_price``, a signed ``anomaly_score`` and a verdict.
 
     The ``reason`` of an anomaly is ``no_price``, ``negative``, ``zero``, ``too_high`` or
-    ``too_low``. Only positive prices have a score.
+    ``too_low``. Only positive prices have a score. It comes from the market or from the retail
+    price, whichever the price is further from.
     """
-    price = F.col("unitprice")
-    described = items.select("item_id", "run_ts", price, *_factors()).withColumn(
-        "log_price", F.when(price > 0, F.rint(F.log(price) * _STEPS_PER_UNIT))
+    price, log_price = F.col("unitprice"), F.col("log_price")
+    described = items.select("item_id", "run_ts", price, "retailprice", *_factors()).withColumns(
+        {"log_price": _log_steps(price), "log_retail": _log_steps(F.col("retailprice"))}
     )
     # A price that every run repeats is evidence only once.
-    quotes = materialize(
-        described.where(price >= 0).select(*set(_SWEEPS), "log_price").distinct()
+    evidence = described.where(price >= 0).select(*_FACTORS, "service", "log_price", "log_retail")
+    quotes = materialize(evidence.distinct())
+
+    effects = _polish(quotes)
+    peers = lookup_table(_peer_effects(_with_fitted(quotes, effects)))
+    quotes, described = (
+        _with_fitted(rows, effects).join(peers, ["article", "variant"], "left")
+        for rows in (quotes, described)
     )
+    by_market = F.col("fitted") + F.coalesce("peer_effect", F.lit(0.0))
+    by_retail = F.col("log_retail") + F.col("retail_gap")
+    among_peers = F.greatest("peer_spread", "own_spread")
+    spread = F.when(F.isnull("peer_effect"), F.col("spread")).otherwise(among_peers)
+    market_score = (log_price - by_market) / spread
+    retail_score = (log_price - by_retail) / _MIN_SPREAD
+    retail_decides = F.abs(retail_score) > F.greatest(F.abs(market_score), F.lit(MAX_SCORE))
+    expected = F.when(retail_decides, by_retail).otherwise(by_market)
 
-    fitted, residual = F.col("fitted"), F.col("log_price") - F.col("fitted")
-    quotes, described = (rows.withColumn("fitted", F.lit(0.0)) for rows in (quotes, described))
-    for factor in _SWEEPS:
-        effects = materialize(quotes.groupBy(factor).agg(F.rint(F.median(residual)).alias("effect")))
-        quotes, described = (
-            rows.join(effects, factor, "left")
-            .withColumn("fitted", fitted + F.col("effect"))
-            .drop("effect")
-            for rows in (quotes, described)
+    return (
+        described.join(lookup_table(_norms(quotes)), "variant", "left")
+        .join(lookup_table(_free_shares(quotes)), ["service", "variant"], "left")
+        .withColumn("anomaly_score", F.when(retail_decides, retail_score).otherwise(market_score))
+        .withColumn("reason", _reason())
+        .select(
+            "item_id",
+            "run_ts",
+            price,
+            F.exp(expected / _STEPS_PER_UNIT).alias("expected_price"),
+            "anomaly_score",
+            F.col("reason").isNotNull().alias("is_anomaly"),
+            "reason",
         )
-
-    spread = F.median(F.abs(residual)) * _DEVIATIONS_PER_MEDIAN_DEVIATION
-    norms = quotes.groupBy("variant").agg(
-        F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"),
-        ((F.count_if(F.isnull("log_price")) - 1) / F.count("*")).alias("others_free"),
     )
-    score = residual / F.col("spread")
-    reason = (
+
+
+def _reason() -> Column:
+    price, score = F.col("unitprice"), F.col("anomaly_score")
+    return (
         F.when(price.isNull(), "no_price")
         .when(price < 0, "negative")
         .when((price == 0) & (F.col("others_free") < USUAL_FREE_SHARE), "zero")
         .when(score > MAX_SCORE, "too_high")
         .when(score < -MAX_SCORE, "too_low")
     )
-    return described.join(materialize(norms), "variant", "left").select(
-        "item_id",
-        "run_ts",
-        price,
-        F.exp(fitted / _STEPS_PER_UNIT).alias("expected_price"),
-        score.alias("anomaly_score"),
-        reason.isNotNull().alias("is_anomaly"),
-        reason.alias("reason"),
+
+
+def _log_steps(price: Column) -> Column:
+    return F.when(price > 0, F.rint(F.log(price) * _STEPS_PER_UNIT))
+
+
+def _peer_effects(quotes: DataFrame) -> DataFrame:
+    """How far off the fit, and how far apart, peers lie, wherever there are enough of them."""
+    residual = F.col("log_price") - F.col("fitted")
+    quartiles = F.percentile(residual, [0.25, 0.5, 0.75])
+    low, middle, high = (quartiles[index] for index in range(3))
+    # One wrong price among few drags a quartile along, but only the one on its own side.
+    spread = F.least(middle - low, high - middle) * _DEVIATIONS_PER_MEDIAN_DEVIATION
+    return (
+        quotes.groupBy("article", "variant")
+        .agg(
+            F.when(F.count(residual) >= _MIN_PEERS, F.rint(middle)).alias("peer_effect"),
+            spread.alias("own_spread"),
+        )
+        .where("peer_effect IS NOT NULL")
+    )
+
+
+def _norms(quotes: DataFrame) -> DataFrame:
+    """Each variant's usual spread about the fit and about peers, and its usual gap to retail."""
+
+    def spread(residual: Column) -> Column:
+        deviation = F.median(F.abs(residual)) * _DEVIATIONS_PER_MEDIAN_DEVIATION
+        return F.greatest(deviation, F.lit(_MIN_SPREAD))
+
+    log_price = F.col("log_price")
+    return quotes.groupBy("variant").agg(
+        spread(log_price - F.col("fitted")).alias("spread"),
+        spread(log_price - F.col("fitted") - F.col("peer_effect")).alias("peer_spread"),
+        F.median(log_price - F.col("log_retail")).alias("retail_gap"),
     )
 
 
+def _free_shares(quotes: DataFrame) -> DataFrame:
+    """For a price of 0, the share of the other prices of its service and variant that are 0."""
+    others_free = (F.count_if(F.isnull("log_price")) - 1) / F.count("*")
+    return quotes.groupBy("service", "variant").agg(others_free.alias("others_free"))
+
+
+def _polish(quotes: DataFrame) -> dict[str, DataFrame]:
+    """Each factor's effects. A sweep sets them to the medians of what the others leave over."""
+    effects = {}
+    for factor in _SWEEPS:
+        effects.pop(factor, None)
+        effect = F.rint(F.median(F.col("log_price") - F.col("fitted"))).alias("effect")
+        effects[factor] = lookup_table(_with_fitted(quotes, effects).groupBy(factor).agg(effect))
+    return effects
+
+
+def _with_fitted(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+    rows = rows.withColumn("fitted", F.lit(0.0))
+    for factor, table in effects.items():
+        summed = F.col("fitted") + F.col("effect")
+        rows = rows.join(table, factor, "left").withColumn("fitted", summed).drop("effect")
+    return rows
+
+
 def _factors() -> list[Column]:
     size = F.coalesce(F.nullif("armskuname", F.lit("")), "skuname")
     sku_name = F.col("skuname")
     variant = F.struct(
-        "servicename",
         "type",
         "reservationterm",
         "tierminimumunits",
-        "unitofmeasure",
         "currencycode",
         sku_name.rlike("(?i)spot"),
         sku_name.rlike("(?i)priority"),
     )
     return [
-        F.xxhash64("productid", size).alias("article"),
+        F.xxhash64("productid", size, "unitofmeasure").alias("article"),
         F.xxhash64(variant).alias("variant"),
         F.xxhash64("armregionname").alias("region"),
+        F.xxhash64("servicename").alias("service"),
     ]
 
 

@@ -44,7 +44,7 @@ def fit_region_factors(history: DataFrame) -> DataFrame:
 
 
 def _region_equations(offers: DataFrame, regions: list[str]) -> DataFrame:
-    """Per region, its log prices' ``excess`` over their sizes' means and its ``overlap`` weights."""
+    """Per region, its log prices' ``excess`` over their sizes' means, and ``overlap`` weights."""
     size = Window.partitionBy("name")
     seen = F.col("seen")
     shares = F.map_from_entries(F.collect_list(F.struct("location", "share")).over(size))

@@ -12,5 +12,6 @@ _log = logging.getLogger(__name__)
 
 def publish_score(name: str, score: DataFrame, output_dir: str | None) -> None:
     """Store a model's single row of errors as a table, and log it."""
-    stored = Warehouse(score.sparkSession, output_dir).replace(Table(name, dict(score.dtypes)), score)
+    table = Table(name, dict(score.dtypes))
+    stored = Warehouse(score.sparkSession, output_dir).replace(table, score)
     _log.info("%s: %s", name, stored.first().asDict())

@@ -25,9 +25,7 @@ _SEEDS = range(20)
 
 def cluster_sizes(history: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Each size with its k-means class over the logs of vCPUs, memory per vCPU and 1 + GPUs."""
-    point = F.array(
-        F.log2("vcpus"), F.log2(F.col("instance_memory") / F.col("vcpus")), F.log2(F.col("gpus") + 1)
-    )
+    point = F.expr("array(log2(vcpus), log2(instance_memory / vcpus), log2(1 + gpus))")
     sizes = materialize(
         history.groupBy("name")
         .agg(
@@ -86,10 +84,9 @@ def find_look_alikes(records: DataFrame) -> DataFrame:
     name and value pairs, among those that either size has, that both have.
     """
     text = F.col("capabilities")
-    pairs = F.transform(
-        F.filter(capability_entries(text), lambda e: e["name"].isNotNull() & e["value"].isNotNull()),
-        lambda entry: F.xxhash64(entry),
-    )
+    entries = capability_entries(text)
+    complete = F.filter(entries, lambda e: e["name"].isNotNull() & e["value"].isNotNull())
+    pairs = F.transform(complete, lambda entry: F.xxhash64(entry))
     sizes = (
         named(records_of(records, VIRTUAL_MACHINES))
         .where(F.col("family") != "null")

@@ -33,7 +33,8 @@ def forecast_spot_prices(history: DataFrame, test_snapshots: int = TEST_SNAPSHOT
     fitted = fit_ridge(training, [], _FEATURES, "log_change", _PENALTY).first()
     weights = {f"{name}_weight": F.lit(fitted[f"{name}_weight"] or 0.0) for name in _FEATURES}
 
-    change = F.greatest(F.least(prediction(_FEATURES), F.lit(_MAX_LOG_CHANGE)), F.lit(-_MAX_LOG_CHANGE))
+    limit = F.lit(_MAX_LOG_CHANGE)
+    change = F.greatest(F.least(prediction(_FEATURES), limit), -limit)
     return (
         in_runs(steps, runs[-test_snapshots:], "run_timestamp")
         .withColumns(weights)

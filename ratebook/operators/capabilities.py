@@ -54,7 +54,7 @@ def with_capabilities(records: DataFrame, capabilities: Sequence[Capability]) ->
 
 
 def _sought_names(capability: Capability) -> dict[str, str]:
-    """For each spelling, SQL for the name to look up; null for a misspelling that does not count."""
+    """Per spelling, SQL for the name to look up; null for a misspelling that does not count."""
     names = {capability.name: f"'{capability.name}'"}
     if capability.misspelling:
         has_proper_name = f"array_contains(_entries.name, '{capability.name}')"

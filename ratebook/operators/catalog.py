@@ -30,10 +30,19 @@ def named(records: DataFrame) -> DataFrame:
     return records.where(F.col("name") != NULL_MARKER)
 
 
+def with_location(records: DataFrame) -> DataFrame:
+    """Add the one region that a record lists as ``location``, and ``location_faults``.
+
+    A record may list none. Several, or anything but a string, are a fault.
+    """
+    not_single = f"location IS NULL AND locations NOT RLIKE r'{_NO_LOCATIONS}'"
+    located = with_computed(records, location=only_string(F.col("locations")))
+    return located.withColumn("location_faults", F.expr(fault("locations", not_single=not_single)))
+
+
 def listings(records: DataFrame) -> DataFrame:
     """The named records that list exactly one region, with that region as ``location``."""
-    located = with_computed(named(records), location=only_string(F.col("locations")))
-    return located.where(F.col("location").isNotNull())
+    return with_location(named(records)).where("location IS NOT NULL").drop("location_faults")
 
 
 def normalize_records(records: DataFrame, resource: Resource) -> DataFrame:
@@ -47,10 +56,9 @@ def normalize_records(records: DataFrame, resource: Resource) -> DataFrame:
     faults = []
 
     if resource.single_location:
-        records = with_computed(records, _location=only_string(F.col("locations")))
-        columns["locations"] = F.col("_location")
-        not_single = f"_location IS NULL AND locations NOT RLIKE r'{_NO_LOCATIONS}'"
-        faults.append(fault("locations", not_single=not_single))
+        records = with_location(records)
+        columns["locations"] = F.col("location")
+        faults.append("location_faults")
 
     if resource.capabilities:
         records = with_capabilities(records, resource.capabilities)
@@ -58,7 +66,8 @@ def normalize_records(records: DataFrame, resource: Resource) -> DataFrame:
 
     columns.update(faults=fault_list(faults), source=F.struct(*RECORD_FIELDS))
     renamed = {"run_ts": "run_timestamp", **resource.renamed}
-    return records.withColumns(columns).drop("_location").withColumnsRenamed(renamed)
+    cleaned = records.withColumns(columns).drop("location", "location_faults")
+    return cleaned.withColumnsRenamed(renamed)
 
 
 def _clean_text(name: str) -> Column:

@@ -5,6 +5,8 @@ takes about log2(n) passes and no task ever holds a whole chain. Each pass is wr
 space, which keeps the plans short and spares a lost executor the earlier passes.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,9 @@ def chain_ends(links: DataFrame) -> DataFrame:
     is_going, going_before = F.isnull("ends_at_node"), None
     while (going := walks.where(is_going).count()) not in (0, going_before):
         onward = F.col("onward")
-        from_there = walks.select(F.col("node").alias("chain_end"), F.struct(*first_step).alias("onward"))
+        from_there = walks.select(
+            F.col("node").alias("chain_end"), F.struct(*first_step).alias("onward")
+        )
         extended = (
             walks.where(is_going)
             .join(from_there, "chain_end", "left")
@@ -50,30 +54,31 @@ def steps_from_start(links: DataFrame) -> DataFrame:
 
     Gives each reached ``node`` with the fewest ``steps`` that lead to it. Loops end a walk.
     """
-    state = materialize(
-        links.select("node", "successor", F.when(F.col("is_start"), 0).cast("bigint").alias("steps"))
-    )
+    at_start = F.when(F.col("is_start"), 0).cast("bigint")
+    state = materialize(links.select("node", "successor", at_start.alias("steps")))
 
     # Here ``successor`` lies ``stride`` links ahead, and all nodes nearer than that are reached.
-    stride, reached_before = 1, 0
+    # A node with nothing that far ahead leaves the state, so late passes see only long chains.
+    is_reached, is_linked = F.col("steps").isNotNull(), F.col("successor").isNotNull()
+    stride, reached = 1, []
     while True:
-        reached = state.where(F.col("steps").isNotNull())
-        reached_now, can_go_on = reached.agg(F.count("*"), F.count("successor")).first()
-        if reached_now == reached_before or not can_go_on:
-            return reached.select("node", "steps")
+        is_new = F.col("steps") >= stride // 2
+        reached.append(state.where(is_new).select("node", "steps"))
+        has_news, can_go_on = state.agg(F.some(is_new), F.some(is_reached & is_linked)).first()
+        if not (has_news and can_go_on):
+            break
 
-        linked = state.where(F.col("successor").isNotNull())
-        doubled = linked.selectExpr("node", "successor AS halfway").join(
-            linked.selectExpr("node AS halfway", "successor"), "halfway"
-        )
-        newly_reached = linked.where(F.col("steps").isNotNull()).select(
+        linked = state.where(is_linked)
+        onward = linked.selectExpr("node AS halfway", "successor")
+        doubled = linked.withColumnRenamed("successor", "halfway").join(onward, "halfway", "left")
+        arrivals = linked.where(is_reached).select(
             F.col("successor").alias("node"), (F.col("steps") + stride).alias("steps")
         )
         state = materialize(
-            reached.select("node", "steps")
-            .union(newly_reached)
-            .unionByName(doubled.drop("halfway"), allowMissingColumns=True)
+            doubled.unionByName(arrivals, allowMissingColumns=True)
             .groupBy("node")
             .agg(F.max("successor").alias("successor"), F.min("steps").alias("steps"))
         )
-        stride, reached_before = 2 * stride, reached_now
+        stride *= 2
+
+    return reduce(DataFrame.union, reached).groupBy("node").agg(F.min("steps").alias("steps"))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.operators.joins import lookup_table
 from ratebook.operators.offers import SHAPE
 from ratebook.operators.projection import one_row_each
 from ratebook.operators.ranking import aggregate_before, with_rank
@@ -32,14 +33,14 @@ def best_at_least_as_large(
     ``best``, which is null if nothing is large enough. A shape is as large as itself.
     """
     shapes = materialize(shapes)
-    ranks = materialize(_ranks_from_largest(shapes, task_rows))
+    ranks = lookup_table(_ranks_from_largest(shapes, task_rows))
     rank_counts = dict(ranks.groupBy("axis").count().collect())
 
     filed = shapes.where(F.col("candidate").isNotNull()).withColumn("is_wanted", F.lit(False))
     looking = shapes.where("is_wanted").withColumn("candidate", F.lit(None))
     rows = filed.unionByName(looking)
     for axis in _RANKED:
-        axis_ranks = ranks.where(F.col("axis") == axis).select((-F.col("level")).alias(axis), "rank")
+        axis_ranks = ranks.where(F.col("axis") == axis).selectExpr(f"-level AS {axis}", "rank")
         blocks = _blocks(F.col("rank"), F.col("is_wanted"), rank_counts.get(axis, 1))
         rows = rows.join(axis_ranks, axis).withColumn(f"{axis}_block", F.explode(blocks))
         rows = rows.where(F.col(f"{axis}_block").isNotNull()).drop("rank")
@@ -62,7 +63,8 @@ def _blocks(rank: Column, is_wanted: Column, rank_count: int) -> Column:
     """
     blocks = []
     for bit in range(rank_count.bit_length()):
-        widths = F.when(is_wanted, F.shiftright(rank, bit)).otherwise(F.shiftright(rank - 1, bit) + 1)
+        rounded_down, rounded_up = F.shiftright(rank, bit), F.shiftright(rank - 1, bit) + 1
+        widths = F.when(is_wanted, rounded_down).otherwise(rounded_up)
         last_rank = F.shiftleft(widths, bit)
         blocks.append(F.when((widths % 2 == 1) & (last_rank <= rank_count), last_rank))
     return F.array(*blocks)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def fault(field_name: str, **conditions: str) -> str:
     """SQL for a field's entry: the first reason whose SQL condition holds, else null."""
-    cases = [f"WHEN {holds} THEN '{field_name}: {reason}; '" for reason, holds in conditions.items()]
+    cases = [f"WHEN {sql} THEN '{field_name}: {reason}; '" for reason, sql in conditions.items()]
     return f"CASE {' '.join(cases)} END"
 
 

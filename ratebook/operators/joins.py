@@ -1,4 +1,4 @@
-"""A many-to-many join that spreads its hot keys over many tasks."""
+"""Joins that keep a frequent key from ending up in one task."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 from ratebook.sinks.scratch import materialize
 
+# The most rows, of a few short columns each, that are sent to every executor.
+BROADCAST_ROWS = 500_000
+
+
+def lookup_table(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute the narrow side of a join once, count it, and mark it for broadcast if it is small.
+
+    A larger one is joined by shuffle. Both sides then come straight from an exchange, which is
+    what Spark needs in order to split skewed partitions.
+    """
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= limit else stored
+
 
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 2_000
@@ -21,7 +34,7 @@ def salted_join(
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(
         right.select(*keys, F.lit(False))
     )
-    hot_keys = materialize(
+    hot_keys = lookup_table(
         sides.groupBy(*keys)
         .agg(
             F.ceil(F.count_if("is_left") / slice_rows).alias("_left"),

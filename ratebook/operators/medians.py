@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.operators.joins import lookup_table
 from ratebook.operators.sizing import largest_group
-from ratebook.sinks.scratch import materialize
 
 # The most distinct values of one group and column that are held in memory to find their middle.
 HELD_VALUES = 100_000
@@ -35,7 +35,7 @@ def aggregate_with_medians(
         brackets = rows.groupBy(*group).agg(
             *[F.percentile_approx(name, edges, accuracy).alias(f"_{name}") for name in columns]
         )
-        rows = rows.join(materialize(brackets), list(group))
+        rows = rows.join(lookup_table(brackets), list(group))
         values = {name: _clamp(value, F.col(f"_{name}")) for name, value in values.items()}
 
     medians = [F.median(value).alias(f"median_{name}") for name, value in values.items()]

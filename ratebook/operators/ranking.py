@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratebook.operators.sizing import TASK_ROWS, largest_group
+from ratebook.operators.sizing import TASK_ROWS, has_hot_group
 from ratebook.sinks.scratch import materialize
 
 Aggregate = Callable[[str], Column]
@@ -28,7 +28,7 @@ def aggregate_before(
 
     The aggregate must be able to combine its own results, as sum, min and max do.
     """
-    if largest_group(rows, group) <= task_rows:
+    if not has_hot_group(rows, group, task_rows):
         return rows.withColumn("before", aggregate(value).over(_earlier(group, order)))
     return _aggregate_by_ranges(rows, group, order, aggregate, value)
 
@@ -46,7 +46,7 @@ def with_rank(
     With ``sort``, each group's rows are in order within and across the result's partitions.
     """
     keys = [*group, *order]
-    if largest_group(rows, group) <= task_rows:
+    if not has_hot_group(rows, group, task_rows):
         rank = F.rank().over(Window.partitionBy(*group).orderBy(*order))
         ranked = rows.withColumn(name, rank.cast("bigint"))
         return ranked.sortWithinPartitions(*keys) if sort else ranked

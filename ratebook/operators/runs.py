@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.values import time_literal
+from ratebook.operators.projection import one_row_each
 from ratebook.operators.sizing import collect_checked
 from ratebook.schemas.table import TIME
 
@@ -31,7 +32,7 @@ def in_runs(rows: DataFrame, runs: Iterable[datetime], column: str = "run_ts") -
 
 
 def run_calendar(rows: DataFrame, column: str = "run_ts") -> DataFrame:
-    """Each run that occurs in the rows, with its ``run_no`` from 0, ``previous_run`` and ``next_run``.
+    """Each run of the rows, with its ``run_no`` from 0, its ``previous_run`` and its ``next_run``.
 
     It is marked for broadcast, which the check on the number of runs makes safe. A join that
     shuffled by run would send each whole run to one task.
@@ -48,3 +49,18 @@ def run_calendar(rows: DataFrame, column: str = "run_ts") -> DataFrame:
         )
     )
     return F.broadcast(calendar)
+
+
+def in_comparisons(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Enter archived rows into the comparisons of each announced run with the one before.
+
+    A comparison is named by ``run_ts`` and ``previous_run``. A row ``is_new`` in its own run's and
+    old in the next one's, so a single aggregate can compare all pairs of runs.
+    """
+    sides = [
+        {"own_run": F.col("previous_run"), "is_new": False},
+        {"own_run": F.col("run_ts"), "is_new": True},
+    ]
+    comparisons = run_calendar(deliveries).where("previous_run IS NOT NULL")
+    entries = comparisons.select("run_ts", "previous_run", one_row_each(sides))
+    return rows.withColumnRenamed("run_ts", "own_run").join(entries, "own_run").drop("own_run")

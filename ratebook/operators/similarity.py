@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.ranking import with_rank
+from ratebook.operators.sizing import task_count
 from ratebook.sinks.scratch import materialize
 
 _FIRST_ORDERS = 4
@@ -97,6 +98,9 @@ def _best_in_blocks(members: DataFrame) -> DataFrame:
         best = {"id": ids, "partner": ids[similarity.argmax(1)], "similarity": similarity.max(1)}
         return pd.DataFrame(best)[best["similarity"] >= 0]
 
-    return members.groupBy("order", "block").applyInPandas(
-        best_in_block, "id string, partner string, similarity double"
+    # Blocks are few bytes and much work, so Spark is kept from merging them into a few tasks.
+    return (
+        members.repartition(task_count(members), "order", "block")
+        .groupBy("order", "block")
+        .applyInPandas(best_in_block, "id string, partner string, similarity double")
     )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # The most rows of one group that a single task is asked to sort.
 TASK_ROWS = 1_000_000
+# A group this small is done before splitting it could pay.
+_TRIFLING_ROWS = 50_000
 
 
 def largest_group(rows: DataFrame, group: Sequence[str]) -> int:
@@ -14,6 +16,15 @@ def largest_group(rows: DataFrame, group: Sequence[str]) -> int:
     return rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
 
 
+def has_hot_group(rows: DataFrame, group: Sequence[str], task_rows: int = TASK_ROWS) -> bool:
+    """Whether some group is too large for one task, or would keep the other cores waiting."""
+    largest, total = rows.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
+    if not total:
+        return False
+    fair_share = total / rows.sparkSession.sparkContext.defaultParallelism
+    return largest > min(task_rows, max(fair_share, _TRIFLING_ROWS))
+
+
 def collect_checked(rows: DataFrame, limit: int) -> list[Row]:
     """Collect rows that are few by nature. More than ``limit`` is an error, never a cut."""
     collected = rows.take(limit + 1)
@@ -22,6 +33,13 @@ def collect_checked(rows: DataFrame, limit: int) -> list[Row]:
     return collected
 
 
+def task_count(rows: DataFrame) -> int:
+    """The partitions of a shuffle in the rows' session, but at least one for each core."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame, unique_id: str) -> DataFrame:
     """Deal the rows of a scan out to all cores, if it has too few partitions to occupy them.
 

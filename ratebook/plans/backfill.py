@@ -11,8 +11,8 @@ from ratebook.defaults import SUBSCRIPTION
 from ratebook.operators.catalog import normalize_records, records_of
 from ratebook.operators.matrix import archived_matrix
 from ratebook.operators.rates import normalize_items
-from ratebook.operators.runs import distinct_runs
 from ratebook.operators.sizing import spread
+from ratebook.plans.reloading import clear_archived_runs
 from ratebook.schemas import catalog
 from ratebook.schemas.inputs import PRICE_ITEMS, SKU_RECORDS
 from ratebook.schemas.matrix import VM_PRICING
@@ -26,8 +26,7 @@ def _reload_runs(
     warehouse: Warehouse, table: Table, archive: DataFrame, normalized: DataFrame, strict: bool
 ) -> DataFrame:
     with warehouse.update() as edition:
-        if table.name in edition.table_names:
-            edition.clear(table, table.rejects, partitions=distinct_runs(archive))
+        clear_archived_runs(edition, table, archive)
         edition.load(table, normalized, strict)
     return edition.read(table).drop("id")
 
@@ -121,8 +120,6 @@ def vm_price_matrix(
     records = read_input(spark, data_dir, SKU_RECORDS)
     items = read_input(spark, data_dir, PRICE_ITEMS)
     with Warehouse(spark, output_dir).update() as edition:
-        if VM_PRICING.name in edition.table_names:
-            runs = distinct_runs(records.select("run_ts").union(items.select("run_ts")))
-            edition.clear(VM_PRICING, partitions=runs)
+        clear_archived_runs(edition, VM_PRICING, records, items)
         edition.append(VM_PRICING, archived_matrix(records, items, subscription))
     return edition.read(VM_PRICING)

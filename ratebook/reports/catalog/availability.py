@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.defaults import SUBSCRIPTION
 from ratebook.functions.json_text import json_objects
 from ratebook.operators.capabilities import once_per_list, with_capabilities
 from ratebook.operators.catalog import listings, named, records_of
+from ratebook.operators.matrix import archived_matrix
+from ratebook.operators.sizing import spread
 from ratebook.schemas.catalog import VIRTUAL_MACHINES
-from ratebook.schemas.inputs import SKU_RECORDS
+from ratebook.schemas.inputs import PRICE_ITEMS, SKU_RECORDS
 from ratebook.sources.inputs import read_input
 
 _LOCATION_INFO = "location string, zones array<string>"
@@ -43,7 +46,7 @@ def usable_zones(records: DataFrame) -> DataFrame:
     regions = json_objects(F.col("locationinfo"), _LOCATION_INFO)
     size = ["run_ts", "subscriptionid", "name"]
     return (
-        named(records_of(records, VIRTUAL_MACHINES))
+        spread(named(records_of(records, VIRTUAL_MACHINES)), "record_id")
         .withColumn("restrictions", F.when(F.col("restrictions") != "[]", restrictions))
         .select(*size, "restrictions", F.inline(regions))
         .where(location.isNotNull())
@@ -63,6 +66,35 @@ def vm_zone_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_zones(read_input(spark, data_dir, SKU_RECORDS))
 
 
+def with_deployability(matrix: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add to a matrix what one subscription's :func:`usable_zones` say about each offer.
+
+    ``is_deployable`` is null if the catalog does not tell. ``usable_zones`` is 0 in a region
+    without zones, and ``reason_code`` is the least reason of any restriction that applies.
+    """
+    regions = zones.groupBy("run_ts", "name", "location").agg(
+        F.some("is_usable").alias("is_deployable"),
+        F.count(F.when(F.col("is_usable"), F.col("zone_name"))).alias("usable_zones"),
+        F.min("reason_code").alias("reason_code"),
+    )
+    keyed = regions.withColumnsRenamed({"run_ts": "run_timestamp", "location": "region"})
+    return (
+        matrix.withColumn("region", F.lower("location"))
+        .join(keyed, ["run_timestamp", "name", "region"], "left")
+        .select(*matrix.columns, "is_deployable", "usable_zones", "reason_code")
+    )
+
+
+def deployable_price_matrix(
+    spark: SparkSession, data_dir: str, subscription: str = SUBSCRIPTION
+) -> DataFrame:
+    """Mark the offers in the price matrix that restrictions keep the subscription from buying."""
+    records = read_input(spark, data_dir, SKU_RECORDS)
+    matrix = archived_matrix(records, read_input(spark, data_dir, PRICE_ITEMS), subscription)
+    zones = usable_zones(records.where(F.col("subscriptionid") == subscription))
+    return with_deployability(matrix, zones)
+
+
 def count_features(records: DataFrame) -> DataFrame:
     """Per run and region, how many sizes have each feature, and the largest vCPUs and memory."""
     features = {

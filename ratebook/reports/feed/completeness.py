@@ -7,7 +7,7 @@ from ratebook.defaults import SUBSCRIPTION
 from ratebook.functions.prices import VM_SERVICE
 from ratebook.functions.values import is_filled
 from ratebook.operators.catalog import listings, records_of
-from ratebook.operators.runs import MAX_RUNS
+from ratebook.operators.joins import lookup_table
 from ratebook.schemas.catalog import VIRTUAL_MACHINES
 from ratebook.schemas.inputs import (
     DELIVERIES,
@@ -16,18 +16,15 @@ from ratebook.schemas.inputs import (
     RECORD_FIELDS,
     SKU_RECORDS,
 )
-from ratebook.sinks.scratch import materialize
 from ratebook.sources.inputs import read_input
 
 
 def audit_deliveries(deliveries: DataFrame, records: DataFrame, items: DataFrame) -> DataFrame:
     """Per run, its manifests and how many rows landed, came twice, or came after the manifest."""
-    manifests = materialize(
-        deliveries.groupBy("run_ts").agg(
-            F.count("*").alias("manifest_count"), F.min("completed_at").alias("completed_at")
-        )
+    manifests = deliveries.groupBy("run_ts").agg(
+        F.count("*").alias("manifest_count"), F.min("completed_at").alias("completed_at")
     )
-    deadlines = F.broadcast(manifests) if manifests.count() <= MAX_RUNS else manifests
+    deadlines = lookup_table(manifests.drop("manifest_count"))
     record_counts = _feed_counts(records, ["subscriptionid", *RECORD_FIELDS], deadlines, "record")
     item_counts = _feed_counts(items, list(ITEM_FIELDS), deadlines, "item")
     return (

@@ -5,15 +5,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.operators.catalog import normalize_records, records_of
+from ratebook.operators.capabilities import with_capabilities
+from ratebook.operators.catalog import records_of, with_location
 from ratebook.operators.faults import each_fault
 from ratebook.operators.projection import one_row_each
 from ratebook.operators.rates import item_field, normalize_items
 from ratebook.operators.sizing import spread
-from ratebook.schemas.catalog import RESOURCES
+from ratebook.schemas.catalog import RESOURCES, VIRTUAL_MACHINES, Resource
 from ratebook.schemas.inputs import PRICE_ITEMS, PRICE_PAGES, SKU_RECORDS
 from ratebook.schemas.rates import MAX_LENGTHS
 from ratebook.schemas.table import Table
+from ratebook.sinks.scratch import materialize
 from ratebook.sinks.warehouse import Warehouse
 from ratebook.sources.inputs import read_input
 from ratebook.sources.pages import page_items
@@ -28,13 +30,22 @@ OVERLONG_VALUES = Table(
 
 
 def record_faults(records: DataFrame) -> DataFrame:
-    """One row per catalog record and faulty field, found by the very checks that loads make."""
-    faults = []
-    for resource in RESOURCES:
-        if resource.capabilities:
-            of_type = spread(records_of(records, resource), "record_id")
-            faults.append(each_fault(normalize_records(of_type, resource), "record_id"))
-    return reduce(DataFrame.union, faults)
+    """One row per catalog record and faulty field, found by the very checks that loads make.
+
+    Records repeat their capability lists, so each distinct list is checked once, and the few that
+    are faulty are then looked for among the records.
+    """
+    keys = ["resourcetype", "capabilities"]
+
+    def list_faults(resource: Resource) -> DataFrame:
+        lists = records_of(records, resource).select(*keys).distinct()
+        return each_fault(with_capabilities(lists, resource.capabilities), *keys)
+
+    per_resource = [list_faults(resource) for resource in RESOURCES if resource.capabilities]
+    in_lists = records.join(materialize(reduce(DataFrame.union, per_resource)), keys)
+    vms = with_location(records_of(records, VIRTUAL_MACHINES))
+    in_locations = each_fault(vms.withColumnRenamed("location_faults", "faults"), "record_id")
+    return in_lists.select(*RECORD_FAULTS.columns).union(in_locations)
 
 
 def capability_rejects(
@@ -47,13 +58,14 @@ def capability_rejects(
 
 def overlong_values(items: DataFrame) -> DataFrame:
     """One row per item and rates column whose text has more code points than the column holds."""
-    lengths = {name: F.length(item_field(name)) for name in MAX_LENGTHS}
-    any_too_long = F.greatest(*[lengths[name] - limit for name, limit in MAX_LENGTHS.items()]) > 0
+    fields = {name: item_field(name) for name in MAX_LENGTHS}
+    # Bytes need no counting, and rule out nearly all items.
+    excess_bytes = [F.octet_length(fields[name]) - limit for name, limit in MAX_LENGTHS.items()]
     per_column = one_row_each(
-        {"column_name": name, "actual_length": lengths[name], "max_length": limit}
+        {"column_name": name, "actual_length": F.length(fields[name]), "max_length": limit}
         for name, limit in MAX_LENGTHS.items()
     )
-    measured = items.where(any_too_long).select("item_id", per_column)
+    measured = items.where(F.greatest(*excess_bytes) > 0).select("item_id", per_column)
     return measured.where("actual_length > max_length")
 
 

@@ -129,9 +129,11 @@ def prices_as_of(history: DataFrame, moments: Sequence[datetime] = MOMENTS) -> D
     )
 
 
-def matrix_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_as_of(
+    spark: SparkSession, data_dir: str, moments: Sequence[datetime] = MOMENTS
+) -> DataFrame:
     """Look up the prices last known for every offer at given moments, to check quotes or bills."""
-    return prices_as_of(read_history(spark, data_dir))
+    return prices_as_of(read_history(spark, data_dir), moments)
 
 
 def chain_index(history: DataFrame) -> DataFrame:

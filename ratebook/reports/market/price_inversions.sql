@@ -1,0 +1,15 @@
+-- Each offer's measures that exceed one which should be at least as dear.
+WITH prices AS @measure_prices
+SELECT
+    run_timestamp, name, location,
+    low.os || '_' || low.purchase_model AS measure_name,
+    low.cost AS price,
+    high.os || '_' || high.purchase_model AS ceiling_name,
+    high.cost AS ceiling_price
+FROM prices AS low
+JOIN prices AS high USING (run_timestamp, name, location)
+WHERE low.cost > high.cost AND ceiling_name = CASE
+    WHEN low.purchase_model = 'on_demand_cost' THEN 'windows_on_demand_cost'
+    WHEN suffix(measure_name, '3_years') THEN replace(measure_name, '3_years', '1_year')
+    ELSE low.os || '_on_demand_cost'
+END

@@ -1,30 +1,35 @@
 """How prices differ between regions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratebook.operators.offers import offer_values, positive_prices
-from ratebook.operators.projection import one_row_each
-from ratebook.schemas.matrix import OFFER, SYSTEMS
+from ratebook.operators.projection import record
+from ratebook.schemas.matrix import SYSTEMS
 from ratebook.sources.inputs import read_history
 
 
 def cheapest_locations(history: DataFrame) -> DataFrame:
     """Per snapshot, size and system, the region with the lowest on-demand price, and the spread."""
-    measures = {system: f"{system}_on_demand_cost" for system in SYSTEMS}
-    per_system = one_row_each({"os": os, "price": F.col(name)} for os, name in measures.items())
-    cheapest = F.min(F.struct("price", "location"))
-    return (
-        offer_values(history, list(measures.values()))
-        .select("run_timestamp", *OFFER, per_system)
-        .where("price > 0")
-        .groupBy("run_timestamp", "name", "os")
-        .agg(
-            cheapest["location"].alias("cheapest_location"),
-            cheapest["price"].alias("lowest_price"),
-            F.max("price").alias("highest_price"),
-            F.count("*").alias("location_count"),
+
+    def price_range(system: str) -> Column:
+        cost = F.col(f"{system}_on_demand_cost")
+        price = F.when(cost > 0, cost)
+        cheapest = F.min(F.when(cost > 0, record(price=cost, location=F.col("location"))))
+        return record(
+            os=system,
+            cheapest_location=cheapest["location"],
+            lowest_price=cheapest["price"],
+            highest_price=F.max(price),
+            location_count=F.count(price),
         )
+
+    return (
+        offer_values(history, [f"{system}_on_demand_cost" for system in SYSTEMS])
+        .groupBy("run_timestamp", "name")
+        .agg(F.array(*map(price_range, SYSTEMS)).alias("systems"))
+        .select("run_timestamp", "name", F.inline("systems"))
+        .where("location_count > 0")
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ratebook.defaults import CURRENCY
 from ratebook.functions.prices import CONSUMPTION
+from ratebook.operators.joins import lookup_table
 from ratebook.schemas.inputs import PRICE_ITEMS
-from ratebook.sinks.scratch import materialize
 from ratebook.sources.inputs import read_input
 
 QUANTITIES = (100, 10_000, 1_000_000)
@@ -61,7 +61,7 @@ def graduated_costs(items: DataFrame, quantities: Sequence[int] = QUANTITIES) ->
     )
     by_start = Window.partitionBy(*meter).orderBy("tier_start")
     # Most meters have only the tier that starts at 0, and are left out before the aggregate.
-    graduated = materialize(priced.where("tierminimumunits > 0").select("meterid").distinct())
+    graduated = lookup_table(priced.where("tierminimumunits > 0").select("meterid").distinct())
     tiers = (
         priced.join(graduated, "meterid", "semi")
         .groupBy(*meter, F.col("tierminimumunits").alias("tier_start"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.values import is_filled
 from ratebook.operators.projection import one_row_each
-from ratebook.operators.runs import distinct_runs
+from ratebook.plans.reloading import clear_archived_runs
 from ratebook.reports.rates.price_list import list_prices
 from ratebook.schemas.inputs import PRICE_ITEMS
 from ratebook.schemas.table import DECIMAL, TIME, Table
@@ -100,8 +100,7 @@ def approx_distinct_meters(
     """
     items = read_input(spark, data_dir, PRICE_ITEMS)
     with Warehouse(spark, output_dir).update() as edition:
-        if METER_SKETCHES.name in edition.table_names:
-            edition.clear(METER_SKETCHES, partitions=distinct_runs(items))
+        clear_archived_runs(edition, METER_SKETCHES, items)
         edition.append(METER_SKETCHES, meter_sketches(items))
     return meter_counts(edition.read(METER_SKETCHES))
 

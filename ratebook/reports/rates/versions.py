@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.values import leading_date
-from ratebook.operators.projection import one_row_each
-from ratebook.operators.runs import run_calendar
+from ratebook.operators.runs import in_comparisons
 from ratebook.schemas.inputs import DELIVERIES, PRICE_ITEMS
 from ratebook.schemas.rates import RATE_KEY
 from ratebook.sources.inputs import read_input
@@ -44,21 +43,7 @@ def effective_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_rates(items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The rates that each announced run added, removed or repriced since the one before.
-
-    An item counts as new in its own run's comparison and as old in the next one's, so a single
-    aggregate compares all pairs of runs.
-    """
-    comparisons = run_calendar(deliveries).where(F.col("previous_run").isNotNull())
-    sides = comparisons.select(
-        "*",
-        one_row_each(
-            [
-                {"item_run": F.col("previous_run"), "is_new": False},
-                {"item_run": F.col("run_ts"), "is_new": True},
-            ]
-        ),
-    )
+    """The rates that each announced run added, removed or repriced since the one before."""
 
     def price_where(side: Column) -> Column:
         return F.max(F.when(side, F.col("unitprice")))
@@ -71,9 +56,7 @@ def changed_rates(items: DataFrame, deliveries: DataFrame) -> DataFrame:
         .when(~old_price.eqNullSafe(new_price), "repriced")
     )
     return (
-        items.where(F.col("meterid").isNotNull())
-        .withColumnRenamed("run_ts", "item_run")
-        .join(sides, "item_run")
+        in_comparisons(items.where(F.col("meterid").isNotNull()), deliveries)
         .groupBy("run_ts", *RATE_KEY, "previous_run")
         .agg(
             change_kind.alias("change_kind"),

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no hints: measured sizes decide what is broadcast and which partitions are split.
+    # Measured sizes decide which partitions of a join are split, even at the cost of a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

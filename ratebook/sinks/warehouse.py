@@ -108,7 +108,10 @@ class Warehouse:
 
 
 class Edition:
-    """One consistent state of all tables. Changes to it are private until :meth:`publish`."""
+    """One consistent state of all tables. Changes to it are private until :meth:`publish`.
+
+    Several threads may change it at once, as long as each keeps to tables of its own.
+    """
 
     def __init__(self, warehouse: Warehouse, manifest: dict):
         self.spark = warehouse.spark
@@ -126,13 +129,16 @@ class Edition:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, table: Table | str) -> DataFrame:
-        """Read a table. Filters on its partition column skip folders."""
-        name = table if isinstance(table, str) else table.name
+    def definition(self, name: str) -> Table:
+        """The table of that name, as it was created."""
         if name not in self._tables:
             raise LookupError(f"There is no table {name} in {self._root}")
-        entry = self._tables[name]
-        stored, folders = Table(**entry["definition"]), entry["folders"]
+        return Table(**self._tables[name]["definition"])
+
+    def read(self, table: Table | str) -> DataFrame:
+        """Read a table. Filters on its partition column skip folders."""
+        stored = self.definition(table if isinstance(table, str) else table.name)
+        folders = self._tables[stored.name]["folders"]
         if not folders:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in stored.columns.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
@@ -151,9 +157,13 @@ class Edition:
 
     def unused_folders(self) -> list[str]:
         """Folders that failed or replaced writes left behind, and those of unfinished writes."""
-        used = {"/".join(f.split("/")[:2]) for t in self._tables.values() for f in t["folders"]}
-        written = [f"{name}/{write}" for name in self._tables for write in (self._root / name).names()]
-        return sorted(f"{self._root}/{folder}" for folder in written if folder not in used)
+        unused = []
+        for name in self._root.names():
+            folders = self._tables.get(name, {}).get("folders", [])
+            writes = {write for write in (self._root / name).names() if write.startswith("write=")}
+            writes -= {folder.split("/")[1] for folder in folders}
+            unused += [f"{self._root}/{name}/{write}" for write in sorted(writes)]
+        return unused
 
     def partitions(self, table: Table) -> list[datetime]:
         """The values of the partition column that have rows, in order."""
@@ -185,13 +195,25 @@ class Edition:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, leaving its other files as they are."""
-        self._register(table, self._write(table, _conform(rows, table)))
+        folder = _new_folder(table)
+        if table.rejects.name in self._tables:
+            # Spark can read a table's folders together only if they are equally deep.
+            folder += "/outcome=accepted"
+        self._write(table, _conform(rows, table), folder)
+        self._register(table, folder)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self.clear(table)
         self.append(table, rows)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table into few, large files. Rows and their ids stay, but not their order."""
+        rows = self.read(table)
+        by_partition = [table.partition_by] if table.partition_by else []
+        self._tables[table.name]["folders"] = []
+        self.append(table, rows.hint("rebalance", *by_partition))
+
     def load(self, table: Table, normalized: DataFrame, strict: bool = False) -> None:
         """In one pass, append sound rows to the table and faulty ones to its quarantine.
 
@@ -211,7 +233,8 @@ class Edition:
             .observe(written, F.max("id").alias("last_id"))
             .withColumn("outcome", F.when(is_rejected(), "rejected").otherwise("accepted"))
         )
-        folder = self._write(table, routed, "outcome")
+        folder = _new_folder(table)
+        self._write(table, routed, folder, "outcome")
 
         quarantine = self._root / folder / "outcome=rejected"
         if strict and quarantine.exists():
@@ -230,12 +253,10 @@ class Edition:
         except FileExistsError as error:
             raise RuntimeError(f"Another job published to {self._root} meanwhile") from error
 
-    def _write(self, table: Table, rows: DataFrame, *routes: str) -> str:
+    def _write(self, table: Table, rows: DataFrame, folder: str, *routes: str) -> None:
         self.create(table)
-        folder = f"{table.name}/write={uuid.uuid4().hex}"
         split_by = [*routes, table.partition_by] if table.partition_by else list(routes)
         rows.write.partitionBy(*split_by).save(str(self._root / folder), table.file_format)
-        return folder
 
     def _register(self, table: Table, folder: str) -> None:
         names = (self._root / folder).names()
@@ -246,6 +267,10 @@ class Edition:
             folders.append(folder)
 
 
+def _new_folder(table: Table) -> str:
+    return f"{table.name}/write={uuid.uuid4().hex}"
+
+
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*[f"CAST({n} AS {kind}) AS {n}" for n, kind in table.columns.items()])
 

@@ -1,30 +1,41 @@
-"""The input tables in a data folder.
+"""The input tables in a data folder. Each is a file or a folder of files, in one of three forms:
 
-A table is ``<name>.parquet`` or, as a fetching script would land it, ``<name>.jsonl`` with one JSON
-object per row. Either may be a single file or a folder of files. In JSON Lines a document's
-``body`` may be a string or the document itself.
+- ``<name>.parquet``;
+- ``<name>.jsonl``, with one JSON object per row, in which a document's ``body`` may be a string or
+  the document itself;
+- ``<name>.json``, for exports and pages only: the :mod:`~ratebook.sources.documents` as fetched.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from ratebook.schemas.matrix import HISTORY
 from ratebook.schemas.table import Table
 from ratebook.sinks.files import Location
 from ratebook.sinks.warehouse import Warehouse
+from ratebook.sources.documents import FILE_SCHEMA, as_landed
 
-_READ_OPTIONS = {"parquet": {"format": "parquet"}, "jsonl": {"format": "json", "mode": "FAILFAST"}}
+_READ_OPTIONS = {
+    "parquet": {"format": "parquet"},
+    "jsonl": {"format": "json", "mode": "FAILFAST"},
+    "json": {"format": "text", "wholetext": True, "recursiveFileLookup": True},
+}
 
 
 def input_location(spark: SparkSession, data_dir: str, table: Table) -> Location:
     """Where the table lies, or would lie as Parquet if it is absent."""
-    lines = Location(spark, f"{data_dir}/{table.name}.jsonl")
-    return lines if lines.exists() else Location(spark, f"{data_dir}/{table.name}.parquet")
+    suffixes = [suffix for suffix in _READ_OPTIONS if suffix != "json" or "body" in table.columns]
+    candidates = [Location(spark, f"{data_dir}/{table.name}.{suffix}") for suffix in suffixes]
+    present = [location for location in candidates if location.exists()]
+    if len(present) > 1:
+        raise ValueError(f"{data_dir} holds {table.name} in more than one form")
+    return (present or candidates)[0]
 
 
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read an input table with its fixed schema."""
     path = str(input_location(spark, data_dir, table))
-    return spark.read.schema(table.schema).load(path, **_READ_OPTIONS[path.rpartition(".")[2]])
+    return _load(spark.read, path, path.rpartition(".")[2], table)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +51,17 @@ def stream_input(
 ) -> DataFrame:
     """Read an input table as a stream of its arriving files, with its fixed schema."""
     # By default the source forgets files, and ignores late ones, a week older than its newest.
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The source takes a plain path only if it is a folder; a pattern matches a file as well.
     stem, _, suffix = str(input_location(spark, data_dir, table)).rpartition(".")
-    return reader.load(f"{stem}.{{{suffix}}}", **_READ_OPTIONS[suffix])
+    return _load(reader, f"{stem}.{{{suffix}}}", suffix, table)
+
+
+def _load(
+    reader: DataFrameReader | DataStreamReader, path: str, suffix: str, table: Table
+) -> DataFrame:
+    if suffix == "json":
+        return as_landed(reader.schema(FILE_SCHEMA).load(path, **_READ_OPTIONS[suffix]), table)
+    return reader.schema(table.schema).load(path, **_READ_OPTIONS[suffix])

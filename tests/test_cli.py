@@ -5,9 +5,11 @@ import pytest
 from ratebook import cli
 from ratebook.jobs import find_jobs
 from ratebook.plans.landed import LOADED_TABLES
+from ratebook.schemas.inputs import PRICE_PAGES
 from ratebook.schemas.matrix import HISTORY
 from ratebook.sinks.database import Database
-from tests.support import assert_matches_statement, assert_same_rows
+from tests.builders import day, history_row, page, price_item
+from tests.support import assert_matches_statement, assert_same_rows, values
 
 
 @pytest.fixture
@@ -48,3 +50,29 @@ def test_run_saves_a_result(spark, ratebook, sample_dir, tmp_path):
 def test_run_refuses_an_option_that_the_job_lacks(ratebook, sample_dir):
     with pytest.raises(SystemExit, match="takes no strict"):
         ratebook("run", "cheapest_fit", "--input", sample_dir, "--strict")
+
+
+def test_run_passes_moments_on_and_saves_csv(spark, ratebook, data, tmp_path):
+    data.add(HISTORY, [history_row(day(number), price=number) for number in (1, 2, 3)])
+    save = ["--save", tmp_path / "result", "--format", "csv"]
+    ratebook("run", "matrix_as_of", "--input", data.path, "--as-of", "2025-02-02T12:00", *save)
+    result = spark.read.csv(str(tmp_path / "result"), header=True)
+    assert values(result, "linux_on_demand_cost") == ["2.0000000000"]
+
+
+def test_compacting_a_streamed_table_keeps_rows_and_ids(ratebook, data, warehouse, output_dir):
+    def ingest(*prices):
+        for price in prices:
+            data.add(PRICE_PAGES, [page([price_item(price)])])
+        batches = ["--files-per-batch", 1]
+        ratebook("run", "stream_rates_ingest", "--input", data.path, *target, *batches)
+        return warehouse.read("rates")
+
+    target = ["--warehouse", output_dir]
+    streamed = ingest(1, 2)
+    ratebook("compact", "rates", *target)
+    compacted = warehouse.read("rates")
+    assert (len(streamed.inputFiles()), len(compacted.inputFiles())) == (2, 1)
+    assert_same_rows(compacted.collect(), streamed.collect())
+    assert ratebook("unused", *target).count("/rates/write=") == 2
+    assert len(set(values(ingest(3), "id"))) == 3

@@ -111,7 +111,8 @@ def test_a_strict_load_fails_on_an_unreadable_page(spark, data):
 
 def test_both_encodings_of_an_export_read_alike(spark, data, warehouse, output_dir):
     nested = {"locations": ["east"], "capabilities": [{"value": "é", "name": "x"}]}
-    quoted = {k: json.dumps(v, separators=(",", ":"), ensure_ascii=False) for k, v in nested.items()}
+    compact = json.JSONEncoder(separators=(",", ":"), ensure_ascii=False)
+    quoted = {key: compact.encode(value) for key, value in nested.items()}
     bodies = [json.dumps([nested], indent=2), json.dumps([quoted]), '{"error": 1}', "[{", "[]"]
     data.add(SKU_EXPORTS, map(export, bodies))
 

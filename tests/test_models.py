@@ -83,8 +83,8 @@ def test_an_estimate_ignores_the_prices_of_its_own_size(spark, sample_dir):
 
 def test_an_estimate_needs_just_one_other_priced_size(spark):
     rows = [history_row(day(1), name, price=None) for name in "BCDEFGHIJK"] + [history_row(day(1))]
-    estimates = dict(values(estimate_prices(frame(spark, HISTORY, rows)), "name", "estimated_price"))
-    assert estimates == pytest.approx({"A": None, **dict.fromkeys("BCDEFGHIJK", 1.0)})
+    estimates = values(estimate_prices(frame(spark, HISTORY, rows)), "name", "estimated_price")
+    assert dict(estimates) == pytest.approx({"A": None, **dict.fromkeys("BCDEFGHIJK", 1.0)})
 
 
 def test_forecasts_beat_the_previous_price_and_say_so(spark, sample_dir, warehouse, output_dir):
@@ -140,7 +140,8 @@ def test_few_points_still_fill_their_classes(spark, points):
     memories = [1, "1.0001", "1.01", 2, 4_000, 4_001, 10**9][:points]
     rows = [history_row(day(1), f"{m}{twin}", instance_memory=m) for m in memories for twin in "ab"]
     rows.append(history_row(day(1), "no cores", vcpus=0))
-    classes = set(values(cluster_sizes(frame(spark, HISTORY, rows)), "instance_memory", "cluster_id"))
+    clustered = cluster_sizes(frame(spark, HISTORY, rows))
+    classes = set(values(clustered, "instance_memory", "cluster_id"))
     assert len(classes) == points
     assert {number for _, number in classes} == set(range(min(points, 6)))
 
@@ -188,3 +189,17 @@ def test_a_zero_is_normal_only_where_free_prices_are(spark):
     scores = score_prices(frame(spark, PRICE_ITEMS, free_tier + usual + odd))
     reasons = [row.reason for row in scores.orderBy("item_id").collect()]
     assert reasons == [None] * 6 + ["zero", "negative", "no_price"]
+
+
+def test_an_error_that_the_retail_price_shares_is_outvoted_by_peers(spark):
+    markups = {"east": 1, "west": 1.1, "north": 1.2, "south": 1.3}
+    prices = {(f"S{n}", region): 2**n * m for n in range(6) for region, m in markups.items()}
+    # Made up for the test: one price is ten times too high and one ten times too low.
+    prices["S1", "west"] *= 10
+    prices["S4", "east"] /= 10
+    rows = [price_item(f"{p:.4f}", *offer, retailprice=f"{p:.4f}") for offer, p in prices.items()]
+
+    flagged = score_prices(frame(spark, PRICE_ITEMS, rows)).where("is_anomaly")
+    expected = {"too_high": 2.2, "too_low": 16}
+    assert flagged.count() == 2
+    assert dict(values(flagged, "reason", "expected_price")) == pytest.approx(expected, rel=0.02)

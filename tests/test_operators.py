@@ -133,7 +133,7 @@ def test_steps_from_start(spark, links):
 
 @pytest.mark.parametrize("held_values", [100_000, 2_000, 20])
 def test_medians_are_exact(spark, random, held_values):
-    groups = {size: [random.expovariate(1) for _ in range(size)] for size in (1, 2, 7, 5_000, 5_001)}
+    groups = {n: [random.expovariate(1) for _ in range(n)] for n in (1, 2, 7, 5_000, 5_001)}
     groups[0] = [0.0] * 1_500 + [1.0] * 1_500
     groups[-1] = sorted(random.choice([0.25, random.random()]) for _ in range(4_000))
     rows = [(key, x, x if x > 2 else None) for key, numbers in groups.items() for x in numbers]

@@ -38,7 +38,7 @@ def test_distinct_meters(spark, any_dir):
     rows = sketches.approx_distinct_meters(spark, any_dir).collect()
     assert len(rows) == len(meters)
     for region, run, item_count, in_run, so_far in rows:
-        earlier = {m for (r, t), listed in meters.items() if r == region and t <= run for m in listed}
+        earlier = {m for (r, t), ids in meters.items() if r == region and t <= run for m in ids}
         assert item_count == len(meters[region, run])
         assert in_run == pytest.approx(len(set(meters[region, run])), rel=0.03)
         assert so_far == pytest.approx(len(earlier), rel=0.03)
@@ -68,7 +68,7 @@ def test_frequent_values(spark, any_dir):
 
 
 def test_frequent_values_stand_out_of_a_long_tail(spark):
-    size = "CASE WHEN id % 100 = 0 THEN 'frequent' WHEN id % 250 = 1 THEN 'rare' ELSE string(id) END"
+    size = "IF(id % 100 = 0, 'frequent', IF(id % 250 = 1, 'rare', string(id)))"
     items = spark.range(500_000).selectExpr(
         "1 AS run_ts", f"{size} AS armskuname", "'' AS armregionname", "string(NULL) AS productname"
     )
