@@ -46,7 +46,7 @@ def usable_zones(records: DataFrame) -> DataFrame:
     regions = json_objects(F.col("locationinfo"), _LOCATION_INFO)
     size = ["run_ts", "subscriptionid", "name"]
     return (
-        spread(named(records_of(records, VIRTUAL_MACHINES)), "record_id")
+        named(records_of(records, VIRTUAL_MACHINES))
         .withColumn("restrictions", F.when(F.col("restrictions") != "[]", restrictions))
         .select(*size, "restrictions", F.inline(regions))
         .where(location.isNotNull())
@@ -63,7 +63,7 @@ def usable_zones(records: DataFrame) -> DataFrame:
 
 def vm_zone_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell in which zones each subscription can really deploy each VM size."""
-    return usable_zones(read_input(spark, data_dir, SKU_RECORDS))
+    return usable_zones(spread(read_input(spark, data_dir, SKU_RECORDS), "record_id"))
 
 
 def with_deployability(matrix: DataFrame, zones: DataFrame) -> DataFrame:

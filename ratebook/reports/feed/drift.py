@@ -33,8 +33,7 @@ def _drift(
 ) -> DataFrame:
     # Nearly all entries have one of a few lists of keys, so these are counted before comparing.
     layouts = (
-        spread(documents, document_id)
-        .select(document_id, F.explode(entries).alias("entry"))
+        documents.select(document_id, F.explode(entries).alias("entry"))
         .groupBy(F.json_object_keys("entry").alias("keys"))
         .agg(F.count("*").alias("entry_count"), F.min(document_id).alias("example_id"))
     )
@@ -53,5 +52,5 @@ def _drift(
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that landed documents have gained or lost, which loads pass over silently."""
-    exports = read_input(spark, data_dir, SKU_EXPORTS)
-    return drifted_keys(exports, read_input(spark, data_dir, PRICE_PAGES))
+    exports = spread(read_input(spark, data_dir, SKU_EXPORTS), "export_id")
+    return drifted_keys(exports, spread(read_input(spark, data_dir, PRICE_PAGES), "page_id"))

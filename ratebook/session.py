@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python line of every expression makes plans for wide tables slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh compiles more classes than the default of 100, and a stream needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

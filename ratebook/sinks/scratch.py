@@ -1,6 +1,5 @@
 """Scratch space in the cluster's shared checkpoint folder."""
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ratebook.sinks.files import Location
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the session's own process."""
-    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach and that lasts as long as the application.
 
-    It lies in ``spark.checkpoint.dir``. Only a local session may leave that unset.
+    It lies in ``spark.checkpoint.dir``. Only a session on one machine may leave that unset.
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not is_local(spark):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
     return str(Location(spark, shared).new_temporary_folder())

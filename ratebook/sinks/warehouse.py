@@ -12,10 +12,11 @@ takes one writer at a time; one that was overtaken fails instead of undoing the
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict
 from datetime import date, datetime
 from urllib.parse import unquote
@@ -28,9 +29,11 @@ from ratebook.schemas.table import Table
 from ratebook.sinks.files import Location
 from ratebook.sinks.scratch import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 
 class RejectedRowsError(ValueError):
-    """A strict load met rows that cannot be loaded."""
+    """A strict load met rows or documents that cannot be loaded, or found pages missing."""
 
 
 class Warehouse:
@@ -193,13 +196,17 @@ class Edition:
             if not entry["folders"]:
                 entry["next_id"] = 1
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table, leaving its other files as they are."""
+    def append(self, table: Table, rows: DataFrame, new_id: str | None = None) -> None:
+        """Add rows to a table, leaving its other files as they are.
+
+        ``new_id`` names a column to fill with numbers that are unique in the table.
+        """
         folder = _new_folder(table)
         if table.rejects.name in self._tables:
             # Spark can read a table's folders together only if they are equally deep.
             folder += "/outcome=accepted"
-        self._write(table, _conform(rows, table), folder)
+        with self._numbered(table, rows, new_id) if new_id else nullcontext(rows) as complete:
+            self._write(table, _conform(complete, table), folder)
         self._register(table, folder)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -220,29 +227,22 @@ class Edition:
         Every row gets an ``id`` that is unique in the table. With ``strict``, one faulty row
         raises :class:`RejectedRowsError`.
         """
-        entry = self.create(table)
-        numbered = normalized.withColumns(
-            {
-                "id": F.monotonically_increasing_id() + entry["next_id"],
-                "source_json": F.when(is_rejected(), F.to_json("source")),
-            }
-        )
-        written = Observation()
-        routed = (
-            _conform(numbered, table.rejects)
-            .observe(written, F.max("id").alias("last_id"))
-            .withColumn("outcome", F.when(is_rejected(), "rejected").otherwise("accepted"))
-        )
-        folder = _new_folder(table)
-        self._write(table, routed, folder, "outcome")
-
-        quarantine = self._root / folder / "outcome=rejected"
-        if strict and quarantine.exists():
-            raise RejectedRowsError(f"Rows of {table.name} cannot be loaded; see {quarantine}")
+        folder, counts = _new_folder(table), Observation()
+        source_json = F.when(is_rejected(), F.to_json("source"))
+        with self._numbered(table, normalized, "id") as numbered:
+            routed = (
+                _conform(numbered.withColumn("source_json", source_json), table.rejects)
+                .observe(counts, F.count("*").alias("all"), F.count_if(is_rejected()).alias("bad"))
+                .withColumn("outcome", F.when(is_rejected(), "rejected").otherwise("accepted"))
+            )
+            self._write(table, routed, folder, "outcome")
+
+        summary = f"{counts.get['bad']} of {counts.get['all']} rows for {table.name} are rejected"
+        if strict and counts.get["bad"]:
+            raise RejectedRowsError(f"{summary}; see {self._root}/{folder}/outcome=rejected")
+        _log.info(summary)
         self._register(table, f"{folder}/outcome=accepted")
         self._register(table.rejects, f"{folder}/outcome=rejected")
-        if (self._root / folder).names():
-            entry["next_id"] = written.get["last_id"] + 1
 
     def publish(self) -> None:
         """Make this state the one that readers see."""
@@ -253,6 +253,15 @@ class Edition:
         except FileExistsError as error:
             raise RuntimeError(f"Another job published to {self._root} meanwhile") from error
 
+    @contextmanager
+    def _numbered(self, table: Table, rows: DataFrame, column: str) -> Iterator[DataFrame]:
+        """Yield the rows with new ids for the block to write, then note where the ids ended."""
+        entry, written = self.create(table), Observation()
+        numbered = rows.withColumn(column, F.monotonically_increasing_id() + entry["next_id"])
+        yield numbered.observe(written, F.max(column).alias("last_id"))
+        if written.get["last_id"] is not None:
+            entry["next_id"] = written.get["last_id"] + 1
+
     def _write(self, table: Table, rows: DataFrame, folder: str, *routes: str) -> None:
         self.create(table)
         split_by = [*routes, table.partition_by] if table.partition_by else list(routes)

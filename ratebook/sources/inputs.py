@@ -33,16 +33,16 @@ def input_location(spark: SparkSession, data_dir: str, table: Table) -> Location
 
 
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read an input table with its fixed schema."""
+    """Read an input table with its fixed schema, as published if ``data_dir`` is a warehouse."""
+    edition = Warehouse(spark, data_dir).current()
+    if table.name in edition.table_names:
+        return edition.read(table)
     path = str(input_location(spark, data_dir, table))
     return _load(spark.read, path, path.rpartition(".")[2], table)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price history: the published one if ``data_dir`` is a warehouse, else the input table."""
-    edition = Warehouse(spark, data_dir).current()
-    if HISTORY.name in edition.table_names:
-        return edition.read(HISTORY)
+    """Read the price history of a data folder or a warehouse."""
     return read_input(spark, data_dir, HISTORY)
 
 

@@ -19,7 +19,7 @@ from ratebook.operators.medians import aggregate_with_medians
 from ratebook.operators.ranking import with_position, with_rank
 from ratebook.operators.regression import fit_ridge
 from ratebook.operators.similarity import most_similar
-from ratebook.operators.sizing import TASK_ROWS, collect_checked
+from ratebook.operators.sizing import TASK_ROWS, collect_checked, has_hot_group, spread
 from ratebook.schemas.table import DECIMAL
 from tests.support import assert_same_rows
 
@@ -189,3 +189,20 @@ def test_collecting_too_much_is_an_error(spark):
     assert len(collect_checked(spark.range(3), 3)) == 3
     with pytest.raises(ValueError, match="at most 3"):
         collect_checked(spark.range(4), 3)
+
+
+def test_a_group_is_hot_if_it_is_too_large_or_holds_up_the_other_cores(spark):
+    def rows(count, key):
+        return spark.range(count).selectExpr(f"{key} AS key")
+
+    assert has_hot_group(rows(300_000, "IF(id % 3 > 0, 0, id)"), ["key"])
+    assert not has_hot_group(rows(300_000, "id % 1000"), ["key"])
+    assert not has_hot_group(rows(300, "0"), ["key"])
+    assert has_hot_group(rows(300, "0"), ["key"], task_rows=299)
+
+
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(100, numPartitions=count) for count in (1, cores))
+    assert spread(narrow, "id").rdd.getNumPartitions() == cores
+    assert spread(wide, "id") is wide

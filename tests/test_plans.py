@@ -6,12 +6,15 @@ import pytest
 
 from ratebook.operators.catalog import normalize_records, records_of
 from ratebook.operators.faults import accepted
+from ratebook.operators.joins import lookup_table
 from ratebook.operators.matrix import archived_matrix
 from ratebook.operators.rates import normalize_items
 from ratebook.operators.runs import in_runs
 from ratebook.reports.feed.pages import page_chain_check
+from ratebook.reports.history.presence import offer_lifecycle
 from ratebook.reports.market.sizes import unit_cost_ranking
 from ratebook.reports.rates.classification import price_conflicts
+from ratebook.reports.rates.versions import rate_changes
 from ratebook.schemas.catalog import VIRTUAL_MACHINES
 from ratebook.schemas.inputs import PRICE_ITEMS, PRICE_PAGES, SKU_RECORDS
 from ratebook.schemas.matrix import HISTORY
@@ -72,3 +75,22 @@ def test_a_filter_on_the_run_skips_folders(spark, warehouse, plan):
     history = warehouse.replace(HISTORY, frame(spark, HISTORY, map(history_row, map(day, (1, 2)))))
     text = plan(in_runs(history, [day(2)], "run_timestamp"))
     assert re.search(r"PartitionFilters: .*2025-02-02", text)
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("limit, join", [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_only_small_lookups_are_broadcast(spark, plan, no_automatic_broadcast, limit, join):
+    joined = spark.range(100).join(lookup_table(spark.range(10), limit), "id")
+    assert join in operators(plan(joined))
+
+
+@pytest.mark.parametrize("job", [rate_changes, offer_lifecycle], ids=lambda job: job.__name__)
+def test_no_join_shuffles_by_run(spark, sample_dir, plan, no_automatic_broadcast, job):
+    joins = {step for step in operators(plan(job(spark, sample_dir))) if step.endswith("Join")}
+    assert joins == {"BroadcastHashJoin"}
