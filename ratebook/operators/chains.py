@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.sinks.scratch import materialize
+from ratebook.sinks.scratch import materialize_with
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -25,11 +25,12 @@ def chain_ends(links: DataFrame) -> DataFrame:
         "steps": has_successor.cast("bigint"),
         "ends_at_node": F.when(~has_successor, True),
     }
-    walks = materialize(links.withColumns(first_step))
+    is_going = F.isnull("ends_at_node")
+    walks, now = materialize_with(links.withColumns(first_step), going=F.count_if(is_going))
 
     # While any walk that can end is still going, each pass ends at least one.
-    is_going, going_before = F.isnull("ends_at_node"), None
-    while (going := walks.where(is_going).count()) not in (0, going_before):
+    going_before = None
+    while now["going"] not in (0, going_before):
         onward = F.col("onward")
         from_there = walks.select(
             F.col("node").alias("chain_end"), F.struct(*first_step).alias("onward")
@@ -44,7 +45,9 @@ def chain_ends(links: DataFrame) -> DataFrame:
                 F.when(onward.isNull(), False).otherwise(onward["ends_at_node"]),
             )
         )
-        walks, going_before = materialize(walks.where(~is_going).union(extended)), going
+        going_before = now["going"]
+        all_walks = walks.where(~is_going).union(extended)
+        walks, now = materialize_with(all_walks, going=F.count_if(is_going))
 
     return walks.withColumns({name: F.when(~is_going, F.col(name)) for name in first_step})
 
@@ -55,7 +58,7 @@ def steps_from_start(links: DataFrame) -> DataFrame:
     Gives each reached ``node`` with the fewest ``steps`` that lead to it. Loops end a walk.
     """
     at_start = F.when(F.col("is_start"), 0).cast("bigint")
-    state = materialize(links.select("node", "successor", at_start.alias("steps")))
+    state = links.select("node", "successor", at_start.alias("steps"))
 
     # Here ``successor`` lies ``stride`` links ahead, and all nodes nearer than that are reached.
     # A node with nothing that far ahead leaves the state, so late passes see only long chains.
@@ -63,9 +66,11 @@ def steps_from_start(links: DataFrame) -> DataFrame:
     stride, reached = 1, []
     while True:
         is_new = F.col("steps") >= stride // 2
+        state, progress = materialize_with(
+            state, has_news=F.some(is_new), can_go_on=F.some(is_reached & is_linked)
+        )
         reached.append(state.where(is_new).select("node", "steps"))
-        has_news, can_go_on = state.agg(F.some(is_new), F.some(is_reached & is_linked)).first()
-        if not (has_news and can_go_on):
+        if not all(progress.values()):
             break
 
         linked = state.where(is_linked)
@@ -74,7 +79,7 @@ def steps_from_start(links: DataFrame) -> DataFrame:
         arrivals = linked.where(is_reached).select(
             F.col("successor").alias("node"), (F.col("steps") + stride).alias("steps")
         )
-        state = materialize(
+        state = (
             doubled.unionByName(arrivals, allowMissingColumns=True)
             .groupBy("node")
             .agg(F.max("successor").alias("successor"), F.min("steps").alias("steps"))

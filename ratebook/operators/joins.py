@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.sinks.scratch import materialize
+from ratebook.sinks.scratch import materialize_with
 
 # The most rows, of a few short columns each, that are sent to every executor.
 BROADCAST_ROWS = 500_000
@@ -17,8 +17,8 @@ def lookup_table(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     A larger one is joined by shuffle. Both sides then come straight from an exchange, which is
     what Spark needs in order to split skewed partitions.
     """
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    stored, seen = materialize_with(rows, size=F.count("*"))
+    return F.broadcast(stored) if seen["size"] <= limit else stored
 
 
 def salted_join(

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratebook.operators.joins import lookup_table
 from ratebook.operators.sizing import TASK_ROWS, has_hot_group
 from ratebook.sinks.scratch import materialize
 
@@ -64,19 +65,19 @@ def with_position(
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, in the order of a unique integer column.
 
-    The result is partitioned by group and ``chunk``, a stretch of ``chunk_rows`` positions, after
-    a single shuffle of the rows. The chunks' bounds are worked out on the ids alone: ids that agree
-    in all but their last bits form a block no larger than a chunk, so at most one bound cuts it.
+    The result is partitioned by group and ``chunk``, a stretch of ``chunk_rows`` positions. The
+    chunks' bounds are worked out on the ids alone: ids that agree in all but their last bits form
+    a block no larger than a chunk, so at most one bound cuts it.
     """
     block = [*group, "_block"]
     blocked = rows.withColumn("_block", F.shiftright(unique_id, chunk_rows.bit_length() - 1))
     sizes = blocked.groupBy(*block).count()
-    starts = materialize(aggregate_before(sizes, group, ["_block"], F.sum, "count"))
+    starts = lookup_table(aggregate_before(sizes, group, ["_block"], F.sum, "count"))
 
     def place_in(*part: str) -> Column:
         return F.row_number().over(Window.partitionBy(*part).orderBy(unique_id)) - 1
 
-    cuts = materialize(
+    cuts = lookup_table(
         blocked.select(*block, unique_id)
         .join(starts, block)
         .withColumn("position", F.coalesce("before", F.lit(0)) + place_in(*block))

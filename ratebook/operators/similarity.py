@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratebook.operators.ranking import with_rank
 from ratebook.operators.sizing import task_count
-from ratebook.sinks.scratch import materialize
+from ratebook.sinks.scratch import materialize, materialize_with
 
 _FIRST_ORDERS = 4
 # The search ends when a doubling improves at most this share of the sets that have a partner.
@@ -31,9 +31,10 @@ def most_similar(
     all but a few percent of sets, no other partner is better by more than ``tolerance``.
     """
     sets = materialize(sets.withColumn("tokens", F.sort_array("tokens")))
-    distinct = materialize(sets.groupBy("label", "tokens").agg(F.min("id").alias("id")))
+    one_of_each = sets.groupBy("label", "tokens").agg(F.min("id").alias("id"))
+    distinct, seen = materialize_with(one_of_each, size=F.count("*"))
 
-    if distinct.count() <= block_size:
+    if seen["size"] <= block_size:
         best = _best_in_blocks(distinct.withColumns({"order": F.lit(0), "block": F.lit(0)}))
     else:
         best = _search(distinct, threshold, tolerance, block_size)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 TASK_ROWS = 1_000_000
 # A group this small is done before splitting it could pay.
 _TRIFLING_ROWS = 50_000
+# The most pieces that a partition is spread into, lest a large cluster write countless tiny files.
+_MAX_SPREAD = 16
 
 
 def largest_group(rows: DataFrame, group: Sequence[str]) -> int:
@@ -43,8 +45,9 @@ def task_count(rows: DataFrame) -> int:
 def spread(scan: DataFrame, unique_id: str) -> DataFrame:
     """Deal the rows of a scan out to all cores, if it has too few partitions to occupy them.
 
-    Spark splits files by their stored size. JSON text is stored at a fiftieth of its length, so a
-    small file can hold minutes of parsing. A large input is returned as it is, without a shuffle.
+    Spark splits files by their stored size, and the feeds compress up to fifty-fold, so a small
+    file can hold much work. A large input is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_id) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    partitions = scan.rdd.getNumPartitions()
+    wanted = min(scan.sparkSession.sparkContext.defaultParallelism, partitions * _MAX_SPREAD)
+    return scan.repartition(wanted, unique_id) if wanted >= 2 * partitions > 0 else scan

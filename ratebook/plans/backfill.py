@@ -106,8 +106,8 @@ def normalize_rates(
 ) -> DataFrame:
     """Load the archived price items of every service into the typed rates table."""
     items = read_input(spark, data_dir, PRICE_ITEMS)
-    warehouse = Warehouse(spark, output_dir)
-    return _reload_runs(warehouse, RATES_FROM_ARCHIVE, items, normalize_items(items), strict)
+    normalized = normalize_items(spread(items, "item_id"))
+    return _reload_runs(Warehouse(spark, output_dir), RATES_FROM_ARCHIVE, items, normalized, strict)
 
 
 def vm_price_matrix(

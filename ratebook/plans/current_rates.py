@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.values import time_literal
 from ratebook.operators.rates import normalize_items
 from ratebook.operators.runs import announcements, in_runs
+from ratebook.operators.sizing import spread
 from ratebook.schemas.inputs import DELIVERIES, PRICE_ITEMS
 from ratebook.schemas.rates import RATE_KEY, RATES_FROM_ARCHIVE
 from ratebook.schemas.table import DECIMAL, TIME, Table
@@ -35,9 +36,10 @@ def publish_delivery(
     published = warehouse.current().notes.get("current_rates_run")
     if published and datetime.fromisoformat(published) >= run:
         return
+    delivered = spread(in_runs(items, [run]), "item_id")
     with warehouse.update() as edition:
         edition.clear(CURRENT_RATES, CURRENT_RATES.rejects)
-        edition.load(CURRENT_RATES, normalize_items(in_runs(items, [run])), strict)
+        edition.load(CURRENT_RATES, normalize_items(delivered), strict)
         edition.notes["current_rates_run"] = run.isoformat()
 
 

@@ -11,14 +11,6 @@ from ratebook.sinks.scratch import materialize
 from ratebook.sources.inputs import read_history
 
 _TERMS = {1: "1_year", 3: "3_years"}
-# Each purchase model, and the one that it should not cost more than.
-_CEILINGS = {
-    "spot_cost": "on_demand_cost",
-    "savings_price_1_year": "on_demand_cost",
-    "savings_price_3_years": "savings_price_1_year",
-    "reservation_1_year": "on_demand_cost",
-    "reservation_3_years": "reservation_1_year",
-}
 
 
 def _positive(measure: str) -> Column:
@@ -125,35 +117,3 @@ def windows_premiums(history: DataFrame) -> DataFrame:
 def windows_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what Windows costs over Linux per vCPU and hour for each VM size."""
     return windows_premiums(read_history(spark, data_dir))
-
-
-def inverted_prices(history: DataFrame) -> DataFrame:
-    """Each offer's measures that exceed a positive one which should be at least as dear.
-
-    Spot and commitments should not cost more than on-demand, three years not more than one, and
-    Linux on demand not more than Windows.
-    """
-    pairs = [
-        (f"{system}_{model}", f"{system}_{ceiling}")
-        for system in SYSTEMS
-        for model, ceiling in _CEILINGS.items()
-    ]
-    per_pair = one_row_each(
-        {
-            "measure_name": measure,
-            "price": F.col(measure),
-            "ceiling_name": ceiling,
-            "ceiling_price": F.col(ceiling),
-        }
-        for measure, ceiling in [*pairs, ("linux_on_demand_cost", "windows_on_demand_cost")]
-    )
-    return (
-        offer_values(history)
-        .select("run_timestamp", *OFFER, per_pair)
-        .where("price > ceiling_price AND ceiling_price > 0")
-    )
-
-
-def price_inversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find prices in the wrong order, such as spot above on-demand, which betray a misread rate."""
-    return inverted_prices(read_history(spark, data_dir))

@@ -6,14 +6,29 @@ from pyspark.sql import functions as F
 from ratebook.defaults import CURRENCY, SUBSCRIPTION
 from ratebook.functions.prices import ONE_YEAR, THREE_YEARS, plan_price
 from ratebook.operators.faults import accepted
-from ratebook.operators.matrix import archived_vms, model_quotes, per_hour, price_matrix
+from ratebook.operators.matrix import (
+    archived_matrix,
+    archived_vms,
+    model_quotes,
+    per_hour,
+    price_matrix,
+)
+from ratebook.operators.offers import offer_values
 from ratebook.operators.projection import one_row_each
 from ratebook.operators.rates import normalize_items
 from ratebook.schemas.inputs import PRICE_ITEMS, SKU_RECORDS
-from ratebook.schemas.matrix import OFFER, PURCHASE_MODELS
+from ratebook.schemas.matrix import OFFER, PURCHASE_MODELS, SYSTEMS
 from ratebook.sources.inputs import read_input
 
 _RUN_OFFER = ["run_timestamp", *OFFER]
+# Each purchase model, and the one that it should not cost more than.
+_CEILINGS = {
+    "spot_cost": "on_demand_cost",
+    "savings_price_1_year": "on_demand_cost",
+    "savings_price_3_years": "savings_price_1_year",
+    "reservation_1_year": "on_demand_cost",
+    "reservation_3_years": "reservation_1_year",
+}
 
 
 def winning_items(records: DataFrame, items: DataFrame, subscription: str) -> DataFrame:
@@ -78,3 +93,39 @@ def effective_price_matrix(
     """Build the matrix from dollar prices in force alone, so that a price cut shows at once."""
     vms = archived_vms(read_input(spark, data_dir, SKU_RECORDS), subscription)
     return price_matrix(vms, payable_rates(read_input(spark, data_dir, PRICE_ITEMS)))
+
+
+def inverted_prices(matrix: DataFrame) -> DataFrame:
+    """Each offer's measures that exceed a positive one which should be at least as dear.
+
+    Spot and commitments should not cost more than on-demand, three years not more than one, and
+    Linux on demand not more than Windows.
+    """
+    pairs = [
+        (f"{system}_{model}", f"{system}_{ceiling}")
+        for system in SYSTEMS
+        for model, ceiling in _CEILINGS.items()
+    ]
+    per_pair = one_row_each(
+        {
+            "measure_name": measure,
+            "price": F.col(measure),
+            "ceiling_name": ceiling,
+            "ceiling_price": F.col(ceiling),
+        }
+        for measure, ceiling in [*pairs, ("linux_on_demand_cost", "windows_on_demand_cost")]
+    )
+    return (
+        offer_values(matrix)
+        .select(*_RUN_OFFER, per_pair)
+        .where("price > ceiling_price AND ceiling_price > 0")
+    )
+
+
+def price_inversions(
+    spark: SparkSession, data_dir: str, subscription: str = SUBSCRIPTION
+) -> DataFrame:
+    """Find prices in the wrong order, such as spot above on-demand, which betray a misread rate."""
+    records = read_input(spark, data_dir, SKU_RECORDS)
+    items = read_input(spark, data_dir, PRICE_ITEMS)
+    return inverted_prices(archived_matrix(records, items, subscription))

@@ -1,5 +1,5 @@
--- Each offer's measures that exceed one which should be at least as dear.
-WITH prices AS @measure_prices
+-- The measures of the archived runs' matrix that exceed one which should be at least as dear.
+WITH vm_pricing_history AS @vm_price_matrix, prices AS @measure_prices
 SELECT
     run_timestamp, name, location,
     low.os || '_' || low.purchase_model AS measure_name,

@@ -1,6 +1,7 @@
 """Folder listings and small control files, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -22,12 +23,12 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, without hidden ones; none if it does not exist."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def names(self) -> Iterator[str]:
+        """The names in this folder, without hidden ones; none if it does not exist."""
+        for entry in self._system.listStatus(self._path) if self.exists() else ():
+            name = entry.getPath().getName()
+            if not name.startswith((".", "_")):
+                yield name
 
     def fingerprint(self) -> tuple[int, int, int]:
         """File count, byte count and time of change, which tell whether the content moved on."""

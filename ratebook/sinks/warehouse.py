@@ -42,6 +42,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, root or scratch_folder(spark))
+        self.manifests = self.root / "_manifests"
 
     def current(self) -> "Edition":
         """All tables as they are published now."""
@@ -50,12 +51,17 @@ class Warehouse:
         while self.manifest_file(beyond).exists():
             beyond *= 2
         last = bisect_left(range(1, beyond), True, key=lambda n: not self.manifest_file(n).exists())
-        if not last:
+        return self.edition(last)
+
+    def edition(self, number: int) -> "Edition":
+        """All tables as they were after that many changes."""
+        if not number:
             return Edition(self, {"number": 0, "tables": {}, "notes": {}})
-        return Edition(self, json.loads(self.manifest_file(last).read_text()))
+        return Edition(self, json.loads(self.manifest_file(number).read_text()))
 
     def manifest_file(self, number: int) -> Location:
-        return self.root / f"_manifests/{number:010d}.json"
+        """The file whose appearance publishes an edition."""
+        return self.manifests / f"{number:010d}.json"
 
     def read(self, table: Table | str) -> DataFrame:
         """One table as it is published now."""
@@ -130,6 +136,7 @@ class Edition:
 
     @property
     def table_names(self) -> list[str]:
+        """The names of all tables, in order."""
         return sorted(self._tables)
 
     def definition(self, name: str) -> Table:
@@ -138,10 +145,18 @@ class Edition:
             raise LookupError(f"There is no table {name} in {self._root}")
         return Table(**self._tables[name]["definition"])
 
-    def read(self, table: Table | str) -> DataFrame:
-        """Read a table. Filters on its partition column skip folders."""
+    def folders(self, name: str) -> list[str]:
+        """The folders under the root that make up a table; none if it is absent."""
+        return self._tables[name]["folders"] if name in self._tables else []
+
+    def read(self, table: Table | str, since: "Edition | None" = None) -> DataFrame:
+        """Read a table, or only what was written to it ``since`` an earlier edition.
+
+        Filters on its partition column skip folders.
+        """
         stored = self.definition(table if isinstance(table, str) else table.name)
-        folders = self._tables[stored.name]["folders"]
+        earlier = set(since.folders(stored.name) if since else ())
+        folders = [folder for folder in self.folders(stored.name) if folder not in earlier]
         if not folders:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in stored.columns.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
@@ -161,17 +176,15 @@ class Edition:
     def unused_folders(self) -> list[str]:
         """Folders that failed or replaced writes left behind, and those of unfinished writes."""
         unused = []
-        for name in self._root.names():
-            folders = self._tables.get(name, {}).get("folders", [])
+        for name in sorted(self._root.names()):
             writes = {write for write in (self._root / name).names() if write.startswith("write=")}
-            writes -= {folder.split("/")[1] for folder in folders}
+            writes -= {folder.split("/")[1] for folder in self.folders(name)}
             unused += [f"{self._root}/{name}/{write}" for write in sorted(writes)]
         return unused
 
     def partitions(self, table: Table) -> list[datetime]:
         """The values of the partition column that have rows, in order."""
-        folders = self._tables[table.name]["folders"] if table.name in self._tables else []
-        return sorted({_partition_of(folder) for folder in folders})
+        return sorted({_partition_of(folder) for folder in self.folders(table.name)})
 
     def create(self, table: Table) -> dict:
         """Create the table if it is absent. Schemas are fixed, so another one is an error."""
@@ -271,8 +284,8 @@ class Edition:
         names = (self._root / folder).names()
         folders = self.create(table)["folders"]
         if table.partition_by:
-            folders.extend(f"{folder}/{name}" for name in names)
-        elif names:
+            folders.extend(f"{folder}/{name}" for name in sorted(names))
+        elif any(names):
             folders.append(folder)
 
 

@@ -15,7 +15,7 @@ from ratebook.schemas.matrix import HISTORY
 from ratebook.schemas.rates import RATES_FROM_PAGES
 from ratebook.sinks.warehouse import Edition, Warehouse
 from ratebook.sources.inputs import stream_input
-from ratebook.streaming.runner import Pace, publish_batches
+from ratebook.streaming.runner import Pace, follow, publish_batches
 
 
 def stream_rates_ingest(
@@ -88,6 +88,5 @@ def stream_price_history(
     def price(edition: Edition, manifests: DataFrame) -> None:
         put_archived_snapshots(edition, data_dir, distinct_runs(manifests), subscription)
 
-    arrivals = stream_input(spark, data_dir, DELIVERIES, pace.files_per_batch)
-    publish_batches(arrivals, warehouse, "price_history", price, pace)
+    follow(data_dir, DELIVERIES, warehouse, "price_history", price, pace)
     return warehouse.read(HISTORY)

@@ -13,8 +13,7 @@ from ratebook.operators.runs import distinct_runs
 from ratebook.schemas.matrix import HISTORY, MEASURES, OFFER
 from ratebook.schemas.table import DECIMAL, TIME, Table
 from ratebook.sinks.warehouse import Edition, Warehouse
-from ratebook.sources.inputs import stream_input
-from ratebook.streaming.runner import Pace, publish_batches
+from ratebook.streaming.runner import Pace, follow
 
 # An alert needs a price of at most this share of the offer's previous low.
 ALERT_PERCENT = 95
@@ -42,8 +41,7 @@ def stream_latest_prices(
     """Keep a lookup table of every offer's last known prices, withdrawn offers included."""
     warehouse = Warehouse(spark, output_dir)
     warehouse.create(LATEST_PRICES)
-    snapshots = stream_input(spark, data_dir, HISTORY, pace.files_per_batch)
-    publish_batches(snapshots, warehouse, LATEST_PRICES.name, upsert_latest_prices, pace)
+    follow(data_dir, HISTORY, warehouse, LATEST_PRICES.name, upsert_latest_prices, pace)
     return warehouse.read(LATEST_PRICES)
 
 
@@ -92,6 +90,5 @@ def stream_price_alerts(
     """Alert when an offer's Linux spot price falls 5% or more below everything seen for it."""
     warehouse = Warehouse(spark, output_dir)
     warehouse.create(SPOT_PRICES, SPOT_LOWS, SPOT_ALERTS)
-    snapshots = stream_input(spark, data_dir, HISTORY, pace.files_per_batch)
-    publish_batches(snapshots, warehouse, SPOT_ALERTS.name, raise_alerts, pace)
+    follow(data_dir, HISTORY, warehouse, SPOT_ALERTS.name, raise_alerts, pace)
     return warehouse.read(SPOT_ALERTS)

@@ -4,8 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ratebook.schemas.table import Table
 from ratebook.sinks.warehouse import Edition, Warehouse
+from ratebook.sources.inputs import stream_input
+
+BatchAction = Callable[[Edition, DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -24,7 +29,7 @@ def publish_batches(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply_batch: Callable[[Edition, DataFrame], None],
+    apply_batch: BatchAction,
     pace: Pace,
     output_mode: str = "append",
 ) -> None:
@@ -57,3 +62,34 @@ def publish_batches(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def follow(
+    data_dir: str,
+    table: Table,
+    warehouse: Warehouse,
+    name: str,
+    apply_batch: BatchAction,
+    pace: Pace,
+) -> None:
+    """:func:`publish_batches` for an input table, or for one that another warehouse publishes.
+
+    A warehouse's folders also hold unfinished writes, so there the stream carries its manifests,
+    and a batch is the rows that these added. Rows that were replaced or compacted come again, so
+    ``apply_batch`` must give the same result for repeats.
+    """
+    spark = warehouse.spark
+    upstream = Warehouse(spark, data_dir)
+    if table.name not in upstream.current().table_names:
+        arrivals = stream_input(spark, data_dir, table, pace.files_per_batch)
+        publish_batches(arrivals, warehouse, name, apply_batch, pace)
+        return
+    if str(upstream.root) == str(warehouse.root):
+        raise ValueError("A stream cannot publish to the warehouse that it follows")
+
+    def apply_changes(edition: Edition, manifests: DataFrame) -> None:
+        first, last = manifests.agg(F.min("number"), F.max("number")).first()
+        apply_batch(edition, upstream.edition(last).read(table, since=upstream.edition(first - 1)))
+
+    manifests = spark.readStream.json(str(upstream.manifests), "number bigint", multiLine=True)
+    publish_batches(manifests, warehouse, name, apply_changes, pace)

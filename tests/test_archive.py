@@ -4,6 +4,7 @@ from ratebook.plans.archive import archive_run
 from ratebook.plans.backfill import vm_price_matrix
 from ratebook.reports.rates.versions import rate_changes
 from ratebook.schemas.inputs import ITEM_FIELDS, PRICE_CRAWLS, PRICE_ITEMS, PRICE_PAGES, SKU_EXPORTS
+from ratebook.streaming.ingest import stream_price_history
 from tests.builders import crawl, day, export, frame, page, plans, price_item, sku_record
 from tests.support import assert_same_rows, values
 
@@ -38,4 +39,5 @@ def test_a_run_is_announced_once_its_pages_are_complete(spark, data, warehouse,
     assert len(set(values(warehouse.read(PRICE_ITEMS), "item_id"))) == 2
 
     assert values(rate_changes(spark, output_dir), "old_price", "new_price") == [(2, 3)]
-    assert values(vm_price_matrix(spark, output_dir), "linux_on_demand_cost") == [2, 3]
+    for job in (vm_price_matrix, stream_price_history):
+        assert values(job(spark, output_dir), "linux_on_demand_cost") == [2, 3]

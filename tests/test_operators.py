@@ -204,5 +204,5 @@ def test_a_group_is_hot_if_it_is_too_large_or_holds_up_the_other_cores(spark):
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     narrow, wide = (spark.range(100, numPartitions=count) for count in (1, cores))
-    assert spread(narrow, "id").rdd.getNumPartitions() == cores
+    assert spread(narrow, "id").rdd.getNumPartitions() == min(cores, 16)
     assert spread(wide, "id") is wide

@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ratebook.plans.history import put_snapshots
 from ratebook.schemas.inputs import PRICE_ITEMS, PRICE_PAGES
 from ratebook.schemas.matrix import HISTORY
 from ratebook.sinks.warehouse import Edition
 from ratebook.streaming import feed, ingest, prices
 from ratebook.streaming.runner import Pace
-from tests.builders import INPUT_TABLES, day, history_row, page, price_item
+from tests.builders import INPUT_TABLES, day, frame, history_row, page, price_item
 from tests.support import assert_matches_statement, values
 
 STREAMS = {
@@ -89,3 +90,30 @@ def test_runs_of_the_rates_stream_stay_apart(spark, data, warehouse, output_dir)
     rates = warehouse.read("rates")
     assert values(rates, "run_timestamp", "unit_price") == [(day(22), 22)] * 2 + [(day(23), 23)] * 2
     assert len(set(values(rates, "id"))) == 4
+
+
+def test_streams_follow_what_a_warehouse_publishes(spark, warehouse, output_dir, tmp_path):
+    def snapshot(number, price):
+        return frame(spark, HISTORY, [history_row(day(number), linux_spot_cost=price)])
+
+    def alerts_after(*spot_prices):
+        for number, price in spot_prices:
+            with warehouse.update() as edition:
+                put_snapshots(edition, snapshot(number, price), [day(number)])
+        return values(prices.stream_price_alerts(spark, output_dir, downstream), "spot_price")
+
+    downstream = str(tmp_path / "downstream")
+    assert alerts_after((1, 200), (2, 100)) == [100]
+    never_published = warehouse.current()
+    never_published.append(HISTORY, snapshot(3, 1))
+    assert alerts_after((2, 100), (4, 50)) == [50, 100]
+
+    latest = prices.stream_latest_prices(spark, output_dir, downstream)
+    assert values(latest, "run_timestamp", "linux_spot_cost") == [(day(4), 50)]
+    with pytest.raises(ValueError, match="that it follows"):
+        prices.stream_latest_prices(spark, output_dir, output_dir)
+
+
+def test_a_stream_without_its_input_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="price_pages"):
+        ingest.stream_rates_ingest(spark, str(tmp_path))
