@@ -128,7 +128,7 @@ def _compact(args: argparse.Namespace) -> None:
 
 
 def _list_unused(args: argparse.Namespace) -> None:
-    for folder in _warehouse(args).current().unused_folders():
+    for folder in _warehouse(args).unused_folders():
         print(folder)
 
 

@@ -37,6 +37,11 @@ def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
+def digest(text: Column) -> Column:
+    """32 bytes that stand for a long text wherever it only has to be told from others."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def read_int(text: Column) -> Column:
     """An optional sign and digits, within 32 bits."""
     return F.when(_has_form(text, _INTEGER), text.try_cast("int"))

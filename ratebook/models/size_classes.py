@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.capabilities import capability_entries
 from ratebook.functions.json_text import is_array
+from ratebook.functions.values import NULL_MARKER
 from ratebook.operators.catalog import named, records_of
 from ratebook.operators.projection import with_computed
 from ratebook.operators.similarity import most_similar
@@ -89,7 +90,7 @@ def find_look_alikes(records: DataFrame) -> DataFrame:
     pairs = F.transform(complete, lambda entry: F.xxhash64(entry))
     sizes = (
         named(records_of(records, VIRTUAL_MACHINES))
-        .where(F.col("family") != "null")
+        .where(F.col("family") != NULL_MARKER)
         .groupBy("name", "family", text)
         .agg(F.max("record_id").alias("record_id"))
         .groupBy("name")

@@ -25,6 +25,7 @@ def fault_list(faults: Iterable[str]) -> Column:
 
 
 def is_rejected() -> Column:
+    """Whether a normalized row has any fault."""
     return F.col("faults") != ""
 
 

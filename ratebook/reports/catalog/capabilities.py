@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from ratebook.defaults import SUBSCRIPTION
 from ratebook.functions.capabilities import all_values, capability_entries, may_mention
 from ratebook.functions.json_text import is_malformed
-from ratebook.functions.values import without_null_marker
+from ratebook.functions.values import NULL_MARKER, digest, without_null_marker
 from ratebook.operators.catalog import listings, named, records_of
 from ratebook.operators.chains import chain_ends
+from ratebook.operators.joins import lookup_table
 from ratebook.operators.projection import with_computed
 from ratebook.schemas.catalog import RESOURCES, VIRTUAL_MACHINES
 from ratebook.schemas.inputs import SKU_RECORDS
 from ratebook.schemas.matrix import OFFER
-from ratebook.sinks.scratch import materialize
 from ratebook.sources.inputs import read_input
 
 
@@ -69,9 +69,9 @@ def changed_capabilities(records: DataFrame, subscription: str) -> DataFrame:
     offers = listings(records_of(records, VIRTUAL_MACHINES, subscription))
     has_entries = text.rlike(r"\A\s*\[\s*[^\s\]]") & ~is_malformed(text)
     timeline = Window.partitionBy(*OFFER).orderBy("run_ts")
-    suspects = materialize(
+    suspects = lookup_table(
         offers.where(has_entries)
-        .withColumn("digest", F.sha2(text, 256))
+        .withColumn("digest", digest(text))
         .groupBy("run_ts", *OFFER)
         .agg(F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("only_list"))
         .withColumn("previous_run", F.lag("run_ts").over(timeline))
@@ -90,7 +90,7 @@ def changed_capabilities(records: DataFrame, subscription: str) -> DataFrame:
         offers.withColumnRenamed("run_ts", "listed_in")
         .join(suspects, [*OFFER, "listed_in"])
         .select(*suspects.columns, F.inline(capability_entries(text)).alias("capability", "value"))
-        .where(F.col("capability").isNotNull() & (value != "null"))
+        .where(F.col("capability").isNotNull() & (value != NULL_MARKER))
         .groupBy("run_ts", *OFFER, "capability", "previous_run")
         .agg(
             F.max(F.when(~is_new, value)).alias("old_value"),

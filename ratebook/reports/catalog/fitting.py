@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratebook.defaults import SUBSCRIPTION
 from ratebook.functions.json_text import json_strings
+from ratebook.functions.values import NULL_MARKER
 from ratebook.operators.capabilities import once_per_list, with_capabilities
 from ratebook.operators.catalog import listings, records_of
 from ratebook.operators.joins import salted_join
@@ -26,7 +27,7 @@ def pack_hosts(records: DataFrame, subscription: str) -> DataFrame:
     candidates = records.where(
         F.col("resourcetype").isin(HOSTS.resource_type, VIRTUAL_MACHINES.resource_type)
         & (F.col("subscriptionid") == subscription)
-        & (F.col("family") != "null")
+        & (F.col("family") != NULL_MARKER)
     )
     places, vcpus = [*keys, "resourcetype"], HOSTS.pick("vCPUs")
     machines = materialize(

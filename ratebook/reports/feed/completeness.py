@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratebook.defaults import SUBSCRIPTION
 from ratebook.functions.prices import VM_SERVICE
-from ratebook.functions.values import is_filled
+from ratebook.functions.values import digest, is_filled
 from ratebook.operators.catalog import listings, records_of
 from ratebook.operators.joins import lookup_table
 from ratebook.schemas.catalog import VIRTUAL_MACHINES
@@ -44,10 +44,9 @@ def audit_deliveries(deliveries: DataFrame, records: DataFrame, items: DataFrame
 
 
 def _feed_counts(rows: DataFrame, content: list[str], deadlines: DataFrame, noun: str) -> DataFrame:
-    # Rows are told apart by a SHA-256 digest, so 32 bytes of each are shuffled and not the feed.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256))
+    # Rows are told apart by a digest, so 32 bytes of each are shuffled and not the feed.
     return (
-        rows.select("run_ts", "landed_at", digest.alias("digest"))
+        rows.select("run_ts", "landed_at", digest(F.to_json(F.struct(*content))).alias("digest"))
         .join(deadlines, "run_ts", "left")
         .groupBy("run_ts")
         .agg(

@@ -5,17 +5,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.functions.values import digest
 from ratebook.operators.capabilities import with_capabilities
 from ratebook.operators.catalog import records_of, with_location
 from ratebook.operators.faults import each_fault
-from ratebook.operators.projection import one_row_each
+from ratebook.operators.joins import lookup_table
+from ratebook.operators.projection import one_row_each, with_computed
 from ratebook.operators.rates import item_field, normalize_items
 from ratebook.operators.sizing import spread
 from ratebook.schemas.catalog import RESOURCES, VIRTUAL_MACHINES, Resource
 from ratebook.schemas.inputs import PRICE_ITEMS, PRICE_PAGES, SKU_RECORDS
 from ratebook.schemas.rates import MAX_LENGTHS
 from ratebook.schemas.table import Table
-from ratebook.sinks.scratch import materialize
 from ratebook.sinks.warehouse import Warehouse
 from ratebook.sources.inputs import read_input
 from ratebook.sources.pages import page_items
@@ -35,14 +36,16 @@ def record_faults(records: DataFrame) -> DataFrame:
     Records repeat their capability lists, so each distinct list is checked once, and the few that
     are faulty are then looked for among the records.
     """
-    keys = ["resourcetype", "capabilities"]
+    keys, list_digest = ["resourcetype", "digest"], digest(F.col("capabilities"))
 
     def list_faults(resource: Resource) -> DataFrame:
-        lists = records_of(records, resource).select(*keys).distinct()
-        return each_fault(with_capabilities(lists, resource.capabilities), *keys)
+        lists = records_of(records, resource).select("resourcetype", "capabilities").distinct()
+        checked = with_capabilities(lists, resource.capabilities)
+        return each_fault(checked.withColumn("digest", list_digest), *keys)
 
     per_resource = [list_faults(resource) for resource in RESOURCES if resource.capabilities]
-    in_lists = records.join(materialize(reduce(DataFrame.union, per_resource)), keys)
+    faulty_lists = lookup_table(reduce(DataFrame.union, per_resource))
+    in_lists = with_computed(records, digest=list_digest).join(faulty_lists, keys)
     vms = with_location(records_of(records, VIRTUAL_MACHINES))
     in_locations = each_fault(vms.withColumnRenamed("location_faults", "faults"), "record_id")
     return in_lists.select(*RECORD_FAULTS.columns).union(in_locations)

@@ -12,15 +12,17 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._text = self._path.toString()
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def __truediv__(self, child: str) -> "Location":
         return Location(self._spark, f"{self}/{child}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
     def names(self) -> Iterator[str]:
@@ -37,6 +39,7 @@ class Location:
         return summary.getFileCount(), summary.getLength(), changed_at
 
     def read_text(self) -> str:
+        """The content of this file, which must be small."""
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

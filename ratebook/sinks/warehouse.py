@@ -57,7 +57,7 @@ class Warehouse:
         """All tables as they were after that many changes."""
         if not number:
             return Edition(self, {"number": 0, "tables": {}, "notes": {}})
-        return Edition(self, json.loads(self.manifest_file(number).read_text()))
+        return self._open(self.manifest_file(number))
 
     def manifest_file(self, number: int) -> Location:
         """The file whose appearance publishes an edition."""
@@ -88,11 +88,11 @@ class Warehouse:
         if stop_after is not None and stop_after not in steps:
             raise ValueError(f"There is no step {stop_after}, only {', '.join(steps)}")
         edition = self.current()
-        drafts = self.root / "_drafts" / f"{edition.manifest['number']:010d}-{attempt}"
+        drafts = self._drafts(edition) / attempt
         for name, step in steps.items():
             draft = drafts / f"{name}.json"
             if draft.exists():
-                edition = Edition(self, json.loads(draft.read_text()))
+                edition = self._open(draft)
             else:
                 step(edition)
                 draft.create_text(json.dumps(edition.manifest))
@@ -115,6 +115,26 @@ class Warehouse:
             edition.replace(table, rows)
         return edition.read(table)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that neither the published tables nor a restart of a stopped job need."""
+        editions = [self.current()]
+        attempts = self._drafts(editions[0])
+        for attempt in attempts.names():
+            editions += [self._open(attempts / attempt / n) for n in (attempts / attempt).names()]
+
+        unused = []
+        for name in self.root.names():
+            used = {folder.split("/")[1] for known in editions for folder in known.folders(name)}
+            writes = {write for write in (self.root / name).names() if write.startswith("write=")}
+            unused += [f"{self.root}/{name}/{write}" for write in writes - used]
+        return sorted(unused)
+
+    def _drafts(self, edition: "Edition") -> Location:
+        return self.root / f"_drafts/{edition.manifest['number']:010d}"
+
+    def _open(self, manifest_file: Location) -> "Edition":
+        return Edition(self, json.loads(manifest_file.read_text()))
+
 
 class Edition:
     """One consistent state of all tables. Changes to it are private until :meth:`publish`.
@@ -152,20 +172,21 @@ class Edition:
     def read(self, table: Table | str, since: "Edition | None" = None) -> DataFrame:
         """Read a table, or only what was written to it ``since`` an earlier edition.
 
-        Filters on its partition column skip folders.
+        A :class:`Table` is read with its own columns, a name with the stored ones. Filters on the
+        partition column skip folders.
         """
         stored = self.definition(table if isinstance(table, str) else table.name)
+        wanted = stored if isinstance(table, str) else table
         earlier = set(since.folders(stored.name) if since else ())
-        folders = [folder for folder in self.folders(stored.name) if folder not in earlier]
-        if not folders:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in stored.columns.items()]
+        paths = [f"{self._root}/{f}" for f in self.folders(stored.name) if f not in earlier]
+        if not paths:
+            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in wanted.columns.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        root = str(self._root)
         return (
-            self.spark.read.schema(stored.schema)
-            .option("basePath", f"{root}/{folders[0].partition('/')[0]}")
-            .load([f"{root}/{folder}" for folder in folders], stored.file_format)
-            .selectExpr(*stored.columns)
+            self.spark.read.schema(wanted.schema)
+            .option("basePath", f"{self._root}/{self.folders(stored.name)[0].partition('/')[0]}")
+            .load(paths, stored.file_format)
+            .selectExpr(*wanted.columns)
         )
 
     def create_views(self) -> None:
@@ -173,15 +194,6 @@ class Edition:
         for name in self._tables:
             self.read(name).createOrReplaceTempView(name)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that failed or replaced writes left behind, and those of unfinished writes."""
-        unused = []
-        for name in sorted(self._root.names()):
-            writes = {write for write in (self._root / name).names() if write.startswith("write=")}
-            writes -= {folder.split("/")[1] for folder in self.folders(name)}
-            unused += [f"{self._root}/{name}/{write}" for write in sorted(writes)]
-        return unused
-
     def partitions(self, table: Table) -> list[datetime]:
         """The values of the partition column that have rows, in order."""
         return sorted({_partition_of(folder) for folder in self.folders(table.name)})
@@ -290,7 +302,7 @@ class Edition:
 
 
 def _new_folder(table: Table) -> str:
-    return f"{table.name}/write={uuid.uuid4().hex}"
+    return f"{table.name}/write={uuid.uuid4()}"
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:

@@ -18,6 +18,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_statement(name: str) -> bool:
+    """Whether there is a statement of that name; estimates and models have none."""
     return name in _files()
 
 

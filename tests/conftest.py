@@ -65,3 +65,12 @@ def output_dir(tmp_path: Path) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, output_dir: str) -> Warehouse:
     return Warehouse(spark, output_dir)
+
+
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keeps Spark from merging the partitions of a small shuffle into one."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    yield
+    spark.conf.unset(setting)

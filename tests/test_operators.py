@@ -25,13 +25,7 @@ from tests.support import assert_same_rows
 
 BOTH_PATHS = pytest.mark.parametrize("task_rows", [TASK_ROWS, 3], ids=["window", "ranges"])
 
-
-@pytest.fixture(autouse=True)
-def many_partitions(spark):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
-    yield
-    spark.conf.unset(setting)
+pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 @pytest.fixture

@@ -52,7 +52,7 @@ def test_a_reader_outlives_a_replacement(warehouse, notes):
     earlier = warehouse.replace(NOTES, notes(old=1))
     warehouse.replace(NOTES, notes(new=1))
     assert values(earlier, "text") == ["old"]
-    [unused] = warehouse.current().unused_folders()
+    [unused] = warehouse.unused_folders()
     assert unused.rpartition("/")[2] in earlier.inputFiles()[0]
 
 
