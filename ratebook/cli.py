@@ -13,13 +13,15 @@ from ratebook.plans.handover import deliver_warehouse
 from ratebook.plans.refresh import refresh, table_counts
 from ratebook.session import build_session
 from ratebook.sinks.database import Database
-from ratebook.sinks.warehouse import Warehouse
+from ratebook.sinks.warehouse import RejectedRowsError, Warehouse
 from ratebook.streaming.runner import Pace
 
 _JOB_OPTIONS = ("output_dir", "subscription", "run_time", "strict", "url", "moments")
 _INPUT_HELP = "folder of the input tables"
 _WAREHOUSE_HELP = "folder of the published tables"
 _TIME_HELP = "ISO time, in UTC unless it has an offset"
+# Spark's own format stops at milliseconds, and runs are told apart by the microsecond.
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -27,7 +29,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ratebook").setLevel(logging.INFO)
     args = _parser().parse_args(arguments)
-    args.command(args)
+    try:
+        args.command(args)
+    except (FileNotFoundError, RejectedRowsError) as error:
+        raise SystemExit(f"ratebook: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -134,6 +139,6 @@ def _list_unused(args: argparse.Namespace) -> None:
 
 def _output(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
-        result.write.save(args.save, args.format, header=True)
+        result.write.save(args.save, args.format, header=True, timestampNTZFormat=_TIME_FORMAT)
     else:
         result.show(truncate=40)

@@ -41,11 +41,11 @@ def score_prices(items: DataFrame) -> DataFrame:
     """Each item with its ``expected_price``, a signed ``anomaly_score`` and a verdict.
 
     The ``reason`` of an anomaly is ``no_price``, ``negative``, ``zero``, ``too_high`` or
-    ``too_low``. Only positive prices have a score. It comes from the market or from the retail
-    price, whichever the price is further from.
+    ``too_low``. Only positive prices have a score. It measures the distance from the market,
+    unless the item's own retail price is alarmingly far off and further still.
     """
-    price, log_price = F.col("unitprice"), F.col("log_price")
-    described = items.select("item_id", "run_ts", price, "retailprice", *_factors()).withColumns(
+    identity, price = ("item_id", "run_ts", "unitprice"), F.col("unitprice")
+    described = items.select(*identity, "retailprice", *_factors()).withColumns(
         {"log_price": _log_steps(price), "log_retail": _log_steps(F.col("retailprice"))}
     )
     # A price that every run repeats is evidence only once.
@@ -58,29 +58,31 @@ def score_prices(items: DataFrame) -> DataFrame:
         _with_fitted(rows, effects).join(peers, ["article", "variant"], "left")
         for rows in (quotes, described)
     )
+    scored = _with_score(described.join(lookup_table(_norms(quotes)), "variant", "left"))
+    return (
+        scored.join(lookup_table(_free_shares(quotes)), ["service", "variant"], "left")
+        .withColumn("reason", _reason())
+        .withColumn("is_anomaly", F.col("reason").isNotNull())
+        .select(*identity, "expected_price", "anomaly_score", "is_anomaly", "reason")
+    )
+
+
+def _with_score(rows: DataFrame) -> DataFrame:
     by_market = F.col("fitted") + F.coalesce("peer_effect", F.lit(0.0))
-    by_retail = F.col("log_retail") + F.col("retail_gap")
     among_peers = F.greatest("peer_spread", "own_spread")
     spread = F.when(F.isnull("peer_effect"), F.col("spread")).otherwise(among_peers)
-    market_score = (log_price - by_market) / spread
-    retail_score = (log_price - by_retail) / _MIN_SPREAD
+    market_score = (F.col("log_price") - by_market) / spread
+
+    by_retail = F.col("log_retail") + F.col("retail_gap")
+    retail_score = (F.col("log_price") - by_retail) / _MIN_SPREAD
+
     retail_decides = F.abs(retail_score) > F.greatest(F.abs(market_score), F.lit(MAX_SCORE))
     expected = F.when(retail_decides, by_retail).otherwise(by_market)
-
-    return (
-        described.join(lookup_table(_norms(quotes)), "variant", "left")
-        .join(lookup_table(_free_shares(quotes)), ["service", "variant"], "left")
-        .withColumn("anomaly_score", F.when(retail_decides, retail_score).otherwise(market_score))
-        .withColumn("reason", _reason())
-        .select(
-            "item_id",
-            "run_ts",
-            price,
-            F.exp(expected / _STEPS_PER_UNIT).alias("expected_price"),
-            "anomaly_score",
-            F.col("reason").isNotNull().alias("is_anomaly"),
-            "reason",
-        )
+    return rows.withColumns(
+        {
+            "expected_price": F.exp(expected / _STEPS_PER_UNIT),
+            "anomaly_score": F.when(retail_decides, retail_score).otherwise(market_score),
+        }
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from ratebook.functions.capabilities import capability_entries, read_values, rep
 from ratebook.functions.json_text import is_malformed
 from ratebook.functions.values import NULL_MARKER
 from ratebook.operators.faults import fault, fault_list
-from ratebook.operators.projection import with_computed
+from ratebook.operators.projection import record, with_computed
 from ratebook.schemas.catalog import Capability
 
 
@@ -19,47 +20,57 @@ def with_capabilities(records: DataFrame, capabilities: Sequence[Capability]) ->
 
     A capability that is absent, marked missing, repeated or unreadable is null. The last two are
     faults, and so is a list that is malformed JSON. Valid JSON that is no array has no entries.
-    """
-    # The raw values of each type are gathered in one array and read together. A reader per column
-    # would give a plan that takes longer to compile than to run.
-    lookups = defaultdict(list)
-    columns, faults = {}, [fault("capabilities", malformed="_is_malformed")]
-    for capability in capabilities:
-        candidates = []
-        for spelling, sought in _sought_names(capability).items():
-            slot = f"`{capability.kind}`[{len(lookups[capability.kind])}]"
-            place = f"CAST(array_position(_entries.name, {sought}) AS int) - 1"
-            lookups[capability.kind].append(f"get(_entries.value, {place})")
-
-            repeated = f"array_contains(_repeated, '{spelling}')"
-            if spelling == capability.misspelling:
-                repeated = f"{repeated} AND {sought} IS NOT NULL"
-            unreadable = f"_values.{slot} IS NULL AND _texts.{slot} != '{NULL_MARKER}'"
-            faults.append(fault(spelling, repeated=repeated, unreadable=unreadable))
-            candidates.append(f"IF({repeated}, NULL, _values.{slot})")
-        columns[capability.column] = F.expr(f"coalesce({', '.join(candidates)})")
 
+    The raw values of each type are gathered in one array and read together. A reader per column
+    would give a plan that takes longer to compile than to run.
+    """
+    slots = _slots_by_kind(capabilities)
     text, entries = F.col("capabilities"), F.col("_entries")
-    texts = [F.expr(f"array({', '.join(raw)})").alias(kind) for kind, raw in lookups.items()]
-    values = [read_values(F.col("_texts")[kind], kind).alias(kind) for kind in lookups]
+    texts = {kind: F.array(*[F.expr(slot.lookup) for slot in slots[kind]]) for kind in slots}
+    values = {kind: read_values(F.col("_texts")[kind], kind) for kind in slots}
+
+    candidates, faults = defaultdict(list), [fault("capabilities", malformed="_is_malformed")]
+    for slot in chain(*slots.values()):
+        candidates[slot.capability.column].append(F.expr(slot.value))
+        faults.append(fault(slot.name, repeated=slot.is_repeated, unreadable=slot.is_unreadable))
+    columns = {column: F.coalesce(*spellings) for column, spellings in candidates.items()}
+
     looked_up = records.withColumn("_entries", capability_entries(text)).withColumns(
-        {"_texts": F.struct(*texts), "_repeated": repeated_names(entries)}
+        {"_texts": record(**texts), "_repeated": repeated_names(entries)}
     )
     is_broken = entries.isNull() & is_malformed(text)
     return (
-        with_computed(looked_up, _values=F.struct(*values), _is_malformed=is_broken)
+        with_computed(looked_up, _values=record(**values), _is_malformed=is_broken)
         .withColumns({**columns, "faults": fault_list(faults)})
         .drop("_entries", "_texts", "_repeated", "_values", "_is_malformed")
     )
 
 
-def _sought_names(capability: Capability) -> dict[str, str]:
-    """Per spelling, SQL for the name to look up; null for a misspelling that does not count."""
-    names = {capability.name: f"'{capability.name}'"}
-    if capability.misspelling:
+class _Slot:
+    """SQL for one spelling of a capability, which has the place ``index`` in its type's arrays."""
+
+    def __init__(self, capability: Capability, name: str, index: int):
+        # A misspelling counts only if no entry has the proper name. Among nameless entries, the
+        # search for a name that is not there gives null and not false.
         has_proper_name = f"array_contains(_entries.name, '{capability.name}')"
-        names[capability.misspelling] = f"IF({has_proper_name}, NULL, '{capability.misspelling}')"
-    return names
+        counts = "true" if name == capability.name else f"{has_proper_name} IS NOT TRUE"
+        position = f"CAST(array_position(_entries.name, '{name}') AS int)"
+        place = f"`{capability.kind}`[{index}]"
+
+        self.capability, self.name = capability, name
+        self.lookup = f"IF({counts}, get(_entries.value, {position} - 1), NULL)"
+        self.is_repeated = f"array_contains(_repeated, '{name}') AND {counts}"
+        self.is_unreadable = f"_values.{place} IS NULL AND _texts.{place} != '{NULL_MARKER}'"
+        self.value = f"IF({self.is_repeated}, NULL, _values.{place})"
+
+
+def _slots_by_kind(capabilities: Sequence[Capability]) -> dict[str, list[_Slot]]:
+    slots = defaultdict(list)
+    for capability in capabilities:
+        of_kind = slots[capability.kind]
+        for name in capability.spellings:
+            of_kind.append(_Slot(capability, name, len(of_kind)))
+    return slots
 
 
 def once_per_list(

@@ -1,10 +1,10 @@
 """A folder of Parquet tables that change all at once or not at all.
 
 Overwriting Parquet in place leaves a table empty when the job fails, and cannot change several
-tables together. Here Spark writes every change into a new folder, and a numbered JSON manifest,
-written last, names the folders that make up each table. Readers follow the newest manifest.
+tables together. Here Spark writes every change into a new folder. A numbered JSON file, written
+last, names the folders that make up each table in that *edition*. Readers follow the newest one.
 
-    <root>/_manifests/0000000007.json
+    <root>/_editions/0000000007.json
     <root>/<table>/write=<id>/run_timestamp=<run>/part-*.parquet
 
 Nothing is overwritten or removed, so a reader that began before a change can finish. A warehouse
@@ -42,26 +42,26 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, root or scratch_folder(spark))
-        self.manifests = self.root / "_manifests"
+        self.editions_folder = self.root / "_editions"
 
     def current(self) -> "Edition":
         """All tables as they are published now."""
-        # Manifests are numbered without gaps, so the last is found without listing them all.
+        # Editions are numbered without gaps, so the last is found without listing them all.
         beyond = 1
-        while self.manifest_file(beyond).exists():
+        while self.edition_file(beyond).exists():
             beyond *= 2
-        last = bisect_left(range(1, beyond), True, key=lambda n: not self.manifest_file(n).exists())
+        last = bisect_left(range(1, beyond), True, key=lambda n: not self.edition_file(n).exists())
         return self.edition(last)
 
     def edition(self, number: int) -> "Edition":
         """All tables as they were after that many changes."""
         if not number:
             return Edition(self, {"number": 0, "tables": {}, "notes": {}})
-        return self._open(self.manifest_file(number))
+        return self._open(self.edition_file(number))
 
-    def manifest_file(self, number: int) -> Location:
+    def edition_file(self, number: int) -> Location:
         """The file whose appearance publishes an edition."""
-        return self.manifests / f"{number:010d}.json"
+        return self.editions_folder / f"{number:010d}.json"
 
     def read(self, table: Table | str) -> DataFrame:
         """One table as it is published now."""
@@ -95,7 +95,7 @@ class Warehouse:
                 edition = self._open(draft)
             else:
                 step(edition)
-                draft.create_text(json.dumps(edition.manifest))
+                draft.create_text(json.dumps(edition.state))
             if name == stop_after:
                 return
         edition.publish()
@@ -130,10 +130,10 @@ class Warehouse:
         return sorted(unused)
 
     def _drafts(self, edition: "Edition") -> Location:
-        return self.root / f"_drafts/{edition.manifest['number']:010d}"
+        return self.root / f"_drafts/{edition.state['number']:010d}"
 
-    def _open(self, manifest_file: Location) -> "Edition":
-        return Edition(self, json.loads(manifest_file.read_text()))
+    def _open(self, edition_file: Location) -> "Edition":
+        return Edition(self, json.loads(edition_file.read_text()))
 
 
 class Edition:
@@ -142,17 +142,17 @@ class Edition:
     Several threads may change it at once, as long as each keeps to tables of its own.
     """
 
-    def __init__(self, warehouse: Warehouse, manifest: dict):
+    def __init__(self, warehouse: Warehouse, state: dict):
         self.spark = warehouse.spark
-        self.manifest = manifest
+        self.state = state
         self._warehouse = warehouse
         self._root = warehouse.root
-        self._tables = manifest["tables"]
+        self._tables = state["tables"]
 
     @property
     def notes(self) -> dict:
         """Small JSON values that are published with the tables, such as a stream's last batch."""
-        return self.manifest["notes"]
+        return self.state["notes"]
 
     @property
     def table_names(self) -> list[str]:
@@ -271,10 +271,10 @@ class Edition:
 
     def publish(self) -> None:
         """Make this state the one that readers see."""
-        self.manifest["number"] += 1
-        file = self._warehouse.manifest_file(self.manifest["number"])
+        self.state["number"] += 1
+        file = self._warehouse.edition_file(self.state["number"])
         try:
-            file.create_text(json.dumps(self.manifest, indent=1))
+            file.create_text(json.dumps(self.state, indent=1))
         except FileExistsError as error:
             raise RuntimeError(f"Another job published to {self._root} meanwhile") from error
 

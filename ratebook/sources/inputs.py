@@ -37,7 +37,7 @@ def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     edition = Warehouse(spark, data_dir).current()
     if table.name in edition.table_names:
         return edition.read(table)
-    path = str(input_location(spark, data_dir, table))
+    path = _existing_path(spark, data_dir, table)
     return _load(spark.read, path, path.rpartition(".")[2], table)
 
 
@@ -50,18 +50,22 @@ def stream_input(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream of its arriving files, with its fixed schema."""
-    location = input_location(spark, data_dir, table)
-    if not location.exists():
-        raise FileNotFoundError(f"{data_dir} has no files of {table.name} to watch")
     # By default the source forgets files, and ignores late ones, a week older than its newest.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The source takes a plain path only if it is a folder; a pattern matches a file as well.
-    stem, _, suffix = str(location).rpartition(".")
+    stem, _, suffix = _existing_path(spark, data_dir, table).rpartition(".")
     return _load(reader, f"{stem}.{{{suffix}}}", suffix, table)
 
 
+def _existing_path(spark: SparkSession, data_dir: str, table: Table) -> str:
+    location = input_location(spark, data_dir, table)
+    if not location.exists():
+        raise FileNotFoundError(f"{data_dir} has no files of {table.name}")
+    return str(location)
+
+
 def _load(
     reader: DataFrameReader | DataStreamReader, path: str, suffix: str, table: Table
 ) -> DataFrame:

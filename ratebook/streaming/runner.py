@@ -74,7 +74,7 @@ def follow(
 ) -> None:
     """:func:`publish_batches` for an input table, or for one that another warehouse publishes.
 
-    A warehouse's folders also hold unfinished writes, so there the stream carries its manifests,
+    A warehouse's folders also hold unfinished writes, so there the stream carries its editions,
     and a batch is the rows that these added. Rows that were replaced or compacted come again, so
     ``apply_batch`` must give the same result for repeats.
     """
@@ -87,9 +87,10 @@ def follow(
     if str(upstream.root) == str(warehouse.root):
         raise ValueError("A stream cannot publish to the warehouse that it follows")
 
-    def apply_changes(edition: Edition, manifests: DataFrame) -> None:
-        first, last = manifests.agg(F.min("number"), F.max("number")).first()
+    def apply_changes(edition: Edition, editions: DataFrame) -> None:
+        first, last = editions.agg(F.min("number"), F.max("number")).first()
         apply_batch(edition, upstream.edition(last).read(table, since=upstream.edition(first - 1)))
 
-    manifests = spark.readStream.json(str(upstream.manifests), "number bigint", multiLine=True)
-    publish_batches(manifests, warehouse, name, apply_changes, pace)
+    reader = spark.readStream.schema("number bigint").option("multiLine", True)
+    editions = reader.json(str(upstream.editions_folder))
+    publish_batches(editions, warehouse, name, apply_changes, pace)

@@ -57,7 +57,13 @@ def test_run_passes_moments_on_and_saves_csv(spark, ratebook, data, tmp_path):
     save = ["--save", tmp_path / "result", "--format", "csv"]
     ratebook("run", "matrix_as_of", "--input", data.path, "--as-of", "2025-02-02T12:00", *save)
     result = spark.read.csv(str(tmp_path / "result"), header=True)
-    assert values(result, "linux_on_demand_cost") == ["2.0000000000"]
+    expected = [("2025-02-02T00:00:00.000000", "2.0000000000")]
+    assert values(result, "run_timestamp", "linux_on_demand_cost") == expected
+
+
+def test_a_missing_input_is_named(ratebook, tmp_path):
+    with pytest.raises(SystemExit, match="no files of vm_pricing_history"):
+        ratebook("run", "cheapest_fit", "--input", tmp_path)
 
 
 def test_compacting_a_streamed_table_keeps_rows_and_ids(ratebook, data, warehouse, output_dir):

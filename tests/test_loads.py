@@ -32,12 +32,13 @@ def test_each_capability_fills_its_own_column_alone(spark, resource):
 def test_the_misspelling_counts_only_without_the_proper_name(spark, data):
     lists = {
         "misspelt": capabilities(MaxNetworkInterfaceS=4),
+        "beside a nameless entry": capabilities((None, 1), MaxNetworkInterfaceS=8),
         "both": capabilities(MaxNetworkInterfaceS="many", MaxNetworkInterfaces=2),
         "marked missing": capabilities(MaxNetworkInterfaceS=4, MaxNetworkInterfaces="null"),
     }
     data.add(SKU_RECORDS, [sku_record(name, capabilities=text) for name, text in lists.items()])
     vms = backfill.load_virtual_machines(spark, data.path)
-    expected = {"misspelt": 4, "both": 2, "marked missing": None}
+    expected = {"misspelt": 4, "beside a nameless entry": 8, "both": 2, "marked missing": None}
     assert dict(values(vms, "name", "maxnetworkinterfaces")) == expected
 
 

@@ -66,7 +66,7 @@ def test_partitions_are_told_apart_to_the_microsecond(spark, tmp_path, notes):
     assert values(warehouse.read(NOTES), "text") == ["midnight", "noon"]
 
 
-def test_the_newest_of_many_manifests_is_found(warehouse):
+def test_the_newest_of_many_editions_is_found(warehouse):
     for number in range(1, 20):
         with warehouse.update() as edition:
             edition.notes["number"] = number
