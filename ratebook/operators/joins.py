@@ -2,23 +2,81 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratebook.sinks.scratch import materialize_with
 
-# The most rows, of a few short columns each, that are sent to every executor.
-BROADCAST_ROWS = 500_000
+# The most bytes, as the rows lie in memory, that are sent to every executor.
+BROADCAST_BYTES = 32 << 20
+# So many of the most frequent keys are split; any other holds less than one such part of the rows.
+_HOT_KEYS = 20_000
+_MAX_SLICES = 20_000
 
 
-def lookup_table(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute the narrow side of a join once, count it, and mark it for broadcast if it is small.
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute the narrow side of a join once, measure it, and mark it for broadcast if it is small.
 
-    A larger one is joined by shuffle. Both sides then come straight from an exchange, which is
-    what Spark needs in order to split skewed partitions.
+    A larger one is joined by shuffle, so use :func:`lookup_join` if the other side has hot keys.
     """
-    stored, seen = materialize_with(rows, size=F.count("*"))
-    return F.broadcast(stored) if seen["size"] <= limit else stored
+    stored, is_small = _measured(rows)
+    return F.broadcast(stored) if is_small else stored
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    """Join rows to a table with few rows a key: by broadcast if it is small, else spread."""
+    stored, is_small = _measured(table)
+    if is_small:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return spread_join(rows, stored, keys, how, spread_by=spread_by)
+
+
+def spread_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    counts: DataFrame | None = None,
+    slice_rows: int = 2_000,
+) -> DataFrame:
+    """Join rows, any share of which may have one key, to a table with few rows a key.
+
+    The rows of a hot key are dealt by a hash of ``spread_by`` into slices of about ``slice_rows``,
+    and the table's rows are repeated for each slice. ``how`` is ``inner`` or a left join.
+    ``counts`` (the keys and their ``count`` in ``rows``) saves a pass if the caller has them.
+    """
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(_MAX_SLICES))
+    hot, seen = materialize_with(
+        counts.select(F.xxhash64(*keys).alias("_key"), slices.alias("_slices"))
+        .where(F.col("_slices") > 1)
+        .orderBy(F.desc("_slices"))
+        .limit(_HOT_KEYS)
+        .dropDuplicates(["_key"]),
+        size=F.count("*"),
+    )
+    if not seen["size"]:
+        return rows.join(table, list(keys), how)
+
+    def with_slices(side: DataFrame) -> DataFrame:
+        is_hot = F.xxhash64(*keys) == F.col("_key")
+        return side.join(F.broadcast(hot), is_hot, "left").fillna(1, ["_slices"]).drop("_key")
+
+    own_slice = F.pmod(F.xxhash64(*spread_by), F.col("_slices"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    dealt = with_slices(rows).withColumn("_slices", own_slice)
+    repeated = with_slices(table).withColumn("_slices", every_slice)
+    return dealt.join(repeated, [*keys, "_slices"], how).drop("_slices")
 
 
 def salted_join(
@@ -55,3 +113,19 @@ def salted_join(
     salts = ["_left", "_right"]
     pairs = salted(left, "_left", "_right").join(salted(right, "_right", "_left"), [*keys, *salts])
     return pairs.drop(*salts)
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    row_bytes = sum(8 + F.coalesce(_content_bytes(field), F.lit(0)) for field in rows.schema)
+    stored, seen = materialize_with(rows, size=F.sum(row_bytes))
+    return stored, (seen["size"] or 0) <= BROADCAST_BYTES
+
+
+def _content_bytes(field: T.StructField) -> Column:
+    match field.dataType:
+        case T.StringType() | T.BinaryType():
+            return F.octet_length(field.name)
+        case T.ArrayType() | T.MapType() | T.StructType():
+            return F.octet_length(F.col(field.name).cast("string"))
+        case _:
+            return F.lit(0)
