@@ -106,7 +106,7 @@ def _aggregate_by_ranges(
     aggregate: Aggregate,
     value: str,
 ) -> DataFrame:
-    # Range bounds come from a sample, so they are fixed by writing the rows before they are reused.
+    # Range bounds are drawn at random, so they are fixed by writing the rows before they are reused.
     ranged = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     )

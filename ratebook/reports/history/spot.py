@@ -37,7 +37,7 @@ def daily_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def moving_statistics(history: DataFrame, span: timedelta = VOLATILITY_WINDOW) -> DataFrame:
     """Each observation with statistics of those less than ``span`` before it, itself included.
 
-    ``stddev_price`` is the sample standard deviation, so null for a single observation.
+    ``stddev_price`` is the standard deviation with divisor n - 1, so null for one observation.
     """
     recent = (
         Window.partitionBy(*OFFER)

@@ -34,8 +34,10 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    """The folder of the medium-sized sample tables."""
+def stock_dir() -> str:
+    """The folder of the medium-sized stock tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -46,7 +48,7 @@ def hostile_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return data.path
 
 
-@pytest.fixture(params=["sample_dir", "hostile_dir"])
+@pytest.fixture(params=["stock_dir", "hostile_dir"])
 def any_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 

@@ -38,17 +38,23 @@ _PARENTS = {"A": "B", "B": "C", "a": "gone", "G1": "G2", "G2": "G1", "G10": "G1"
 _RETIREMENTS = ["2027-09-30", " 9/3/2026 ", "2027-02-30", "13/1/2027", "2027"]
 
 
+def shuffled(rows: list, random: Random) -> list:
+    rows = list(rows)
+    random.shuffle(rows)
+    return rows
+
+
 def fill(data: DataFolder, seed: int) -> None:
     random = Random(seed)
     for _ in range(2):
         data.add(inputs.SKU_RECORDS, [_record(random) for _ in range(400)])
         items = [_item(random) for _ in range(600)]
-        copies = [{**item, "item_id": -item["item_id"]} for item in random.sample(items, 30)]
+        copies = [{**item, "item_id": -item["item_id"]} for item in shuffled(items, random)[:30]]
         data.add(inputs.PRICE_ITEMS, items + copies)
         data.add(inputs.SKU_EXPORTS, _exports(random))
         data.add(inputs.PRICE_PAGES, _pages(random))
         history = [_history_row(random) for _ in range(500)]
-        data.add(HISTORY, history + random.sample(history, 30))
+        data.add(HISTORY, history + shuffled(history, random)[:30])
     data.add(inputs.SKU_RECORDS, [builders.sku_record(f"twin {f}", family=f) for f in "xy"])
     data.add(inputs.PRICE_CRAWLS, [builders.crawl(number, "page-0") for number in range(1, 9)])
     sent = [(_RUNS[0], day(17.1)), (_RUNS[2], day(19)), (_RUNS[1], day(19)), (day(19), day(19.5))]

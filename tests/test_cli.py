@@ -28,10 +28,10 @@ def test_jobs_are_listed_with_their_purpose(ratebook):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_refresh_query_and_deliver(spark, ratebook, sample_dir, warehouse, output_dir):
+def test_refresh_query_and_deliver(spark, ratebook, stock_dir, warehouse, output_dir):
     target = ["--warehouse", output_dir]
     run = ["--subscription", "sub-a", "--run-time", "2025-02-22T01:00+01:00"]
-    assert "vm_pricing_history" in ratebook("refresh", "--input", sample_dir, *target, *run)
+    assert "vm_pricing_history" in ratebook("refresh", "--input", stock_dir, *target, *run)
     shown = ratebook("query", "SELECT DISTINCT run_timestamp FROM vm_pricing", *target)
     assert "2025-02-22 00:00:00" in shown
 
@@ -41,15 +41,15 @@ def test_refresh_query_and_deliver(spark, ratebook, sample_dir, warehouse, outpu
         assert_same_rows(database.read(table).collect(), warehouse.read(table).collect())
 
 
-def test_run_saves_a_result(spark, ratebook, sample_dir, tmp_path):
-    ratebook("run", "cheapest_fit", "--input", sample_dir, "--save", tmp_path / "result")
+def test_run_saves_a_result(spark, ratebook, stock_dir, tmp_path):
+    ratebook("run", "cheapest_fit", "--input", stock_dir, "--save", tmp_path / "result")
     result = spark.read.parquet(str(tmp_path / "result"))
-    assert_matches_statement(result, "cheapest_fit", sample_dir)
+    assert_matches_statement(result, "cheapest_fit", stock_dir)
 
 
-def test_run_refuses_an_option_that_the_job_lacks(ratebook, sample_dir):
+def test_run_refuses_an_option_that_the_job_lacks(ratebook, stock_dir):
     with pytest.raises(SystemExit, match="takes no strict"):
-        ratebook("run", "cheapest_fit", "--input", sample_dir, "--strict")
+        ratebook("run", "cheapest_fit", "--input", stock_dir, "--strict")
 
 
 def test_run_passes_moments_on_and_saves_csv(spark, ratebook, data, tmp_path):

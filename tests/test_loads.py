@@ -18,10 +18,10 @@ from tests.support import values
 
 @pytest.mark.parametrize("resource", [DISKS, HOSTS, VIRTUAL_MACHINES], ids=lambda r: r.table_name)
 def test_each_capability_fills_its_own_column_alone(spark, resource):
-    samples = {"int": 7, DECIMAL: 1.5, "boolean": True, "string": " x ", "date": date(2027, 9, 30)}
-    expected = [{c.name.lower(): samples[c.kind]} for c in resource.capabilities]
+    examples = {"int": 7, DECIMAL: 1.5, "boolean": True, "string": " x ", "date": date(2027, 9, 30)}
+    expected = [{c.name.lower(): examples[c.kind]} for c in resource.capabilities]
     records = [
-        sku_record(capabilities=capabilities((c.name, samples[c.kind])))
+        sku_record(capabilities=capabilities((c.name, examples[c.kind])))
         for c in resource.capabilities
     ]
     typed = normalize_records(frame(spark, SKU_RECORDS, records), resource)

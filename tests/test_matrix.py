@@ -17,6 +17,7 @@ from tests.builders import (
     price_item,
     sku_record,
 )
+from tests.hostile import shuffled
 from tests.support import assert_same_rows, values
 
 WINDOWS = {"productname": "D Series Windows"}
@@ -67,7 +68,7 @@ def test_from_the_archive(spark):
 
 
 def test_from_documents_however_items_are_repeated_and_paged(spark, data):
-    items = Random(0).sample(ITEMS * 3, len(ITEMS) * 3)
+    items = shuffled(ITEMS * 3, Random(0))
     data.add(PRICE_PAGES, [page(items[start : start + 5]) for start in range(0, len(items), 5)])
     data.add(SKU_EXPORTS, [export(RECORDS), export(RECORDS[:3])])
     assert_same_rows(refresh_all(spark, data.path).collect(), expected_matrix(day(22)))

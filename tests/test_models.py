@@ -60,8 +60,8 @@ def test_region_factors_of_groups_that_share_no_size(spark):
     assert dict(factors) == pytest.approx(expected)
 
 
-def test_estimates_beat_guessing_and_are_reported(spark, sample_dir, warehouse, output_dir):
-    estimates = price_estimator(spark, sample_dir, output_dir).toPandas()
+def test_estimates_beat_guessing_and_are_reported(spark, stock_dir, warehouse, output_dir):
+    estimates = price_estimator(spark, stock_dir, output_dir).toPandas()
     assert np.isfinite(estimates["estimated_price"]).all()
     priced = estimates.dropna().astype({"price": float})
     error = (priced["estimated_price"] / priced["price"] - 1).abs().median()
@@ -70,8 +70,8 @@ def test_estimates_beat_guessing_and_are_reported(spark, sample_dir, warehouse,
     assert reported.median_relative_error == pytest.approx(error, rel=0.05)
 
 
-def test_an_estimate_ignores_the_prices_of_its_own_size(spark, sample_dir):
-    history = read_history(spark, sample_dir)
+def test_an_estimate_ignores_the_prices_of_its_own_size(spark, stock_dir):
+    history = read_history(spark, stock_dir)
     for name in history.agg(F.min("name"), F.max("name")).first():
         is_own = F.col("name") == name
         before, after = (
@@ -87,15 +87,15 @@ def test_an_estimate_needs_just_one_other_priced_size(spark):
     assert dict(estimates) == pytest.approx({"A": None, **dict.fromkeys("BCDEFGHIJK", 1.0)})
 
 
-def test_forecasts_beat_the_previous_price_and_say_so(spark, sample_dir, warehouse, output_dir):
-    forecasts = spot_price_forecast(spark, sample_dir, output_dir)
+def test_forecasts_beat_the_previous_price_and_say_so(spark, stock_dir, warehouse, output_dir):
+    forecasts = spot_price_forecast(spark, stock_dir, output_dir)
     expected = f"""
         SELECT *, lag(spot_price) OVER (PARTITION BY name, location ORDER BY run_timestamp) AS last
         FROM ({sql.statement("spot_observations")})
         QUALIFY last IS NOT NULL AND run_timestamp IN (
             SELECT DISTINCT run_timestamp FROM vm_pricing_history ORDER BY 1 DESC LIMIT 7)"""
     observed = forecasts.drop("forecast_price").collect()
-    assert_same_rows(observed, connect(sample_dir).sql(expected).fetchall())
+    assert_same_rows(observed, connect(stock_dir).sql(expected).fetchall())
 
     actual, previous, forecast = np.log(forecasts.toPandas().iloc[:, 3:].to_numpy(float)).T
     errors = [np.mean((guess - actual) ** 2) for guess in (forecast, previous)]
@@ -121,8 +121,8 @@ def test_without_training_data_the_previous_price_is_forecast(spark):
     assert values(forecasts, "previous_price", "forecast_price") == [(1, 1.0), (2, 2.0)]
 
 
-def test_clusters_are_settled_tight_and_repeatable(spark, sample_dir):
-    clustered = size_clusters(spark, sample_dir)
+def test_clusters_are_settled_tight_and_repeatable(spark, stock_dir):
+    clustered = size_clusters(spark, stock_dir)
     vcpus, memory, gpus, ids = clustered.toPandas().iloc[:, 1:].to_numpy(float).T
     points = np.log2(np.column_stack([vcpus, memory / vcpus, 1 + gpus]))
     assert set(ids) == set(range(6))
@@ -131,7 +131,7 @@ def test_clusters_are_settled_tight_and_repeatable(spark, sample_dir):
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == ids).all()
     assert distances.min(axis=1).sum() <= 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
-    again = cluster_sizes(read_history(spark, sample_dir).repartition(5))
+    again = cluster_sizes(read_history(spark, stock_dir).repartition(5))
     assert_same_rows(again.collect(), clustered.collect())
 
 
@@ -169,10 +169,10 @@ def test_similar_sizes_equal_brute_force(spark, any_dir):
     assert sorted(row[::2] for row in found) == sorted(p for p in best.items() if p[1] >= 0.5)
 
 
-def test_planted_price_errors_are_found_with_few_false_alarms(spark, sample_dir):
+def test_planted_price_errors_are_found_with_few_false_alarms(spark, stock_dir):
     # Made up for the test: one meter in a hundred is off by a factor of ten in every run.
     lot = F.pmod(F.hash("meterid", "type"), 200)
-    items = read_input(spark, sample_dir, PRICE_ITEMS).where("unitprice > 0")
+    items = read_input(spark, stock_dir, PRICE_ITEMS).where("unitprice > 0")
     items = scaled(scaled(items, "unitprice", lot == 0, 10), "unitprice", lot == 1, 0.1)
     planted = F.when(lot == 0, "too_high").when(lot == 1, "too_low").alias("planted")
 

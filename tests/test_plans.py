@@ -39,35 +39,35 @@ def operators(plan_text):
     return re.findall(r"^\(\d+\) (\w+)", plan_text, re.MULTILINE)
 
 
-def test_loading_vms_parses_once_and_filters_at_the_scan(spark, sample_dir, plan):
-    records = records_of(read_input(spark, sample_dir, SKU_RECORDS), VIRTUAL_MACHINES, "sub-a")
+def test_loading_vms_parses_once_and_filters_at_the_scan(spark, stock_dir, plan):
+    records = records_of(read_input(spark, stock_dir, SKU_RECORDS), VIRTUAL_MACHINES, "sub-a")
     text = plan(accepted(normalize_records(records, VIRTUAL_MACHINES)))
     assert "Exchange" not in operators(text) and "Python" not in text
     assert text.count("ArrayType(StructType(StructField(name,") == 1
     assert "EqualTo(resourcetype,virtualMachines), EqualTo(subscriptionid,sub-a)" in text
 
 
-def test_pages_are_parsed_once(spark, sample_dir, plan):
-    loading = plan(normalize_items(page_items(read_input(spark, sample_dir, PRICE_PAGES))))
+def test_pages_are_parsed_once(spark, stock_dir, plan):
+    loading = plan(normalize_items(page_items(read_input(spark, stock_dir, PRICE_PAGES))))
     assert "Exchange" not in operators(loading)
-    for text in (loading, plan(page_chain_check(spark, sample_dir))):
+    for text in (loading, plan(page_chain_check(spark, stock_dir))):
         assert text.count("StructField(Items,ArrayType(") == 1
 
 
-def test_the_matrix_aggregates_before_it_joins(spark, sample_dir, plan):
-    records, items = (read_input(spark, sample_dir, table) for table in (SKU_RECORDS, PRICE_ITEMS))
+def test_the_matrix_aggregates_before_it_joins(spark, stock_dir, plan):
+    records, items = (read_input(spark, stock_dir, table) for table in (SKU_RECORDS, PRICE_ITEMS))
     steps = operators(plan(archived_matrix(records, items, "sub-a")))
     [join] = [index for index, step in enumerate(steps) if step.endswith("Join")]
     assert set(steps[join + 1 :]) <= {"Project", "AdaptiveSparkPlan"}
 
 
-def test_the_top_five_are_cut_before_the_shuffle(spark, sample_dir, plan):
-    steps = " ".join(operators(plan(unit_cost_ranking(spark, sample_dir))))
+def test_the_top_five_are_cut_before_the_shuffle(spark, stock_dir, plan):
+    steps = " ".join(operators(plan(unit_cost_ranking(spark, stock_dir))))
     assert "WindowGroupLimit Exchange" in steps
 
 
-def test_reports_read_only_their_columns(spark, sample_dir, plan):
-    [schema] = re.findall("ReadSchema: (.*)", plan(price_conflicts(spark, sample_dir)))
+def test_reports_read_only_their_columns(spark, stock_dir, plan):
+    [schema] = re.findall("ReadSchema: (.*)", plan(price_conflicts(spark, stock_dir)))
     assert "unitprice" in schema and "meterid" not in schema and "savingsplan" not in schema
 
 
@@ -91,6 +91,6 @@ def test_only_small_lookups_are_broadcast(spark, plan, no_automatic_broadcast, l
 
 
 @pytest.mark.parametrize("job", [rate_changes, offer_lifecycle], ids=lambda job: job.__name__)
-def test_no_join_shuffles_by_run(spark, sample_dir, plan, no_automatic_broadcast, job):
-    joins = {step for step in operators(plan(job(spark, sample_dir))) if step.endswith("Join")}
+def test_no_join_shuffles_by_run(spark, stock_dir, plan, no_automatic_broadcast, job):
+    joins = {step for step in operators(plan(job(spark, stock_dir))) if step.endswith("Join")}
     assert joins == {"BroadcastHashJoin"}

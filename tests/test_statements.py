@@ -1,4 +1,4 @@
-"""Every job against its SQL statement, on sample, hostile and empty tables."""
+"""Every job against its SQL statement, on stock, hostile and empty tables."""
 
 import pytest
 
@@ -20,8 +20,8 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_statement(JOBS[name](spark, sample_dir), name, sample_dir)
+def test_stock_tables(spark, stock_dir, name):
+    assert_matches_statement(JOBS[name](spark, stock_dir), name, stock_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -43,9 +43,9 @@ def crash(after_publishing):
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
-def test_rows_count_once_in_any_order_despite_crashes(spark, sample_dir, data, output_dir, stream):
+def test_rows_count_once_in_any_order_despite_crashes(spark, stock_dir, data, output_dir, stream):
     def land(name, part=0, parts=1):
-        rows = pq.read_table(f"{sample_dir}/{name}.parquet")
+        rows = pq.read_table(f"{stock_dir}/{name}.parquet")
         file = Path(data.path, f"{name}.parquet", f"{part}.parquet")
         pq.write_table(rows.take(list(range(part, len(rows), parts))), file)
 
@@ -59,7 +59,7 @@ def test_rows_count_once_in_any_order_despite_crashes(spark, sample_dir, data, o
             stream(spark, data.path, output_dir)
 
     land(STREAMS[stream], 2, 3)
-    assert_matches_statement(stream(spark, data.path, output_dir), stream.__name__, sample_dir)
+    assert_matches_statement(stream(spark, data.path, output_dir), stream.__name__, stock_dir)
 
 
 def test_alerts_of_orderly_snapshots_are_only_appended(spark, data, output_dir):
