@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratebook.operators.projection import literal_rows
 from ratebook.sinks.scratch import materialize_with
 
 # The most bytes, as the rows lie in memory, that are sent to every executor.
@@ -15,28 +16,27 @@ _HOT_KEYS = 20_000
 _MAX_SLICES = 20_000
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute the narrow side of a join once, measure it, and mark it for broadcast if it is small.
+class Lookup:
+    """The narrow side of a join, with few rows a key. It is computed once and measured."""
 
-    A larger one is joined by shuffle, so use :func:`lookup_join` if the other side has hot keys.
-    """
-    stored, is_small = _measured(rows)
-    return F.broadcast(stored) if is_small else stored
+    def __init__(self, rows: DataFrame, limit: int | None = None):
+        row_bytes = sum(8 + F.coalesce(_content_bytes(field), F.lit(0)) for field in rows.schema)
+        self.rows, seen = materialize_with(rows, size=F.sum(row_bytes))
+        self.is_small = (seen["size"] or 0) <= (BROADCAST_BYTES if limit is None else limit)
 
+    def attach(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    ) -> DataFrame:
+        """Join rows to it: by broadcast if it is small, else as in :func:`spread_join`."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return spread_join(rows, self.rows, keys, how, spread_by=spread_by)
 
-def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: Sequence[str],
-) -> DataFrame:
-    """Join rows to a table with few rows a key: by broadcast if it is small, else spread."""
-    stored, is_small = _measured(table)
-    if is_small:
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return spread_join(rows, stored, keys, how, spread_by=spread_by)
+
+def lookup_table(rows: DataFrame, limit: int | None = None) -> DataFrame:
+    """The rows of a :class:`Lookup`, marked for broadcast if small, for a join without hot keys."""
+    lookup = Lookup(rows, limit)
+    return F.broadcast(lookup.rows) if lookup.is_small else lookup.rows
 
 
 def spread_join(
@@ -57,16 +57,16 @@ def spread_join(
     """
     counts = rows.groupBy(*keys).count() if counts is None else counts
     slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(_MAX_SLICES))
-    hot, seen = materialize_with(
-        counts.select(F.xxhash64(*keys).alias("_key"), slices.alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
-        .limit(_HOT_KEYS)
-        .dropDuplicates(["_key"]),
-        size=F.count("*"),
+    hottest = dict(
+        counts.where(F.col("count") > slice_rows)
+        .select(F.xxhash64(*keys), slices.alias("slices"))
+        .orderBy(F.desc("slices"))
+        .take(_HOT_KEYS)
     )
-    if not seen["size"]:
+    if not hottest:
         return rows.join(table, list(keys), how)
+    listed = [{"_key": key, "_slices": count} for key, count in hottest.items()]
+    hot = literal_rows(rows.sparkSession, listed, "_key long, _slices long")
 
     def with_slices(side: DataFrame) -> DataFrame:
         is_hot = F.xxhash64(*keys) == F.col("_key")
@@ -115,12 +115,6 @@ def salted_join(
     return pairs.drop(*salts)
 
 
-def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    row_bytes = sum(8 + F.coalesce(_content_bytes(field), F.lit(0)) for field in rows.schema)
-    stored, seen = materialize_with(rows, size=F.sum(row_bytes))
-    return stored, (seen["size"] or 0) <= BROADCAST_BYTES
-
-
 def _content_bytes(field: T.StructField) -> Column:
     match field.dataType:
         case T.StringType() | T.BinaryType():

@@ -1,8 +1,9 @@
 """Small reshaping helpers."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,6 +12,12 @@ def record(**fields: object) -> Column:
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A few rows of JSON values as a DataFrame. Unlike ``createDataFrame`` it runs no Python task."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are costly to compute, such as parsed JSON, and compute each only once.
 

@@ -76,3 +76,12 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(setting, False)
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark: SparkSession) -> Iterator[None]:
+    """Makes Spark plan the joins of small tables as it would those of large ones."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, -1)
+    yield
+    spark.conf.unset(setting)

@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook.operators.chains import chain_ends, steps_from_start
+from ratebook.operators.components import connected_components
 from ratebook.operators.dominance import best_at_least_as_large
-from ratebook.operators.joins import salted_join
+from ratebook.operators.joins import Lookup, salted_join, spread_join
 from ratebook.operators.medians import aggregate_with_medians
 from ratebook.operators.ranking import with_position, with_rank
 from ratebook.operators.regression import fit_ridge
@@ -70,6 +71,30 @@ def test_salted_join_with_hot_keys_on_either_side(spark):
     assert_same_rows(pairs.collect(), left.join(right, "key").collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_spread_join_equals_a_join_and_splits_the_hot_key(spark, no_automatic_broadcast, how):
+    rows = spark.range(9_000).selectExpr("id", "if(id % 3 > 0, 7, nullif(id, 0)) AS key")
+    table = spark.range(1, 5_000).selectExpr("id AS key", "-id AS value")
+    joined = spread_join(rows, table, ["key"], how, spread_by=["id"], slice_rows=100)
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in placed], rows.join(table, "key", how).collect())
+    assert max(Counter(row.task for row in placed).values()) < 2_500
+
+
+def test_a_lookup_is_measured_in_bytes(spark):
+    texts = spark.range(2).selectExpr("id", "array(repeat('é', 500)) AS texts")
+    assert Lookup(texts, 2_100).is_small and not Lookup(texts, 2_000).is_small
+
+
+def test_components_of_a_long_path_and_a_star_around_the_largest_id(spark, random):
+    path = list(range(40))
+    random.shuffle(path)
+    links = [*zip(path, path[1:]), *((9_999, i) for i in range(100, 3_000)), (50, 50)]
+    components = connected_components(spark.createDataFrame(links, "a long, b long"))
+    expected = [(i, 0) for i in range(1, 40)] + [(i, 100) for i in [*range(101, 3_000), 9_999]]
+    assert_same_rows(components.collect(), expected)
+
+
 @BOTH_PATHS
 def test_best_at_least_as_large(spark, random, task_rows):
     def shape():

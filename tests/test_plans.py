@@ -77,14 +77,7 @@ def test_a_filter_on_the_run_skips_folders(spark, warehouse, plan):
     assert re.search(r"PartitionFilters: .*2025-02-02", text)
 
 
-@pytest.fixture
-def no_automatic_broadcast(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-@pytest.mark.parametrize("limit, join", [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+@pytest.mark.parametrize("limit, join", [(80, "BroadcastHashJoin"), (79, "SortMergeJoin")])
 def test_only_small_lookups_are_broadcast(spark, plan, no_automatic_broadcast, limit, join):
     joined = spark.range(100).join(lookup_table(spark.range(10), limit), "id")
     assert join in operators(plan(joined))
