@@ -6,14 +6,13 @@ another in turn, with small steps, so that the order hardly matters. See Lou, Ca
 Hooker, "Accurate Intelligible Models with Pairwise Interactions", 2013.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 
 _FEATURE_BINS, _PAIR_BINS = 64, 16
-_TREE_DEPTH = 2
 _RIDGE = 2.0
 
 
@@ -65,21 +64,21 @@ class AdditiveModel:
             sums = [np.bincount(cells, slope, term.table.size) for slope in slopes]
             return np.reshape(sums, (2, *term.table.shape))
 
-        def boost(terms: list[Term]) -> list[Term]:
+        def boost(terms: list[Term], tree: Callable[[np.ndarray], np.ndarray]) -> list[Term]:
             cells_of = [term.cells(rows) for term in terms]
             for _ in range(cycles):
                 for term, cells in zip(terms, cells_of):
-                    step = learning_rate * _shallow_tree(histogram(term, cells), _TREE_DEPTH)
+                    step = learning_rate * tree(histogram(term, cells))
                     term.table[...] += step
                     log_odds[...] += step.take(cells)
             return terms
 
         features = range(rows.shape[1])
         fine, coarse = ([_edges(x, n) for x in rows.T] for n in (_FEATURE_BINS, _PAIR_BINS))
-        singles = boost([Term.blank([feature], fine) for feature in features])
+        singles = boost([Term.blank([feature], fine) for feature in features], _interval_tree)
         pairs = [Term.blank(pair, coarse) for pair in combinations(features, 2)]
-        pairs.sort(key=lambda term: -_quadrant_gain(histogram(term, term.cells(rows))))
-        return cls(intercept, (*singles, *boost(pairs[:n_pairs])))
+        pairs.sort(key=lambda term: -_quadrant_gains(histogram(term, term.cells(rows))).max())
+        return cls(intercept, (*singles, *boost(pairs[:n_pairs], _quadrant_tree)))
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row of a matrix."""
@@ -104,25 +103,30 @@ def _gain(sums: np.ndarray) -> np.ndarray:
     return sums[0] ** 2 / (sums[1] + _RIDGE)
 
 
-def _shallow_tree(histogram: np.ndarray, depth: int) -> np.ndarray:
-    """The value in each cell of a greedy regression tree on the sums of a histogram."""
-    axes = range(1, histogram.ndim)
-    total = histogram.sum(axis=tuple(axes))
-    cuts = []
-    for axis in (axis for axis in axes if depth and histogram.shape[axis] > 1):
-        left = histogram.sum(axis=tuple(set(axes) - {axis})).cumsum(axis=1)[:, :-1]
-        gains = _gain(left) + _gain(total[:, None] - left)
-        cuts.append((gains.max(), axis, gains.argmax() + 1))
-    if not cuts:
-        return np.full(histogram.shape[1:], total[0] / (total[1] + _RIDGE))
-    _, axis, at = max(cuts)
-    halves = [_shallow_tree(half, depth - 1) for half in np.split(histogram, [at], axis)]
-    return np.concatenate(halves, axis - 1)
-
-
-def _quadrant_gain(histogram: np.ndarray) -> float:
-    """The gain of the best cut of a pair's grid into four quadrants."""
+def _leaf(histogram: np.ndarray) -> np.ndarray:
+    """One Newton step for all cells of a histogram."""
+    return np.full(histogram.shape[1:], histogram[0].sum() / (histogram[1].sum() + _RIDGE))
+
+
+def _interval_tree(histogram: np.ndarray, depth: int = 2) -> np.ndarray:
+    """The value in each bin of a greedy regression tree on one feature."""
+    if not depth or histogram.shape[1] == 1:
+        return _leaf(histogram)
+    left = histogram.cumsum(axis=1)
+    cut = (_gain(left) + _gain(left[:, -1:] - left))[:-1].argmax() + 1
+    halves = np.split(histogram, [cut], axis=1)
+    return np.concatenate([_interval_tree(half, depth - 1) for half in halves])
+
+
+def _quadrant_gains(histogram: np.ndarray) -> np.ndarray:
+    """The gain of cutting a pair's grid into four quadrants after each cell."""
     corner = histogram.cumsum(axis=1).cumsum(axis=2)
     rows, columns, total = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
-    quadrants = corner, rows - corner, columns - corner, total - rows - columns + corner
-    return float(sum(map(_gain, quadrants)).max())
+    return sum(map(_gain, (corner, rows - corner, columns - corner, total - rows - columns + corner)))
+
+
+def _quadrant_tree(histogram: np.ndarray) -> np.ndarray:
+    """A tree whose two cuts are chosen together, since in an interaction neither gains alone."""
+    row, column = np.unravel_index(_quadrant_gains(histogram).argmax(), histogram.shape[1:])
+    halves = np.split(histogram, [row + 1], axis=1)
+    return np.block([list(map(_leaf, np.split(half, [column + 1], axis=2))) for half in halves])
