@@ -75,7 +75,7 @@ def near_duplicate_groups(
         _sets_of(suspects, texts, shingle_words), n_tokens=F.sum(F.size("tokens"))
     )
     components = similar_set_components(sets, seen["n_tokens"] or 0, min_percent)
-    of_leaders = components.withColumnRenamed("doc_id", "leader")
+    of_leaders = components.withColumnRenamed("node", "leader")
     return spread_join(
         members, of_leaders, ["leader"], "left", spread_by=["doc_id"], counts=copies
     ).select(

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.llm.jaccard.components import connected_components
 from ratebook.llm.jaccard.shared_keys import count_shared_keys
 from ratebook.llm.jaccard.sketch import Sketches, TokenSets
 from ratebook.llm.words import chunks
+from ratebook.operators.components import connected_components
 from ratebook.operators.joins import salted_join, spread_join
 from ratebook.sinks.scratch import materialize, materialize_with
 
@@ -28,7 +28,7 @@ _TILE_SETS = 256
 
 
 def similar_set_components(sets: DataFrame, n_tokens: int, min_percent: int) -> DataFrame:
-    """For stored sets (``doc_id``, ``tokens``), the ``component`` of each that is not its smallest."""
+    """The :func:`connected_components` of stored sets (``doc_id``, ``tokens``) by similarity."""
     sketches = materialize(_sketches(_with_reach(sets, n_tokens, min_percent), min_percent))
     members = materialize(
         _circles(sketches)
@@ -100,7 +100,7 @@ def _pairs_across(members: DataFrame, components: DataFrame) -> DataFrame:
     """The pairs of a circle that are not yet connected: one side is outside its main component."""
     labelled = materialize(
         members.where(F.col("doc_id") != F.col("hub"))
-        .join(components, "doc_id", "left")
+        .join(components.toDF("doc_id", "component"), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
     bounds = F.min("smallest").alias("smallest"), F.max("furthest").alias("furthest")

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.operators.joins import lookup_join
+from ratebook.operators.joins import Lookup
 from ratebook.operators.ranking import with_rank
 from ratebook.sinks.scratch import materialize, materialize_with
 
@@ -77,7 +77,8 @@ def mix_sources(
     once_more = F.when(F.col("ticket") < F.col("threshold"), 1).otherwise(0)
     copies = F.when(F.col("size") > 0, F.col("passes") + once_more).otherwise(0)
     return (
-        lookup_join(drawn, plan, ["group"], spread_by=["ticket"])
+        Lookup(plan)
+        .attach(drawn, ["group"], spread_by=["ticket"])
         .withColumn("copies", copies.cast("int"))
         .select("doc.*", *_RESULTS)
     )
@@ -144,14 +145,9 @@ def _thresholds(tickets: DataFrame, targets: DataFrame) -> DataFrame:
         if not seen["divisible"]:
             break
         searches = boundaries.select("group", "budget", "wanted", F.col("bucket").alias("parent"))
-        pool = materialize(
-            lookup_join(
-                pool.withColumn("parent", F.shiftright("ticket", shift)),
-                searches.select("group", "parent").distinct(),
-                ["group", "parent"],
-                spread_by=["ticket"],
-            )
-        )
+        on_boundary = Lookup(searches.select("group", "parent").distinct())
+        pool = pool.withColumn("parent", F.shiftright("ticket", shift))
+        pool = materialize(on_boundary.attach(pool, ["group", "parent"], spread_by=["ticket"]))
 
     comes_nearer = (2 * F.col("wanted") > F.col("size")).cast("long")
     return boundaries.select("group", "budget", (F.col("lowest") + comes_nearer).alias("threshold"))

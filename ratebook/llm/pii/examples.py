@@ -3,17 +3,16 @@
 Every name, number and address in them is drawn at random and belongs to nobody.
 """
 
-import json
 import random
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratebook.llm.pii.features import COUNTER_CUES, CUES, UNITS
 from ratebook.llm.pii.spans import KINDS
+from ratebook.operators.projection import literal_rows
 
-_ANNOTATED = "array<struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>>"
+_ANNOTATED = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 # In the forms, # is a digit, % a hex digit, W a word, T a top-level domain, and ! a check digit.
 # These are personal data wherever nothing says that they are something else.
@@ -87,8 +86,7 @@ _LOOK_ALIKES = (
 def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = 0) -> DataFrame:
     """So many rows of a ``text`` and the ``spans`` of personal data in it; about half have none."""
     draw = random.Random(seed)
-    rows = json.dumps([_example(draw) for _ in range(count)])
-    return spark.range(1).select(F.inline(F.from_json(F.lit(rows), _ANNOTATED)))
+    return literal_rows(spark, [_example(draw) for _ in range(count)], _ANNOTATED)
 
 
 def _example(draw: random.Random) -> dict:

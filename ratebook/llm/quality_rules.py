@@ -2,9 +2,8 @@
 
 Unigrams and bigrams are hashed into a fixed number of buckets. Counting them gives two multinomial
 distributions, one of the trusted documents and one of the whole corpus. A document's score is the
-log-likelihood ratio between the two, divided by its number of n-grams (the importance weight of Xie
-et al., "Data Selection for Language Models via Importance Resampling", 2023, with a threshold in
-place of random draws).
+log-likelihood ratio between the two, divided by its number of n-grams (the importance weight of Xie,
+Santurkar, Ma and Liang, NeurIPS 2023, with a threshold in place of random draws).
 
 Fitting is one scan whose shuffle has a row for each bucket and task. Judging is a map. Both use
 Spark's own functions only.
