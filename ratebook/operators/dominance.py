@@ -33,7 +33,7 @@ def best_at_least_as_large(
     ``best``, which is null if nothing is large enough. A shape is as large as itself.
     """
     shapes = materialize(shapes)
-    ranks = lookup_table(_ranks_from_largest(shapes, task_rows))
+    ranks = lookup_table(_ranks_from_largest(shapes))
     rank_counts = dict(ranks.groupBy("axis").count().collect())
 
     filed = shapes.where(F.col("candidate").isNotNull()).withColumn("is_wanted", F.lit(False))
@@ -47,13 +47,13 @@ def best_at_least_as_large(
 
     block = [*group, *[f"{axis}_block" for axis in _RANKED]]
     largest_first = [F.desc("instance_memory"), "is_wanted", *_RANKED]
-    swept = aggregate_before(rows, block, largest_first, F.min, "candidate", task_rows)
+    swept = aggregate_before(rows, block, largest_first, F.min, "candidate", task_rows=task_rows)
     return swept.where("is_wanted").groupBy(*group, *SHAPE).agg(F.min("before").alias("best"))
 
 
-def _ranks_from_largest(shapes: DataFrame, task_rows: int) -> DataFrame:
+def _ranks_from_largest(shapes: DataFrame) -> DataFrame:
     levels = one_row_each({"axis": axis, "level": -F.col(axis).cast(DECIMAL)} for axis in _RANKED)
-    return with_rank(shapes.select(levels).distinct(), ["axis"], ["level"], "rank", task_rows)
+    return with_rank(shapes.select(levels).distinct(), ["axis"], ["level"], "rank")
 
 
 def _blocks(rank: Column, is_wanted: Column, rank_count: int) -> Column:

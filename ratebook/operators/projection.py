@@ -13,7 +13,7 @@ def record(**fields: object) -> Column:
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
-    """A few rows of JSON values as a DataFrame. Unlike ``createDataFrame`` it runs no Python task."""
+    """A few rows of JSON values. Unlike ``createDataFrame``, this runs no Python task."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 

@@ -1,8 +1,7 @@
 """Ranks and running aggregates within groups of any size.
 
-A window sends each group to one task. These operators use one only after checking that all groups
-are small. Otherwise they cut the sorted rows into ranges, and each range starts from a summary of
-the ranges before it.
+A window sends each group to one task. These operators cut the sorted rows into ranges instead, and
+each range starts from a summary of the ranges before it.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,12 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratebook.operators.joins import lookup_table
+from ratebook.operators.joins import Lookup, lookup_table
 from ratebook.operators.sizing import TASK_ROWS, has_hot_group
 from ratebook.sinks.scratch import materialize
 
 Aggregate = Callable[[str], Column]
 
+# The low bits of a place count the rows of a partition, and the high bits tell the partition.
+_PLACE_BITS = 33
+
 
 def aggregate_before(
     rows: DataFrame,
@@ -23,41 +25,56 @@ def aggregate_before(
     order: Sequence[str | Column],
     aggregate: Aggregate,
     value: str,
+    *,
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Add ``before``: the aggregate of ``value`` over the earlier rows of the row's group.
 
-    The aggregate must be able to combine its own results, as sum, min and max do.
+    The aggregate must be able to combine its own results, as sum, min and max do. A plain window
+    is used if a check shows all groups to be small.
     """
     if not has_hot_group(rows, group, task_rows):
         return rows.withColumn("before", aggregate(value).over(_earlier(group, order)))
-    return _aggregate_by_ranges(rows, group, order, aggregate, value)
+    return aggregate_by_ranges(rows, group, order, aggregate, value)
 
 
-def with_rank(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    sort: bool = False,
-    task_rows: int = TASK_ROWS,
-) -> DataFrame:
-    """Add 1 plus the number of strictly earlier rows of the group. Keys must not be null.
+def in_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows sorted across partitions, with a ``place`` that rises, though not without gaps.
 
-    With ``sort``, each group's rows are in order within and across the result's partitions.
+    Places differ from one computation to the next, so store the rows before using them.
     """
-    keys = [*group, *order]
-    if not has_hot_group(rows, group, task_rows):
-        rank = F.rank().over(Window.partitionBy(*group).orderBy(*order))
-        ranked = rows.withColumn(name, rank.cast("bigint"))
-        return ranked.sortWithinPartitions(*keys) if sort else ranked
+    # The input partition as last sort key lets the rows of a heavily repeated key span tasks.
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    ordered = with_origin.repartitionByRange(*keys, "_origin").sortWithinPartitions(*keys)
+    return ordered.select(*rows.columns, F.monotonically_increasing_id().alias("place"))
+
+
+def ranks_from_places(
+    stored: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """:func:`with_rank` for stored rows that are :func:`in_order` already."""
+    # Structs are equal even where their fields are null.
+    keyed = stored.withColumns({"_group": F.struct(*group), "_tie": F.struct(*group, *order)})
+    first, size = F.min("place").alias("_first"), F.count("*").alias("_size")
+    ties = Lookup(keyed.groupBy("_tie").agg(first, size).where("_size > 1").drop("_size"))
+
+    before = F.coalesce(F.sum("_size").over(_earlier(["_group"], ["_range"])), F.lit(0))
+    offsets = Lookup(
+        keyed.groupBy("_group", F.shiftright("place", _PLACE_BITS).alias("_range"))
+        .agg(first, size)
+        .select("_group", "_range", (before + 1 - F.col("_first")).alias("_offset"))
+    )
+    first_of_tie = F.coalesce("_first", "place")
+    tied = ties.attach(keyed, ["_tie"], "left", spread_by=["place"])
+    ranged = tied.withColumn("_range", F.shiftright(first_of_tie, _PLACE_BITS))
+    return offsets.attach(ranged, ["_group", "_range"], spread_by=["place"]).select(
+        *stored.drop("place").columns, (first_of_tie + F.col("_offset")).alias(name)
+    )
+
 
-    # Ties are counted first, so that a heavily repeated key is one row while ranks are worked out.
-    ties = _aggregate_by_ranges(rows.groupBy(*keys).count(), group, order, F.sum, "count")
-    ranks = ties.select(*keys, (F.coalesce("before", F.lit(0)) + 1).alias(name))
-    # The input partition as last sort key lets the rows of such a key span several tasks.
-    ranked = rows.withColumn("_origin", F.spark_partition_id()).join(ranks, keys)
-    return (ranked.orderBy(*keys, "_origin") if sort else ranked).select(*rows.columns, name)
+def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add 1 plus the number of strictly earlier rows of the group. Nulls tie and come first."""
+    return ranks_from_places(materialize(in_order(rows, [*group, *order])), group, order, name)
 
 
 def with_position(
@@ -99,14 +116,15 @@ def _earlier(group: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _aggregate_by_ranges(
+def aggregate_by_ranges(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str | Column],
     aggregate: Aggregate,
     value: str,
 ) -> DataFrame:
-    # Range bounds are drawn at random, so they are fixed by writing the rows before they are reused.
+    """:func:`aggregate_before` for groups that are known to be large."""
+    # Range bounds are drawn at random, so the rows are written before they are reused.
     ranged = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     )

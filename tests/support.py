@@ -60,3 +60,8 @@ def failing(rows: DataFrame) -> DataFrame:
 
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(result.collect(), run_statement(name, data_dir, result.columns))
+
+
+def assert_columns(result: DataFrame, columns: str, expected: Iterable[Sequence]) -> None:
+    """The result has just these rows in the columns, which are named with blanks between them."""
+    assert_same_rows(result.select(*columns.split()).collect(), expected)

@@ -12,12 +12,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratebook.operators import joins
 from ratebook.operators.chains import chain_ends, steps_from_start
 from ratebook.operators.components import connected_components
 from ratebook.operators.dominance import best_at_least_as_large
 from ratebook.operators.joins import Lookup, salted_join, spread_join
 from ratebook.operators.medians import aggregate_with_medians
-from ratebook.operators.ranking import with_position, with_rank
+from ratebook.operators.ranking import in_order, with_position, with_rank
 from ratebook.operators.regression import fit_ridge
 from ratebook.operators.similarity import most_similar
 from ratebook.operators.sizing import TASK_ROWS, collect_checked, has_hot_group, spread
@@ -34,21 +35,20 @@ def random():
     return Random(5)
 
 
-@BOTH_PATHS
-def test_ranks_with_a_hot_tie(spark, random, task_rows):
-    rows = [(random.choice("aab"), random.choice([50, random.randrange(100)])) for _ in range(400)]
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_ranks_with_a_hot_tie_and_null_keys(spark, random, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    keys = [50] * 100 + [None] * 9 + list(range(1, 100))
+    rows = [(random.choice(["a", "a", "b", None]), random.choice(keys)) for _ in range(400)]
     frame = spark.createDataFrame(rows, "sheet string, key int")
-    ranked = with_rank(frame, ["sheet"], ["key"], "rank", True, task_rows).collect()
-
-    expected = [(s, k, 1 + sum(s == t and j < k for t, j in rows)) for s, k in sorted(rows)]
-    assert sorted(map(tuple, ranked), key=lambda row: row[0]) == expected
+    expected = [(s, k, 1 + sum(s == t and (j or 0) < (k or 0) for t, j in rows)) for s, k in rows]
+    assert_same_rows(with_rank(frame, ["sheet"], ["key"], "rank").collect(), expected)
 
 
 def test_a_large_group_is_sorted_by_many_tasks(spark):
     rows = spark.range(4_000, numPartitions=16).selectExpr("0 AS sheet", "id * (id % 2) AS key")
-    ranked = with_rank(rows, ["sheet"], ["key"], "rank", sort=True, task_rows=100)
-    tasks = Counter(row.task for row in ranked.withColumn("task", F.spark_partition_id()).collect())
-    assert max(tasks.values()) < 1_000
+    ordered = in_order(rows, ["sheet", "key"]).withColumn("task", F.spark_partition_id())
+    assert max(Counter(row.task for row in ordered.collect()).values()) < 1_000
 
 
 @pytest.mark.parametrize("chunk_rows", [1, 8, 13])
@@ -190,7 +190,7 @@ def test_most_similar_finds_nearly_all_best_partners(spark, random, hot_share):
     sets = {str(number): described(number) for number in range(900)}
     rows = [(name, label, list(tokens)) for name, (label, tokens) in sets.items()]
     frame = spark.createDataFrame(rows, "id string, label string, tokens array<bigint>")
-    found = most_similar(frame, 0.5, 0.05, block_size=64).collect()
+    found = most_similar(frame, 0.5, 0.05, recall=0.9).collect()
 
     best = {
         name: max(jaccard(tokens, other) for rival, other in sets.values() if rival != label)
