@@ -1,22 +1,26 @@
 """Each region's markup, apart from the mix of sizes that it happens to sell.
 
-The model is log price = size effect + region effect, fitted by least squares. Sizes are many, so
-Spark eliminates their effects. What remains is one equation per region, however long the history.
+The model is log price = size effect + region effect, fitted by least squares. The size effects are
+eliminated, which leaves one equation per region. These are solved by conjugate gradients: each step
+is one Spark pass over the offers, and nothing larger than one number per region is ever collected.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.operators.components import connected_components
 from ratebook.operators.offers import positive_prices
-from ratebook.operators.sizing import collect_checked
 from ratebook.schemas.matrix import OFFER
 from ratebook.sinks.scratch import materialize
 from ratebook.sources.inputs import read_history
 
-MAX_REGIONS = 2_000
+# The iteration ends when no region's mean log price is off by more than this.
+_TOLERANCE = 1e-12
 
 
 def fit_region_factors(history: DataFrame) -> DataFrame:
@@ -27,49 +31,63 @@ def fit_region_factors(history: DataFrame) -> DataFrame:
     offers = materialize(
         positive_prices(history, "linux_on_demand_cost")
         .groupBy(*OFFER)
-        .agg(F.count("*").alias("seen"), F.sum(F.log("price")).alias("log_sum"))
-    )
-    counts = offers.groupBy("location").agg(F.sum("seen").alias("observation_count"))
-    regions = sorted(row.location for row in collect_checked(counts, MAX_REGIONS))
-    if not regions:
-        return counts.withColumn("price_factor", F.lit(1.0))
-
-    equations = sorted(_region_equations(offers, regions).collect(), key=lambda row: row.location)
-    effects = _solve(
-        np.array([row.overlap.toArray() for row in equations]),
-        np.array([row.excess for row in equations]),
+        .agg(F.count("*").alias("seen"), F.avg(F.log("price")).alias("log_price"))
+        .withColumn("region", F.xxhash64("location"))
     )
-    factors = F.map_from_arrays(F.lit(regions), F.lit(np.exp(effects).tolist()))
-    return counts.withColumn("price_factor", factors[F.col("location")])
-
-
-def _region_equations(offers: DataFrame, regions: list[str]) -> DataFrame:
-    """Per region, its log prices' ``excess`` over their sizes' means, and ``overlap`` weights."""
-    size = Window.partitionBy("name")
-    seen = F.col("seen")
-    shares = F.map_from_entries(F.collect_list(F.struct("location", "share")).over(size))
-    in_order = F.transform(F.lit(regions), lambda r: F.coalesce(F.col("shares")[r], F.lit(0.0)))
-    return (
-        offers.withColumn("share", seen / F.sum(seen).over(size))
-        .withColumn("excess", F.col("log_sum") - F.col("share") * F.sum("log_sum").over(size))
-        .withColumn("shares", shares)
-        .groupBy("location")
-        .agg(
-            F.sum("excess").alias("excess"),
-            Summarizer.sum(array_to_vector(in_order), seen.cast("double")).alias("overlap"),
-        )
+    regions = offers.groupBy("location", "region").agg(F.sum("seen").alias("observation_count"))
+    known = regions.drop("location").toArrow().sort_by("region")
+    if not len(known):
+        return regions.drop("region").withColumn("price_factor", F.lit(1.0))
+    ids, counts = (column.to_numpy() for column in known.columns)
+
+    offer = F.struct("region", "seen", "log_price")
+    sizes = materialize(offers.groupBy("name").agg(F.collect_list(offer).alias("offers")))
+    effects = _solve(lambda x: _excess(sizes, ids, x), _excess(sizes, ids, None), counts)
+
+    # The equations leave one constant open in each linked group, which its mean effect of 0 fixes.
+    links = sizes.select(F.array_min("offers.region").alias("first"), F.explode("offers.region"))
+    nodes, roots = (column.to_numpy() for column in connected_components(links).toArrow().columns)
+    group = np.arange(len(ids))
+    group[np.searchsorted(ids, nodes)] = np.searchsorted(ids, roots)
+    effects -= np.bincount(group, effects)[group] / np.bincount(group)[group]
+
+    factors = pa.table({"region": ids, "price_factor": np.exp(effects)})
+    return regions.join(history.sparkSession.createDataFrame(factors), "region").drop("region")
+
+
+def _excess(sizes: DataFrame, ids: np.ndarray, effects: np.ndarray | None) -> np.ndarray:
+    """Per region, by how much its log prices, or its given effect, exceed their sizes' means."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = pc.list_parent_indices(batch["offers"]).to_numpy()
+            region, seen, log_price = (c.to_numpy() for c in batch["offers"].flatten().flatten())
+            place = np.searchsorted(ids, region)
+            value = log_price if effects is None else effects[place]
+            mean = np.bincount(size, seen * value) / np.bincount(size, seen)
+            yield pa.record_batch({"place": place, "excess": seen * (value - mean[size])})
+
+    summed = (
+        sizes.select("offers")
+        .mapInArrow(partial_sums, "place long, excess double")
+        .groupBy("place")
+        .agg(F.sum("excess").alias("excess"))
     )
+    return summed.toArrow().sort_by("place")["excess"].to_numpy()
 
 
-def _solve(overlap: np.ndarray, excess: np.ndarray) -> np.ndarray:
-    laplacian = np.diag(overlap.sum(axis=1)) - overlap
-    linked = overlap > 0
-    for _ in range(len(overlap).bit_length()):
-        linked = linked.astype(np.float32) @ linked > 0
-    # The equations leave one constant open in each linked group. Adding the group's sum of
-    # effects to each of its equations pins that sum to 0.
-    pin = linked * (linked @ overlap.sum(axis=1) / linked.sum(axis=1) ** 2)
-    return np.linalg.solve(laplacian + pin, excess)
+def _solve(
+    multiply: Callable[[np.ndarray], np.ndarray], residual: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """Conjugate gradients, preconditioned by the regions' numbers of observations."""
+    solution, direction = np.zeros(len(counts)), residual / counts
+    while np.abs(residual / counts).max() > _TOLERANCE:
+        product, norm = multiply(direction), residual @ (residual / counts)
+        step = norm / (direction @ product)
+        solution += step * direction
+        residual = residual - step * product
+        direction = residual / counts + direction * (residual @ (residual / counts)) / norm
+    return solution
 
 
 def region_price_factors(spark: SparkSession, data_dir: str) -> DataFrame:

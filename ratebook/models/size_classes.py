@@ -19,6 +19,7 @@ from ratebook.sources.inputs import read_history, read_input
 CLUSTERS = 6
 MIN_SIMILARITY = 0.5
 SIMILARITY_TOLERANCE = 0.05
+SIMILARITY_RECALL = 0.9
 
 _POINTS_PER_TASK = 100_000
 _SEEDS = range(20)
@@ -102,6 +103,7 @@ def find_look_alikes(records: DataFrame) -> DataFrame:
         sets.selectExpr("name AS id", "family AS label", "tokens"),
         MIN_SIMILARITY,
         SIMILARITY_TOLERANCE,
+        SIMILARITY_RECALL,
     )
     return partners.toDF("name", "similar_name", "similarity")
 

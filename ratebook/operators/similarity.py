@@ -1,107 +1,121 @@
 """The most similar set with another label, by Jaccard similarity, without comparing all pairs.
 
-Sorting sets by their tokens in a random order brings similar ones together: two sets begin with the
-same k tokens with a probability near their similarity to the power k (the LSH forest of Bawa,
-Condie and Ganesan, 2005). The sorted list is cut into blocks, so a crowded prefix is split by
-further tokens instead of growing or being dropped. A block is scored exactly with one matrix
-product and gives one row per set. The number of orders is not fixed: it is doubled until doing so
-no longer improves the result.
+A *trial* gives each set a list of MinHash values and sorts the sets by it. Two sets of similarity s
+agree in the first k values with probability s to the power k (the LSH forest of Bawa, Condie and
+Ganesan, 2005). The labels are split into two halves at random, and each set is compared with the
+block of the other half's list into which it would be sorted. So a crowd with one label never hides
+the others.
+
+A block's ends tell from what length of agreement on a set is sure to have met all others. That
+bounds the chance that it has missed a better partner, and trials go on, with growing blocks, until
+these chances add up to less than the caller allows.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.ranking import with_rank
+from ratebook.functions.binding import let
+from ratebook.operators.joins import spread_join
+from ratebook.operators.projection import record
+from ratebook.operators.ranking import aggregate_by_ranges
 from ratebook.operators.sizing import task_count
 from ratebook.sinks.scratch import materialize, materialize_with
 
-_FIRST_ORDERS = 4
-# The search ends when a doubling improves at most this share of the sets that have a partner.
-_SETTLED_SHARE = 0.02
+_MIN_HASHES = 24
+_TRIALS_PER_PASS = 32
+# The expected misses are held to this part of the allowed ones, which leaves room for bad luck.
+_SAFETY = 0.5
+_BLOCK = ["trial", "half", "block"]
 
 
 def most_similar(
-    sets: DataFrame, threshold: float, tolerance: float, block_size: int = 1_024
+    sets: DataFrame, threshold: float, tolerance: float, recall: float, block_size: int = 32
 ) -> DataFrame:
     """For sets (``id``, ``label``, ``tokens``), a ``partner`` and their true ``similarity``.
 
-    Tokens are distinct integers. A set has a row only if its partner reaches the ``threshold``. For
-    all but a few percent of sets, no other partner is better by more than ``tolerance``.
+    Tokens are distinct integers. A set has a row only if its partner reaches the ``threshold``. Of
+    the sets that have such a partner, the share ``recall`` get one within ``tolerance`` of the
+    best.
     """
-    sets = materialize(sets.withColumn("tokens", F.sort_array("tokens")))
-    one_of_each = sets.groupBy("label", "tokens").agg(F.min("id").alias("id"))
-    distinct, seen = materialize_with(one_of_each, size=F.count("*"))
-
-    if seen["size"] <= block_size:
-        best = _best_in_blocks(distinct.withColumns({"order": F.lit(0), "block": F.lit(0)}))
-    else:
-        best = _search(distinct, threshold, tolerance, block_size)
-
-    partners = distinct.join(best.where(F.col("similarity") >= threshold), "id").drop("id")
-    return sets.join(partners, ["label", "tokens"]).select("id", "partner", "similarity")
-
-
-def _search(sets: DataFrame, threshold: float, tolerance: float, block_size: int) -> DataFrame:
-    best, orders = None, range(_FIRST_ORDERS)
-    while True:
-        members = _blocks(sets, orders, block_size)
-        if best is not None:
-            # Each set brings its partner along. That leads neighbours to it, even those in a
-            # stretch of the list where all sets have one label.
-            guests = members.join(best, "id").select("order", "block", "partner")
-            members = members.union(guests).distinct()
-        found = _best_in_blocks(members.join(sets, "id")).withColumn("earlier", F.lit(0.0))
-        if best is not None:
-            found = found.unionByName(best.withColumn("earlier", F.col("similarity")))
-
-        winner = F.max(F.struct("similarity", "partner"))
-        best = materialize(
-            found.groupBy("id")
-            .agg(winner.alias("winner"), F.max("earlier").alias("earlier"))
-            .select("id", "winner.*", "earlier")
+    sets = materialize(sets.repartition(task_count(sets), "id"))
+    similarity = F.col("best.similarity")
+    to_beat = F.when(similarity >= threshold, similarity + tolerance).otherwise(threshold)
+    # In each trial, a better partner is in the other half with a chance of one in two.
+    chance_of_miss = F.when(to_beat >= 1, 0.0).otherwise(
+        F.aggregate("sure_from", F.lit(1.0), lambda chance, k: chance * (1 - F.pow(to_beat, k) / 2))
+    )
+
+    found = None
+    for number in count():
+        trials = range(number * _TRIALS_PER_PASS, (number + 1) * _TRIALS_PER_PASS)
+        outcomes = _search(sets, trials, block_size << number)
+        found, seen = materialize_with(
+            (outcomes if found is None else outcomes.union(found))
+            .groupBy("id")
+            .agg(
+                F.max("best").alias("best"),
+                F.flatten(F.collect_list("sure_from")).alias("sure_from"),
+            ),
+            misses=F.sum(chance_of_miss),
+            matched=F.count_if(similarity >= threshold),
+        )
+        if (seen["misses"] or 0) <= _SAFETY * (1 - recall) * max(seen["matched"], 1):
+            return found.where(similarity >= threshold).select("id", "best.partner", similarity)
+
+
+def _search(sets: DataFrame, trials: range, block_size: int) -> DataFrame:
+    """Per set and trial, the ``best`` of its block and the agreement that it is ``sure_from``."""
+
+    def min_hash(place: Column) -> Column:
+        return F.array_min(F.transform("tokens", lambda token: F.hash(token, "trial", place)))
+
+    own_half = F.pmod(F.xxhash64("label", "trial"), F.lit(2))
+    entries = materialize(
+        sets.withColumn("trial", F.explode(F.lit(list(trials))))
+        .withColumn("hashes", F.transform(F.lit(list(range(_MIN_HASHES))), min_hash))
+        .withColumn("is_listed", F.explode(F.lit([0, 1])))
+        .withColumn("half", (own_half + F.col("is_listed")) % 2)
+    )
+    order = ["hashes", "is_listed", "id"]
+    counted = aggregate_by_ranges(entries, ["trial", "half"], order, F.sum, "is_listed")
+    placed = materialize(counted.fillna(0, ["before"]))
+
+    # Neighbouring blocks share a set, so whatever is sorted into a block lies between its ends.
+    blocks_at = [F.expr(f"greatest(before - {back}, 0) DIV {block_size}") for back in (1, 0)]
+    blocks = materialize(
+        placed.where("is_listed = 1")
+        .withColumn("block", F.explode(F.array_distinct(F.array(*blocks_at))))
+        .groupBy(*_BLOCK)
+        .agg(
+            F.collect_list(F.struct("id", "tokens")).alias("members"),
+            F.when(F.col("block") > 0, F.min("hashes")).alias("low_end"),
+            F.when(F.count("*") > block_size, F.max("hashes")).alias("high_end"),
         )
-        similarity, earlier = F.col("similarity"), F.col("earlier")
-        has_improved = (earlier < threshold) | (similarity - earlier > tolerance)
-        improved = best.where(similarity >= threshold).agg(F.avg(has_improved.cast("int")))
-        if orders.start > 0 and (improved.first()[0] or 0) <= _SETTLED_SHARE:
-            return best.drop("earlier")
-        orders = range(orders.stop, 2 * orders.stop)
-
-
-def _blocks(sets: DataFrame, orders: range, block_size: int) -> DataFrame:
-    shuffled = F.sort_array(F.transform("tokens", lambda token: F.hash(token, "order")))
-    keyed = sets.withColumn("order", F.explode(F.lit(list(orders)))).select(
-        "order", "id", shuffled.alias("key")
     )
-    return with_rank(keyed, ["order"], ["key", "id"], "rank").selectExpr(
-        "order", f"(rank - 1) DIV {block_size} AS block", "id"
+    seekers = placed.where("is_listed = 0").withColumn("block", blocks_at[0])
+    sure_from = F.greatest(_first_difference("low_end"), _first_difference("high_end"), F.lit(0))
+    # Seekers are few bytes and much work, so Spark is kept from merging them into a few tasks.
+    seekers = seekers.repartition(task_count(seekers), "id")
+    return spread_join(seekers, blocks, _BLOCK, "left", spread_by=["id"]).select(
+        "id",
+        F.array_max(F.transform("members", _compared)).alias("best"),
+        F.array(sure_from).alias("sure_from"),
     )
 
 
-def _best_in_blocks(members: DataFrame) -> DataFrame:
-    def best_in_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("id")
-        sizes = block["tokens"].map(len).to_numpy()
-        owners = np.repeat(np.arange(len(block)), sizes)
-        tokens = pd.Series(np.concatenate(block["tokens"].to_list()))
-        is_shared = tokens.duplicated(keep=False).to_numpy()
-        columns, shared_tokens = pd.factorize(tokens[is_shared])
-        holds = np.zeros((len(block), len(shared_tokens)), dtype=np.float32)
-        holds[owners[is_shared], columns] = 1
-
-        common = holds @ holds.T
-        similarity = common / (np.add.outer(sizes, sizes) - common)
-        labels = pd.factorize(block["label"])[0]
-        similarity[np.equal.outer(labels, labels)] = -1
-        ids = block["id"].to_numpy()
-        best = {"id": ids, "partner": ids[similarity.argmax(1)], "similarity": similarity.max(1)}
-        return pd.DataFrame(best)[best["similarity"] >= 0]
-
-    # Blocks are few bytes and much work, so Spark is kept from merging them into a few tasks.
-    return (
-        members.repartition(task_count(members), "order", "block")
-        .groupBy("order", "block")
-        .applyInPandas(best_in_block, "id string, partner string, similarity double")
+def _first_difference(end: str) -> Column:
+    """The place, from 1, of the first MinHash in which a set differs from its block's end."""
+    agrees = F.zip_with("hashes", end, lambda own, other: own == other)
+    return F.when(F.col("hashes") == F.col(end), float("inf")).otherwise(
+        F.array_position(agrees, False)
     )
+
+
+def _compared(member: Column) -> Column:
+    def scored(common: Column) -> Column:
+        either = F.size("tokens") + F.size(member["tokens"]) - common
+        return record(similarity=common / either, partner=member["id"])
+
+    return let(F.size(F.array_intersect("tokens", member["tokens"])), scored)

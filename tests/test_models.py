@@ -15,11 +15,11 @@ from ratebook.models.region_factors import fit_region_factors, region_price_fact
 from ratebook.models.size_classes import cluster_sizes, similar_sizes, size_clusters
 from ratebook.models.spot_forecast import forecast_spot_prices, spot_price_forecast
 from ratebook.models.unit_rates import resource_unit_rates
-from ratebook.schemas.inputs import PRICE_ITEMS
+from ratebook.schemas.inputs import PRICE_ITEMS, SKU_RECORDS
 from ratebook.schemas.matrix import HISTORY
 from ratebook.schemas.table import DECIMAL
 from ratebook.sources.inputs import read_history, read_input
-from tests.builders import day, frame, history_row, price_item
+from tests.builders import capabilities, day, frame, history_row, price_item, sku_record
 from tests.support import assert_same_rows, connect, values
 
 
@@ -60,6 +60,15 @@ def test_region_factors_of_groups_that_share_no_size(spark):
     assert dict(factors) == pytest.approx(expected)
 
 
+def test_region_factors_of_thousands_of_regions(spark):
+    markups = {f"r{number}": 1 + number % 7 for number in range(2_001)}
+    rows = [history_row(day(1), "A", region, markup) for region, markup in markups.items()]
+    rows += [history_row(day(1), f"B{n % 50}", f"r{n}", 3 * markups[f"r{n}"]) for n in range(900)]
+    mean = np.exp(np.log(list(markups.values())).mean())
+    factors = values(fit_region_factors(frame(spark, HISTORY, rows)), "location", "price_factor")
+    assert dict(factors) == pytest.approx({region: m / mean for region, m in markups.items()})
+
+
 def test_estimates_beat_guessing_and_are_reported(spark, stock_dir, warehouse, output_dir):
     estimates = price_estimator(spark, stock_dir, output_dir).toPandas()
     assert np.isfinite(estimates["estimated_price"]).all()
@@ -146,7 +155,21 @@ def test_few_points_still_fill_their_classes(spark, points):
     assert {number for _, number in classes} == set(range(min(points, 6)))
 
 
-def test_similar_sizes_equal_brute_force(spark, any_dir):
+@pytest.fixture
+def many_sizes_dir(data):
+    random = Random(3)
+
+    def size(number):
+        pairs = [(f"c{slot}", min(random.randrange(4), random.randrange(3))) for slot in range(16)]
+        return sku_record(f"S{number}", family=f"F{number // 6}", capabilities=capabilities(*pairs))
+
+    data.add(SKU_RECORDS, map(size, range(1_100)))
+    return data.path
+
+
+@pytest.mark.parametrize("folder", ["stock_dir", "hostile_dir", "many_sizes_dir"])
+def test_similar_sizes_come_near_brute_force(spark, request, folder):
+    any_dir = request.getfixturevalue(folder)
     described = """
         SELECT name, family, capabilities FROM sku_records
         WHERE resourcetype = 'virtualMachines' AND name <> 'null' AND family <> 'null'
@@ -166,7 +189,9 @@ def test_similar_sizes_equal_brute_force(spark, any_dir):
     best = {name: max(similarity(name, other) for other in sizes) for name in sizes}
     found = similar_sizes(spark, any_dir).collect()
     assert all(row.similarity == similarity(row.name, row.similar_name) for row in found)
-    assert sorted(row[::2] for row in found) == sorted(p for p in best.items() if p[1] >= 0.5)
+    assert len({row.name for row in found if row.similarity >= 0.5}) == len(found)
+    near_best = sum(row.similarity >= best[row.name] - 0.05 for row in found)
+    assert near_best >= 0.95 * sum(value >= 0.5 for value in best.values())
 
 
 def test_planted_price_errors_are_found_with_few_false_alarms(spark, stock_dir):
