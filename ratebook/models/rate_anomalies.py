@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.operators.joins import lookup_table
+from ratebook.operators.joins import Lookup
 from ratebook.schemas.inputs import PRICE_ITEMS
 from ratebook.sinks.scratch import materialize
 from ratebook.sources.inputs import read_input
@@ -53,14 +53,14 @@ def score_prices(items: DataFrame) -> DataFrame:
     quotes = materialize(evidence.distinct())
 
     effects = _polish(quotes)
-    peers = lookup_table(_peer_effects(_with_fitted(quotes, effects)))
+    peers = Lookup(_peer_effects(_with_fitted(quotes, effects)))
     quotes, described = (
-        _with_fitted(rows, effects).join(peers, ["article", "variant"], "left")
+        _with_looked_up(_with_fitted(rows, effects), peers, "article", "variant")
         for rows in (quotes, described)
     )
-    scored = _with_score(described.join(lookup_table(_norms(quotes)), "variant", "left"))
+    scored = _with_score(_with_looked_up(described, Lookup(_norms(quotes)), "variant"))
     return (
-        scored.join(lookup_table(_free_shares(quotes)), ["service", "variant"], "left")
+        _with_looked_up(scored, Lookup(_free_shares(quotes)), "service", "variant")
         .withColumn("reason", _reason())
         .withColumn("is_anomaly", F.col("reason").isNotNull())
         .select(*identity, "expected_price", "anomaly_score", "is_anomaly", "reason")
@@ -139,21 +139,25 @@ def _free_shares(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("service", "variant").agg(others_free.alias("others_free"))
 
 
-def _polish(quotes: DataFrame) -> dict[str, DataFrame]:
+def _polish(quotes: DataFrame) -> dict[str, Lookup]:
     """Each factor's effects. A sweep sets them to the medians of what the others leave over."""
     effects = {}
     for factor in _SWEEPS:
         effects.pop(factor, None)
         effect = F.rint(F.median(F.col("log_price") - F.col("fitted"))).alias("effect")
-        effects[factor] = lookup_table(_with_fitted(quotes, effects).groupBy(factor).agg(effect))
+        effects[factor] = Lookup(_with_fitted(quotes, effects).groupBy(factor).agg(effect))
     return effects
 
 
-def _with_fitted(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+def _with_looked_up(rows: DataFrame, table: Lookup, *keys: str) -> DataFrame:
+    return table.attach(rows, keys, "left", spread_by=rows.columns)
+
+
+def _with_fitted(rows: DataFrame, effects: Mapping[str, Lookup]) -> DataFrame:
     rows = rows.withColumn("fitted", F.lit(0.0))
     for factor, table in effects.items():
         summed = F.col("fitted") + F.col("effect")
-        rows = rows.join(table, factor, "left").withColumn("fitted", summed).drop("effect")
+        rows = _with_looked_up(rows, table, factor).withColumn("fitted", summed).drop("effect")
     return rows
 
 

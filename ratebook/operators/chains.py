@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.operators.joins import spread_join
 from ratebook.sinks.scratch import materialize_with
 
 
@@ -35,15 +36,12 @@ def chain_ends(links: DataFrame) -> DataFrame:
         from_there = walks.select(
             F.col("node").alias("chain_end"), F.struct(*first_step).alias("onward")
         )
-        extended = (
-            walks.where(is_going)
-            .join(from_there, "chain_end", "left")
-            .select(
-                *links.columns,
-                F.coalesce(onward["chain_end"], "chain_end"),
-                F.col("steps") + F.coalesce(onward["steps"], F.lit(0)),
-                F.when(onward.isNull(), False).otherwise(onward["ends_at_node"]),
-            )
+        going = walks.where(is_going)
+        extended = spread_join(going, from_there, ["chain_end"], "left", spread_by=["node"]).select(
+            *links.columns,
+            F.coalesce(onward["chain_end"], "chain_end"),
+            F.col("steps") + F.coalesce(onward["steps"], F.lit(0)),
+            F.when(onward.isNull(), False).otherwise(onward["ends_at_node"]),
         )
         going_before = now["going"]
         all_walks = walks.where(~is_going).union(extended)
@@ -75,7 +73,8 @@ def steps_from_start(links: DataFrame) -> DataFrame:
 
         linked = state.where(is_linked)
         onward = linked.selectExpr("node AS halfway", "successor")
-        doubled = linked.withColumnRenamed("successor", "halfway").join(onward, "halfway", "left")
+        halves = linked.withColumnRenamed("successor", "halfway")
+        doubled = spread_join(halves, onward, ["halfway"], "left", spread_by=["node"])
         arrivals = linked.where(is_reached).select(
             F.col("successor").alias("node"), (F.col("steps") + stride).alias("steps")
         )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.values import is_filled
+from ratebook.operators.joins import Lookup
 from ratebook.operators.projection import one_row_each
 from ratebook.plans.reloading import clear_archived_runs
 from ratebook.reports.rates.price_list import list_prices
@@ -57,8 +58,8 @@ def price_quantiles(items: DataFrame) -> DataFrame:
     # The sketch holds doubles. Some prices are too long for one, so the real ones are looked up.
     key = F.struct(*group).alias("key")
     return (
-        sketched.select("*", key)
-        .join(prices.select(key, price), "key")
+        Lookup(sketched.select("*", key))
+        .attach(prices.select(key, price, "item_id"), ["key"], spread_by=["item_id"])
         .groupBy(*group, "item_count")
         .agg(*[F.min(F.when(as_double == F.col(q), price)).alias(q) for q in QUANTILES])
     )
