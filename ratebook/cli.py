@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from ratebook.jobs import find_jobs
 from ratebook.plans.handover import deliver_warehouse
-from ratebook.plans.refresh import refresh, table_counts
+from ratebook.plans.refresh import refresh, refresh_pending, table_counts
 from ratebook.session import build_session
 from ratebook.sinks.database import Database
 from ratebook.sinks.warehouse import RejectedRowsError, Warehouse
@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = command("refresh", _refresh, "load a run's landed feeds and price them")
     daily.add_argument("--input", required=True, help=_INPUT_HELP)
     daily.add_argument("--subscription", required=True, help="whose catalog to load")
-    daily.add_argument("--run-time", required=True, type=_utc_time, help=_TIME_HELP)
+    daily.add_argument("--run-time", type=_utc_time, help=f"{_TIME_HELP}; else all waiting runs")
     daily.add_argument("--strict", action="store_true", help="fail instead of quarantining")
 
     deliver = command("deliver", _deliver, "copy the published tables to a database")
@@ -94,6 +94,10 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
 def _refresh(args: argparse.Namespace) -> None:
     spark = build_session("ratebook refresh")
+    if args.run_time is None:
+        totals = refresh_pending(spark, args.input, args.warehouse, args.subscription, args.strict)
+        totals.orderBy("run_timestamp", "table_name").show(1_000, truncate=False)
+        return
     warehouse = refresh(
         spark, args.input, args.warehouse, args.subscription, args.run_time, args.strict
     )

@@ -2,13 +2,22 @@
 
 On its own ``from_json`` accepts single quotes, ignores whatever follows the first value, turns an
 object into an array of one, and gives null both for ``null`` and for broken text. The feeds need
-these cases told apart. So the text is parsed inside a frame whose last key is reached only when
-the text was exactly one well-formed value.
+these cases told apart. So the text is parsed inside a frame, whose last key directly follows it
+only if it was exactly one well-formed value.
+
+Spark also rewrites a nested value that it reads as text, such as ``1.50`` to ``1.5``. Where that
+matters the text is *shielded* first: every token is put into a form that no rewriting changes.
 """
 
+import uuid
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratebook.functions.binding import let
+from ratebook.schemas.table import ddl
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -16,16 +25,20 @@ _STRICT = {
 }
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 _ONE_WORD = r'\A\["\w+"\]\z'
-
-
-def _framed(text: Column) -> Column:
-    return F.concat(F.lit('{"_value":'), text, F.lit(',"_complete":true}'))
+# No text can hold the frame's last key, and so pose as the end of the frame.
+_LAST_KEY = f"_{uuid.uuid4().hex}"
+# A key with its colon, a string, a number, or a run of punctuation and literals.
+_TOKEN = rf'{_STRING_LITERAL}(?:\s*+:)?|[-0-9][-+.0-9eE]*+|[^\s"0-9-]++'
+# What rewriting can change: a fraction, an exponent, minus zero, some escapes, and emoji.
+_FRAGILE = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])|\\[u/]|[^\x{0}-\x{FFFF}]"
 
 
 def is_malformed(text: Column) -> Column:
     """Whether there is a text and it is not one well-formed JSON value."""
-    frame = F.from_json(_framed(text), "_complete boolean", _STRICT)
-    return text.isNotNull() & frame["_complete"].isNull()
+    as_member = F.concat(F.lit('{"":'), text, F.lit(f',"{_LAST_KEY}":true}}'))
+    fits_object = F.from_json(as_member, f"{_LAST_KEY} boolean", _STRICT)[_LAST_KEY]
+    fits_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return text.isNotNull() & ~(fits_object & fits_array).eqNullSafe(True)
 
 
 def is_array(text: Column) -> Column:
@@ -33,12 +46,21 @@ def is_array(text: Column) -> Column:
     return text.rlike(r"\A\s*\[") & ~is_malformed(text)
 
 
+def is_object(text: Column) -> Column:
+    """Whether the text is a well-formed JSON object, found without building its values."""
+    return text.rlike(r"\A\s*\{") & ~is_malformed(text)
+
+
 def parse_exactly(text: Column, data_type: str) -> Column:
     """The value of well-formed JSON that fits ``data_type`` throughout, else null."""
-    schema = f"_value {data_type}, _complete boolean, _misfit string"
-    frames = F.array(F.from_json(_framed(text), schema, _STRICT))
-    sound = F.filter(frames, lambda frame: frame["_complete"] & frame["_misfit"].isNull())
-    return F.get(sound, 0)["_value"]
+    framed = F.concat(F.lit('{"_frame":{"":'), text, F.lit(f',"{_LAST_KEY}":null}}}}'))
+
+    def if_sound(parsed: Column) -> Column:
+        is_alone = F.get(F.map_keys(parsed["_frame"]), 1) == _LAST_KEY
+        return F.when(is_alone & parsed["_misfit"].isNull(), parsed["_frame"][""])
+
+    schema = f"_frame map<string, {data_type}>, _misfit string"
+    return let(F.from_json(framed, schema, _STRICT), if_sound)
 
 
 def json_objects(text: Column, fields: str) -> Column:
@@ -60,6 +82,61 @@ def json_objects(text: Column, fields: str) -> Column:
     )
 
 
+def verbatim_objects(text: Column, keys: Collection[str]) -> Column:
+    """Like :func:`json_objects` for fields of text, but other values keep all their characters.
+
+    A string gives its content, and any other value its JSON without white space between tokens.
+    """
+    usual = parse_exactly(text, f"array<struct<{ddl(dict.fromkeys(keys, 'string'))}>>")
+    return F.coalesce(
+        F.when(~text.rlike(_FRAGILE), usual),
+        F.when(is_array(text), shielded_objects(shielded(text), keys)),
+    )
+
+
+def shielded(text: Column) -> Column:
+    """Well-formed JSON with each string and number as a string: ``~`` and its URL-encoded token."""
+
+    def shield(token: Column) -> Column:
+        key = F.url_encode(F.regexp_extract(token, '(?s)"(.*)"', 1))
+        return (
+            F.when(~token.rlike(r'\A["0-9-]'), token)
+            .when(token.endswith(":"), F.concat(F.lit('"'), key, F.lit('":')))
+            .otherwise(F.concat(F.lit('"~'), F.url_encode(token), F.lit('"')))
+        )
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), shield), "")
+
+
+def shielded_string(value: Column) -> Column:
+    """The content of a shielded string that was read as text; null for any other value."""
+    as_list = F.concat(F.lit("["), F.url_decode(F.substr(value, F.lit(2))), F.lit("]"))
+    return F.when(value.startswith("~%22"), F.from_json(as_list, "array<string>")[0])
+
+
+def shielded_objects(text: Column, keys: Collection[str], **lists: Collection[str]) -> Column:
+    """:func:`verbatim_objects` of shielded text. ``lists`` names keys that hold objects in turn."""
+
+    def reveal(value: Column) -> Column:
+        unquoted = F.regexp_replace(value, r'"~([^"]*)"|\A~', "$1")
+        return F.coalesce(shielded_string(value), F.url_decode(unquoted))
+
+    def revealed(found: Column) -> Column:
+        nested = [shielded_objects(found[key], inner).alias(key) for key, inner in lists.items()]
+        return let(
+            F.transform(F.array(*[found[key] for key in keys]), reveal),
+            lambda texts: F.struct(*[texts[i].alias(key) for i, key in enumerate(keys)], *nested),
+        )
+
+    fields = ddl(dict.fromkeys([*keys, *lists], "string"))
+    return F.transform(
+        F.from_json(text, "array<string>"),
+        lambda element: F.when(
+            element.startswith("{"), let(F.from_json(element, fields), revealed)
+        ),
+    )
+
+
 def string_content(variant: Column) -> Column:
     """The content of a JSON string; null for any other JSON value."""
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))

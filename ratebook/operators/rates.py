@@ -18,14 +18,15 @@ _PLAN_COLUMNS = {
 
 def item_field(rate_column: str) -> Column:
     """The field of a price item that fills a column of the rates table."""
-    return F.expr(_field_sql(rate_column))
+    return F.expr(field_sql(rate_column))
 
 
-def _field_sql(rate_column: str) -> str:
+def field_sql(rate_column: str, prefix: str = "") -> str:
+    """The same as SQL, with a prefix before the name of the item's column."""
     if rate_column in _PLAN_COLUMNS:
         position, field = _PLAN_COLUMNS[rate_column]
-        return f"get(savingsplan, {position}).{field}"
-    return rate_column.replace("_", "")
+        return f"get({prefix}savingsplan, {position}).{field}"
+    return prefix + rate_column.replace("_", "")
 
 
 def normalize_items(items: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def normalize_items(items: DataFrame) -> DataFrame:
     """
     fields = items.selectExpr(
         *[name for name in items.columns if name not in ITEM_FIELDS],
-        *[f"{_field_sql(name)} AS {name}" for name in RATE_COLUMNS],
+        *[f"{field_sql(name)} AS {name}" for name in RATE_COLUMNS],
         f"struct({', '.join(ITEM_FIELDS)}) AS source",
     )
     given_types = dict(fields.dtypes)

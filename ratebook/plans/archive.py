@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 
 from ratebook.defaults import RUN_TIME
 from ratebook.functions.values import read_value, time_literal
+from ratebook.operators.faults import fault, fault_list
 from ratebook.operators.page_links import missing_pages
 from ratebook.operators.projection import record
+from ratebook.operators.rates import field_sql
 from ratebook.operators.runs import in_runs
 from ratebook.operators.sizing import spread
 from ratebook.plans.concurrency import run_together
+from ratebook.plans.landed import report_documents
 from ratebook.schemas import inputs
+from ratebook.schemas.catalog import UNREADABLE_EXPORTS
+from ratebook.schemas.rates import RATE_COLUMNS, UNREADABLE_PAGES
+from ratebook.schemas.table import DECIMAL
 from ratebook.sinks.warehouse import Warehouse
-from ratebook.sources.exports import export_records
-from ratebook.sources.inputs import read_input
-from ratebook.sources.pages import page_items, page_summaries
+from ratebook.sources.exports import read_exports
+from ratebook.sources.landing import LandedRun
+from ratebook.sources.pages import page_entries, unreadable_pages
 
 RECORDS, ITEMS, MANIFESTS = (
     replace(table, partition_by="run_ts")
@@ -25,25 +31,28 @@ RECORDS, ITEMS, MANIFESTS = (
 )
 
 
-def typed_items(pages: DataFrame) -> DataFrame:
-    """The pages' items in the archive's types. None is rejected; an unreadable value is null."""
+def typed_items(entries: DataFrame) -> DataFrame:
+    """Items fresh from a page in the archive's types, with their ``faults`` and ``source``.
+
+    The archive could hold an unreadable number or boolean only as a null, which later loads would
+    take for a missing one. So an item is faulty if a load would reject it for such a value.
+    """
 
     def typed_plan(plan: Column) -> Column:
         fields = {name: read_value(plan[name], kind) for name, kind in inputs.PLAN_FIELDS.items()}
         return F.when(plan.isNotNull(), record(**fields))
 
+    def if_lost(name: str) -> str:
+        given, kept = field_sql(name, "source."), field_sql(name)
+        return fault(name, unreadable=f"{given} IS NOT NULL AND {kept} IS NULL")
+
     scalars = {key.lower(): kind for key, kind in inputs.ITEM_KEYS.items() if kind != "string"}
     typed = {name: read_value(F.col(name), kind) for name, kind in scalars.items()}
-    plans = F.transform("savingsplan", typed_plan)
-    return page_items(pages, "landed_at").withColumns({**typed, "savingsplan": plans})
-
-
-def manifest_if_complete(exports: DataFrame, pages: DataFrame, crawls: DataFrame) -> DataFrame:
-    """One row with the last landing as ``completed_at``; none if a feed or a page is missing."""
-    is_complete = not (exports.isEmpty() or pages.isEmpty())
-    is_complete = is_complete and missing_pages(page_summaries(pages), crawls).isEmpty()
-    landings = exports.select("landed_at").union(pages.select("landed_at"))
-    return landings.agg(F.max("landed_at").alias("completed_at")).where(F.lit(is_complete))
+    source = F.struct("page_id", "item_index", *inputs.ITEM_FIELDS)
+    faults = [if_lost(name) for name, kind in RATE_COLUMNS.items() if kind in (DECIMAL, "boolean")]
+    return entries.withColumns(
+        {**typed, "savingsplan": F.transform("savingsplan", typed_plan), "source": source}
+    ).withColumn("faults", fault_list(faults))
 
 
 def archive_run(
@@ -51,26 +60,37 @@ def archive_run(
 ) -> DataFrame:
     """Add a landed run's records and items to the archive, uncleaned, and count them there.
 
-    The run is announced by a manifest only if no page is missing. Archiving it again, as after
-    fetching such pages, replaces its rows.
+    Items that the archive cannot hold faithfully are quarantined, and unreadable documents listed.
+    A manifest announces the run only if every export is readable and no page is missing. Archiving
+    it again, as after mending those, replaces its rows.
     """
-    landed = (inputs.SKU_EXPORTS, inputs.PRICE_PAGES, inputs.PRICE_CRAWLS)
-    exports, pages, crawls = (read_input(spark, data_dir, table) for table in landed)
     labels = dict.fromkeys(("sku_path", "price_path"), F.lit(data_dir))
 
     def of_run(rows: DataFrame) -> DataFrame:
         return rows.withColumns({"run_ts": time_literal(run_time), **labels})
 
-    records = of_run(export_records(spread(exports, "export_id"), "landed_at"))
-    items = of_run(typed_items(spread(pages, "page_id")))
+    def archive_catalog() -> bool:
+        records, unreadable = read_exports(run.exports)
+        edition.append(RECORDS, of_run(records), new_id="record_id")
+        report_documents(edition, UNREADABLE_EXPORTS, unreadable, run_time)
+        return unreadable.isEmpty() and not run.exports.isEmpty()
+
+    def archive_prices() -> bool:
+        items = typed_items(page_entries(spread(run.pages, "page_id"), "landed_at"))
+        summaries = edition.load(ITEMS, of_run(items), new_id="item_id", aside="summary")
+        report_documents(edition, UNREADABLE_PAGES, unreadable_pages(summaries), run_time)
+        return missing_pages(summaries, run.crawls).isEmpty() and not summaries.isEmpty()
+
     with Warehouse(spark, output_dir).update() as edition:
-        edition.clear(RECORDS, ITEMS, MANIFESTS, partitions=[run_time])
-        run_together(
-            spark,
-            lambda: edition.append(RECORDS, records, new_id="record_id"),
-            lambda: edition.append(ITEMS, items, new_id="item_id"),
-            lambda: edition.append(MANIFESTS, of_run(manifest_if_complete(exports, pages, crawls))),
-        )
+        run = LandedRun.find(edition, data_dir, run_time)
+        findings = ITEMS.rejects, UNREADABLE_EXPORTS, UNREADABLE_PAGES
+        edition.clear(RECORDS, ITEMS, MANIFESTS, *findings, partitions=[run_time])
+        run.claim(edition)
+        if all(run_together(spark, archive_catalog, archive_prices)):
+            landings = run.exports.select("landed_at").union(run.pages.select("landed_at"))
+            edition.append(
+                MANIFESTS, of_run(landings.agg(F.max("landed_at").alias("completed_at")))
+            )
 
     record_count, item_count, manifest_count = (
         in_runs(edition.read(table), [run_time]).agg(

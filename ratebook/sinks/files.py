@@ -21,6 +21,10 @@ class Location:
     def __truediv__(self, child: str) -> "Location":
         return Location(self._spark, f"{self}/{child}")
 
+    def in_full(self) -> str:
+        """The path with its scheme and from the root, however it was spelt."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)

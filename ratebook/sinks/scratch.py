@@ -20,7 +20,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return str(Location(spark, shared).new_temporary_folder())
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once into scratch space and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors. It also gives Spark the
@@ -28,7 +28,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -246,21 +246,33 @@ class Edition:
         self._tables[table.name]["folders"] = []
         self.append(table, rows.hint("rebalance", *by_partition))
 
-    def load(self, table: Table, normalized: DataFrame, strict: bool = False) -> None:
+    def load(
+        self,
+        table: Table,
+        normalized: DataFrame,
+        strict: bool = False,
+        new_id: str = "id",
+        aside: str | None = None,
+    ) -> DataFrame | None:
         """In one pass, append sound rows to the table and faulty ones to its quarantine.
 
-        Every row gets an ``id`` that is unique in the table. With ``strict``, one faulty row
-        raises :class:`RejectedRowsError`.
+        Every row gets a ``new_id`` that is unique in the table. With ``strict``, one faulty row
+        raises :class:`RejectedRowsError`. Rows that have a struct in the column ``aside`` belong to
+        neither table; the same pass sets them aside, and their structs' fields are returned.
         """
         folder, counts = _new_folder(table), Observation()
-        source_json = F.when(is_rejected(), F.to_json("source"))
-        with self._numbered(table, normalized, "id") as numbered:
-            routed = (
-                _conform(numbered.withColumn("source_json", source_json), table.rejects)
-                .observe(counts, F.count("*").alias("all"), F.count_if(is_rejected()).alias("bad"))
-                .withColumn("outcome", F.when(is_rejected(), "rejected").otherwise("accepted"))
-            )
-            self._write(table, routed, folder, "outcome")
+        carried, outcome = [aside] if aside else [], F.col("outcome")
+        routing = {
+            "source_json": F.when(is_rejected(), F.to_json("source")),
+            "outcome": F.when(F.isnotnull(aside) if aside else F.lit(False), "aside")
+            .when(is_rejected(), "rejected")
+            .otherwise("accepted"),
+        }
+        with self._numbered(table, normalized, new_id) as numbered:
+            routed = _conform(numbered.withColumns(routing), table.rejects, "outcome", *carried)
+            total, bad = F.count_if(outcome != "aside"), F.count_if(outcome == "rejected")
+            counted = routed.observe(counts, total.alias("all"), bad.alias("bad"))
+            self._write(table, counted, folder, "outcome")
 
         summary = f"{counts.get['bad']} of {counts.get['all']} rows for {table.name} are rejected"
         if strict and counts.get["bad"]:
@@ -268,6 +280,10 @@ class Edition:
         _log.info(summary)
         self._register(table, f"{folder}/outcome=accepted")
         self._register(table.rejects, f"{folder}/outcome=rejected")
+        if not aside:
+            return None
+        written = self.spark.read.schema(routed.schema).parquet(str(self._root / folder))
+        return written.where(outcome == "aside").select(f"{aside}.*")
 
     def publish(self) -> None:
         """Make this state the one that readers see."""
@@ -305,8 +321,9 @@ def _new_folder(table: Table) -> str:
     return f"{table.name}/write={uuid.uuid4()}"
 
 
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.selectExpr(*[f"CAST({n} AS {kind}) AS {n}" for n, kind in table.columns.items()])
+def _conform(rows: DataFrame, table: Table, *carried: str) -> DataFrame:
+    typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
+    return rows.selectExpr(*typed, *carried)
 
 
 def _partition_of(folder: str) -> datetime:

@@ -1,5 +1,10 @@
-"""Streams that load documents and price deliveries as they arrive."""
+"""Streams that load documents and price deliveries as they arrive.
 
+An ingest stream reads the run's own folder of the landing area, or else the area itself. It has one
+checkpoint for each folder, so a file is loaded once, under the run that was open when it came.
+"""
+
+import hashlib
 from datetime import datetime
 from functools import reduce
 
@@ -7,17 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.defaults import RUN_TIME, SUBSCRIPTION
-from ratebook.operators.runs import distinct_runs
+from ratebook.operators.runs import distinct_runs, in_runs
 from ratebook.plans.history import put_archived_snapshots
 from ratebook.plans.landed import CATALOG_TABLES, append_exports, append_pages
 from ratebook.schemas.inputs import DELIVERIES, PRICE_PAGES, SKU_EXPORTS
 from ratebook.schemas.matrix import HISTORY
 from ratebook.schemas.rates import RATES_FROM_PAGES
+from ratebook.sinks.files import Location
 from ratebook.sinks.warehouse import Edition, Warehouse
-from ratebook.sources.inputs import stream_input
+from ratebook.sources.inputs import read_input, stream_input
+from ratebook.sources.landing import run_folder
 from ratebook.streaming.runner import Pace, follow, publish_batches
 
 
+def _stream_name(spark: SparkSession, feed: str, folder: str, subscription: str = "") -> str:
+    source = repr((Location(spark, folder).in_full(), subscription))
+    return f"{feed}_{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def stream_rates_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -32,9 +44,10 @@ def stream_rates_ingest(
     def load(edition: Edition, pages: DataFrame) -> None:
         append_pages(edition, pages, run_time)
 
-    arrivals = stream_input(spark, data_dir, PRICE_PAGES, pace.files_per_batch)
-    publish_batches(arrivals, warehouse, f"rates_{run_time:%Y%m%dT%H%M%S%f}", load, pace)
-    return warehouse.read(RATES_FROM_PAGES).drop("id")
+    folder = run_folder(spark, data_dir, run_time)
+    arrivals = stream_input(spark, folder, PRICE_PAGES, pace.files_per_batch)
+    publish_batches(arrivals, warehouse, _stream_name(spark, "rates", folder), load, pace)
+    return in_runs(warehouse.read(RATES_FROM_PAGES), [run_time], "run_timestamp").drop("id")
 
 
 def stream_catalog_ingest(
@@ -52,8 +65,10 @@ def stream_catalog_ingest(
     def load(edition: Edition, exports: DataFrame) -> None:
         append_exports(edition, exports, subscription, run_time)
 
-    arrivals = stream_input(spark, data_dir, SKU_EXPORTS, pace.files_per_batch)
-    publish_batches(arrivals, warehouse, f"catalog_{run_time:%Y%m%dT%H%M%S%f}", load, pace)
+    folder = run_folder(spark, data_dir, run_time)
+    arrivals = stream_input(spark, folder, SKU_EXPORTS, pace.files_per_batch)
+    name = _stream_name(spark, "catalog", folder, subscription)
+    publish_batches(arrivals, warehouse, name, load, pace)
 
     edition = warehouse.current()
     routes = [
@@ -63,11 +78,16 @@ def stream_catalog_ingest(
             F.lit(table.name).alias("table_name"),
             "name",
             F.lit(accepted).alias("accepted"),
+            "run_timestamp",
         )
         for table in CATALOG_TABLES
         for accepted in (True, False)
     ]
-    return reduce(DataFrame.union, routes)
+    own_exports = read_input(spark, folder, SKU_EXPORTS).where(
+        F.col("subscriptionid") == subscription
+    )
+    of_run = in_runs(reduce(DataFrame.union, routes), [run_time], "run_timestamp")
+    return of_run.join(own_exports, "export_id", "left_semi").drop("run_timestamp")
 
 
 def stream_price_history(

@@ -6,7 +6,7 @@ from ratebook.reports.rates.versions import rate_changes
 from ratebook.schemas.inputs import ITEM_FIELDS, PRICE_CRAWLS, PRICE_ITEMS, PRICE_PAGES, SKU_EXPORTS
 from ratebook.streaming.ingest import stream_price_history
 from tests.builders import crawl, day, export, frame, page, plans, price_item, sku_record
-from tests.support import assert_same_rows, values
+from tests.support import assert_matches_statement, assert_same_rows, values
 
 
 def test_items_come_back_as_they_were_served(spark, data, warehouse, output_dir):
@@ -18,17 +18,35 @@ def test_items_come_back_as_they_were_served(spark, data, warehouse, output_dir)
     data.add(PRICE_PAGES, [page([*items, price_item("on request")])])
     archive_run(spark, data.path, output_dir)
 
-    expected = frame(spark, PRICE_ITEMS, [*items, price_item(None)]).select(*ITEM_FIELDS)
+    expected = frame(spark, PRICE_ITEMS, items).select(*ITEM_FIELDS)
     assert_same_rows(warehouse.read(PRICE_ITEMS).select(*ITEM_FIELDS).collect(), expected.collect())
+    [rejected] = warehouse.read("price_items_rejects").collect()
+    assert rejected.faults == "unit_price: unreadable; " and "on request" in rejected.source_json
+
+
+def test_the_archive_gives_the_matrix_that_the_refresh_gives(spark, any_dir, output_dir):
+    archive_run(spark, any_dir, output_dir)
+    assert_matches_statement(vm_price_matrix(spark, output_dir), "refresh_all", any_dir)
+
+
+def test_an_unreadable_export_is_listed_and_holds_the_manifest_back(
+    spark, data, warehouse, output_dir
+):
+    data.add(SKU_EXPORTS, [export([sku_record()]), export('[{"name": "cut o')])
+    data.add(PRICE_PAGES, [page([price_item()]), page("<html>", "stray")])
+    archive_run(spark, data.path, output_dir)
+    assert warehouse.read("deliveries").isEmpty()
+    for findings in ("unreadable_exports", "unreadable_pages"):
+        assert values(warehouse.read(findings), "reason") == ["malformed"]
 
 
 def test_a_run_is_announced_once_its_pages_are_complete(spark, data, warehouse, output_dir):
     data.add(SKU_EXPORTS, [export([sku_record()])])
     data.add(PRICE_CRAWLS, [crawl()])
-    first_run = data.add(PRICE_PAGES, [page([price_item(2)])])
+    data.add(PRICE_PAGES, [page([price_item(2)])])
     archive_run(spark, data.path, output_dir, day(22))
 
-    first_run.unlink()
+    data.add(SKU_EXPORTS, [export([sku_record()])])
     data.add(PRICE_PAGES, [page([price_item(3)], link="second")])
     archive_run(spark, data.path, output_dir, day(23))
     assert values(warehouse.read("deliveries"), "run_ts") == [day(22)]

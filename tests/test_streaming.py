@@ -81,12 +81,20 @@ def test_a_version_is_appended_only_when_first_seen(spark, data, output_dir):
     assert values(versions, "unitprice") == [1, 2, 3]
 
 
+def test_a_second_subscription_loads_its_own_records(spark, data, output_dir):
+    data.add(SKU_EXPORTS, [export([sku_record(name)], subscriptionid=name) for name in "ab"])
+    for name in "aba":
+        assert values(
+            ingest.stream_catalog_ingest(spark, data.path, output_dir, name), "name"
+        ) == [name]
+
+
 def test_runs_of_the_rates_stream_stay_apart(spark, data, warehouse, output_dir):
     for number in (22, 23):
-        files = [data.add(PRICE_PAGES, [page([price_item(number)])]) for _ in range(2)]
-        ingest.stream_rates_ingest(spark, data.path, output_dir, day(number), Pace(None, 1))
-        for file in files:
-            file.unlink()
+        for _ in range(2):
+            data.add(PRICE_PAGES, [page([price_item(number)])])
+        own = ingest.stream_rates_ingest(spark, data.path, output_dir, day(number), Pace(None, 1))
+        assert values(own, "unit_price") == [number] * 2
     rates = warehouse.read("rates")
     assert values(rates, "run_timestamp", "unit_price") == [(day(22), 22)] * 2 + [(day(23), 23)] * 2
     assert len(set(values(rates, "id"))) == 4
