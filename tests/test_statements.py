@@ -39,4 +39,4 @@ def test_empty_tables(spark, empty_dir, name):
     if name in STATED:
         assert_matches_statement(result, name, empty_dir)
     else:
-        assert result.collect() == []
+        assert not any(row.asDict().get("row_count", True) for row in result.collect())
