@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from ratebook.defaults import SUBSCRIPTION
 from ratebook.functions.json_text import json_strings
+from ratebook.functions.prices import CONSUMPTION
 from ratebook.functions.values import NULL_MARKER
 from ratebook.operators.capabilities import once_per_list, with_capabilities
 from ratebook.operators.catalog import listings, records_of
-from ratebook.operators.joins import salted_join
+from ratebook.operators.faults import accepted
+from ratebook.operators.joins import Lookup, salted_join
+from ratebook.operators.matrix import archived_matrix
 from ratebook.operators.projection import one_row_each
+from ratebook.operators.rates import normalize_items
 from ratebook.schemas.catalog import DISKS, HOSTS, VIRTUAL_MACHINES, Resource
-from ratebook.schemas.inputs import SKU_RECORDS
+from ratebook.schemas.inputs import PRICE_ITEMS, SKU_RECORDS
 from ratebook.sinks.scratch import materialize
 from ratebook.sources.inputs import read_input
 
@@ -59,6 +63,46 @@ def host_packing(spark: SparkSession, data_dir: str, subscription: str = SUBSCRI
     return pack_hosts(read_input(spark, data_dir, SKU_RECORDS), subscription)
 
 
+def break_even_points(records: DataFrame, items: DataFrame, subscription: str) -> DataFrame:
+    """The pairs of :func:`pack_hosts` in which both host and VM have a positive hourly price.
+
+    A host costs its highest consumption rate, and a VM its Linux on-demand price in the matrix.
+    ``break_even_vms`` is the fewest VMs that cost as much as the host, or null if so many do not
+    fit.
+    """
+    host_rates = accepted(normalize_items(items.where(F.col("type") == CONSUMPTION)))
+    quotes = {
+        "host": host_rates.select("run_timestamp", "arm_region_name", "arm_sku_name", "unit_price"),
+        "vm": archived_matrix(records, items, subscription).select(
+            "run_timestamp", "location", "name", "linux_on_demand_cost"
+        ),
+    }
+    pairs = pack_hosts(records, subscription).drop("spare_vcpus")
+    priced = pairs
+    for side, rows in quotes.items():
+        keys, price = ["run_ts", "location", f"{side}_name"], f"{side}_price"
+        highest = rows.toDF(*keys, price).groupBy(*keys).agg(F.max(price).alias(price))
+        prices = Lookup(highest.where(F.col(price) > 0))
+        priced = prices.attach(priced, keys, spread_by=["host_name", "vm_name"])
+
+    fewest = "host_price DIV vm_price + INT(host_price % vm_price > 0)"
+    return priced.selectExpr(
+        *pairs.columns,
+        "host_price",
+        "vm_price",
+        "DOUBLE(host_price) / vms_per_host AS full_host_cost_per_vm",
+        f"IF(vms_per_host * vm_price >= host_price, INT({fewest}), NULL) AS break_even_vms",
+    )
+
+
+def host_break_even(
+    spark: SparkSession, data_dir: str, subscription: str = SUBSCRIPTION
+) -> DataFrame:
+    """Tell from how many VMs of a size a dedicated host costs no more than they do on demand."""
+    records, items = (read_input(spark, data_dir, table) for table in (SKU_RECORDS, PRICE_ITEMS))
+    return break_even_points(records, items, subscription)
+
+
 def smallest_disks(
     records: DataFrame, subscription: str, needs: Sequence[tuple[int, int]] = DISK_NEEDS
 ) -> DataFrame:

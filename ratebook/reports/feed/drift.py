@@ -14,12 +14,15 @@ from ratebook.operators.sizing import spread
 from ratebook.schemas.inputs import ITEM_KEYS, PRICE_PAGES, RECORD_KEYS, SKU_EXPORTS
 from ratebook.sources.inputs import read_input
 
+# Keys that only some kinds of price item have.
+_OPTIONAL_KEYS = ("reservationTerm", "savingsPlan")
+
 
 def drifted_keys(exports: DataFrame, pages: DataFrame) -> DataFrame:
     """Per feed, each key that is ``unknown`` to its load or ``missing`` from some entries.
 
     An entry is a record or item that holds a JSON object. ``example_id`` names an export or page
-    in which to look.
+    in which to look. The keys that only reservations or savings plans need are never missing.
     """
     body = F.col("body")
     records = parse_exactly(body, "array<string>")
@@ -38,9 +41,10 @@ def _drift(
         .agg(F.count("*").alias("entry_count"), F.min(document_id).alias("example_id"))
     )
     known = F.lit(list(known_keys))
+    required = F.lit([key for key in known_keys if key not in _OPTIONAL_KEYS])
     differences = [
         {"drift_kind": "unknown", "drifted": F.array_except("keys", known)},
-        {"drift_kind": "missing", "drifted": F.array_except(known, "keys")},
+        {"drift_kind": "missing", "drifted": F.array_except(required, "keys")},
     ]
     return (
         layouts.select("*", one_row_each(differences))

@@ -33,4 +33,5 @@ SELECT
     min(document_id) AS example_id
 FROM compared
 WHERE list_contains(known_keys, key_name) <> list_contains(given_keys, key_name)
+    AND NOT (feed = 'prices' AND key_name IN ('reservationTerm', 'savingsPlan'))
 GROUP BY ALL

@@ -21,14 +21,12 @@ from ratebook.schemas.matrix import OFFER, PURCHASE_MODELS, SYSTEMS
 from ratebook.sources.inputs import read_input
 
 _RUN_OFFER = ["run_timestamp", *OFFER]
-# Each purchase model, and the one that it should not cost more than.
-_CEILINGS = {
-    "spot_cost": "on_demand_cost",
-    "savings_price_1_year": "on_demand_cost",
-    "savings_price_3_years": "savings_price_1_year",
-    "reservation_1_year": "on_demand_cost",
-    "reservation_3_years": "reservation_1_year",
-}
+# Pairs of a purchase model and one that it should not cost more than.
+_CEILINGS = (
+    *[(model, "on_demand_cost") for model in PURCHASE_MODELS if model != "on_demand_cost"],
+    ("savings_price_3_years", "savings_price_1_year"),
+    ("reservation_3_years", "reservation_1_year"),
+)
 
 
 def winning_items(records: DataFrame, items: DataFrame, subscription: str) -> DataFrame:
@@ -104,7 +102,7 @@ def inverted_prices(matrix: DataFrame) -> DataFrame:
     pairs = [
         (f"{system}_{model}", f"{system}_{ceiling}")
         for system in SYSTEMS
-        for model, ceiling in _CEILINGS.items()
+        for model, ceiling in _CEILINGS
     ]
     per_pair = one_row_each(
         {

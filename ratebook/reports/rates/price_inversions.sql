@@ -8,8 +8,7 @@ SELECT
     high.cost AS ceiling_price
 FROM prices AS low
 JOIN prices AS high USING (run_timestamp, name, location)
-WHERE low.cost > high.cost AND ceiling_name = CASE
-    WHEN low.purchase_model = 'on_demand_cost' THEN 'windows_on_demand_cost'
-    WHEN suffix(measure_name, '3_years') THEN replace(measure_name, '3_years', '1_year')
-    ELSE low.os || '_on_demand_cost'
-END
+WHERE low.cost > high.cost AND ceiling_name IN (
+    if(low.purchase_model = 'on_demand_cost', 'windows', low.os) || '_on_demand_cost',
+    replace(measure_name, '3_years', '1_year')
+)

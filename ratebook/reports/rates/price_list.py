@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratebook.defaults import CURRENCY
 from ratebook.functions.prices import CONSUMPTION
 from ratebook.operators.joins import lookup_table
+from ratebook.operators.projection import one_row_each
 from ratebook.schemas.inputs import PRICE_ITEMS
 from ratebook.sources.inputs import read_input
 
@@ -22,18 +23,37 @@ def list_prices(items: DataFrame, currency: str = CURRENCY) -> DataFrame:
 
 
 def rollup_prices(items: DataFrame) -> DataFrame:
-    """Counts and price ranges per run (level 0), family (1), service (2) and region (3)."""
-    groupings = [["run_ts", *_LEVELS[:depth]] for depth in range(len(_LEVELS) + 1)]
+    """Counts and price ranges per run (level 0), family (1), service (2) and region (3).
+
+    The items are aggregated first, by region and meter and by region and product. Only those rows
+    are rolled up, and at each level they give one row for each distinct meter or product.
+    """
+    is_meter = F.col("is_meter")
+    ids = [
+        {"is_meter": True, "id": F.col("meterid")}, {"is_meter": False, "id": F.col("productid")}
+    ]
+    per_id = ["run_ts", "is_meter", "id"]
+    extremes = F.min("lowest_price").alias("lowest_price"), F.max(
+        "highest_price"
+    ).alias("highest_price")
     return (
         list_prices(items)
-        .groupingSets(groupings, "run_ts", *_LEVELS)
+        .withColumns(dict.fromkeys(["lowest_price", "highest_price"], F.col("unitprice")))
+        .select("*", one_row_each(ids))
+        .groupBy(*per_id, *_LEVELS)
+        .agg(F.count_if(is_meter).alias("item_count"), *extremes)
+        .groupingSets([[*per_id, *_LEVELS[:n]] for n in range(len(_LEVELS) + 1)], *per_id, *_LEVELS)
         .agg(
             (len(_LEVELS) - F.bit_count(F.grouping_id())).alias("detail_level"),
-            F.count("*").alias("item_count"),
-            F.countDistinct("meterid").alias("meter_count"),
-            F.countDistinct("productid").alias("product_count"),
-            F.min("unitprice").alias("lowest_price"),
-            F.max("unitprice").alias("highest_price"),
+            F.sum("item_count").alias("item_count"),
+            *extremes,
+        )
+        .groupBy("run_ts", "detail_level", *_LEVELS)
+        .agg(
+            F.sum("item_count").alias("item_count"),
+            F.count_if(is_meter & F.isnotnull("id")).alias("meter_count"),
+            F.count_if(~is_meter & F.isnotnull("id")).alias("product_count"),
+            *extremes,
         )
         .select(
             "run_ts",

@@ -8,12 +8,15 @@ from ratebook.operators.catalog import normalize_records, records_of
 from ratebook.operators.faults import accepted
 from ratebook.operators.joins import lookup_table
 from ratebook.operators.matrix import archived_matrix
+from ratebook.operators.ranking import in_order
 from ratebook.operators.rates import normalize_items
 from ratebook.operators.runs import in_runs
+from ratebook.plans.handover import matrix_sort
 from ratebook.reports.feed.pages import page_chain_check
 from ratebook.reports.history.presence import offer_lifecycle
 from ratebook.reports.market.sizes import unit_cost_ranking
 from ratebook.reports.rates.classification import price_conflicts
+from ratebook.reports.rates.price_list import service_price_rollup
 from ratebook.reports.rates.versions import rate_changes
 from ratebook.schemas.catalog import VIRTUAL_MACHINES
 from ratebook.schemas.inputs import PRICE_ITEMS, PRICE_PAGES, SKU_RECORDS
@@ -61,6 +64,19 @@ def test_the_matrix_aggregates_before_it_joins(spark, stock_dir, plan):
     assert set(steps[join + 1 :]) <= {"Project", "AdaptiveSparkPlan"}
 
 
+def test_the_rollup_aggregates_before_its_only_expansion(spark, stock_dir, plan):
+    steps = operators(plan(service_price_rollup(spark, stock_dir)))
+    assert steps.count("Expand") == 1 and "Exchange" in steps[: steps.index("Expand")]
+
+
+def test_sheets_are_sorted_once_and_ranked_without_a_shuffle(
+    spark, stock_dir, plan, no_automatic_broadcast
+):
+    sorting = operators(plan(in_order(read_input(spark, stock_dir, HISTORY), ["location"])))
+    assert sorting.count("Exchange") == sorting.count("Sort") == 1
+    assert not {"Exchange", "Sort", "Window"} & set(operators(plan(matrix_sort(spark, stock_dir))))
+
+
 def test_the_top_five_are_cut_before_the_shuffle(spark, stock_dir, plan):
     steps = " ".join(operators(plan(unit_cost_ranking(spark, stock_dir))))
     assert "WindowGroupLimit Exchange" in steps
