@@ -59,22 +59,21 @@ def count_shared_keys(rows: DataFrame, key_lists: KeyLists, n_keys: int) -> Data
                 }
             )
 
-    def count_in_range(dealt: pa.Table) -> pa.Table:
+    def owners_of_shared(dealt: pa.Table) -> pa.Table:
         keys, owners = (pc.list_flatten(dealt[name]).to_numpy() for name in ("keys", "owners"))
         in_order = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
         keys = in_order >> 32
         is_shared = keys == _KNOWN_SHARED
         is_shared[1:] |= keys[1:] == keys[:-1]
         is_shared[:-1] |= keys[1:] == keys[:-1]
-        counted = np.unique(owners[in_order[is_shared] & _LOW_BITS], return_counts=True)
-        return pa.table(list(counted), ["doc_id", "n_shared"])
+        return pa.table({"doc_id": owners[np.sort(in_order[is_shared] & _LOW_BITS)]})
 
     return (
         rows.mapInArrow(deal, "range long, keys array<int>, owners array<long>")
         .groupBy("range")
-        .applyInArrow(count_in_range, "doc_id long, n_shared long")
+        .applyInArrow(owners_of_shared, "doc_id long")
         .groupBy("doc_id")
-        .agg(F.sum("n_shared").alias("n_shared"))
+        .agg(F.count("*").alias("n_shared"))
     )
 
 
