@@ -62,8 +62,8 @@ def near_duplicate_groups(
 
     def sketch_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in chunks(batches):
-            made = Sketches.of(TokenSets.of_texts(chunk["text"], shingle_words), min_percent)
-            yield chunk["doc_id"].take(made.owners), made.keys
+            made = Sketches(TokenSets.of_texts(chunk["text"], shingle_words), min_percent)
+            yield chunk["doc_id"].take(made.owners), made.keys()
 
     suspects = materialize(
         members.where(F.col("doc_id") == F.col("leader"))
@@ -97,7 +97,7 @@ def _profiles(texts: DataFrame, min_percent: int, shingle_words: int) -> DataFra
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             sets = TokenSets.of_texts(chunk["text"], shingle_words)
-            made = Sketches.of(sets, min_percent)
+            made = Sketches(sets, min_percent)
             spare = sets.sizes.copy()
             np.minimum.at(spare, made.owners, made.spare)
             own = {"n_shingles": sets.sizes, "fingerprint": sets.fingerprints(), "spare": spare}
@@ -124,5 +124,6 @@ def _sets_of(wanted: DataFrame, texts: DataFrame, shingle_words: int) -> DataFra
     return (
         texts.mapInArrow(sets, "doc_id long, version long, tokens array<long>")
         .join(wanted, list(IDENTITY), "left_semi")
+        .dropDuplicates(list(IDENTITY))
         .drop("version")
     )

@@ -64,59 +64,58 @@ class TokenSets:
         return [xxh3_128_digest(self.tokens[a:b]) for a, b in pairwise(bounds_of(self.sizes))]
 
 
-@dataclass(frozen=True)
 class Sketches:
-    """The sketches of some sets, one for each band that a set takes part in; none if it is empty."""
-
-    owners: np.ndarray
-    bands: np.ndarray
-    bits: pa.ListArray
-    keys: pa.ListArray
-    spare: np.ndarray
-    """A similar set in that band shares more keys than this, so any so many can be left out."""
+    """The sketches of some sets, for finding those with a Jaccard similarity of so many percent.
 
-    @classmethod
-    def of(cls, sets: TokenSets, min_percent: int) -> "Sketches":
-        """Sketch the sets for finding those with a Jaccard similarity of so many percent."""
+    A set has one for each band that it takes part in, and none if it is empty. Each has its set in
+    ``owners``, its band in ``bands``, and a number in ``spare``: a similar set in that band shares
+    more keys than that, so any so many can be left out.
+    """
 
+    def __init__(self, sets: TokenSets, min_percent: int):
         def max_difference(sizes: np.ndarray) -> np.ndarray:
             return sizes * (100 - min_percent) // min_percent
 
         lowest, highest = _band(-(-sets.sizes * min_percent // 100)), _band(sets.sizes)
-        owners, steps = enumerate_runs((highest - lowest + 1) * (sets.sizes > 0))
-        bands, sizes = lowest[owners] + steps, sets.sizes[owners]
-        largest = (2 << bands) - 1
+        self.owners, steps = enumerate_runs((highest - lowest + 1) * (sets.sizes > 0))
+        self.bands, sizes = lowest[self.owners] + steps, sets.sizes[self.owners]
+        largest = (2 << self.bands) - 1
         wanted = _BLOCKS_PER_DIFFERENCE * max_difference(largest) + _EXTRA_BLOCKS
-        n_words = np.ceil(wanted / _BLOCKS_PER_WORD).astype(np.int64)
-        n_blocks = n_words * _BLOCKS_PER_WORD
+        self._n_blocks = np.ceil(wanted / _BLOCKS_PER_WORD).astype(np.int64) * _BLOCKS_PER_WORD
+        self._first_block = bounds_of(self._n_blocks)
 
+        shift = bounds_of(sets.sizes)[self.owners] - bounds_of(sizes)[:-1]
+        self._tokens = sets.tokens[np.arange(sizes.sum()) + np.repeat(shift, sizes)]
         # The leading bits choose the block, so sorted tokens fill the blocks in order.
-        sketch, place = enumerate_runs(sizes)
-        tokens = sets.tokens[bounds_of(sets.sizes)[owners][sketch] + place]
-        first_block = bounds_of(n_blocks)
-        block = first_block[sketch] + ((tokens >> 32).view(np.int64) * n_blocks[sketch] >> 32)
-        firsts = np.flatnonzero(np.diff(block, prepend=-1))
-        filled = block[firsts]
-
-        bits, digests = np.zeros(first_block[-1], np.uint16), np.zeros(first_block[-1], np.uint64)
-        bits[filled] = np.bitwise_xor.reduceat(np.uint64(1) << tokens % _BLOCK_BITS, firsts)
-        digests[filled] = np.bitwise_xor.reduceat(tokens, firsts)
-
-        n_filled = np.diff(np.searchsorted(filled, first_block))
-        surplus = n_filled - max_difference(np.minimum(sizes, largest))
-        has_key = np.repeat(surplus <= 0, n_blocks)
-        has_key[filled] = True
+        block = (self._tokens >> 32).view(np.int64) * np.repeat(self._n_blocks, sizes) >> 32
+        block += np.repeat(self._first_block[:-1], sizes)
+        self._first_token = np.flatnonzero(np.diff(block, prepend=-1) > 0)
+        self._filled = block[self._first_token]
+
+        self._n_filled = np.diff(np.searchsorted(self._filled, self._first_block))
+        surplus = self._n_filled - max_difference(np.minimum(sizes, largest))
+        self._is_sparse = surplus <= 0
+        self.spare = np.maximum(surplus - 1, 0)
+
+    def bits(self) -> pa.ListArray:
+        """Each sketch as 64-bit words."""
+        blocks = self._xor_by_block(np.uint64(1) << self._tokens % _BLOCK_BITS).astype(np.uint16)
+        return as_lists(blocks.view(np.int64), self._n_blocks // _BLOCKS_PER_WORD)
+
+    def keys(self) -> pa.ListArray:
+        """The keys of each sketch's blocks, which cover the band and the block's number too."""
+        has_key = np.repeat(self._is_sparse, self._n_blocks)
+        has_key[self._filled] = True
         keyed = np.flatnonzero(has_key)
-        n_keys = np.where(surplus <= 0, n_blocks, n_filled)
-        band_and_block = keyed + np.repeat((bands << 40) - first_block[:-1], n_keys)
-        keys = scramble(digests[keyed] ^ band_and_block.view(np.uint64))
-        return cls(
-            owners=owners,
-            bands=bands,
-            bits=as_lists(bits.view(np.int64), n_words),
-            keys=as_lists(keys.view(np.int64), n_keys),
-            spare=np.maximum(surplus - 1, 0),
-        )
+        n_keys = np.where(self._is_sparse, self._n_blocks, self._n_filled)
+        band_and_block = keyed + np.repeat((self.bands << 40) - self._first_block[:-1], n_keys)
+        keys = scramble(self._xor_by_block(self._tokens)[keyed] ^ band_and_block.view(np.uint64))
+        return as_lists(keys.view(np.int64), n_keys)
+
+    def _xor_by_block(self, per_token: np.ndarray) -> np.ndarray:
+        blocks = np.zeros(self._first_block[-1], np.uint64)
+        blocks[self._filled] = np.bitwise_xor.reduceat(per_token, self._first_token)
+        return blocks
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:

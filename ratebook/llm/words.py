@@ -12,11 +12,12 @@ from xxhash import xxh3_64_intdigest
 from ratebook.llm.columns import WHITESPACE
 
 # The text that is worked on at once. Its arrays take some thirty times as much memory.
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 512 << 10
 _SPACE = ord(" ")
 # The base of the polynomial hash; being odd, it has an inverse modulo 2^64.
 _BASE = 0xD1B54A32D192ED03
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def word_rule(separators: bytes) -> bytes:
@@ -29,7 +30,7 @@ AT_WHITESPACE = word_rule(WHITESPACE.encode())
 
 
 def chunk_slices(column: pa.Array) -> list[slice]:
-    """Cuts between rows into pieces of a few megabytes of text or of listed numbers; none empty."""
+    """Cuts between rows into pieces of bounded size, for text or lists of numbers; none empty."""
     is_list = pa.types.is_nested(column.type)
     sizes = pc.multiply(pc.list_value_length(column), 8) if is_list else pc.binary_length(column)
     chunk_of_row = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // _CHUNK_BYTES
@@ -78,8 +79,8 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     """Word ``w`` is ``data[starts[w]:ends[w]]``."""
-    spellings: pa.Array
-    """Each word in lower case."""
+    lowered: np.ndarray
+    """``data`` in lower case."""
     hashes: np.ndarray
 
     @classmethod
@@ -98,20 +99,14 @@ class Words:
         goes_on[text_bounds] = False
         starts = np.flatnonzero(in_word & ~goes_on[:-1])
         ends = np.flatnonzero(in_word & ~goes_on[1:]) + 1
-
-        buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(lowered[in_word])]
-        spellings = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
-        encoded = spellings.dictionary_encode()
-        vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
         return cls(
             data=np.frombuffer(raw, np.uint8),
             text_bounds=text_bounds,
             bounds=np.searchsorted(starts, text_bounds),
             starts=starts,
             ends=ends,
-            spellings=spellings,
-            hashes=hashes[encoded.indices.to_numpy()],
+            lowered=lowered,
+            hashes=_word_hashes(lowered, starts, ends - starts),
         )
 
     @property
@@ -138,4 +133,27 @@ class Words:
     def runs(self, firsts: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
         """The spellings of each run of words."""
         runs, places = enumerate_runs(lengths)
-        return as_lists(self.spellings.take(firsts[runs] + places).cast(pa.binary()), lengths)
+        chosen = firsts[runs] + places
+        sizes = self.ends[chosen] - self.starts[chosen]
+        owners, steps = enumerate_runs(sizes)
+        content = self.lowered[self.starts[chosen][owners] + steps]
+        buffers = [None, pa.py_buffer(bounds_of(sizes)), pa.py_buffer(content)]
+        spellings = pa.Array.from_buffers(pa.large_binary(), len(chosen), buffers)
+        return as_lists(spellings.cast(pa.binary()), lengths)
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Words of up to 16 bytes, which are nearly all, are read as one or two 64-bit numbers."""
+    padded = data.tobytes() + bytes(8)
+    eight_bytes_at = np.ndarray(len(data), "<u8", padded, strides=1)
+
+    def number(offsets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return eight_bytes_at[offsets] & _FIRST_BYTES[np.minimum(counts, 8)]
+
+    hashes = scramble(number(starts, sizes) + sizes.view(np.uint64) * np.uint64(_BASE))
+    longer = np.flatnonzero(sizes > 8)
+    hashes[longer] = scramble(hashes[longer] ^ number(starts[longer] + 8, sizes[longer] - 8))
+    longest = np.flatnonzero(sizes > 16)
+    places = zip(starts[longest].tolist(), sizes[longest].tolist())
+    hashes[longest] = [xxh3_64_intdigest(padded[start : start + size]) for start, size in places]
+    return hashes

@@ -22,11 +22,11 @@ def test_similar_sets_share_more_than_their_spare_keys(n_common, percent, crowdi
     cut = draw.randint(n_common, len(tokens))
     sets = sorted(tokens[:cut]), sorted(tokens[:n_common] + tokens[cut:])
     sizes = np.array([len(members) for members in sets])
-    made = Sketches.of(TokenSets(np.array(sets[0] + sets[1], np.uint64), sizes), percent)
+    made = Sketches(TokenSets(np.array(sets[0] + sets[1], np.uint64), sizes), percent)
 
     a, b = np.flatnonzero(made.bands == int(sizes.min()).bit_length() - 1)
-    assert len(set(made.keys[a].as_py()) & set(made.keys[b].as_py())) > made.spare[[a, b]].max()
-    differing = made.bits[a].values.to_numpy() ^ made.bits[b].values.to_numpy()
+    assert len(set(made.keys()[a].as_py()) & set(made.keys()[b].as_py())) > made.spare[[a, b]].max()
+    differing = made.bits()[a].values.to_numpy() ^ made.bits()[b].values.to_numpy()
     assert np.unpackbits(differing.view(np.uint8)).sum() <= n_differing
 
 
