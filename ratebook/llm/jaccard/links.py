@@ -21,15 +21,14 @@ from ratebook.operators.joins import salted_join, spread_join
 from ratebook.sinks.scratch import materialize, materialize_with
 
 _CIRCLE = ["hub", "band"]
-_SKETCHES = """doc_id long, size long, reach long,
-    band long, bits array<long>, keys array<long>, spare long"""
+_SKETCHES = "doc_id long, size long, band long, bits array<long>, keys array<long>, spare long"
 # The sets on each side of a tile in which a large circle is searched.
 _TILE_SETS = 256
 
 
 def similar_set_components(sets: DataFrame, n_tokens: int, min_percent: int) -> DataFrame:
     """The :func:`connected_components` of stored sets (``doc_id``, ``tokens``) by similarity."""
-    sketches = materialize(_sketches(_with_reach(sets, n_tokens, min_percent), min_percent))
+    sketches = materialize(_viable_sketches(sets, n_tokens, min_percent))
     members = materialize(
         _circles(sketches)
         .join(sketches, ["doc_id", "band"])
@@ -40,47 +39,52 @@ def similar_set_components(sets: DataFrame, n_tokens: int, min_percent: int) ->
     return components if further.isEmpty() else connected_components(components.union(further))
 
 
-def _with_reach(sets: DataFrame, n_tokens: int, min_percent: int) -> DataFrame:
-    """The sets that share enough tokens to have a partner, and ``reach``: how large it can be."""
+def _viable_sketches(sets: DataFrame, n_tokens: int, min_percent: int) -> DataFrame:
+    """Sketches of the sets that share enough tokens for a partner, which is at most ``reach`` large."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         return ((chunk["doc_id"], chunk["tokens"]) for chunk in chunks(batches, "tokens"))
 
-    size, n_shared = F.size("tokens").cast("long"), F.col("n_shared")
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, lists in tokens(batches):
+            made = Sketches(own := TokenSets.of_lists(lists), min_percent)
+            yield pa.record_batch(
+                {
+                    "doc_id": ids.take(made.owners),
+                    "size": own.sizes[made.owners],
+                    "band": made.bands,
+                    "bits": made.bits(),
+                    "keys": made.keys(),
+                    "spare": made.spare,
+                }
+            )
+
+    size, n_shared = F.col("size"), F.col("n_shared")
     both_sizes = F.call_function("div", n_shared * (100 + min_percent), F.lit(min_percent))
     return (
-        sets.join(materialize(count_shared_keys(sets, tokens, n_tokens)), "doc_id")
+        sets.mapInArrow(sketches, _SKETCHES)
+        .join(count_shared_keys(sets, tokens, n_tokens), "doc_id")
         .where(100 * n_shared >= min_percent * size)
-        .select("doc_id", "tokens", size.alias("size"), (both_sizes - size).alias("reach"))
+        .withColumns({"reach": both_sizes - size, "n_private": size - n_shared})
     )
 
 
-def _sketches(sets: DataFrame, min_percent: int) -> DataFrame:
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "tokens"):
-            made = Sketches.of(TokenSets.of_lists(chunk["tokens"]), min_percent)
-            carried = {name: chunk[name].take(made.owners) for name in ("doc_id", "size", "reach")}
-            own = {"band": made.bands, "bits": made.bits, "keys": made.keys, "spare": made.spare}
-            yield pa.record_batch(carried | own)
-
-    return sets.mapInArrow(sketch, _SKETCHES)
-
-
 def _circles(sketches: DataFrame) -> DataFrame:
     """``hub``, ``band`` and ``doc_id``. A set leaves out its commonest keys, as far as it may."""
-    entries = sketches.select("doc_id", "band", "spare", "size", "reach", F.explode("keys").alias("key"))
-    # The less of a set is its alone, the further it reaches for its size.
-    most_central = F.struct((F.col("reach") / F.col("size")).alias("shared"), -F.col("size"), "doc_id")
+    entries = sketches.withColumn("key", F.explode("keys"))
+    most_central = F.min(F.struct("n_private", "size", "doc_id"))["doc_id"]
     buckets = materialize(
         entries.groupBy("key")
-        .agg(F.count("*").alias("count"), F.max(most_central)["doc_id"].alias("hub"))
+        .agg(F.count("*").alias("count"), most_central.alias("hub"))
         .where(F.col("count") > 1)
     )
-    commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("count"), "key")
+    commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("count"), "hub")
     return (
         spread_join(entries, buckets, ["key"], spread_by=["doc_id"], counts=buckets)
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") > F.col("spare"))
+        .groupBy("doc_id", "band", "spare", "count", "hub")
+        .agg(F.count("*").alias("n_keys"))
+        .withColumn("keys_so_far", F.sum("n_keys").over(commonest_first))
+        .where(F.col("keys_so_far") > F.col("spare"))
         .select(*_CIRCLE, F.explode(F.array("doc_id", "hub")).alias("doc_id"))
         .distinct()
     )
@@ -130,20 +134,21 @@ def _pairs_across(members: DataFrame, components: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The ids of the similar pairs. Sets are fetched only for those that pass on their sketches."""
-    candidates = materialize(
+    candidates, seen = materialize_with(
         pairs.where(_may_be_similar(F.col("a"), F.col("b"), min_percent))
         .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-        .distinct()
+        .distinct(),
+        size=F.count("*"),
     )
-    if candidates.isEmpty():
+    if not seen["size"]:
         return candidates
 
     with_sets = candidates
     for side in ("a", "b"):
         tokens = sets.select(F.col("doc_id").alias(side), F.col("tokens").alias(f"{side}_tokens"))
-        counts = candidates.groupBy(side).count()
+        needed, counts = tokens.join(candidates, side, "left_semi"), candidates.groupBy(side).count()
         with_sets = spread_join(
-            with_sets, tokens, [side], spread_by=["a", "b"], counts=counts, slice_rows=_TILE_SETS
+            with_sets, needed, [side], spread_by=["a", "b"], counts=counts, slice_rows=_TILE_SETS
         )
     common = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long")
     both_sizes = F.size("a_tokens").cast("long") + F.size("b_tokens")
