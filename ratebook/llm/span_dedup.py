@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from ratebook.llm.columns import let
 from ratebook.llm.documents import IDENTITY, identified_texts, with_findings
-from ratebook.llm.words import Words, bounds_of, chunks
+from ratebook.llm.words import Words, chunks
 from ratebook.operators.joins import spread_join
 from ratebook.sinks.scratch import materialize
 
 _SENTENCE_MARKS, _CLAUSE_MARKS, _CLOSERS = list(b".!?"), list(b",;:"), list(b"\"')]")
+_WORDS_PER_PIECE = 4
 _SPANS = "doc_id long, version long, span long, start int, end int, is_echo boolean"
 
 
@@ -28,14 +29,14 @@ class SpanShape:
     """How texts are cut into sentences and spans.
 
     A sentence ends at a line feed, or with a word that ends in ``.``, ``!`` or ``?``, which a quote
-    or bracket may follow. A span has at least ``sentences`` sentences and ``min_words`` words, or
-    else, if its sentences are long, at least ``ample_words``. A sentence of more words than that
-    counts clause by clause, so that a passage pasted into it is found as well.
+    or bracket may follow. A span has at least ``min_sentences`` sentences and ``min_words`` words.
+    A sentence of more words than that counts clause by clause, and such a clause is cut after words
+    that are picked by their hash. So a passage that was pasted into a sentence, or that lacks
+    punctuation, is found as well.
     """
 
-    sentences: int = 3
-    min_words: int = 16
-    ample_words: int = 20
+    min_sentences: int = 2
+    min_words: int = 20
 
 
 def repeated_ranges(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
@@ -93,14 +94,13 @@ def _spans(batches: Iterator[pa.RecordBatch], shape: SpanShape) -> Iterator[pa.R
     for chunk in chunks(batches):
         words = Words.of(chunk["text"])
         ends_line = _ends_line(words)
-        bounds = _sentence_bounds(words, ends_line, shape.ample_words)
+        bounds = _sentence_bounds(words, ends_line, shape.min_words)
         firsts = bounds[:-1]
         enough = np.maximum(
-            np.arange(len(firsts)) + shape.sentences,
+            np.arange(len(firsts)) + shape.min_sentences,
             np.searchsorted(bounds, firsts + shape.min_words),
         )
-        ample = np.searchsorted(bounds, firsts + shape.ample_words)
-        stops = np.append(bounds, bounds[-1] + 1)[np.minimum(enough, ample)]
+        stops = np.append(bounds, bounds[-1] + 1).take(enough, mode="clip")
         texts = np.searchsorted(words.bounds, firsts, "right") - 1
         fits = stops <= words.bounds[texts + 1]
         texts, firsts, lasts = texts[fits], firsts[fits], stops[fits] - 1
@@ -134,10 +134,11 @@ def _sentence_bounds(words: Words, ends_line: np.ndarray, longest: int) -> np.nd
     last = words.data[words.ends - 1]
     before_last = words.data[np.maximum(words.ends - 2, words.starts)]
     mark = np.where(np.isin(last, _CLOSERS), before_last, last)
-    ends_sentence = ends_line | np.isin(mark, _SENTENCE_MARKS)
-    lengths = np.diff(np.flatnonzero(ends_sentence), prepend=-1)
-    ends_clause = np.isin(mark, _CLAUSE_MARKS) & np.repeat(lengths > longest, lengths)
-    return bounds_of(np.diff(np.flatnonzero(ends_sentence | ends_clause), prepend=-1))
+    ends = ends_line | np.isin(mark, _SENTENCE_MARKS)
+    for weaker_end in (np.isin(mark, _CLAUSE_MARKS), words.hashes % _WORDS_PER_PIECE == 0):
+        lengths = np.diff(np.flatnonzero(ends), prepend=-1)
+        ends |= weaker_end & np.repeat(lengths > longest, lengths)
+    return np.insert(np.flatnonzero(ends) + 1, 0, 0)
 
 
 def _merged(ranges: Column) -> Column:

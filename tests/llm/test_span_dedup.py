@@ -26,9 +26,10 @@ def test_only_the_first_occurrence_of_a_passage_stays(spark):
     assert all(r.removed_chars == len(texts[r.doc_id] or "") - len(r.text or "") for r in result)
 
 
-def test_a_passage_pasted_into_a_sentence_is_found_by_its_clauses(spark):
+@pytest.mark.parametrize("joint", [", ", " "])
+def test_a_passage_pasted_into_a_sentence_is_found_with_or_without_clauses(spark, joint):
     writer = Writer()
-    passage = ", ".join(writer.text(11) for _ in range(5))
+    passage = joint.join(writer.text(11) for _ in range(5))
     texts = {i: f"{writer.text(6)} {passage} {writer.text(6)}." for i in range(2)}
     assert by_id(drop_repeated_spans(frame(spark, texts)), "n_removed") == {0: 0, 1: 1}
 
@@ -47,7 +48,7 @@ def test_equal_to_brute_force(spark):
         expected[doc_id] = " ".join(s for i, s in enumerate(sentences) if i not in covered)
 
     texts = {doc_id: " ".join(sentences) for doc_id, sentences in docs.items()}
-    result = by_id(drop_repeated_spans(frame(spark, texts), SpanShape(3, 1, 100)), "text")
+    result = by_id(drop_repeated_spans(frame(spark, texts), SpanShape(3, 3)), "text")
     assert {doc_id: text.strip() for doc_id, text in result.items()} == expected
 
 
