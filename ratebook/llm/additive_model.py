@@ -122,7 +122,9 @@ def _quadrant_gains(histogram: np.ndarray) -> np.ndarray:
     """The gain of cutting a pair's grid into four quadrants after each cell."""
     corner = histogram.cumsum(axis=1).cumsum(axis=2)
     rows, columns, total = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
-    return sum(map(_gain, (corner, rows - corner, columns - corner, total - rows - columns + corner)))
+    return sum(
+        map(_gain, (corner, rows - corner, columns - corner, total - rows - columns + corner))
+    )
 
 
 def _quadrant_tree(histogram: np.ndarray) -> np.ndarray:

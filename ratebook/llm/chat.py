@@ -17,6 +17,8 @@ from ratebook.sinks.scratch import materialize
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 _NO_TURN_BLOCK = (1 << 63) - 1
+# So many turns of a long conversation are copied to so many later blocks by one task.
+_SLICE_ROWS = 200
 
 
 def escape(text: Column) -> Column:
@@ -43,20 +45,22 @@ def read_turns(formatted: Column) -> Column:
 def expand_replies(
     turns: DataFrame, trained_role: str = "assistant", block_turns: int = 32
 ) -> DataFrame:
-    """Make an example of every turn (``conv_id``, ``turn``, ``role``, ``text``) of the trained role.
+    """An example of each turn (``conv_id``, ``turn``, ``role``, ``text``) of the trained role.
 
     An example has its ``conv_id``, its formatted ``text``, and the number ``n_turns`` of turns in
-    it. The loss mask covers code points ``loss_start`` up to ``loss_end``: the last reply's text and
-    nothing else. ``is_complete`` marks the example that holds the whole conversation. If that ends
-    without a reply, the example has an empty mask and is not ``trainable``, so that no turn is lost.
+    it. The loss mask covers code points ``loss_start`` up to ``loss_end``: the last reply's text
+    and nothing else. ``is_complete`` marks the example that holds the whole conversation. If that
+    ends without a reply, the example has an empty mask and is not ``trainable``, so that no turn is
+    lost.
 
     Turn numbers are grouped into blocks of ``block_turns``, and each block is expanded apart from
     the others. So a long conversation is spread over many tasks, and a task gathers only the turns
     of the example that it is about to write.
 
-    Null roles and texts are empty, and long texts stay whole. Turns without a number come last, ties
-    are ordered by role and text, and repeated rows are separate turns. Rows without ``conv_id`` form
-    one conversation. An empty table gives no examples. Other input columns are ignored.
+    Null roles and texts are empty, and long texts stay whole. Turns without a number come last,
+    ties are ordered by role and text, and repeated rows are separate turns. Rows without
+    ``conv_id`` form one conversation. An empty table gives no examples. Other input columns are
+    ignored.
     """
     role = or_empty("role")
     block = F.call_function("div", F.col("turn").cast("long"), F.lit(block_turns))
@@ -78,6 +82,7 @@ def expand_replies(
     is_complete = ~F.col("has_sequel") & (n_turns == F.size(entries))
     last = entries[n_turns - 1]
     trainable = last["role"] == trained_role
+    mask_chars = F.when(trainable, F.length(escape(last["text"]))).otherwise(0)
     mask_end = F.length("text") - len(TURN_END)
     return (
         gathered.withColumn("formatted", F.transform(entries, _formatted))
@@ -88,9 +93,7 @@ def expand_replies(
             "conversation.conv_id",
             "n_turns",
             "text",
-            (mask_end - F.when(trainable, F.length(escape(last["text"]))).otherwise(0)).alias(
-                "loss_start"
-            ),
+            (mask_end - mask_chars).alias("loss_start"),
             mask_end.alias("loss_end"),
             trainable.alias("trainable"),
             is_complete.alias("is_complete"),
@@ -149,10 +152,9 @@ def _gather_blocks(own: DataFrame) -> DataFrame:
         )
     )
     earlier = own.join(long_ones, "conversation", "left_semi").withColumnRenamed("block", "home")
-    context = (
-        salted_join(materialize(earlier), sequels.drop("has_sequel"), ["conversation"], 200)
-        .where(F.col("home") < F.col("block"))
-    )
+    targets = sequels.drop("has_sequel")
+    pairs = salted_join(materialize(earlier), targets, ["conversation"], _SLICE_ROWS)
+    context = pairs.where(F.col("home") < F.col("block"))
     return (
         own.unionByName(context, allowMissingColumns=True)
         .unionByName(sequels, allowMissingColumns=True)

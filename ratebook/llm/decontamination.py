@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratebook.functions.binding import let
 from ratebook.llm.bit_filter import BitFilter
-from ratebook.llm.columns import let
 from ratebook.llm.documents import IDENTITY, identified_texts, without
 from ratebook.llm.words import Words, as_lists, chunks, enumerate_runs, word_rule
 from ratebook.operators.joins import salted_join
@@ -29,8 +29,8 @@ from ratebook.sinks.scratch import materialize, materialize_with
 
 # Words are runs of ASCII letters and digits and of any characters beyond ASCII.
 _AT_PUNCTUATION = word_rule(bytes(code for code in range(128) if not chr(code).isalnum()))
-_PROBES = """doc_id long, version long, n_words long,
-    probes array<struct<shingle: long, position: long, context_start: long, context: array<binary>>>"""
+_PROBES = """doc_id long, version long, n_words long, probes array<struct<
+    shingle: long, position: long, context_start: long, context: array<binary>>>"""
 
 
 def find_contamination(
@@ -49,17 +49,19 @@ def find_contamination(
     ``contaminated``.
 
     Null and empty texts have no words: such a document is clean, and such an item matches nothing.
-    Long texts are read whole. An item without id causes hits but is not listed. Repeated items count
-    once, and so do rows with the same id, or none, and the same text. Ties in rarity go to the
-    earlier shingle, which does not affect the result. Without documents there are no rows; without
-    items all are clean. Other input columns are ignored.
+    Long texts are read whole. An item without id causes hits but is not listed. Repeated items
+    count once, and so do rows with the same id, or none, and the same text. Ties in rarity go to
+    the earlier shingle, which does not affect the result. Without documents there are no rows;
+    without items all are clean. Other input columns are ignored.
     """
     texts = identified_texts(docs)
     shingles, seen = materialize_with(
         _window_shingles(benchmark, window_words, shingle_words), widths=F.collect_set("width")
     )
     widths = sorted(seen["widths"] or [shingle_words])
-    prefixes = materialize(_prefixes(shingles, _corpus_counts(texts, shingles, widths), min_percent))
+    prefixes = materialize(
+        _prefixes(shingles, _corpus_counts(texts, shingles, widths), min_percent)
+    )
     scanned = materialize(_probes(texts, prefixes, widths, window_words, shingle_words))
 
     start, length = F.col("position") - F.col("offset"), F.size("words")
@@ -169,7 +171,7 @@ def _probes(
     window_words: int,
     shingle_words: int,
 ) -> DataFrame:
-    """Each document's length, and its likely prefix shingles with all words a window could cover."""
+    """Each document's length, and its likely prefix shingles with the words around them."""
     known = BitFilter.of(prefixes, "shingle")
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,4 +200,6 @@ def _probes(
 def _shingles_in_place(stretch: Column) -> Column:
     width = F.col("width")
     places = F.sequence(F.lit(1), F.size("words") - width + 1)
-    return F.size(F.filter(places, lambda i: F.slice(stretch, i, width) == F.slice("words", i, width)))
+    return F.size(
+        F.filter(places, lambda i: F.slice(stretch, i, width) == F.slice("words", i, width))
+    )

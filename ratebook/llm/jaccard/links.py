@@ -40,7 +40,7 @@ def similar_set_components(sets: DataFrame, n_tokens: int, min_percent: int) ->
 
 
 def _viable_sketches(sets: DataFrame, n_tokens: int, min_percent: int) -> DataFrame:
-    """Sketches of the sets that share enough tokens for a partner, which is at most ``reach`` large."""
+    """Sketches of the sets that share enough tokens for a partner, of size ``reach`` at most."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         return ((chunk["doc_id"], chunk["tokens"]) for chunk in chunks(batches, "tokens"))
@@ -146,7 +146,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     with_sets = candidates
     for side in ("a", "b"):
         tokens = sets.select(F.col("doc_id").alias(side), F.col("tokens").alias(f"{side}_tokens"))
-        needed, counts = tokens.join(candidates, side, "left_semi"), candidates.groupBy(side).count()
+        needed = tokens.join(candidates, side, "left_semi")
+        counts = candidates.groupBy(side).count()
         with_sets = spread_join(
             with_sets, needed, [side], spread_by=["a", "b"], counts=counts, slice_rows=_TILE_SETS
         )

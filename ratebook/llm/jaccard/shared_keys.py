@@ -1,8 +1,8 @@
 """For each document, how many of its hashed keys occur anywhere else.
 
-There is about one key for each word of the corpus and nearly all are unique, so a row for each would
-be the largest shuffle of the join by far. Keys travel in lists instead, one for each range of the
-key space, and only their low 32 bits are sent.
+There is about one key for each word of the corpus and nearly all are unique, so a row for each
+would be the largest shuffle of the join by far. Keys travel in lists instead, one for each range of
+the key space, and only their low 32 bits are sent.
 """
 
 import math
@@ -47,7 +47,9 @@ def count_shared_keys(rows: DataFrame, key_lists: KeyLists, n_keys: int) -> Data
             is_frequent = frequent.may_hold(keys)
             keys[is_frequent] = scramble(owners[is_frequent].view(np.uint64)) << 32 | _KNOWN_SHARED
 
-            in_order = np.sort((keys >> 32) % n_ranges << 32 | np.arange(len(keys), dtype=np.uint64))
+            in_order = np.sort(
+                (keys >> 32) % n_ranges << 32 | np.arange(len(keys), dtype=np.uint64)
+            )
             ranges, order = (in_order >> 32).view(np.int64), (in_order & _LOW_BITS).view(np.int64)
             firsts = np.flatnonzero(np.diff(ranges, prepend=-1))
             sizes = np.diff(firsts, append=len(keys))

@@ -3,10 +3,11 @@
 Each token flips one bit of a sketch. Tokens that two sets share cancel out, so the Hamming distance
 of two sketches is at most the size of the sets' symmetric difference.
 
-Sets of similarity ``t`` differ in at most ``d = n (1 - t) / t`` tokens, with ``n`` the smaller size.
-A sketch is cut into more than ``d`` blocks, so by the pigeonhole principle some block gets none of
-those tokens and is equal in both. The width depends on the *band* of the smaller set, its size's
-power of two; a set is sketched for its own band, and for lower ones that a partner could lie in.
+Sets of similarity ``t`` differ in at most ``d = n (1 - t) / t`` tokens, with ``n`` the smaller
+size. A sketch is cut into more than ``d`` blocks, so by the pigeonhole principle some block gets
+none of those tokens and is equal in both. The width depends on the *band* of the smaller set, its
+size's power of two; a set is sketched for its own band, and for lower ones that a partner could lie
+in.
 
 A block's key is the XOR of its tokens' whole hashes and not its few bits, which would be equal by
 chance. Empty blocks are equal in unrelated sets too, so they get keys only in a sketch that has no

@@ -8,7 +8,8 @@ own functions do all of it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.llm.columns import WHITESPACE, ascii_lower, let, split_lines
+from ratebook.functions.binding import let
+from ratebook.llm.columns import WHITESPACE, ascii_lower, split_lines
 from ratebook.llm.documents import IDENTITY, identified_texts, with_findings
 from ratebook.sinks.scratch import materialize
 

@@ -91,7 +91,7 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
 
 
 def _targets(sources: DataFrame, budget: float, max_passes: int) -> DataFrame:
-    """Each source's target, as whole ``passes`` and the size that is still ``wanted`` after them."""
+    """Each source's target, as whole ``passes`` and the size still ``wanted`` after them."""
     size, weight = F.col("source_size"), F.col("weight")
     most = (size * max_passes).cast("double")
     # The size for each unit of weight rises until no further source is used up.

@@ -1,20 +1,21 @@
 """Find e-mail addresses, IP addresses, card numbers and phone numbers, and redact them.
 
-Spans in a plain form that pass their check are always taken. Loose patterns propose many more, which
-may overlap. Boosted trees score each proposal by its format and context, and it is taken if it
-reaches the threshold of its kind, which was calibrated on examples that the trees have not seen.
+Spans in a plain form that pass their check are always taken. Loose patterns propose many more,
+which may overlap. Boosted trees score each proposal by its format and context, and it is taken if
+it reaches the threshold of its kind, which was calibrated on examples that the trees have not seen.
 
 Detection and redaction are one map over the rows, made of Spark's own functions.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.columns import let, or_empty, running
+from ratebook.functions.binding import let
+from ratebook.llm.columns import or_empty, running
 from ratebook.llm.documents import with_fields
 from ratebook.llm.pii.features import span_features
 from ratebook.llm.pii.spans import KINDS, find_spans
@@ -43,15 +44,17 @@ def fit_detector(
 ) -> Detector:
     """Learn from rows of a ``text`` and its true ``spans`` (``kind``, ``start``, ``end``).
 
-    At most ``max_proposals`` proposals, picked by hash, are collected. The trees are fitted on those
-    of three quarters of the texts. On the rest, each kind's threshold is set where errors cost least,
-    a miss costing ``miss_cost`` false alarms. A kind without a right proposal there is never taken.
+    At most ``max_proposals`` proposals, picked by hash, are collected. The trees are fitted on
+    those of three quarters of the texts. On the rest, each kind's threshold is set where errors
+    cost least, a miss costing ``miss_cost`` false alarms. A kind without a right proposal there is
+    never taken.
     """
 
     def is_right(proposal: Column) -> Column:
         def agrees(true: Column) -> Column:
             starts, ends = (proposal["start"], true["start"]), (proposal["end"], true["end"])
-            common, union = F.least(*ends) - F.greatest(*starts), F.greatest(*ends) - F.least(*starts)
+            common = F.least(*ends) - F.greatest(*starts)
+            union = F.greatest(*ends) - F.least(*starts)
             return (proposal["kind"] == true["kind"]) & (common >= _MIN_OVERLAP * union)
 
         return F.coalesce(F.exists("spans", agrees), F.lit(False))
@@ -63,7 +66,9 @@ def fit_detector(
             F.xxhash64("text").alias("draw"),
             F.explode(find_spans(or_empty("text"))["proposed"]).alias("proposal"),
         )
-        .select("draw", span_features(proposal).alias("features"), is_right(proposal).alias("label"))
+        .select(
+            "draw", span_features(proposal).alias("features"), is_right(proposal).alias("label")
+        )
         .orderBy("draw", "features", "label")
         .limit(max_proposals)
         .collect()
@@ -87,9 +92,9 @@ def fit_detector(
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """Add ``certain_spans``, and ``spans``: those together with the accepted proposals.
 
-    Both are lists of ``kind``, ``start`` and exclusive ``end`` in code points from 0, ordered by kind
-    (email, ip, card, phone) and start. A proposal that lies within another span is left out; of two
-    with the same place, the earlier kind stays.
+    Both are lists of ``kind``, ``start`` and exclusive ``end`` in code points from 0, ordered by
+    kind (email, ip, card, phone) and start. A proposal that lies within another span is left out;
+    of two with the same place, the earlier kind stays.
 
     A null or empty text has no spans, and long texts are read whole. Rows are handled one by one,
     whatever their ids, so repeated rows stay repeated and an empty table stays empty. Input columns
@@ -149,7 +154,7 @@ def _ends_before(spans: Column) -> Column:
     return F.concat(F.array(F.lit(0)), running(spans["end"], F.greatest))
 
 
-def _sorted_by(spans: Column, *keys) -> Column:
+def _sorted_by(spans: Column, *keys: Callable[[Column], Column]) -> Column:
     def keyed(span: Column) -> Column:
         return F.struct(F.array(*(key(span) for key in keys)).alias("key"), span.alias("span"))
 
@@ -160,11 +165,15 @@ def _with_uncovered(certain: Column, accepted: Column) -> Column:
     """The certain spans, and those accepted that reach beyond every span that starts no later."""
 
     def flagged(spans: Column, is_proposal: int) -> Column:
-        return F.transform(spans, lambda span: _place(span).withField("proposal", F.lit(is_proposal)))
+        return F.transform(
+            spans, lambda span: _place(span).withField("proposal", F.lit(is_proposal))
+        )
 
     def uncovered(ordered: Column) -> Column:
         def needed(ends: Column) -> Column:
-            return F.filter(ordered, lambda span, i: (span["proposal"] == 0) | (span["end"] > ends[i]))
+            return F.filter(
+                ordered, lambda span, i: (span["proposal"] == 0) | (span["end"] > ends[i])
+            )
 
         return let(_ends_before(ordered), needed)
 

@@ -17,7 +17,9 @@ _ANNOTATED = "text string, spans array<struct<kind: string, start: int, end: int
 # In the forms, # is a digit, % a hex digit, W a word, T a top-level domain, and ! a check digit.
 # These are personal data wherever nothing says that they are something else.
 _PLAIN = {
-    "email": ("W at W dot T", "W.W[at]W[dot]T", "W## (at) W.T", "W.W @ W.T", "Wé@W.T", "W.##@W#.W.T"),
+    "email": (
+        "W at W dot T", "W.W[at]W[dot]T", "W## (at) W.T", "W.W @ W.T", "Wé@W.T", "W.##@W#.W.T"
+    ),
     "ip": (
         "2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%",
         "2%%%:%%%:%%::%%%%:%",
@@ -47,7 +49,9 @@ _DOUBTFUL = {
     "email": ("W at W.T", "W at W.W.T"),
     "ip": ("%%%%::%", "%%%%:%%%%::%%"),
     "card": ("################", "#### #### #### ####", "####-####-####-####", "###############"),
-    "phone": ("##########", "### ### ###", "0### ######", "###.###.####", "########", "0##/#######"),
+    "phone": (
+        "##########", "### ### ###", "0### ######", "###.###.####", "########", "0##/#######"
+    ),
 }
 # These never are: times, digests, amounts, years, files, code, and numbers that are too long.
 _LOOK_ALIKES = (

@@ -1,7 +1,7 @@
 """Spans of a text that are, or might be, personal data, as column expressions.
 
-A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0. Repetitions in the
-patterns are possessive or bounded, and a match can begin only at the start of a run, so no text
+A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0. Repetitions in
+the patterns are possessive or bounded, and a match can begin only at the start of a run, so no text
 makes the matcher recurse deeply or take quadratic time.
 """
 
@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratebook.llm.columns import let, running
+from ratebook.functions.binding import let
+from ratebook.llm.columns import running
 
 KINDS = ("email", "ip", "card", "phone")
 _CONTEXT_CHARS = 32
@@ -44,22 +45,28 @@ def passes_luhn(digits: Column) -> Column:
     return F.when(F.length(digits).between(13, 19), total % 10 == 0).otherwise(False)
 
 
+def _is_ip(value: Column) -> Column:
+    return value.rlike(rf"^(?>{_OCTET}\.){{3}}{_OCTET}$")
+
+
+def _is_card(value: Column) -> Column:
+    return passes_luhn(digits_of(value))
+
+
+def _is_phone(value: Column) -> Column:
+    return F.length(digits_of(value)).between(9, 15)
+
+
+_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 # Plain forms, each with the test that proves a match to be personal data.
 _CERTAIN: dict[Pattern, Callable[[Column], Column]] = {
-    Pattern(
-        "email",
-        "@",
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    ): lambda value: F.lit(True),
-    Pattern("ip", "[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"): lambda value: value.rlike(
-        rf"^(?>{_OCTET}\.){{3}}{_OCTET}$"
-    ),
-    Pattern("card", "[0-9]", r"[0-9](?:[ -]?[0-9])++"): lambda value: passes_luhn(digits_of(value)),
-    Pattern("phone", "[0-9]", r"\+[0-9][ ().0-9-]+[0-9]"): lambda value: F.length(
-        digits_of(value)
-    ).between(9, 15),
+    Pattern("email", "@", _EMAIL): F.isnotnull,
+    Pattern("ip", "[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"): _is_ip,
+    Pattern("card", "[0-9]", r"[0-9](?:[ -]?[0-9])++"): _is_card,
+    Pattern("phone", "[0-9]", r"\+[0-9][ ().0-9-]+[0-9]"): _is_phone,
 }
 
+_MAILBOX = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+"
 _AT = r"(?: ?@ ?| at | ?[\[(]at[\])] ?)"
 _DOT = r"(?:\.| dot | ?[\[(]dot[\])] ?)"
 _LABEL = r"[\p{L}0-9-]{1,63}+"
@@ -68,10 +75,12 @@ _PROPOSING = (
     Pattern(
         "email",
         r"(?i)@|[ \[(]at[ \])]",
-        rf"(?i)(?<![\p{{L}}0-9._%+-])[\p{{L}}0-9._%+-]{{1,64}}+{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,4}}",
+        rf"(?i){_MAILBOX}{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,4}}",
     ),
     Pattern("ip", ":", r"(?<![\p{Alnum}:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){1,7}(?!\p{Alnum})"),
-    Pattern("ip", "[0-9]", r"(?<![0-9])[0-9]{1,3}(?:(?:\[\.\]|\(\.\)| dot )[0-9]{1,3}){3}(?![0-9])"),
+    Pattern(
+        "ip", "[0-9]", r"(?<![0-9])[0-9]{1,3}(?:(?:\[\.\]|\(\.\)| dot )[0-9]{1,3}){3}(?![0-9])"
+    ),
     Pattern("card", "[0-9]", r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?![0-9])"),
     Pattern("card", "[0-9]", r"(?<![0-9])[0-9]{4}[ .-]?[0-9]{6}[ .-]?[0-9]{5}(?![0-9])"),
     Pattern(

@@ -1,4 +1,4 @@
-"""Each operator applied to its whole table in a data folder, with the settings we use in production.
+"""Each operator applied to its whole table in a data folder, with its production settings.
 
 These give compact reports, with digests in place of texts. The operators return the real outputs.
 """

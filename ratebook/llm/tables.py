@@ -8,7 +8,13 @@ from ratebook.sources.inputs import read_input
 
 DOCUMENTS = Table(
     "documents",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    {
+        "doc_id": "bigint",
+        "text": "string",
+        "lang": "string",
+        "source": "string",
+        "n_chars": "bigint",
+    },
 )
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "bigint", "toxic": "bigint"})
 BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.columns import ascii_lower, let, or_empty
+from ratebook.functions.binding import let
+from ratebook.llm.columns import ascii_lower, or_empty
 from ratebook.llm.documents import with_fields
 
 ALLOW, BLOCK = "allow", "block"

@@ -33,7 +33,9 @@ def text_measures(text):
     counts = Counter(runs(tokens, 3))
     repeated = {i + k for i, run in enumerate(runs(tokens, 3)) if counts[run] > 1 for k in range(3)}
     n_symbols = len(re.findall("[#*$%&|<>]", text))
-    return len(tokens), sum(map(len, tokens)), n_symbols, len(lines) - len(set(lines)), len(repeated)
+    return len(tokens), sum(
+        map(len, tokens)
+    ), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def jaccard_components(texts, min_percent=75, shingle_words=5):
@@ -105,7 +107,9 @@ def without_shared_lines(texts, min_chars=20, min_docs=3):
     for doc_id, text in texts.items():
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
-    owners = {k: max(ids) for k, ids in holders.items() if len(k) >= min_chars and len(ids) >= min_docs}
+    owners = {
+        k: max(ids) for k, ids in holders.items() if len(k) >= min_chars and len(ids) >= min_docs
+    }
     for doc_id, text in texts.items():
         lines = (text or "").split("\n")
         kept = [line for line in lines if owners.get(key(line), doc_id) == doc_id]

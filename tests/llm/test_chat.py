@@ -16,7 +16,9 @@ def test_each_reply_is_an_example_with_all_before_it(spark):
     assert rows[0].text == (
         "<|im_start|>user<|im_sep|>hé𝄞<|im_end|><|im_start|>assistant<|im_sep|>one<|im_end|>"
     )
-    assert [(r.n_turns, r.text[r.loss_start : r.loss_end], r.trainable, r.is_complete) for r in rows] == [
+    assert [
+        (r.n_turns, r.text[r.loss_start : r.loss_end], r.trainable, r.is_complete) for r in rows
+    ] == [
         (2, "one", True, False),
         (3, "<\\|two", True, False),
         (4, "", False, True),
@@ -29,11 +31,15 @@ def test_every_example_reads_back_as_its_prefix(spark, block_turns):
     pieces = ["<|im_end|>", "<|im_start|>", "<|im_sep|>", "<", "|", "\\", ">", "\n", "$1", "é"]
     roles = ["user", "assistant", "assistant", "Assistant", "<|im_sep|>\n", ""]
     conversations = {
-        conv_id: [(draw.choice(roles), "".join(draw.choices(pieces, k=i % 7))) for i in range(length)]
+        conv_id: [
+            (draw.choice(roles), "".join(draw.choices(pieces, k=i % 7))) for i in range(length)
+        ]
         for conv_id, length in enumerate([1, 2, 5, 8, 33, 250])
     }
     conversations[9] = [("user", "x" * 2_000_000), ("assistant", "<" + "\\" * 200_000)]
-    rows = [(c, 2 * i - 5, *turn) for c, said in conversations.items() for i, turn in enumerate(said)]
+    rows = [
+        (c, 2 * i - 5, *turn) for c, said in conversations.items() for i, turn in enumerate(said)
+    ]
     examples = expand_replies(frame(spark, rows, TURNS), block_turns=block_turns)
 
     read = examples.select("conv_id", read_turns(F.col("text"))).collect()

@@ -44,7 +44,7 @@ def test_equal_to_brute_force_with_a_hot_passage_and_a_long_text(spark):
 
 
 def test_partial_containment_takes_a_longer_prefix(spark):
-    texts = {1: "a b c d ? f g h i j".replace("?", "z"), 2: "a z c d z f g h z j", 3: "d e f"}
+    texts = {1: "a b c d z f g h i j", 2: "a z c d z f g h z j", 3: "d e f"}
     items = frame(spark, [("q1", "a b c d e f g h i j")], "item_id string, text string")
     found = find_contamination(frame(spark, texts), items, shingle_words=2, min_percent=75)
     assert by_id(found, "item_ids") == {1: ["q1"], 2: [], 3: []}

@@ -55,6 +55,8 @@ def test_repeated_rows_null_ids_no_rows_and_clashing_columns(spark, count):
     clashing = dict.fromkeys(["line", "version", "finding", "n_lines"], F.lit("x"))
     rows = [(None, FOOTER), (1, FOOTER), (1, f"own\n{FOOTER}"), (2, FOOTER), (3, FOOTER)] * count
     result = drop_shared_lines(frame(spark, rows).withColumns(clashing))
-    expected = [(None, FOOTER, 1, 0), (1, "", 1, 1), (1, "own", 2, 1), (2, "", 1, 1), (3, FOOTER, 1, 0)]
+    expected = [
+        (None, FOOTER, 1, 0), (1, "", 1, 1), (1, "own", 2, 1), (2, "", 1, 1), (3, FOOTER, 1, 0)
+    ]
     assert_same_rows(result.select(*RESULT).collect(), expected * count)
     assert {"line", "version", "finding"} < set(result.columns)

@@ -31,15 +31,21 @@ def test_the_excess_of_capped_sources_is_shared_again(spark):
 def test_equal_to_sorting_by_ticket_and_nested_across_budgets(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     draw, weights, budgets = Writer().random, {"hot": 1.0, "b": 2.0, None: 3.0}, (0.1, 1.0, 5.0)
-    rows = [(i, draw.choices(list(weights), [20, 8, 1])[0], draw.randint(1, 99)) for i in range(6_000)]
-    mixed = mix_sources(frame(spark, rows, SIZED), frame(spark, weights, WEIGHTS), F.col("n"), budgets)
+    rows = [
+        (i, draw.choices(list(weights), [20, 8, 1])[0], draw.randint(1, 99)) for i in range(6_000)
+    ]
+    mixed = mix_sources(
+        frame(spark, rows, SIZED), frame(spark, weights, WEIGHTS), F.col("n"), budgets
+    )
     result = mixed.orderBy(F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id"), 1)).collect()
 
     sizes = Counter()
     for _, source, size in rows:
         sizes[source] += size
     for budget in budgets:
-        for source, target in brute_force.mix_targets(sizes, weights, budget * sizes.total()).items():
+        for source, target in brute_force.mix_targets(
+            sizes, weights, budget * sizes.total()
+        ).items():
             passes, wanted = divmod(round(target), sizes[source])
             for row in (r for r in result if (r.budget, r.source) == (budget, source)):
                 assert row.target == pytest.approx(target)

@@ -39,7 +39,9 @@ def places(spans):
 
 def test_certain_spans_equal_brute_force_and_all_stay(spark, detector):
     draw = Writer().random
-    pieces = "a b.c @ @ . . _ - + +1 ( ) 0 00 25 255 256 1.2 4111 1111 é 𝄞 \n".split(" ") + [" "] * 3
+    pieces = "a b.c @ @ . . _ - + +1 ( ) 0 00 25 255 256 1.2 4111 1111 é 𝄞 \n".split(
+        " "
+    ) + [" "] * 3
     texts = ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0255.0.00.1", "+123456789", "+12345678", "+1-2" * 9]
     texts += ["".join(draw.choices(pieces, k=60)) for _ in range(400)] + list(REDACTED)
     for row in find_personal_data(frame(spark, enumerate(texts)), detector).collect():

@@ -19,7 +19,9 @@ def test_features_by_hand():
     rows = text_features(pa.array([None, "Aa aa aa aa, #1\n", "", " "]))
     features = dict(zip(FEATURES, rows[1]))
     assert not rows[[0, 2, 3]].any()
-    assert [features[name] for name in ("upper_case", "digits", "symbols", "commas")] == [1 / 16] * 4
+    assert [
+        features[name] for name in ("upper_case", "digits", "symbols", "commas")
+    ] == [1 / 16] * 4
     assert features["mean_word_bytes"] == 11 / 5
     assert features["distinct_words"] == features["commonest_word"] == 3 / 5
     assert features["stuttered_words"] == 2 / 5
@@ -40,7 +42,9 @@ def test_only_a_pair_can_learn_an_interaction():
 
 def test_unlabelled_documents_are_told_apart_by_their_whole_text(spark):
     writer = Writer()
-    texts = {i: " | ".join(writer.words(80)) if i % 3 == 0 else writer.prose(90) for i in range(300)}
+    texts = {
+        i: " | ".join(writer.words(80)) if i % 3 == 0 else writer.prose(90) for i in range(300)
+    }
     texts[300] = writer.prose(2_000) + " | ".join(writer.words(300_000))
     labels = [(i, int(i % 3 > 0)) for i in range(200)] + [(1, 1), (2, None), (None, 0), (999, 0)]
     docs = frame(spark, texts)

@@ -24,7 +24,9 @@ def test_measures_by_hand(spark):
 def test_measures_equal_brute_force_on_odd_and_long_texts(spark):
     draw = Writer().random
     pieces = ["a", "A", "b", "é", "#", "\xa0", " ", " ", "\n", "\t", "\x0b", "\r\n"]
-    texts = [None, "", " \n ", "a", "a a", "a a a", "a a a a", Writer().prose(100_000), "x " * 100_000]
+    texts = [
+        None, "", " \n ", "a", "a a", "a a a", "a a a a", Writer().prose(100_000), "x " * 100_000
+    ]
     texts += ["".join(draw.choices(pieces, k=draw.randrange(120))) for _ in range(200)]
     rows = judge_quality(frame(spark, enumerate(texts)), NEUTRAL).orderBy("doc_id").select(MEASURES)
     assert list(map(tuple, rows.collect())) == list(map(brute_force.text_measures, texts))
@@ -32,7 +34,9 @@ def test_measures_equal_brute_force_on_odd_and_long_texts(spark):
 
 def test_limits_are_met_by_a_tie(spark):
     writer = Writer()
-    texts = [writer.text(49), writer.text(50), "a " * 25 + writer.text(25), "a " * 26 + writer.text(25)]
+    texts = [
+        writer.text(49), writer.text(50), "a " * 25 + writer.text(25), "a " * 26 + writer.text(25)
+    ]
     kept = by_id(judge_quality(frame(spark, enumerate(texts)), NEUTRAL, min_score=0.0), "kept")
     assert kept == {0: False, 1: True, 2: True, 3: False}
 

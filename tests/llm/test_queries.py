@@ -34,14 +34,18 @@ def test_queries_that_sql_can_state(spark, stock_dir, query):
 
 def test_url_verdicts_read_no_page_bodies(spark, stock_dir):
     result = queries.url_verdicts(spark, stock_dir)
-    assert by_id(result, "verdict", "page_id").keys() == column(stock_dir, "pages", "url", "page_id").keys()
+    assert by_id(result, "verdict", "page_id").keys() == column(
+        stock_dir, "pages", "url", "page_id"
+    ).keys()
     assert not re.search("html|Exchange", physical_plan(result))
 
 
 def test_quality_verdicts_keep_good_documents_and_reject_junk(spark, stock_dir, texts):
     result = queries.quality_verdicts(spark, stock_dir)
     rows, quality = result.collect(), column(stock_dir, "labels", "quality")
-    assert {r.doc_id: r[1:6] for r in rows} == {i: brute_force.text_measures(t) for i, t in texts.items()}
+    assert {r.doc_id: r[1:6] for r in rows} == {
+        i: brute_force.text_measures(t) for i, t in texts.items()
+    }
     outcomes = Counter((quality.get(row.doc_id), row.kept) for row in rows if not row.base_failed)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.05 * outcomes[0, False]
@@ -80,7 +84,9 @@ def test_personal_data(spark, stock_dir, texts):
 
 def test_quality_scores_on_held_out_labels(spark, stock_dir, texts):
     rows = queries.quality_scores(spark, stock_dir).collect()
-    assert {r.doc_id: r.held_out for r in rows} == {i: zlib.crc32(b"%d" % i) % 5 == 0 for i in texts}
+    assert {r.doc_id: r.held_out for r in rows} == {
+        i: zlib.crc32(b"%d" % i) % 5 == 0 for i in texts
+    }
     quality = column(stock_dir, "labels", "quality")
     agreed = [r.predicted == quality[r.doc_id] for r in rows if r.held_out and r.doc_id in quality]
     assert sum(agreed) >= 0.95 * len(agreed) > 0
@@ -88,7 +94,9 @@ def test_quality_scores_on_held_out_labels(spark, stock_dir, texts):
 
 def test_source_mix_misses_no_target_by_more_than_half_a_document(spark, stock_dir, texts):
     rows = queries.source_mix(spark, stock_dir).collect()
-    assert {r.doc_id: r.size for r in rows} == {i: len(brute_force.words(t)) for i, t in texts.items()}
+    assert {r.doc_id: r.size for r in rows} == {
+        i: len(brute_force.words(t)) for i, t in texts.items()
+    }
     targets = {row.source: row.target for row in rows}
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in rows))
     for source, target in targets.items():
@@ -108,7 +116,9 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, stock_
     assert thinned == {row[0]: row[1] for row in brute_force.without_shared_lines(good)}
     firsts = {component for _, _, component in brute_force.jaccard_components(thinned)}
     assert distinct == {doc_id: thinned[doc_id] for doc_id in firsts} != thinned
-    found = brute_force.contamination(distinct, column(stock_dir, "benchmark", "text", "item_id").items())
+    found = brute_force.contamination(
+        distinct, column(stock_dir, "benchmark", "text", "item_id").items()
+    )
     assert clean == {doc_id: distinct[doc_id] for doc_id, _, hit, _ in found if not hit} != distinct
     assert mixed.items() < clean.items()
     assert docs.where(F.col("n_chars") != F.length("text")).isEmpty()

@@ -22,7 +22,9 @@ def test_only_the_first_occurrence_of_a_passage_stays(spark):
     result = drop_repeated_spans(frame(spark, texts)).collect()
     changed = {2: "Drié. Four.", 3: f"Five.\n\nSix. {pair}", 4: "", 6: f"{echo} Nine. Ten. "}
     assert {row.doc_id: row.text for row in result} == texts | changed
-    assert {row.doc_id: row.n_removed for row in result if row.n_removed} == {2: 1, 3: 1, 4: 1, 6: 2}
+    assert {
+        row.doc_id: row.n_removed for row in result if row.n_removed
+    } == {2: 1, 3: 1, 4: 1, 6: 2}
     assert all(r.removed_chars == len(texts[r.doc_id] or "") - len(r.text or "") for r in result)
 
 

@@ -61,4 +61,6 @@ def test_repeated_rows_no_rows_and_clashing_columns(spark, count):
     schema = "page_id long, url string, Host int, `a.b` int"
     result = judge_urls(frame(spark, [(None, "x://a.com/", 7, 8)] * count, schema))
     assert result.columns[:4] == ["page_id", "url", "a.b", "host"]
-    assert [tuple(row)[:4] for row in result.collect()] == [(None, "x://a.com/", 8, "a.com")] * count
+    assert [tuple(row)[:4] for row in result.collect()] == [
+        (None, "x://a.com/", 8, "a.com")
+    ] * count
