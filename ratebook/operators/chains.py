@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.joins import spread_join
-from ratebook.sinks.scratch import materialize_with
+from ratebook.sinks.scratch import materialize_and_tidy, materialize_with
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -20,6 +20,10 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Adds the ``chain_end``, the number of ``steps`` to it, and ``ends_at_node``, which is false if
     the end is a successor that is no node. All three are null for a walk that runs into a loop.
     """
+    return materialize_and_tidy(_chain_ends, links)
+
+
+def _chain_ends(links: DataFrame) -> DataFrame:
     has_successor = F.col("successor").isNotNull()
     first_step = {
         "chain_end": F.coalesce("successor", "node"),
@@ -55,6 +59,10 @@ def steps_from_start(links: DataFrame) -> DataFrame:
 
     Gives each reached ``node`` with the fewest ``steps`` that lead to it. Loops end a walk.
     """
+    return materialize_and_tidy(_steps_from_start, links)
+
+
+def _steps_from_start(links: DataFrame) -> DataFrame:
     at_start = F.when(F.col("is_start"), 0).cast("bigint")
     state = links.select("node", "successor", at_start.alias("steps"))
 

@@ -61,9 +61,15 @@ class Location:
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(str(self))
 
-    def new_temporary_folder(self) -> "Location":
-        """Make a uniquely named folder in this one, which is removed when the application ends."""
-        folder = self / f"ratebook-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder, which is removed when the application ends at the latest."""
+
+    def __init__(self, parent: Location):
+        super().__init__(parent._spark, f"{parent}/ratebook-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._system.delete(self._path, True)

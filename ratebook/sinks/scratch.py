@@ -1,10 +1,15 @@
 """Scratch space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ratebook.sinks.files import Location
+from ratebook.sinks.files import Location, TemporaryFolder
+
+# The folders made for the innermost running call of ``materialize_and_tidy``.
+_made: ContextVar[list[TemporaryFolder]] = ContextVar("made")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -17,7 +22,9 @@ def scratch_folder(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return str(Location(spark, shared).new_temporary_folder())
+    folder = TemporaryFolder(Location(spark, shared))
+    _made.get([]).append(folder)
+    return str(folder)
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -37,3 +44,17 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     seen = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return materialize(rows.observe(seen, *named)), seen.get
+
+
+def materialize_and_tidy(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize ``compute(*arguments)``, then free the scratch folders made on the way."""
+    made = []
+    scope = _made.set(made)
+    try:
+        rows = compute(*arguments)
+    finally:
+        _made.reset(scope)
+    result = materialize(rows)
+    for folder in made:
+        folder.remove()
+    return result

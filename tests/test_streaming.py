@@ -8,12 +8,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratebook.plans.history import put_snapshots
-from ratebook.schemas.inputs import PRICE_ITEMS, PRICE_PAGES
+from ratebook.schemas.inputs import PRICE_ITEMS, PRICE_PAGES, SKU_EXPORTS
 from ratebook.schemas.matrix import HISTORY
 from ratebook.sinks.warehouse import Edition
 from ratebook.streaming import feed, ingest, prices
 from ratebook.streaming.runner import Pace
-from tests.builders import INPUT_TABLES, day, frame, history_row, page, price_item
+from tests.builders import (
+    INPUT_TABLES,
+    day,
+    export,
+    frame,
+    history_row,
+    page,
+    price_item,
+    sku_record,
+)
 from tests.support import assert_matches_statement, values
 
 STREAMS = {

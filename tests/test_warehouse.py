@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ratebook.schemas.table import TIME, Table
-from ratebook.sinks.scratch import scratch_folder
+from ratebook.sinks.files import Location
+from ratebook.sinks.scratch import materialize, materialize_and_tidy, scratch_folder
 from ratebook.sinks.warehouse import Warehouse
 from tests.builders import day, frame
 from tests.support import failing, values
@@ -84,3 +85,14 @@ def test_a_cluster_must_name_its_scratch_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_tidying_frees_only_what_the_computation_stored(spark):
+    given, passes = materialize(spark.range(3)), []
+
+    def doubled(rows):
+        passes.append(materialize(rows.union(rows)))
+        return passes[0]
+
+    assert materialize_and_tidy(doubled, given).count() == 6 and given.count() == 3
+    assert not any(Location(spark, file).exists() for file in passes[0].inputFiles())
