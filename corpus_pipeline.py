@@ -16,7 +16,7 @@ from ratebook.llm.mixing import mix_sources, repeat_copies, rotating_weights
 from ratebook.llm.quality_rules import fit_ngram_ratios, judge_quality
 from ratebook.llm.queries import SOURCE_WEIGHTS, trusted_ids
 from ratebook.llm.tables import BENCHMARK, read_documents
-from ratebook.sinks.scratch import materialize
+from ratebook.sinks.scratch import materialize_and_tidy
 from ratebook.sources.inputs import read_input
 
 
@@ -67,5 +67,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents; each result is written as Parquet and reread."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_and_tidy(stage, spark, docs, sf_dir)
     return docs

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.operators.sizing import spread
 from ratebook.schemas.table import Table
-from ratebook.sources.inputs import read_input
+from ratebook.sources.inputs import input_location, read_input
 
 DOCUMENTS = Table(
     "documents",
@@ -23,7 +22,13 @@ CONVERSATIONS = Table(
     "conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
 )
 
+# Files of this size make only a task or two, though their texts can keep many cores busy.
+_FEW_BYTES = 16 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, dealt out to all cores if their files are too few to occupy them."""
-    return spread(read_input(spark, data_dir, DOCUMENTS), "doc_id")
+    """The documents, dealt out to all cores if their files are too small to occupy them."""
+    docs = read_input(spark, data_dir, DOCUMENTS)
+    _, n_bytes, _ = input_location(spark, data_dir, DOCUMENTS).fingerprint()
+    cores = spark.sparkContext.defaultParallelism
+    return docs.repartition(cores, "doc_id") if n_bytes <= _FEW_BYTES else docs
