@@ -140,7 +140,9 @@ def _item(random: Random) -> dict:
 
 def _exports(random: Random) -> list[dict]:
     nested = {"resourceType": "disks", "capacity": {"z": 1, "a": ["é"]}, "size": 4, "Name": "x"}
-    misfits = json.dumps([1, nested, None, '{"name": "quoted"}', [nested]], indent=1)
+    # DuckDB undoes escapes in nested values, so that they are kept is tested by hand instead.
+    elements = [1, nested, None, '{"name": "quoted"}', [nested]]
+    misfits = json.dumps(elements, indent=1, ensure_ascii=False)
     bodies = [[_record(random) for _ in range(40)] for _ in range(5)] + [misfits, *_BROKEN_JSON]
     return [builders.export(b, subscriptionid=_usually(random, "sub-a", ["sub-b"])) for b in bodies]
 
