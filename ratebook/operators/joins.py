@@ -56,10 +56,12 @@ def spread_join(
     ``counts`` (the keys and their ``count`` in ``rows``) saves a pass if the caller has them.
     """
     counts = rows.groupBy(*keys).count() if counts is None else counts
+    # Equal keys of different types would have different hashes.
+    key_hash = F.xxhash64(*[F.col(name).cast(kind) for name, kind in rows.select(*keys).dtypes])
     slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(_MAX_SLICES))
     hottest = dict(
         counts.where(F.col("count") > slice_rows)
-        .select(F.xxhash64(*keys), slices.alias("slices"))
+        .select(key_hash, slices.alias("slices"))
         .orderBy(F.desc("slices"))
         .take(_HOT_KEYS)
     )
@@ -69,7 +71,7 @@ def spread_join(
     hot = literal_rows(rows.sparkSession, listed, "_key long, _slices long")
 
     def with_slices(side: DataFrame) -> DataFrame:
-        is_hot = F.xxhash64(*keys) == F.col("_key")
+        is_hot = key_hash == F.col("_key")
         return side.join(F.broadcast(hot), is_hot, "left").fillna(1, ["_slices"]).drop("_key")
 
     own_slice = F.pmod(F.xxhash64(*spread_by), F.col("_slices"))

@@ -74,7 +74,7 @@ def test_salted_join_with_hot_keys_on_either_side(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_spread_join_equals_a_join_and_splits_the_hot_key(spark, no_automatic_broadcast, how):
     rows = spark.range(9_000).selectExpr("id", "if(id % 3 > 0, 7, nullif(id, 0)) AS key")
-    table = spark.range(1, 5_000).selectExpr("id AS key", "-id AS value")
+    table = spark.range(1, 5_000).selectExpr("INT(id) AS key", "-id AS value")
     joined = spread_join(rows, table, ["key"], how, spread_by=["id"], slice_rows=100)
     placed = joined.withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:-1] for row in placed], rows.join(table, "key", how).collect())
