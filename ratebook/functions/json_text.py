@@ -29,6 +29,8 @@ _ONE_WORD = r'\A\["\w+"\]\z'
 _LAST_KEY = f"_{uuid.uuid4().hex}"
 # A key with its colon, a string, a number, or a run of punctuation and literals.
 _TOKEN = rf'{_STRING_LITERAL}(?:\s*+:)?|[-0-9][-+.0-9eE]*+|[^\s"0-9-]++'
+# The start of any escape but that of a character beyond ASCII.
+_ASCII_ESCAPE = r'(\\["\\])|\\(?!u(?!00[0-7]))'
 # What rewriting can change: a fraction, an exponent, minus zero, some escapes, and emoji.
 _FRAGILE = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])|\\[u/]|[^\x{0}-\x{FFFF}]"
 
@@ -86,6 +88,7 @@ def verbatim_objects(text: Column, keys: Collection[str]) -> Column:
     """Like :func:`json_objects` for fields of text, but other values keep all their characters.
 
     A string gives its content, and any other value its JSON without white space between tokens.
+    Characters beyond ASCII come as themselves, even where the text has escapes for them.
     """
     usual = parse_exactly(text, f"array<struct<{ddl(dict.fromkeys(keys, 'string'))}>>")
     return F.coalesce(
@@ -97,12 +100,18 @@ def verbatim_objects(text: Column, keys: Collection[str]) -> Column:
 def shielded(text: Column) -> Column:
     """Well-formed JSON with each string and number as a string: ``~`` and its URL-encoded token."""
 
+    def content(token: Column) -> Column:
+        protected = F.regexp_replace(
+            F.regexp_extract(token, '(?s)".*"', 0), _ASCII_ESCAPE, r"\\\\$1"
+        )
+        return F.url_encode(_string_of(protected))
+
     def shield(token: Column) -> Column:
-        key = F.url_encode(F.regexp_extract(token, '(?s)"(.*)"', 1))
         return (
-            F.when(~token.rlike(r'\A["0-9-]'), token)
-            .when(token.endswith(":"), F.concat(F.lit('"'), key, F.lit('":')))
-            .otherwise(F.concat(F.lit('"~'), F.url_encode(token), F.lit('"')))
+            F.when(token.rlike(r"\A[0-9-]"), F.format_string('"~%s"', F.url_encode(token)))
+            .when(~token.startswith('"'), token)
+            .when(token.endswith(":"), F.format_string('"%s":', content(token)))
+            .otherwise(F.format_string('"~%%22%s%%22"', content(token)))
         )
 
     return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), shield), "")
@@ -110,8 +119,11 @@ def shielded(text: Column) -> Column:
 
 def shielded_string(value: Column) -> Column:
     """The content of a shielded string that was read as text; null for any other value."""
-    as_list = F.concat(F.lit("["), F.url_decode(F.substr(value, F.lit(2))), F.lit("]"))
-    return F.when(value.startswith("~%22"), F.from_json(as_list, "array<string>")[0])
+    return F.when(value.startswith("~%22"), _string_of(F.url_decode(F.substr(value, F.lit(2)))))
+
+
+def _string_of(literal: Column) -> Column:
+    return F.from_json(F.concat(F.lit("["), literal, F.lit("]")), "array<string>")[0]
 
 
 def shielded_objects(text: Column, keys: Collection[str], **lists: Collection[str]) -> Column:

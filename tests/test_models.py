@@ -19,7 +19,15 @@ from ratebook.schemas.inputs import PRICE_ITEMS, SKU_RECORDS
 from ratebook.schemas.matrix import HISTORY
 from ratebook.schemas.table import DECIMAL
 from ratebook.sources.inputs import read_history, read_input
-from tests.builders import capabilities, day, frame, history_row, price_item, sku_record
+from tests.builders import (
+    INPUT_TABLES,
+    capabilities,
+    day,
+    frame,
+    history_row,
+    price_item,
+    sku_record,
+)
 from tests.support import assert_same_rows, connect, values
 
 
@@ -163,7 +171,8 @@ def many_sizes_dir(data):
         pairs = [(f"c{slot}", min(random.randrange(4), random.randrange(3))) for slot in range(16)]
         return sku_record(f"S{number}", family=f"F{number // 6}", capabilities=capabilities(*pairs))
 
-    data.add(SKU_RECORDS, map(size, range(1_100)))
+    for table in INPUT_TABLES:
+        data.add(table, map(size, range(1_100)) if table == SKU_RECORDS else [])
     return data.path
 
 
