@@ -31,8 +31,6 @@ _LAST_KEY = f"_{uuid.uuid4().hex}"
 _TOKEN = rf'{_STRING_LITERAL}(?:\s*+:)?|[-0-9][-+.0-9eE]*+|[^\s"0-9-]++'
 # The start of any escape but that of a character beyond ASCII.
 _ASCII_ESCAPE = r'(\\["\\])|\\(?!u(?!00[0-7]))'
-# What rewriting can change: a fraction, an exponent, minus zero, some escapes, and emoji.
-_FRAGILE = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])|\\[u/]|[^\x{0}-\x{FFFF}]"
 
 
 def is_malformed(text: Column) -> Column:
@@ -92,11 +90,22 @@ def verbatim_objects(text: Column, keys: Collection[str]) -> Column:
     """
     usual = parse_exactly(text, f"array<struct<{ddl(dict.fromkeys(keys, 'string'))}>>")
     return F.coalesce(
-        F.when(~text.rlike(_FRAGILE), usual),
+        F.when(~_is_fragile(text), usual),
         F.when(is_array(text), shielded_objects(shielded(text), keys)),
     )
 
 
+def _is_fragile(text: Column) -> Column:
+    """Whether rewriting may change it: by a fraction, exponent or minus zero, escape or emoji."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return (
+        text.rlike(r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])")
+        | text.contains("\\u")
+        | text.contains("\\/")
+        | (~is_ascii & text.rlike(r"[^\x{0}-\x{FFFF}]"))
+    )
+
+
 def shielded(text: Column) -> Column:
     """Well-formed JSON with each string and number as a string: ``~`` and its URL-encoded token."""
 
