@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratebook.functions.binding import let
+
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -17,7 +19,12 @@ def or_empty(text: Column | str) -> Column:
 
 def split_words(text: Column | str) -> Column:
     """The runs of characters between ASCII whitespace; none for null."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    return split_at_blanks(F.regexp_replace(or_empty(text), r"[\x09-\x0D]", " "))
+
+
+def split_at_blanks(text: Column) -> Column:
+    """The runs between blanks. Splitting at one plain character is much faster than a regex."""
+    return F.array_remove(F.split(text, " "), "")
 
 
 def split_lines(text: Column | str) -> Column:
@@ -30,22 +37,15 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once.
-
-    Spark copies an expression to wherever it is used, so inside a lambda it would be computed
-    again for every element, which makes the work on a long text quadratic.
-    """
-    return F.transform(F.array(value), body)[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, such as running totals, in log2(n) sweeps."""
 
     def sweep(partial: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(
-            partial, lambda own, i: F.when(i < reach, own).otherwise(combine(partial[i - reach], own))
+            partial, lambda own, i: F.when(i < reach, own).otherwise(
+                combine(partial[i - reach], own)
+            )
         )
 
     def all_sweeps(elements: Column) -> Column:

@@ -2,25 +2,28 @@
 
 Unigrams and bigrams are hashed into a fixed number of buckets. Counting them gives two multinomial
 distributions, one of the trusted documents and one of the whole corpus. A document's score is the
-log-likelihood ratio between the two, divided by its number of n-grams (the importance weight of Xie,
-Santurkar, Ma and Liang, NeurIPS 2023, with a threshold in place of random draws).
+log-likelihood ratio between the two, divided by its number of n-grams (the importance weight of
+Xie, Santurkar, Ma and Liang, NeurIPS 2023, with a threshold in place of random draws).
 
 Fitting is one scan whose shuffle has a row for each bucket and task. Judging is a map. Both use
 Spark's own functions only.
 """
 
 import math
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.columns import WORD, let, or_empty, split_lines, split_words
+from ratebook.functions.binding import let
+from ratebook.llm.columns import WORD, or_empty, split_at_blanks, split_lines, split_words
 from ratebook.llm.documents import with_fields
 
 _SYMBOL = r"[#*$%&|<>]"
-# The model's tokens: runs of ASCII punctuation, and runs of other visible characters.
-_TOKEN = r"[\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+|[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# For the model, a run of these characters is a token of its own: all but a sentence's usual marks.
+_SET_APART = "[" + re.escape("!\"#$%&()*+/:;<=>?@[\\]^_`{|}~\t\n\x0b\x0c\r") + "]+"
 # Log ratios are whole numbers of this part of a nat, so that sums are exact in any order.
 _PARTS_PER_NAT = 100
 
@@ -40,12 +43,13 @@ class NgramRatios:
             return table[_bucket(len(self.log_ratios), *gram)]
 
         def mean_ratio(tokens: Column) -> Column:
-            def ending_at(token: Column, i: Column) -> Column:
-                return ratio(token) + F.when(i > 0, ratio(tokens[i - 1], token)).otherwise(0)
+            def starting_at(token: Column, following: Column) -> Column:
+                return ratio(token) + F.when(following.isNull(), 0).otherwise(
+                    ratio(token, following)
+                )
 
-            total = F.aggregate(
-                F.transform(tokens, ending_at), F.lit(0).cast("long"), lambda a, b: a + b
-            )
+            ratios = F.zip_with(tokens, _without_first(tokens), starting_at)
+            total = F.aggregate(ratios, F.lit(0).cast("long"), lambda a, b: a + b)
             return total / F.greatest(2 * F.size(tokens) - 1, F.lit(1)) / _PARTS_PER_NAT
 
         return let(_tokens(text), mean_ratio)
@@ -136,7 +140,7 @@ def judge_quality(
 
 
 def _tokens(text: Column | str) -> Column:
-    return F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0)
+    return split_at_blanks(F.regexp_replace(or_empty(text), _SET_APART, " $0 "))
 
 
 def _bucket(n_buckets: int, *gram: Column) -> Column:
@@ -148,20 +152,36 @@ def _duplicate_lines(text: Column) -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting the runs of three words puts equal ones side by side."""
+def _without_first(values: Column, count: int = 1) -> Column:
+    return F.slice(values, count + 1, F.size(values))
+
 
-    def run_at(word: Column, i: Column) -> Column:
-        run = F.concat_ws(" ", word, words[i + 1], words[i + 2])
-        return F.struct(run.alias("run"), i.alias("start"))
+def _repeated_words(words: Column) -> Column:
+    """Runs of three words are sorted by a short hash first, and the few that tie by their text."""
 
-    def with_equal_neighbour(ordered: Column) -> Column:
-        def is_repeated(own: Column, i: Column) -> Column:
-            return own["run"].isin(F.get(ordered, i - 1)["run"], F.get(ordered, i + 1)["run"])
+    def by_hash(run_hash: Column, start: Column) -> Column:
+        return F.shiftleft(run_hash, 32).bitwiseOR(start)
 
-        return F.filter(ordered, is_repeated)
+    def by_text(packed: Column) -> Column:
+        start = packed.bitwiseAND(0xFFFF_FFFF).cast("int")
+        run = F.concat_ws(" ", words[start], F.get(words, start + 1), F.get(words, start + 2))
+        return F.struct(run.alias("run"), start.alias("start"))
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    repeated = let(F.sort_array(F.transform(first_words, run_at)), with_equal_neighbour)
+    # The last two runs lack words, so their texts equal no other's.
+    pairs = F.zip_with(words, _without_first(words), lambda a, b: F.xxhash64(a, b))
+    hashes = F.zip_with(pairs, _without_first(words, 2), lambda ab, c: F.xxhash64(ab, c))
+    suspects = _tied(F.transform(hashes, by_hash), lambda value: F.shiftright(value, 32))
+    repeated = _tied(F.transform(F.array_distinct(suspects), by_text), lambda value: value["run"])
     covered = F.flatten(F.transform(repeated["start"], lambda i: F.array(i, i + 1, i + 2)))
     return F.size(F.array_distinct(covered))
+
+
+def _tied(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key, which leads their sort order, is another's too; some come twice."""
+
+    def neighbours(ordered: Column) -> Column:
+        return F.zip_with(
+            ordered, _without_first(ordered), lambda a, b: F.when(key(a) == key(b), F.array(a, b))
+        )
+
+    return F.flatten(F.array_compact(let(F.sort_array(values), neighbours)))
