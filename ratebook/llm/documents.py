@@ -18,9 +18,9 @@ IDENTITY = ("doc_id", "version")
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``version`` and ``text`` of each row, with null texts made empty."""
     return docs.select(
-        F.col("doc_id").cast("long"), _version("text").alias(
-            "version"
-        ), or_empty("text").alias("text")
+        F.col("doc_id").cast("long"),
+        _version("text").alias("version"),
+        or_empty("text").alias("text"),
     )
 
 

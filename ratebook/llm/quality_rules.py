@@ -44,9 +44,8 @@ class NgramRatios:
 
         def mean_ratio(tokens: Column) -> Column:
             def starting_at(token: Column, following: Column) -> Column:
-                return ratio(token) + F.when(following.isNull(), 0).otherwise(
-                    ratio(token, following)
-                )
+                bigram = F.when(following.isNull(), 0).otherwise(ratio(token, following))
+                return ratio(token) + bigram
 
             ratios = F.zip_with(tokens, _without_first(tokens), starting_at)
             total = F.aggregate(ratios, F.lit(0).cast("long"), lambda a, b: a + b)
