@@ -21,11 +21,23 @@ from ratebook.reports.rates.versions import rate_changes
 from ratebook.schemas.catalog import VIRTUAL_MACHINES
 from ratebook.schemas.inputs import PRICE_ITEMS, PRICE_PAGES, SKU_RECORDS
 from ratebook.schemas.matrix import HISTORY
+from ratebook.session import SETTINGS
 from ratebook.sources.inputs import read_input
 from ratebook.sources.pages import page_items
 from tests.builders import day, frame, history_row
 
 
+@pytest.fixture(autouse=True)
+def default_settings(spark):
+    """The plans must hold in a caller's own session, which lacks the library's settings."""
+    own = {key: spark.conf.get(key) for key in SETTINGS if spark.conf.isModifiable(key)}
+    for key in own:
+        spark.conf.unset(key)
+    yield
+    for key, value in own.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture
 def plan(spark, capsys):
     def explain(result):
