@@ -54,18 +54,20 @@ def ranks_from_places(
 ) -> DataFrame:
     """:func:`with_rank` for stored rows that are :func:`in_order` already."""
     # Structs are equal even where their fields are null.
-    keyed = stored.withColumns({"_group": F.struct(*group), "_tie": F.struct(*group, *order)})
+    whole_group, tie = F.struct(*group).alias("_group"), F.struct(*group, *order).alias("_tie")
     first, size = F.min("place").alias("_first"), F.count("*").alias("_size")
-    ties = Lookup(keyed.groupBy("_tie").agg(first, size).where("_size > 1").drop("_size"))
+    ties = Lookup(
+        stored.groupBy(*group, *order).agg(first, size).where("_size > 1").select(tie, "_first")
+    )
 
-    before = F.coalesce(F.sum("_size").over(_earlier(["_group"], ["_range"])), F.lit(0))
+    before = F.coalesce(F.sum("_size").over(_earlier(group, ["_range"])), F.lit(0))
     offsets = Lookup(
-        keyed.groupBy("_group", F.shiftright("place", _PLACE_BITS).alias("_range"))
+        stored.groupBy(*group, F.shiftright("place", _PLACE_BITS).alias("_range"))
         .agg(first, size)
-        .select("_group", "_range", (before + 1 - F.col("_first")).alias("_offset"))
+        .select(whole_group, "_range", (before + 1 - F.col("_first")).alias("_offset"))
     )
     first_of_tie = F.coalesce("_first", "place")
-    tied = ties.attach(keyed, ["_tie"], "left", spread_by=["place"])
+    tied = ties.attach(stored.select("*", whole_group, tie), ["_tie"], "left", spread_by=["place"])
     ranged = tied.withColumn("_range", F.shiftright(first_of_tie, _PLACE_BITS))
     return offsets.attach(ranged, ["_group", "_range"], spread_by=["place"]).select(
         *stored.drop("place").columns, (first_of_tie + F.col("_offset")).alias(name)
