@@ -146,8 +146,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     with_sets = candidates
     for side in ("a", "b"):
         tokens = sets.select(F.col("doc_id").alias(side), F.col("tokens").alias(f"{side}_tokens"))
-        needed = tokens.join(candidates, side, "left_semi")
         counts = candidates.groupBy(side).count()
+        needed = tokens.join(counts, side, "left_semi")
         with_sets = spread_join(
             with_sets, needed, [side], spread_by=["a", "b"], counts=counts, slice_rows=_TILE_SETS
         )
