@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.columns import or_empty
-from ratebook.operators.joins import salted_join
+from ratebook.operators.joins import Lookup, salted_join
 from ratebook.operators.sizing import task_count
 from ratebook.sinks.scratch import materialize
 
@@ -141,19 +141,19 @@ def _formatted(entry: Column) -> Column:
 def _gather_blocks(own: DataFrame) -> DataFrame:
     """For each block its sorted ``entries``, of which ``n_earlier`` come from earlier blocks."""
     blocks = materialize(own.select("conversation", "block").distinct())
-    long_ones = materialize(
+    long_ones = Lookup(
         blocks.groupBy("conversation")
         .agg(F.min("block").alias("first"), F.max("block").alias("last"))
         .where(F.col("first") < F.col("last"))
     )
     sequels = materialize(
-        blocks.join(long_ones, "conversation").select(
+        long_ones.attach(blocks, ["conversation"], spread_by=["block"]).select(
             "conversation", "block", (F.col("block") < F.col("last")).alias("has_sequel")
         )
     )
-    earlier = own.join(long_ones, "conversation", "left_semi").withColumnRenamed("block", "home")
-    targets = sequels.drop("has_sequel")
-    pairs = salted_join(materialize(earlier), targets, ["conversation"], _SLICE_ROWS)
+    continued = own.join(sequels.where("has_sequel"), ["conversation", "block"], "left_semi")
+    earlier = materialize(continued.withColumnRenamed("block", "home"))
+    pairs = salted_join(earlier, sequels.drop("has_sequel"), ["conversation"], _SLICE_ROWS)
     context = pairs.where(F.col("home") < F.col("block"))
     return (
         own.unionByName(context, allowMissingColumns=True)
