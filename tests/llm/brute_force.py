@@ -33,9 +33,8 @@ def text_measures(text):
     counts = Counter(runs(tokens, 3))
     repeated = {i + k for i, run in enumerate(runs(tokens, 3)) if counts[run] > 1 for k in range(3)}
     n_symbols = len(re.findall("[#*$%&|<>]", text))
-    return len(tokens), sum(
-        map(len, tokens)
-    ), n_symbols, len(lines) - len(set(lines)), len(repeated)
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(tokens), sum(map(len, tokens)), n_symbols, n_dup_lines, len(repeated)
 
 
 def jaccard_components(texts, min_percent=75, shingle_words=5):

@@ -34,9 +34,8 @@ def test_queries_that_sql_can_state(spark, stock_dir, query):
 
 def test_url_verdicts_read_no_page_bodies(spark, stock_dir):
     result = queries.url_verdicts(spark, stock_dir)
-    assert by_id(result, "verdict", "page_id").keys() == column(
-        stock_dir, "pages", "url", "page_id"
-    ).keys()
+    urls = column(stock_dir, "pages", "url", "page_id")
+    assert by_id(result, "verdict", "page_id").keys() == urls.keys()
     assert not re.search("html|Exchange", physical_plan(result))
 
 
