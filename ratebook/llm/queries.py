@@ -1,11 +1,12 @@
 """Each operator applied to its whole table in a data folder, with its production settings.
 
-These give compact reports, with digests in place of texts. The operators return the real outputs.
+Most give compact reports, with digests in place of texts. The operators return the real outputs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.llm.chat import expand_replies
 from ratebook.llm.columns import or_empty, split_words
 from ratebook.llm.decontamination import find_contamination
 from ratebook.llm.jaccard.groups import near_duplicate_groups
@@ -17,7 +18,7 @@ from ratebook.llm.pii.spans import KINDS
 from ratebook.llm.quality_classifier import fit_quality_model, score_quality
 from ratebook.llm.quality_rules import fit_ngram_ratios, judge_quality
 from ratebook.llm.span_dedup import drop_repeated_spans
-from ratebook.llm.tables import BENCHMARK, LABELS, PAGES, read_documents
+from ratebook.llm.tables import BENCHMARK, CONVERSATIONS, LABELS, PAGES, read_documents
 from ratebook.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from ratebook.sinks.scratch import materialize
 from ratebook.sources.inputs import read_input
@@ -116,6 +117,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training example of every reply in the conversations, with its loss mask."""
+    return expand_replies(read_input(spark, data_dir, CONVERSATIONS))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix takes that is as large as the corpus."""
     size = F.size(split_words("text")).alias("size")
