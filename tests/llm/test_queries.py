@@ -66,6 +66,7 @@ def test_deduplicated_spans_shorten_later_copies_only(spark, stock_dir, texts):
 def test_near_duplicates(spark, stock_dir, texts):
     result = queries.near_duplicates(spark, stock_dir)
     assert values(result, *result.columns) == sorted(brute_force.jaccard_components(texts))
+    assert_matches_statement(result, "near_duplicates", stock_dir)
 
 
 def test_personal_data(spark, stock_dir, texts):
