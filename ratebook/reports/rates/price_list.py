@@ -1,8 +1,10 @@
 """Summaries and costs from the pay-as-you-go price list."""
 
 from collections.abc import Sequence
+from itertools import accumulate
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratebook.defaults import CURRENCY
@@ -22,38 +24,58 @@ def list_prices(items: DataFrame, currency: str = CURRENCY) -> DataFrame:
     return items.where((F.col("type") == CONSUMPTION) & (F.col("currencycode") == currency))
 
 
+def _first_sightings(prices: DataFrame, column: str) -> DataFrame:
+    """Per run, family, service and region: how many ids are new there, at each level of detail.
+
+    The places of an id are put in order. It is new at a level unless the place before lies in the
+    same group of that level, so the counts ``<column>_<level>`` add up to exact distinct counts.
+    """
+    place = F.struct(*_LEVELS)
+    previous = F.lag(place).over(Window.partitionBy("run_ts", column).orderBy(*_LEVELS))
+    differs = [~F.col(name).eqNullSafe(F.col("previous")[name]) for name in _LEVELS]
+    is_new = accumulate(differs, or_, initial=F.isnull("previous"))
+    return (
+        prices.where(F.isnotnull(column))
+        .select("run_ts", column, *_LEVELS)
+        .distinct()
+        .withColumn("previous", previous)
+        .groupBy("run_ts", *_LEVELS)
+        .agg(*[F.count_if(new).alias(f"{column}_{level}") for level, new in enumerate(is_new)])
+    )
+
+
 def rollup_prices(items: DataFrame) -> DataFrame:
     """Counts and price ranges per run (level 0), family (1), service (2) and region (3).
 
-    The items are aggregated first, by region and meter and by region and product. Only those rows
-    are rolled up, and at each level they give one row for each distinct meter or product.
+    Items, meters and products are each reduced to one row per run, family, service and region.
+    Only those rows are rolled up, so no id is repeated for every level.
     """
-    is_meter = F.col("is_meter")
-    ids = [
-        {"is_meter": True, "id": F.col("meterid")}, {"is_meter": False, "id": F.col("productid")}
-    ]
-    per_id = ["run_ts", "is_meter", "id"]
-    extremes = F.min("lowest_price").alias("lowest_price"), F.max(
-        "highest_price"
-    ).alias("highest_price")
+    prices = list_prices(items)
+    totals = prices.groupBy("run_ts", *_LEVELS).agg(
+        F.count("*").alias("item_count"),
+        F.min("unitprice").alias("lowest_price"),
+        F.max("unitprice").alias("highest_price"),
+    )
+    for column in ("meterid", "productid"):
+        totals = totals.unionByName(_first_sightings(prices, column), allowMissingColumns=True)
+
+    levels = range(len(_LEVELS) + 1)
+    detail_level = len(_LEVELS) - F.bit_count(F.grouping_id())
+
+    def distinct_count(column: str) -> Column:
+        at_each_level = F.array(*[F.sum(f"{column}_{level}") for level in levels])
+        return F.coalesce(F.get(at_each_level, detail_level), F.lit(0))
+
+    groups = [["run_ts", *_LEVELS[:level]] for level in levels]
     return (
-        list_prices(items)
-        .withColumns(dict.fromkeys(["lowest_price", "highest_price"], F.col("unitprice")))
-        .select("*", one_row_each(ids))
-        .groupBy(*per_id, *_LEVELS)
-        .agg(F.count_if(is_meter).alias("item_count"), *extremes)
-        .groupingSets([[*per_id, *_LEVELS[:n]] for n in range(len(_LEVELS) + 1)], *per_id, *_LEVELS)
-        .agg(
-            (len(_LEVELS) - F.bit_count(F.grouping_id())).alias("detail_level"),
-            F.sum("item_count").alias("item_count"),
-            *extremes,
-        )
-        .groupBy("run_ts", "detail_level", *_LEVELS)
+        totals.groupingSets(groups, "run_ts", *_LEVELS)
         .agg(
+            detail_level.alias("detail_level"),
             F.sum("item_count").alias("item_count"),
-            F.count_if(is_meter & F.isnotnull("id")).alias("meter_count"),
-            F.count_if(~is_meter & F.isnotnull("id")).alias("product_count"),
-            *extremes,
+            distinct_count("meterid").alias("meter_count"),
+            distinct_count("productid").alias("product_count"),
+            F.min("lowest_price").alias("lowest_price"),
+            F.max("highest_price").alias("highest_price"),
         )
         .select(
             "run_ts",

@@ -24,7 +24,7 @@ from ratebook.schemas.matrix import HISTORY
 from ratebook.session import SETTINGS
 from ratebook.sources.inputs import read_input
 from ratebook.sources.pages import page_items
-from tests.builders import day, frame, history_row
+from tests.builders import day, frame, history_row, price_item
 
 
 @pytest.fixture(autouse=True)
@@ -81,6 +81,13 @@ def test_the_rollup_aggregates_before_its_only_expansion(spark, stock_dir, plan)
     assert steps.count("Expand") == 1 and "Exchange" in steps[: steps.index("Expand")]
 
 
+def test_the_rollup_expands_counts_and_no_ids(spark, data, plan):
+    data.add(PRICE_ITEMS, [price_item()])
+    text = plan(service_price_rollup(spark, data.path))
+    [expanded] = re.findall(r"^\(\d+\) Expand.*\nInput (.*)", text, re.MULTILINE)
+    assert not {"id", "meterid", "productid"} & set(re.findall(r"(\w+)#", expanded))
+
+
 def test_sheets_are_sorted_once_and_ranked_without_a_shuffle(
     spark, stock_dir, plan, no_automatic_broadcast
 ):
